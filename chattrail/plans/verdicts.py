@@ -1,0 +1,96 @@
+"""Judging an integration call by its log level and its response.
+
+Integrations signal failure in many ways, and the JSON type of a signal matters: ``"isError": true``
+is a failure while ``"isError": "true"`` is not. The response is parsed once, the few members that
+count are read with their types, and twelve ordered checks run on those.
+"""
+
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from chattrail.functions.json_values import JsonDocument
+from chattrail.functions.logic import choose, first_match, once
+from chattrail.functions.text import is_word, whole_part
+from chattrail.session import configure
+from chattrail.vocabulary import FAILED, OK, VERDICTS
+
+_SIGNALS = {
+    "_http": ("httpStatus",),
+    "_code": ("responseCode",),
+    "_error": ("error",),
+    "_flag": ("isError",),
+    "_inner_flag": ("data", "error", "isError"),
+}
+_PASSED = max(VERDICTS)
+
+
+def _text_if(signal: str, *json_types: str) -> Column:
+    """The text of a signal, provided that it has one of the types."""
+    return F.when(F.col(f"{signal}.type").isin(*json_types), F.col(f"{signal}.text"))
+
+
+def _http_status() -> Column:
+    integer_text = F.regexp_substr(_text_if("_http", "STRING"), F.lit(r"\A\s*[+-]?\d+\s*\z"))
+    return F.coalesce(
+        F.coalesce(_text_if("_http", "BIGINT"), integer_text).try_cast("decimal(38,0)"),
+        whole_part(_text_if("_http", "DECIMAL", "DOUBLE")),
+    )
+
+
+def _bad_numeric_code() -> Column:
+    """A response code that is a boolean or an integer outside the 200s, as it is reported."""
+    integer = _text_if("_code", "BIGINT")
+    beyond_64_bits = F.regexp_substr(_text_if("_code", "DECIMAL"), F.lit(r"\A-?\d{19,}\z"))
+    boolean = choose(_text_if("_code", "BOOLEAN"), {"true": "True", "false": "False"})
+    return F.coalesce(F.when(~integer.cast("bigint").between(200, 299), integer), beyond_64_bits, boolean)
+
+
+@cache
+def _steps() -> tuple[dict[str, Column], ...]:
+    response, check = F.col("int_response_raw"), F.col("check_no")
+    body = JsonDocument(response, F.col("_body"))
+    status, bad_code = F.col("_status"), F.col("_bad_code")
+    code_text, error_text = _text_if("_code", "STRING"), _text_if("_error", "STRING")
+    checks = {
+        1: is_word(F.col("log_level"), "error"),
+        2: response.isin("", "null"),
+        3: ~body.is_valid(),
+        4: status.between(400, 499),
+        5: status >= 500,
+        6: bad_code.isNotNull(),
+        7: ~is_word(code_text, "ok", "200"),
+        8: is_word(_text_if("_error", "BOOLEAN", "STRING"), "true"),
+        9: ~is_word(error_text, "", "null", "false"),
+        10: _text_if("_flag", "BOOLEAN") == "true",
+        11: _text_if("_inner_flag", "BOOLEAN") == "true",
+    }
+    first_check = first_match((holds, number) for number, holds in checks.items()).otherwise(_PASSED)
+    quoted = choose(check, {4: status.cast("string"), 5: status.cast("string"), 6: bad_code, 7: code_text, 9: error_text})
+    error_types, reasons = (F.lit(list(texts)) for texts in zip(*VERDICTS.values()))
+    return (
+        {"_body": once(JsonDocument.parse(response))},
+        {
+            name: once(F.struct(F.substring_index(body.type_of(*keys), "(", 1).alias("type"), body.text_of(*keys).alias("text")))
+            for name, keys in _SIGNALS.items()
+        },
+        {"_status": _http_status(), "_bad_code": _bad_numeric_code()},
+        {"check_no": once(F.when(response.isNotNull(), first_check))},
+        {
+            "int_status": F.when(check == _PASSED, OK).when(check < _PASSED, FAILED),
+            "int_tipo_error": F.element_at(error_types, check),
+            "int_motivo_error": F.concat(F.element_at(reasons, check), F.coalesce(quoted, F.lit(""))),
+        },
+    )
+
+
+def with_verdict(calls: DataFrame) -> DataFrame:
+    """Add ``check_no``, ``int_status``, ``int_tipo_error`` and ``int_motivo_error``.
+
+    They follow from ``log_level`` and ``int_response_raw``, and are null where the latter is.
+    """
+    configure(calls.sparkSession)
+    for step in _steps():
+        calls = calls.withColumns(step)
+    return calls.drop("_body", "_status", "_bad_code", *_SIGNALS)
