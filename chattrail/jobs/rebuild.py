@@ -14,7 +14,8 @@ def rebuild_facts(landing: LandingFolder, warehouse: Warehouse) -> dict[str, Tal
     """Replace the fact table with the facts of all landed files, and give the quality counts."""
     quality = QualityLog()
     events = checked_events(quality.expect(landing.read(), *BRONZE_RULES), quality)
-    warehouse.facts.replace(quality.expect(build_facts(events), FACT_HAS_CASE))
+    warehouse.facts.replace(build_facts(events))
+    quality.check(warehouse.facts.read(), FACT_HAS_CASE)
     return quality.tallies()
 
 

@@ -17,10 +17,18 @@ class Expectation(NamedTuple):
     condition: str
     action: str
 
+    @property
+    def label(self) -> str:
+        return f"{self.layer}.{self.name}"
+
     @property
     def holds(self) -> Column:
         return F.coalesce(F.expr(self.condition), F.lit(False))
 
+    @property
+    def counts(self) -> tuple[Column, Column]:
+        return F.count("*").alias("checked"), F.count_if(~self.holds).alias("failed")
+
 
 class Tally(NamedTuple):
     checked: int = 0
@@ -39,14 +47,18 @@ class QualityLog:
         for expectation in expectations:
             if expectation.action not in (WARN, DROP):
                 raise ValueError(f"action must be {WARN!r} or {DROP!r}, not {expectation.action!r}")
-            label = f"{expectation.layer}.{expectation.name}"
+            label = expectation.label
             self._tallies.setdefault(label, Tally())
             observer = label if rows.isStreaming else self._pending.setdefault(label, Observation())
-            rows = rows.observe(observer, F.count("*").alias("checked"), F.count_if(~expectation.holds).alias("failed"))
+            rows = rows.observe(observer, *expectation.counts)
             if expectation.action == DROP:
                 rows = rows.where(expectation.holds)
         return rows
 
+    def check(self, table: DataFrame, expectation: Expectation) -> None:
+        """Count at once the rows of a finished table that break an expectation."""
+        self._tallies[expectation.label] = Tally(*table.agg(*expectation.counts).first())
+
     def record(self, observed: Mapping[str, Mapping[str, int]]) -> None:
         """Add the observed metrics of one micro-batch."""
         for label in observed.keys() & self._tallies.keys():

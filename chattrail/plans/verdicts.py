@@ -79,8 +79,8 @@ def _steps() -> tuple[dict[str, Column], ...]:
         {"check_no": once(F.when(response.isNotNull(), first_check))},
         {
             "int_status": F.when(check == _PASSED, OK).when(check < _PASSED, FAILED),
-            "int_tipo_error": F.element_at(error_types, check),
-            "int_motivo_error": F.concat(F.element_at(reasons, check), F.coalesce(quoted, F.lit(""))),
+            "int_tipo_error": F.get(error_types, check - 1),
+            "int_motivo_error": F.concat(F.get(reasons, check - 1), F.coalesce(quoted, F.lit(""))),
         },
     )
 

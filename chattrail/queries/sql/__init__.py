@@ -1,35 +1,37 @@
 """What the queries return, stated in DuckDB SQL over the archive's tables.
 
 The statements use plain windows and joins with no thought for scale, and share no code with the Spark
-plans, so that tests can hold one against the other. Each file defines one relation, and lists the
-relations it builds on in a ``-- needs:`` line.
+plans, so that tests can hold one against the other. Each file defines one relation and lists those it
+builds on in ``-- needs:`` lines. ``facts(lines = other)`` there means the relation ``facts`` as it is
+with ``other`` in place of its input ``lines``.
 """
 
 import re
-from graphlib import TopologicalSorter
 from importlib.resources import files
 
+_NEEDS = re.compile(r"^-- needs: (.+)$", re.MULTILINE)
+_NEED = re.compile(r"(\w+)(?:\((\w+) = (\w+)\))?")
+
 
 def names() -> list[str]:
     return sorted(file.name.removesuffix(".sql") for file in files(__name__).iterdir() if file.name.endswith(".sql"))
 
 
-def definition(name: str) -> str:
-    """A relation's own SELECT."""
-    return files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-
-
-def needs(name: str) -> list[str]:
-    listed = re.search(r"^-- needs: (.+)$", definition(name), re.MULTILINE)
-    return listed[1].split(", ") if listed else []
-
-
-def statement(name: str) -> str:
-    """A relation as one statement that needs only the archive's tables."""
-    graph, pending = {}, [name]
-    while pending:
-        relation = pending.pop()
-        graph[relation] = needs(relation)
-        pending += [other for other in graph[relation] if other not in graph]
-    parts = (f"{relation} AS MATERIALIZED (\n{definition(relation)})" for relation in TopologicalSorter(graph).static_order())
-    return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
+def _define(name: str, defined: dict[str, str]) -> None:
+    """Add a relation to ``defined``, after everything that it needs."""
+    if name in defined:
+        return
+    select = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    for needed, table, stand_in in _NEED.findall(" ".join(_NEEDS.findall(select))):
+        _define(stand_in or needed, defined)
+        if stand_in:
+            defined[needed] = statement(needed, **{table: stand_in})
+    defined[name] = select
+
+
+def statement(name: str, **stand_ins: str) -> str:
+    """A relation as one statement that needs only the archive's tables and any stand-ins for its inputs."""
+    defined = {table: f"SELECT * FROM {stand_in}" for table, stand_in in stand_ins.items()}
+    _define(name, defined)
+    relations = ",\n".join(f"{relation} AS MATERIALIZED (\n{select})" for relation, select in defined.items())
+    return f"WITH {relations}\nSELECT * FROM {name}"
