@@ -11,7 +11,7 @@ from chattrail.operators.groups import top_per_group, with_total
 from chattrail.operators.ordered import Ordering, previous
 from chattrail.plans.blocks import CASE_ORDER, block_named
 from chattrail.plans.events import is_failed_call, is_rule
-from chattrail.workspace import stored
+from chattrail.workspace import stored, stored_and_counted
 
 COMPLETED, FAILED, ABANDONED = OUTCOMES = ("completed", "failed", "abandoned")
 OUTCOME_RULES = (words.FLOW_END, *words.ERROR_LABELS)
@@ -77,7 +77,7 @@ def daily_outcomes(summaries: DataFrame) -> DataFrame:
 def repeat_contacts(summaries: DataFrame, within: timedelta = timedelta(hours=24)) -> DataFrame:
     """Cases that a user opened soon after their previous one ended, a sign that it solved nothing."""
     known = summaries.where("user_id != '' AND started_at IS NOT NULL")
-    cases = _USER_ORDER.sliced(stored(known.select(*_USER_ORDER.columns, "ended_at", "outcome", "last_block")))
+    cases = _USER_ORDER.sliced(*stored_and_counted(known.select(*_USER_ORDER.columns, "ended_at", "outcome", "last_block")))
     paired = _USER_ORDER.scan(cases, before=previous(F.struct("case_id", "ended_at", "outcome", "last_block")))
     return paired.where(elapsed_micros("before.ended_at", "started_at") <= micros(within)).select(
         "case_id",

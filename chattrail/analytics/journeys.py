@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chattrail import vocabulary as words
 from chattrail.analytics.cases import ABANDONED, OUTCOME_RULES, case_outcomes, last_block
 from chattrail.functions.times import elapsed_ms
-from chattrail.operators.groups import with_percentiles
+from chattrail.operators.groups import join_groups, with_percentiles
 from chattrail.operators.ordered import SLICE, following, previous, running_count
 from chattrail.plans.blocks import CASE_ORDER, block_named, carry_blocks, case_timeline
 from chattrail.plans.events import is_rule, is_timed
@@ -67,7 +67,7 @@ def top_paths(timeline: DataFrame, size: int = 50) -> DataFrame:
     hops = stored(visits(timeline).where("next_block IS NOT NULL").select("case_id", "visit_no", "block", "next_block"))
     second_half = hops.withColumn("visit_no", F.col("visit_no") - 2).toDF("case_id", "visit_no", *path[2:])
     per_case = hops.toDF("case_id", "visit_no", *path[:2]).join(second_half, ["case_id", "visit_no"]).groupBy("case_id", *path).count()
-    totals = per_case.join(case_outcomes(timeline), "case_id").groupBy(*path).agg(
+    totals = join_groups(per_case, case_outcomes(timeline), ["case_id"]).groupBy(*path).agg(
         F.sum("count").alias("occurrences"), F.count("*").alias("cases"), F.count_if("completed").alias("completed_cases")
     )
     ranking = [F.desc("cases"), F.desc("occurrences"), *path]

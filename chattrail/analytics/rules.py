@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chattrail.functions.logic import all_of, once
 from chattrail.functions.text import character_grams, digest, mask_numbers
+from chattrail.operators.groups import join_groups
 from chattrail.schemas import LINE_KEY
 from chattrail.workspace import stored
 
@@ -68,7 +69,7 @@ def _label_by_join(records: DataFrame, rules: DataFrame) -> DataFrame:
         .groupBy("text_id")
         .agg(F.min_by(F.struct("rule_id", "rule_label"), _precedence()).alias("first"), F.count("*").alias("rules_matched"))
     )
-    return records.join(verdicts.select("text_id", "first.*", "rules_matched"), "text_id", "left")
+    return join_groups(records, verdicts.select("text_id", "first.*", "rules_matched"), ["text_id"], "left")
 
 
 def unclassified(records: DataFrame) -> DataFrame:

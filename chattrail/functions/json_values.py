@@ -1,14 +1,20 @@
-"""Strict reading of JSON text that may be cut, padded or no JSON at all."""
+"""Strict reading of JSON text that may be cut, padded or no JSON at all.
+
+Spark's parsers ignore whatever follows the first value. Where that matters, the text is wrapped
+together with its own hash as a seal, which comes out intact only if nothing else followed.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chattrail.functions.logic import let
+
 _BROKEN = "_broken"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _BROKEN}
 
 
 def read_fields(text: Column, fields: str) -> Column:
-    """Parse the listed fields of a JSON object into a struct. Test it with ``is_sound`` before use."""
+    """The listed fields of the JSON object that a text starts with. Test them with ``is_sound`` before use."""
     return F.from_json(text, f"{fields}, {_BROKEN} string", _STRICT)
 
 
@@ -17,12 +23,17 @@ def is_sound(fields: Column) -> Column:
     return fields.isNotNull() & fields[_BROKEN].isNull()
 
 
-class JsonDocument:
-    """Typed access to a text that should be exactly one JSON value.
+def read_whole_object(text: Column, fields: str) -> Column:
+    """The listed fields of a text that is one JSON object and nothing more; null for any other text."""
+    sealed = F.concat(F.lit('{"body":'), text, F.lit(',"seal":'), F.xxhash64(text), F.lit("}"))
+    return let(
+        read_fields(sealed, f"body struct<{fields}>, seal bigint"),
+        lambda parsed: F.when(is_sound(parsed) & (parsed["seal"] == F.xxhash64(text)), parsed["body"]),
+    )
 
-    Spark's parser ignores whatever follows the first value. So ``parse`` wraps the text in an array
-    together with its own hash: the hash comes out as second element only if nothing else followed.
-    """
+
+class JsonDocument:
+    """Typed access to a text that should be exactly one JSON value."""
 
     def __init__(self, text: Column, parsed: Column) -> None:
         """``parsed`` is a column that holds ``JsonDocument.parse(text)``."""
@@ -39,13 +50,13 @@ class JsonDocument:
     def is_object(self) -> Column:
         return self._text.rlike(r"\A\s*\{") & self.is_valid()
 
-    def type_of(self, *keys: str) -> Column:
-        """The SQL type of a member, such as BIGINT, STRING or OBJECT<...>; null if it is missing."""
-        return F.schema_of_variant(self._member(keys, "variant"))
+    def type_of(self, path: str = "") -> Column:
+        """The SQL type at a dotted path, such as BIGINT, STRING or OBJECT<...>; null if it is missing."""
+        return F.schema_of_variant(self._member(path, "variant"))
 
-    def text_of(self, *keys: str) -> Column:
+    def text_of(self, path: str) -> Column:
         """A member as text, strings unescaped; null if it is missing or null."""
-        return self._member(keys, "string")
+        return self._member(path, "string")
 
-    def _member(self, keys: tuple[str, ...], as_type: str) -> Column:
-        return F.try_variant_get(self._parsed, ".".join(("$[0]", *keys)), as_type)
+    def _member(self, path: str, as_type: str) -> Column:
+        return F.try_variant_get(self._parsed, f"$[0].{path}" if path else "$[0]", as_type)

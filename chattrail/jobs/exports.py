@@ -75,6 +75,11 @@ def export_categories(lines: DataFrame, folder: str, lines_per_export: int = LIN
     )
 
 
+def export_text_logs(spark: SparkSession, logs_folder: str, exports_folder: str) -> DataFrame:
+    """``export_categories`` for every ``.txt`` file of a folder."""
+    return export_categories(read_text_logs(spark, logs_folder), exports_folder)
+
+
 def read_exports(spark: SparkSession, folder: str) -> CategoryExports:
     """Parse and validate a folder of category exports, and log a warning for each broken one."""
     exports = CategoryExports.parse(read_export_lines(spark, folder))
@@ -103,5 +108,5 @@ def build_master(spark: SparkSession, exports_folder: str, output_folder: str) -
 def text_logs_to_master(spark: SparkSession, logs_folder: str, output_folder: str) -> MasterReport:
     """Export a folder of text logs to ``<output_folder>/categories`` and build the master from there."""
     exports_folder = f"{output_folder}/categories"
-    export_categories(read_text_logs(spark, logs_folder), exports_folder)
+    export_text_logs(spark, logs_folder, exports_folder)
     return build_master(spark, exports_folder, output_folder)

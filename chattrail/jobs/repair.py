@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chattrail.operators.groups import join_groups
 from chattrail.plans.blocks import CASE_ORDER, block_set, carry_blocks, case_timeline
 from chattrail.schemas import LINE_KEY
 from chattrail.sinks.tables import Receipt, Table
@@ -14,7 +15,7 @@ _OUTLINE = ("nav_bloque", "dia_real", "event_type")
 def _work_out_changes(enriched: DataFrame, late: DataFrame) -> DataFrame:
     """Replay just the cases that have late events, on just the columns that decide a block."""
     history = enriched.select(*CASE_ORDER.columns, *_OUTLINE, F.col("active_block").alias("old_block"))
-    affected = history.join(late.select("case_id").distinct(), "case_id", "left_semi")
+    affected = stored(join_groups(history, late.select("case_id").distinct(), ["case_id"], "left_semi"))
     unseen = late.select(*CASE_ORDER.columns, *_OUTLINE).join(affected, list(LINE_KEY), "left_anti")
     timeline = case_timeline(affected.unionByName(unseen, allowMissingColumns=True), *_OUTLINE, "old_block")
     changed = carry_blocks(timeline, new_block=block_set()).where("old_block IS DISTINCT FROM new_block")

@@ -21,7 +21,7 @@ def _assign(visited: DataFrame, clusters: int, seed: int) -> DataFrame:
         return cases.select("case_id", F.lit(0).alias("cluster_no"))
     vectors = HashingTF(inputCol="journey", outputCol="features", numFeatures=_FEATURES, binary=True)
     journeys = stored(cases.groupBy("journey").count().sortWithinPartitions("journey"))
-    model = KMeans(k=clusters, seed=seed, weightCol="count", predictionCol="cluster_no").fit(vectors.transform(journeys))
+    model = KMeans(k=clusters, seed=seed, weightCol="count", predictionCol="cluster_no", solver="row").fit(vectors.transform(journeys))
     return model.transform(vectors.transform(cases)).select("case_id", "cluster_no")
 
 

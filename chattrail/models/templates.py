@@ -7,6 +7,7 @@ from chattrail.analytics.rules import SLOT, unclassified
 from chattrail.functions.classify import event_type
 from chattrail.functions.logic import all_of, first_match
 from chattrail.functions.text import digest, fold
+from chattrail.operators.groups import join_groups
 from chattrail.vocabulary import RULES
 from chattrail.workspace import stored
 
@@ -34,12 +35,12 @@ def mine_templates(records: DataFrame, min_variants: int = 3) -> DataFrame:
     )
     tokens = variants.select("variant", "family", F.posexplode(F.split("template", " ")).alias("pos", "word"))
     families = variants.groupBy("family").agg(F.count("*").alias("size"))
-    support = tokens.groupBy("family", "word").agg(F.countDistinct("variant").alias("support")).join(families, "family")
+    support = tokens.groupBy("family", "word").agg(F.countDistinct("variant").alias("support"))
     varies = (F.col("size") >= min_variants) & (2 * F.col("support") <= F.col("size"))
     in_order = F.sort_array(F.collect_list(F.struct("pos", F.when(varies, SLOT).otherwise(F.col("word")).alias("word"))))
     general = F.regexp_replace(F.array_join(in_order["word"], " "), f"{_SLOT_PATTERN}(?: {_SLOT_PATTERN})++", SLOT)
     templates = (
-        tokens.join(support, ["family", "word"])
+        join_groups(tokens, join_groups(support, families, ["family"]), ["family", "word"])
         .groupBy("variant")
         .agg(general.alias("template"))
         .join(variants.drop("template"), "variant")

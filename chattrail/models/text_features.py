@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 from chattrail.functions.text import character_grams, fold
 
 
+def letter_triples(text: Column) -> Column:
+    """Every three letters in a row, the text's two ends included. Most of them survive a typo."""
+    return character_grams(F.concat(F.lit(" "), text, F.lit(" ")), 3)
+
+
 def text_tokens(text: Column) -> Column:
-    """A text's words and three-letter pieces, without case or accents. The pieces see through typos."""
-    folded = fold(text)
-    return F.concat(F.split(folded, " "), character_grams(F.concat(F.lit(" "), folded, F.lit(" ")), 3))
+    """A text's words and letter triples, without case or accents."""
+    return F.concat(F.split(fold(text), " "), letter_triples(fold(text)))

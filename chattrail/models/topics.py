@@ -1,32 +1,85 @@
-"""Grouping the texts that the bot failed to understand, to reveal missing menu options."""
+"""Grouping the texts that the bot failed to understand by what they mean, to reveal missing menu options.
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
-from pyspark.sql import DataFrame
+A text is reduced to its *phrase*, the words that carry meaning. Each phrase then points to a more
+common one that says the same with synonyms, or failing that is spelled most alike, and the phrases so
+connected form a topic. The number of topics is found rather than chosen. A phrase is compared only
+with the most common holder of each of its letter triples, so the work grows linearly.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chattrail.functions.text import mask_numbers
-from chattrail.models.text_features import text_tokens
-from chattrail.workspace import stored, stored_and_counted
-
-_FEATURES = 2**13
-
-
-def discover_topics(inputs: DataFrame, topics: int = 40, seed: int = 0) -> DataFrame:
-    """Every misunderstood ``input_text`` with its topic, which is named after its most common text."""
-    counts = inputs.groupBy("input_text").agg(F.count("*").alias("fallbacks"), F.countDistinct("case_id").alias("cases"))
-    texts, size = stored_and_counted(counts.sortWithinPartitions("input_text"))
-    stages = [
-        HashingTF(inputCol="tokens", outputCol="present", numFeatures=_FEATURES, binary=True),
-        IDF(inputCol="present", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=topics, seed=seed, weightCol="fallbacks", predictionCol="topic_no"),
-    ]
-    tokens = texts.withColumn("tokens", text_tokens(mask_numbers(F.col("input_text"), "#")))
-    assigned = Pipeline(stages=stages).fit(tokens).transform(tokens) if size else tokens.withColumn("topic_no", F.lit(0))
-    assigned = stored(assigned.select("topic_no", *texts.columns))
-    named = assigned.groupBy("topic_no").agg(
-        F.min_by("input_text", F.struct(-F.col("fallbacks"), "input_text")).alias("topic"), F.sum("fallbacks").alias("topic_fallbacks")
-    )
-    return assigned.join(named, "topic_no").select("topic", "topic_fallbacks", *texts.columns)
+from chattrail.functions.text import digest, fold
+from chattrail.models.text_features import letter_triples
+from chattrail.operators.graphs import connected_components
+from chattrail.operators.groups import join_groups
+from chattrail.workspace import stored
+
+# Spanish words of courtesy and grammar that say nothing about what the user wants.
+FILLER_WORDS = (
+    "hola", "alo", "buenas", "buenos", "dias", "tardes", "noches", "gracias", "por", "favor", "urgente",
+    "quiero", "quisiera", "necesito", "gustaria", "hablar",
+    "a", "al", "con", "de", "del", "el", "la", "las", "los", "me", "mi", "un", "una", "y",
+)
+# Words that users of a service bot treat as interchangeable.
+SYNONYMS = {
+    "asesor": ("asesora", "agente", "persona", "humano", "operador", "alguien"),
+    "hola": ("alo", "buenas", "buenos", "dias", "tardes", "noches", "saludos"),
+    "menu": ("volver", "regresar", "atras", "inicio", "opciones"),
+    "ok": ("listo", "vale", "bueno", "dale", "👍"),
+    "factura": ("recibo", "cobro"),
+    "pagar": ("pago", "abonar", "abono"),
+}
+
+
+def _phrase(text: Column) -> Column:
+    """The words of a text without fillers, or all of them if it has only fillers; numbers are masked."""
+    words = F.regexp_extract_all(F.regexp_replace(fold(text), r"\d+", "0"), F.lit(r"\p{L}+|0|\p{So}"), 0)
+    return F.coalesce(F.nullif(F.array_join(F.array_except(words, F.lit(list(FILLER_WORDS))), " "), F.lit("")), F.array_join(words, " "))
+
+
+def _gist(phrase: Column, synonyms: Mapping[str, Sequence[str]]) -> Column:
+    """The set of a phrase's words, with one word standing for each group of synonyms."""
+    for word, others in synonyms.items():
+        phrase = F.regexp_replace(phrase, rf"(?<!\S)(?:{'|'.join(others)})(?!\S)", word)
+    return F.array_join(F.sort_array(F.array_distinct(F.split(phrase, " "))), " ")
+
+
+def _links(phrases: DataFrame, min_likeness: float) -> DataFrame:
+    """From each phrase to the one most like it among the more common ones that it shares something with."""
+    holders = phrases.select("node", "weight", F.explode(F.array_append("triples", F.col("gist"))).alias("feature"))
+    leaders = holders.groupBy("feature").agg(F.max(F.struct("weight", "node"))["node"].alias("dst"))
+    pairs = join_groups(holders, leaders, ["feature"]).selectExpr("node AS src", "dst").where("src != dst").distinct()
+    for end in ("src", "dst"):
+        pairs = pairs.join(phrases.select(F.col("node").alias(end), F.struct("gist", "triples").alias(f"{end}_text")), end)
+    own, other = F.col("src_text.triples"), F.col("dst_text.triples")
+    spelling = F.try_divide(2 * F.size(F.array_intersect(own, other)), F.size(own) + F.size(other))
+    likeness = F.when(F.col("src_text.gist") == F.col("dst_text.gist"), 1.0).otherwise(spelling)
+    alike = pairs.withColumn("likeness", likeness).where(F.col("likeness") >= min_likeness)
+    return alike.groupBy("src").agg(F.max_by("dst", F.struct("likeness", "dst")).alias("dst"))
+
+
+def _most_common(rows: DataFrame, value: str) -> DataFrame:
+    """For each group, the value with the most fallbacks, and all of the group's fallbacks."""
+    counts = rows.groupBy("group_name", value).agg(F.count("*").alias("fallbacks"))
+    most = F.min_by(value, F.struct(-F.col("fallbacks"), value))
+    return counts.groupBy("group_name").agg(most.alias("most"), F.sum("fallbacks").alias("total"))
+
+
+def discover_topics(inputs: DataFrame, synonyms: Mapping[str, Sequence[str]] = SYNONYMS, min_likeness: float = 0.5) -> DataFrame:
+    """Every misunderstood ``input_text`` with its counts and its ``topic``.
+
+    A topic is named after its most common text, and ``topic_block`` is the menu that most often misses it.
+    """
+    inputs = stored(inputs.withColumn("phrase", _phrase(F.col("input_text"))).withColumn("node", digest(F.col("phrase"))))
+    phrase = F.col("phrase")
+    counted = inputs.groupBy("node", "phrase").agg(F.count("*").alias("weight"))
+    phrases = stored(counted.withColumns({"gist": _gist(phrase, synonyms), "triples": F.array_distinct(letter_triples(phrase))}))
+    grouped = inputs.join(stored(connected_components(phrases.select("node"), _links(phrases, min_likeness))), "node")
+    names = _most_common(grouped, "input_text").toDF("group_name", "topic", "topic_fallbacks")
+    places = _most_common(grouped, "block").selectExpr("group_name", "most AS topic_block")
+    texts = grouped.groupBy("group_name", "input_text").agg(F.count("*").alias("fallbacks"), F.countDistinct("case_id").alias("cases"))
+    described = join_groups(texts, names.join(places, "group_name"), ["group_name"])
+    return described.select("topic", "topic_block", "topic_fallbacks", "input_text", "fallbacks", "cases")

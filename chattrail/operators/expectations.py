@@ -1,5 +1,6 @@
 """Data-quality rules that are counted while a job runs, with no extra pass over the data."""
 
+import logging
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 WARN, DROP = "warn", "drop"
 
+_log = logging.getLogger(__name__)
+
 
 class Expectation(NamedTuple):
     """A SQL condition that rows should meet. Others are counted, and kept (warn) or removed (drop)."""
@@ -66,7 +69,9 @@ class QualityLog:
             self._tallies[label] = Tally(checked + observed[label]["checked"], failed + observed[label]["failed"])
 
     def tallies(self) -> dict[str, Tally]:
-        """The counts by ``layer.name``. For a batch, ask only after its rows have been computed."""
+        """Log and give the counts by ``layer.name``. For a batch, ask only once its rows are computed."""
         self.record({label: observation.get for label, observation in self._pending.items()})
         self._pending.clear()
+        for label, tally in self._tallies.items():
+            _log.info("%s: %d of %d rows failed", label, tally.failed, tally.checked)
         return dict(self._tallies)

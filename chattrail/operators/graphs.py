@@ -10,6 +10,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chattrail.operators.groups import join_groups
 from chattrail.workspace import stored, stored_and_counted
 
 FORWARD, BACKWARD = "forward", "backward"
@@ -32,7 +33,7 @@ def _pass_labels(labels: DataFrame, links: DataFrame, handed_on: Column) -> Data
     for _ in range(_HOPS_PER_PASS):
         least = F.min(F.when(stays, F.col("label")).otherwise(handed_on))
         labels = (
-            labels.join(links, _NODE)
+            join_groups(links, labels, _NODE)
             .where(stays | F.col("changed"))
             .groupBy("way", "to")
             .agg(least.alias("label"), (~least.eqNullSafe(F.min(F.when(stays, F.col("label"))))).alias("changed"))
@@ -66,7 +67,7 @@ def hop_counts(nodes: DataFrame, edges: DataFrame, source: str, target: str) ->
 def _at_both_ends(edges: DataFrame, values: DataFrame) -> DataFrame:
     """Add ``src_value`` and ``dst_value`` from two-column rows of node and value."""
     for end in ("src", "dst"):
-        edges = edges.join(values.toDF(end, f"{end}_value"), end)
+        edges = join_groups(edges, values.toDF(end, f"{end}_value"), [end])
     return edges
 
 
@@ -74,7 +75,7 @@ def _named_groups(nodes: DataFrame, leaders: DataFrame) -> DataFrame:
     """Name each group after its least node. A node without a ``leader`` is a group of its own."""
     led = stored(nodes.join(leaders, "node", "left").select("node", F.coalesce("leader", "node").alias("leader")))
     groups = led.groupBy("leader").agg(F.min("node").alias("group_name"), F.count("*").alias("group_size"))
-    return led.join(groups, "leader").drop("leader")
+    return join_groups(led, groups, ["leader"]).drop("leader")
 
 
 def strong_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -20,10 +20,21 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return ranked.where(F.col(place) <= size)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate that has one row per group. Null is a key like any other.
+
+    Spark splits a hot key over many tasks only if both sides of a join come straight from a shuffle,
+    and an aggregate on the join's keys does not. Joining on the keys as one struct restores that, for
+    the price of shuffling the smaller side again.
+    """
+    group = F.struct(*keys)
+    joined = rows.withColumn("_keys", group).join(groups.withColumn("_keys", group).drop(*keys), "_keys", how)
+    return joined.drop("_keys")
+
+
 def with_total(rows: DataFrame, keys: Sequence[str], value: Column | str, name: str) -> DataFrame:
     """Add the sum of ``value`` over each row's group. A window would do so in one task per group."""
-    keyed = rows.withColumn("_group", F.struct(*keys))
-    return keyed.join(keyed.groupBy("_group").agg(F.sum(value).alias(name)), "_group").drop("_group")
+    return join_groups(rows, rows.groupBy(*keys).agg(F.sum(value).alias(name)), keys)
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -116,7 +116,7 @@ class Ordering:
         """Slice an integer order, such as line numbers, into ranges of ``2 ** bits``. This reads no data."""
         return rows.withColumn(SLICE, F.shiftright(self.order[0], bits))
 
-    def sliced(self, rows: DataFrame) -> DataFrame:
+    def sliced(self, rows: DataFrame, row_count: int | None = None) -> DataFrame:
         """Cut the keys that hold more than a task's share of ``rows`` into slices of about equal size.
 
         The cuts follow the data, so even a flood of rows with one timestamp is divided. They enter
@@ -124,7 +124,7 @@ class Ordering:
         is read several times and should be stored or cached. Slices stay valid for any subset.
         """
         key, place = self.keys[0], F.struct(self.keys[0], *self.order)
-        cuts = self._find_cuts(rows.select(key, place.alias("place")))
+        cuts = self._find_cuts(rows.select(key, place.alias("place")), rows.count() if row_count is None else row_count)
         if not cuts:
             return rows.withColumn(SLICE, F.lit(_UNCUT))
         listed = F.lit(f"[{','.join(cut for _, cut in cuts)}]")
@@ -138,9 +138,8 @@ class Ordering:
         is_cut = F.col(key).isin(sorted({value for value, _ in cuts}))
         return rows.withColumn(SLICE, F.coalesce(F.when(is_cut, cuts_passed), F.lit(_UNCUT)))
 
-    def _find_cuts(self, places: DataFrame) -> list[tuple[object, str]]:
+    def _find_cuts(self, places: DataFrame, total: int) -> list[tuple[object, str]]:
         """Probe the rows at random and cut a key after every few of its probes: about one cut per slice."""
-        total = places.count()
         cores = places.sparkSession.sparkContext.defaultParallelism
         slices = max(_SLICES_PER_CORE * cores, math.ceil(total / _MAX_ROWS_PER_SLICE))
         probes = places.sample(min(1.0, slices * _PROBES_PER_SLICE / max(total, 1)), seed=0)

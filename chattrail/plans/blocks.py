@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chattrail.operators.ordered import SLICE, Ordering, latest
 from chattrail.plans.events import is_rule
 from chattrail.vocabulary import BLOCK_MARKERS, UNKNOWN_BLOCK
-from chattrail.workspace import stored
+from chattrail.workspace import stored_and_counted
 
 # Many events share a millisecond; their place in the log files settles such ties.
 CASE_ORDER = Ordering(("case_id",), ("ts_utc", "source_file", "line_no"))
@@ -24,7 +24,7 @@ def block_named() -> Column:
 
 def case_timeline(events: DataFrame, *columns: Column | str) -> DataFrame:
     """Store some columns of the events and slice them, ready for ``CASE_ORDER.scan``."""
-    return CASE_ORDER.sliced(stored(events.select(*CASE_ORDER.columns, *columns)))
+    return CASE_ORDER.sliced(*stored_and_counted(events.select(*CASE_ORDER.columns, *columns)))
 
 
 def carry_blocks(timeline: DataFrame, order: Ordering = CASE_ORDER, unknown: str = UNKNOWN_BLOCK, **setters: Column) -> DataFrame:

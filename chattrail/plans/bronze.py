@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chattrail import schemas
-from chattrail.functions.json_values import is_sound, read_fields
+from chattrail.functions.json_values import read_whole_object
 from chattrail.functions.logic import once
 from chattrail.functions.times import local_day, parse_instant
 from chattrail.vocabulary import LOCAL_ZONE
@@ -12,13 +12,12 @@ from chattrail.vocabulary import LOCAL_ZONE
 
 def to_bronze(envelopes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """One raw row per envelope. ``Dia_Real`` is null if the message is broken or has no readable time."""
-    record = F.col("_record")
-    dated = envelopes.withColumn("_record", once(read_fields(F.col("message"), "time string")))
+    dated = envelopes.withColumn("time_text", once(read_whole_object(F.col("message"), "time string")["time"]))
     return dated.withColumns(
         {
             "ingestion_timestamp": F.current_timestamp(),
             "pod_name": F.col("kubernetes.pod_name"),
             "k8s_image": F.col("kubernetes.container_image"),
-            "Dia_Real": F.when(is_sound(record), local_day(parse_instant(record["time"]), zone)),
+            "Dia_Real": local_day(parse_instant(F.col("time_text")), zone),
         }
     ).select(*schemas.BRONZE.names)

@@ -10,8 +10,9 @@ from chattrail import vocabulary as words
 from chattrail.functions import calls, classify
 from chattrail.functions.logic import choose, first_match, once
 from chattrail.functions.text import capture, rest_of_last_line, strip
+from chattrail.functions.verdicts import verdict, verdict_columns
 from chattrail.plans.records import parse_records, with_rule, with_times
-from chattrail.plans.verdicts import with_verdict
+from chattrail.session import configure
 
 
 def is_type(event_type: str) -> Column:
@@ -44,22 +45,23 @@ def _navigation_fields(text: Column, rule: Column) -> dict[str, Column]:
 
     return {
         "nav_evento": by_form(words.NAVIGATION_LABELS),
-        "nav_bloque": once(by_form(blocks | words.NAVIGATION_DESCRIPTIONS)),
+        "nav_bloque": by_form(blocks | words.NAVIGATION_DESCRIPTIONS),
     }
 
 
-def _call_fields(text: Column, rule: Column) -> dict[str, Column]:
-    is_call = is_rule(*words.CALL_FORMS)
+def _payload(text: Column, cut: Callable[[Column, words.CallForm], Column]) -> Column:
+    """A call's request or response, cut by the first form whose markers are present, whatever its rule."""
+    found = first_match((calls.has_payloads(text, form), cut(text, form)) for form in words.CALL_FORMS.values())
+    return F.when(is_rule(*words.CALL_FORMS), found.otherwise(""))
 
-    def payload(cut: Callable[[Column, words.CallForm], Column]) -> Column:
-        found = first_match((calls.has_payloads(text, form), cut(text, form)) for form in words.CALL_FORMS.values())
-        return once(F.when(is_call, found.otherwise("")))
 
+def _call_fields(text: Column, rule: Column) -> dict[str, Column]:
+    names = {number: capture(text, form.name_pattern) for number, form in words.CALL_FORMS.items()}
     return {
-        "int_nombre": once(choose(rule, {number: capture(text, form.name_pattern) for number, form in words.CALL_FORMS.items()})),
-        "int_duracion_ms": once(F.when(is_call, calls.duration_ms(text))),
-        "int_request_raw": payload(calls.request),
-        "int_response_raw": payload(calls.response),
+        "int_nombre": choose(rule, names),
+        "int_duracion_ms": F.when(is_rule(*words.CALL_FORMS), calls.duration_ms(text)),
+        "int_request_raw": _payload(text, calls.request),
+        "verdict": verdict(F.col("log_level"), F.col("int_response_raw")),
     }
 
 
@@ -88,7 +90,7 @@ def _variable_fields(text: Column, name: Column) -> dict[str, Column]:
         .when(name.isNotNull(), strip(F.regexp_extract(text, words.ASSIGNMENT_PATTERN, 2)))
     )
     return {
-        "var_valor": once(value),
+        "var_valor": value,
         "var_emisor": sender,
         "var_es_mensaje": sender.isNotNull(),
         "var_es_contexto": name.isNotNull() & sender.isNull() & ~name.isin(*words.TECHNICAL_VARIABLES),
@@ -114,19 +116,21 @@ def _error_fields(text: Column) -> dict[str, Column]:
 @cache
 def _detail_steps() -> tuple[dict[str, Column], ...]:
     text, rule = F.col("msg_text"), F.col("rule_no")
+    shared = {"int_response_raw": _payload(text, calls.response), "var_nombre": _variable_name(text)}
+    fields = _navigation_fields(text, rule) | _call_fields(text, rule) | _variable_fields(text, F.col("var_nombre"))
+    fields |= _segment_fields(text) | _error_fields(text)
     tooltips = {"int_request_legible": F.col("int_request_raw"), "int_response_legible": F.col("int_response_raw")}
-    return (
-        _navigation_fields(text, rule) | _call_fields(text, rule) | {"var_nombre": once(_variable_name(text))},
-        _variable_fields(text, F.col("var_nombre")) | _segment_fields(text) | _error_fields(text) | tooltips,
-    )
+    extracted = ({name: once(column) for name, column in step.items()} for step in (shared, fields))
+    return (*extracted, verdict_columns(F.col("verdict")) | tooltips)
 
 
 def with_details(classified: DataFrame, zone: str = words.LOCAL_ZONE) -> DataFrame:
     """Add the times, and the ``nav_``, ``int_``, ``var_``, ``ctx_`` and ``err_`` fields of each event's type."""
-    events = with_times(classified, zone)
+    configure(classified.sparkSession)
+    events = classified
     for step in _detail_steps():
         events = events.withColumns(step)
-    return with_verdict(events)
+    return with_times(events, zone)
 
 
 def parse_events(lines: DataFrame, only: Collection[int] | None = None, zone: str = words.LOCAL_ZONE) -> DataFrame:

@@ -18,12 +18,12 @@ from chattrail.functions.json_values import JsonDocument
 from chattrail.functions.logic import choose, first_match, once
 from chattrail.functions.text import after_last, first_section, single_line
 from chattrail.functions.tooltips import tooltip
+from chattrail.functions.verdicts import verdict, verdict_columns
 from chattrail.operators.ordered import Ordering
 from chattrail.plans.blocks import carry_blocks
 from chattrail.plans.events import assignment_part, is_bot_text, is_rule, with_details
 from chattrail.plans.facts import with_category
 from chattrail.plans.records import parse_records, with_rule
-from chattrail.plans.verdicts import with_verdict
 from chattrail.session import configure
 
 RECORD_COLUMNS = (*schemas.EXPORT_LEAD, "Level", "msg_text", "rule_no", "Origen_Archivo", "line_no")
@@ -43,7 +43,7 @@ _RENAMED = {
 def _names_a_case() -> Column:
     """Empty text, zero, false, [] and {} name no case, but the texts "0" and "false" do."""
     case_id, message = F.col("case_id"), F.col("message")
-    is_text = JsonDocument(message, JsonDocument.parse(message)).type_of("payload", "caseId") == "STRING"
+    is_text = JsonDocument(message, JsonDocument.parse(message)).type_of("payload.caseId") == "STRING"
     return F.when(case_id.rlike(r"\A(-?0(\.0+)?|false|\[\]|\{\})\z"), is_text).otherwise(case_id != "")
 
 
@@ -149,16 +149,17 @@ def integrations(records: DataFrame) -> DataFrame:
     text = F.col("msg_text")
     relevant = _FILE_CASE_ORDER.sliced_by_range(records.where(is_rule(*words.BLOCK_MARKERS, *words.CALL_FORMS)))
     placed = carry_blocks(relevant, _FILE_CASE_ORDER, Bloque=F.when(is_rule(*words.BLOCK_MARKERS), _value()))
-    judged = with_verdict(call_payloads(placed).withColumns({"log_level": F.col("Level"), "int_response_raw": F.col("Response_Raw")}))
+    judged = call_payloads(placed).withColumn("verdict", once(verdict(F.col("Level"), F.col("Response_Raw"))))
+    spelled = verdict_columns(F.col("verdict"))
     name = choose(F.col("rule_no"), {number: first_section(text, form.name_start, form.name_end) for number, form in words.CALL_FORMS.items()})
     return _table(
         judged,
         words.INTEGRATION_CATEGORY,
         Integracion=name,
         Duracion_ms=calls.duration_ms(text),
-        Status=F.col("int_status"),
-        Tipo_Error=F.col("int_tipo_error"),
-        Motivo_Error=F.col("int_motivo_error"),
+        Status=spelled["int_status"],
+        Tipo_Error=spelled["int_tipo_error"],
+        Motivo_Error=spelled["int_motivo_error"],
         Contexto=F.concat(F.lit(words.CALL_CAPTION), name),
     )
 
@@ -226,7 +227,7 @@ def profile_differences(reassembled: DataFrame) -> DataFrame:
     )
     category = first_match((member, name) for name, member in _members().items()).otherwise(NO_CATEGORY)
     older = _classify(current).withColumns({"legacy_category": once(category), "_value": once(_value())})
-    judged = with_verdict(older.withColumn("int_response_raw", F.when(is_rule(*words.CALL_FORMS), F.col("_value"))))
-    value = F.when(F.col("legacy_category") != NO_CATEGORY, F.coalesce("int_tipo_error", "_value"))
-    both = judged.select("file_name", "line_no", "legacy_category", "current_category", value.alias("legacy_value"), "current_value")
+    error_type = verdict_columns(verdict(F.col("log_level"), F.col("_value")))["int_tipo_error"]
+    value = once(F.when(is_rule(*words.CALL_FORMS), error_type).when(F.col("legacy_category") != NO_CATEGORY, F.col("_value")))
+    both = older.select("file_name", "line_no", "legacy_category", "current_category", value.alias("legacy_value"), "current_value")
     return both.where("legacy_category != current_category OR legacy_value IS DISTINCT FROM current_value")

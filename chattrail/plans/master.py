@@ -9,6 +9,7 @@ from chattrail import schemas
 from chattrail import vocabulary as words
 from chattrail.functions.logic import choose
 from chattrail.functions.text import is_number, whole_part
+from chattrail.operators.groups import join_groups
 from chattrail.plans.facts import duration_text
 from chattrail.sources.category_csv import csv_records, unquote
 from chattrail.workspace import stored
@@ -95,7 +96,7 @@ class CategoryExports:
             .when((duration != "") & ~is_number(duration), "a duration is no number")
         )
         findings = (
-            records.join(_headers(records), "file_name")
+            join_groups(records, _headers(records), ["file_name"])
             .where("line_no > header_line")
             .groupBy("file_name", "header_line", "cells_at")
             .agg(F.count("*").alias("rows"), F.min(fault).alias("fault"))

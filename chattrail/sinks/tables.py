@@ -33,12 +33,17 @@ class Receipt(NamedTuple):
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of Parquet files, partitioned by plain text values such as days."""
+    """A folder of Parquet files, partitioned by plain values such as days.
+
+    Rows are regrouped before writing, so that a small partition gets one file and a large one many
+    tasks. Turn ``regroup`` off for input that is laid out by partition already, and save the shuffle.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: tuple[str, ...]
+    regroup: bool = True
 
     def read(self) -> DataFrame:
         """All rows; none if the table has not been written yet."""
@@ -60,8 +65,9 @@ class Table:
         return self.spark.readStream.schema(self._stored_schema).parquet(self.path).select(*self.schema.names)
 
     def arranged(self, rows: DataFrame) -> DataFrame:
-        """Rows grouped for writing, so that small partitions get one file and large ones many tasks."""
-        return rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
+        """The table's columns of ``rows``, ready for writing."""
+        rows = rows.select(*self.schema.names)
+        return rows.hint("rebalance", *self.partition_by) if self.regroup else rows
 
     def replace(self, rows: DataFrame) -> None:
         self._writer(rows).parquet(self.path, mode="overwrite")

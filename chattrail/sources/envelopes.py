@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from chattrail import schemas
 from chattrail.folders import Folder
-from chattrail.functions.json_values import is_sound, read_fields
+from chattrail.functions.json_values import read_whole_object
 from chattrail.functions.logic import once
 from chattrail.sources.lines import read_lines
 
@@ -40,9 +40,9 @@ class LandingFolder:
     def _envelopes(self, reader: DataFrameReader | DataStreamReader, fields: StructType) -> DataFrame:
         lines = read_lines(reader.options(pathGlobFilter=self.name_filter, recursiveFileLookup=True, lineSep="\n"), self.path)
         text, envelope = F.col("line_text"), F.col("envelope")
-        parsed = lines.where(text.rlike(r"(?U)\S")).withColumn("envelope", once(read_fields(text, fields.toDDL())))
+        parsed = lines.where(text.rlike(r"(?U)\S")).withColumn("envelope", once(read_whole_object(text, fields.toDDL())))
         return parsed.select(
             F.col("file_name").alias("source_file"),
             "line_no",
-            *(F.when(is_sound(envelope), envelope[name]).alias(name) for name in fields.names),
+            *(envelope[name].alias(name) for name in fields.names),
         )

@@ -1,6 +1,7 @@
 """Starting a stream, either to run on or to catch up with its input and end."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,13 +76,21 @@ def batchwise_stream(
     result: Callable[[], DataFrame],
     progress: str,
     quality: QualityLog | None = None,
+    *,
+    cache: bool = True,
 ) -> StreamJob:
-    """Pass each micro-batch, cached, to ``handle`` with a receipt that stays the same on a replay."""
+    """Pass each micro-batch to ``handle``, with a receipt that stays the same on a replay.
+
+    Go without the ``cache`` only if the stream has no state and ``handle`` reads the batch just once.
+    """
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        with session_options(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}), cached(batch):
-            # State is saved only once the batch is computed, which a replay might otherwise skip.
-            batch.count()
+        with ExitStack() as scope:
+            # Spark turns adaptive execution off for streams with state, but the handler's work has none.
+            scope.enter_context(session_options(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}))
+            if cache:
+                # State is saved only by computing the batch, which a handler may skip on a replay.
+                scope.enter_context(cached(batch)).count()
             handle(batch, Receipt(f"{progress}/receipts", str(batch_id)))
 
     writer = rows.writeStream.outputMode("update").foreachBatch(run_batch).option("checkpointLocation", progress)

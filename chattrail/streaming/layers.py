@@ -1,5 +1,6 @@
 """The incremental chain: landed files to raw lines, parsed events, enriched events and facts."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -26,12 +27,15 @@ def ingest(landing: LandingFolder, warehouse: Warehouse, progress: str, files_pe
     return append_stream(rows, warehouse.bronze, f"{progress}/bronze", quality)
 
 
-def parse(lines: DataFrame, warehouse: Warehouse, progress: str) -> StreamJob:
-    """Append the events of a stream of raw lines to the parsed table, counting the lines dropped."""
+def parse(lines: DataFrame, warehouse: Warehouse, progress: str, by_day: bool = False) -> StreamJob:
+    """Append the events of a stream of raw lines to the parsed table, counting the lines dropped.
+
+    Lines that are laid out ``by_day`` already, like those of the bronze table, are not shuffled.
+    """
     quality = QualityLog()
     loaded_at = F.col("ingestion_timestamp") if "ingestion_timestamp" in lines.columns else F.current_timestamp()
     events = checked_events(lines.select(*LINE_KEY, "message", loaded_at.alias("ingestion_timestamp")), quality)
-    return append_stream(events, warehouse.parsed, f"{progress}/parsed", quality)
+    return append_stream(events, replace(warehouse.parsed, regroup=not by_day), f"{progress}/parsed", quality)
 
 
 def enrich(warehouse: Warehouse, progress: str, idle_limit: timedelta = IDLE_LIMIT) -> StreamJob:
@@ -44,9 +48,9 @@ def enrich(warehouse: Warehouse, progress: str, idle_limit: timedelta = IDLE_LIM
 
 def publish(warehouse: Warehouse, progress: str) -> StreamJob:
     """Append the facts of new enriched events. The table stays plain Parquet, so that it can be backfilled."""
-    quality, table = QualityLog(), warehouse.facts
+    quality, table = QualityLog(), replace(warehouse.facts, regroup=False)
     facts = quality.expect(to_facts(warehouse.enriched.read_stream()), FACT_HAS_CASE)
-    return batchwise_stream(facts, table.append_once, table.read, f"{progress}/facts", quality)
+    return batchwise_stream(facts, table.append_once, table.read, f"{progress}/facts", quality, cache=False)
 
 
 def run_chain(landing: LandingFolder, warehouse: Warehouse, progress: str, files_per_batch: int = FILES_PER_BATCH) -> dict[str, Tally]:
@@ -56,6 +60,6 @@ def run_chain(landing: LandingFolder, warehouse: Warehouse, progress: str, files
     a run, however these were batched and wherever an earlier run was stopped.
     """
     counts = ingest(landing, warehouse, progress, files_per_batch).catch_up()
-    counts |= parse(warehouse.bronze.read_stream(), warehouse, progress).catch_up()
+    counts |= parse(warehouse.bronze.read_stream(), warehouse, progress, by_day=True).catch_up()
     counts |= enrich(warehouse, progress).catch_up()
     return counts | publish(warehouse, progress).catch_up()

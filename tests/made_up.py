@@ -208,7 +208,7 @@ def write_odd_archive(folder: Path, seed: int = 0) -> Path:
     ]
     names = ("in/bot-executor-1.json", "in/_x/a b+%41:bot-executor", "bot-executor/otro.json", "BOT-EXECUTOR.json")
     shipped = [(name, START, envelope_text(text for _, text in _odd_messages(draw, 120))) for name in names]
-    shipped += [shipped[0], ("bot-executor-vacio", START, ""), ("bot-executor-3", START, ' \r\n{"message":\r\n{}\r\nx')]
+    shipped += [shipped[0], ("bot-executor-vacio", START, ""), ("bot-executor-3", START, ' \r\n{"message":\r\n{}\r\n{"message":"a"}{}\r\nx')]
     logs = {name: _odd_log_lines(draw, size) for name, size in (("a.txt", 400), ("b.v2.txt", 60), ("c.txt.bak", 9))}
     raw = {name: ending.join(_odd_log_lines(draw, 80)).encode() for name, ending in (("r.txt", "\r"), ("ñ n.txt", "\r\n"))}
     raw |= {"malo.txt": raw["r.txt"].replace(b"Pago", b"P\xe2\x82go\xff") + b"\n\n", "vacio.txt": b"", "x.log": b"{}"}
