@@ -19,7 +19,9 @@ def _estimate(sketches: Column | str) -> Column:
 def daily_sketches(events: DataFrame) -> DataFrame:
     """One row of bounded size per local day: its exact event count and HyperLogLog sketches of its ids."""
     return events.where("dia_real IS NOT NULL").groupBy("dia_real").agg(
-        F.count("*").alias("event_count"), _sketch("user_id").alias("user_sketch"), _sketch("case_id").alias("case_sketch")
+        F.count("*").alias("event_count"),
+        _sketch("user_id").alias("user_sketch"),
+        _sketch("case_id").alias("case_sketch"),
     )
 
 
@@ -32,7 +34,9 @@ def audience_between(sketches: DataFrame, first_day: str, last_day: str) -> Data
 def daily_audience(sketches: DataFrame) -> DataFrame:
     """Estimated users and cases of each day, and users of the seven days up to it."""
     day = F.col("dia_real").cast("date")
-    weeks = sketches.select(F.explode(F.sequence(day, F.date_add(day, 6)).cast("array<string>")).alias("dia_real"), "user_sketch")
+    weeks = sketches.select(
+        F.explode(F.sequence(day, F.date_add(day, 6)).cast("array<string>")).alias("dia_real"), "user_sketch"
+    )
     return sketches.join(weeks.groupBy("dia_real").agg(_estimate("user_sketch").alias("users_7d")), "dia_real").select(
         "dia_real",
         "event_count",

@@ -26,8 +26,12 @@ def outcome() -> Column:
 
 def case_outcomes(events: DataFrame, *measures: Column) -> DataFrame:
     """Each case's ``outcome``, ``completed`` and ``engine_errors``, and any further aggregates."""
-    decisive = F.bool_or(is_rule(words.FLOW_END)).alias("completed"), F.count_if(is_rule(*words.ERROR_LABELS)).alias("engine_errors")
-    return events.groupBy("case_id").agg(*decisive, *measures).withColumn("outcome", outcome())
+    cases = events.groupBy("case_id").agg(
+        F.bool_or(is_rule(words.FLOW_END)).alias("completed"),
+        F.count_if(is_rule(*words.ERROR_LABELS)).alias("engine_errors"),
+        *measures,
+    )
+    return cases.withColumn("outcome", outcome())
 
 
 def last_block(block: Column) -> Column:
@@ -77,8 +81,9 @@ def daily_outcomes(summaries: DataFrame) -> DataFrame:
 def repeat_contacts(summaries: DataFrame, within: timedelta = timedelta(hours=24)) -> DataFrame:
     """Cases that a user opened soon after their previous one ended, a sign that it solved nothing."""
     known = summaries.where("user_id != '' AND started_at IS NOT NULL")
-    cases = _USER_ORDER.sliced(*stored_and_counted(known.select(*_USER_ORDER.columns, "ended_at", "outcome", "last_block")))
-    paired = _USER_ORDER.scan(cases, before=previous(F.struct("case_id", "ended_at", "outcome", "last_block")))
+    cases, size = stored_and_counted(known.select(*_USER_ORDER.columns, "ended_at", "outcome", "last_block"))
+    description = F.struct("case_id", "ended_at", "outcome", "last_block")
+    paired = _USER_ORDER.scan(_USER_ORDER.sliced(cases, size), before=previous(description))
     return paired.where(elapsed_micros("before.ended_at", "started_at") <= micros(within)).select(
         "case_id",
         "user_id",

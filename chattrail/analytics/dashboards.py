@@ -1,4 +1,4 @@
-"""Aggregates of the fact table that the dashboards show."""
+"""Aggregates that the dashboards show."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chattrail import vocabulary as words
 from chattrail.functions.times import HALF_HOUR, half_hour_label, local_day, parse_instant, period_number, period_start
 from chattrail.operators.ranges import explode_range
+from chattrail.plans.blocks import block_set, carry_blocks, case_timeline
 from chattrail.workspace import stored
 
 _DRILL_DOWN = ("dia_real", "TABLA", "Concepto")
@@ -20,24 +21,17 @@ _ERROR_COLUMNS = {
 }
 
 
-def _is_call() -> Column:
-    return F.col("TABLA") == words.INTEGRATION_CATEGORY
-
-
-def _has_failed() -> Column:
-    return F.col("Estado") == words.FAILED
-
-
 def _reach() -> list[Column]:
     return [F.countDistinct("CaseId").alias("cases"), F.countDistinct("UserId").alias("users")]
 
 
 def half_hour_traffic(facts: DataFrame) -> DataFrame:
     """Facts, cases, users, calls and errors for every local half hour from the first fact to the last."""
+    is_call = F.col("TABLA") == words.INTEGRATION_CATEGORY
     counted = {
         "facts": F.lit(True),
-        "calls": _is_call(),
-        "failed_calls": _is_call() & _has_failed(),
+        "calls": is_call,
+        "failed_calls": is_call & (F.col("Estado") == words.FAILED),
         "engine_errors": F.col("TABLA") == words.ERROR_CATEGORY,
     }
     # Half hours are numbered on the local clock, by reading and showing their labels as if in UTC.
@@ -74,10 +68,13 @@ def fact_rollup(facts: DataFrame) -> DataFrame:
     )
 
 
-def block_integration_failures(facts: DataFrame) -> DataFrame:
+def block_integration_failures(events: DataFrame) -> DataFrame:
     """Calls per block and integration, with one column for each type of error and the cases hit."""
-    return facts.where(_is_call()).groupBy("Bloque", "Concepto").agg(
+    error_type = F.col("int_tipo_error")
+    timeline = case_timeline(events, "nav_bloque", "int_nombre", error_type)
+    calls = carry_blocks(timeline, Bloque=block_set()).where(error_type.isNotNull())
+    return calls.groupBy("Bloque", F.col("int_nombre").alias("Concepto")).agg(
         F.count("*").alias("calls"),
-        *(F.count_if(F.col("Tipo_Error") == error_type).alias(name) for name, error_type in _ERROR_COLUMNS.items()),
-        F.countDistinct(F.when(_has_failed(), F.col("CaseId"))).alias("cases_hit"),
+        *(F.count_if(error_type == label).alias(name) for name, label in _ERROR_COLUMNS.items()),
+        F.countDistinct(F.when(error_type != words.NO_ERROR, F.col("case_id"))).alias("cases_hit"),
     )

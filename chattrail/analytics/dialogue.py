@@ -29,19 +29,31 @@ def transcripts(events: DataFrame) -> DataFrame:
     )
     distinct = first_per_group(timeline.where(is_message), _COPY_OF, LINE_KEY).unionByName(timeline.where(~is_message))
     numbered = CASE_ORDER.scan(
-        distinct, seq_no=running_count(is_message), turn_no=running_count(is_user_message()), block=latest(F.col("named"))
+        distinct,
+        seq_no=running_count(is_message),
+        turn_no=running_count(is_user_message()),
+        block=latest(F.col("named")),
     )
     spoken = numbered.where(is_message).fillna(words.UNKNOWN_BLOCK, ["block"])
-    return spoken.selectExpr("case_id", "seq_no", "turn_no", "ts_utc", "var_emisor AS sender", "var_valor AS said", "block")
+    return spoken.selectExpr(
+        "case_id", "seq_no", "turn_no", "ts_utc", "var_emisor AS sender", "var_valor AS said", "block"
+    )
 
 
 def reply_latency(events: DataFrame) -> DataFrame:
     """Per user turn: the wait for the bot's first answer, and the calls made meanwhile with their total time."""
     is_call = is_type(words.INTEGRATION)
     relevant = events.where(is_timed() & F.isnotnull("message_id") & (is_call | F.col("var_es_mensaje"))).select(
-        *CASE_ORDER.columns, "message_id", "var_emisor", "int_duracion_ms", is_call.alias("is_call"), digest(F.col("msg_text")).alias("text")
+        *CASE_ORDER.columns,
+        "message_id",
+        "var_emisor",
+        "int_duracion_ms",
+        is_call.alias("is_call"),
+        digest(F.col("msg_text")).alias("text"),
+    )
+    timeline = case_timeline(
+        first_per_group(relevant, _COPY_OF, LINE_KEY), "message_id", "var_emisor", "int_duracion_ms", "is_call"
     )
-    timeline = case_timeline(first_per_group(relevant, _COPY_OF, LINE_KEY), "message_id", "var_emisor", "int_duracion_ms", "is_call")
     counted = CASE_ORDER.within("message_id").scan(
         timeline,
         questions=running_count(is_user_message()),
@@ -59,7 +71,8 @@ def reply_latency(events: DataFrame) -> DataFrame:
         F.col("asked.ts_utc").alias("asked_at"),
         F.col("replied.ts_utc").alias("replied_at"),
         elapsed_ms("asked.ts_utc", "replied.ts_utc").alias("wait_ms"),
-        *((F.col(f"replied.{name}") - F.col(f"asked.{name}")).try_cast("bigint").alias(name) for name in ("calls", "call_ms")),
+        (F.col("replied.calls") - F.col("asked.calls")).alias("calls"),
+        (F.col("replied.call_ms") - F.col("asked.call_ms")).try_cast("bigint").alias("call_ms"),
     )
 
 
@@ -74,18 +87,32 @@ def misunderstood_inputs(events: DataFrame) -> DataFrame:
         block_named().alias("named"),
     )
     placed = carry_blocks(timeline, block=F.col("named")).where("named IS NULL")
-    fallbacks = CASE_ORDER.within("message_id").scan(placed, cause=previous(F.col("said"))).where(is_rule(words.FALLBACK))
-    return fallbacks.where("cause IS NOT NULL").select("case_id", "block", normalise_input(F.col("cause")).alias("input_text"))
+    fallbacks = (
+        CASE_ORDER.within("message_id")
+        .scan(placed, cause=previous(F.col("said")))
+        .where(is_rule(words.FALLBACK))
+    )
+    return fallbacks.where("cause IS NOT NULL").select(
+        "case_id", "block", normalise_input(F.col("cause")).alias("input_text")
+    )
 
 
 def top_fallback_inputs(events: DataFrame, size: int = 10) -> DataFrame:
     """For each block, the inputs that its menu most often failed to understand."""
-    counts = misunderstood_inputs(events).groupBy("block", "input_text").agg(F.count("*").alias("fallbacks"), F.countDistinct("case_id").alias("cases"))
-    return top_per_group(counts, ["block"], [F.desc("fallbacks"), "input_text"], size).select("block", "place", "input_text", "fallbacks", "cases")
+    counts = (
+        misunderstood_inputs(events)
+        .groupBy("block", "input_text")
+        .agg(F.count("*").alias("fallbacks"), F.countDistinct("case_id").alias("cases"))
+    )
+    return top_per_group(counts, ["block"], [F.desc("fallbacks"), "input_text"], size).select(
+        "block", "place", "input_text", "fallbacks", "cases"
+    )
 
 
 def frequent_inputs(events: DataFrame, one_in: int = 200) -> DataFrame:
     """The typed texts that make up at least one in ``one_in`` of all, with exact counts."""
-    typed = events.where(F.col("var_emisor") == words.USER).select(normalise_input(F.col("var_valor")).alias("input_text"))
+    typed = events.where(F.col("var_emisor") == words.USER).select(
+        normalise_input(F.col("var_valor")).alias("input_text")
+    )
     counts = stored(typed.where("input_text != ''").groupBy("input_text").agg(F.count("*").alias("occurrences")))
     return counts.where(F.col("occurrences") * one_in >= counts.agg(F.sum("occurrences")).scalar())

@@ -15,15 +15,22 @@ from chattrail.workspace import stored
 def transitions(timeline: DataFrame) -> DataFrame:
     """Every arrow with its count, cases, share of its block's exits, and median time spent before taking it."""
     arrow = ["from_block", "to_block"]
-    moves = stored(visits(timeline).where("next_block IS NOT NULL").selectExpr("block AS from_block", "next_block AS to_block", "case_id", "dwell_ms"))
+    left = visits(timeline).where("next_block IS NOT NULL")
+    moves = stored(left.selectExpr("block AS from_block", "next_block AS to_block", "case_id", "dwell_ms"))
     counts = moves.groupBy(*arrow).agg(F.count("*").alias("transitions"), F.countDistinct("case_id").alias("cases"))
-    shares = with_total(counts, ["from_block"], "transitions", "exits").selectExpr(*counts.columns, "transitions / exits AS share")
+    shares = with_total(counts, ["from_block"], "transitions", "exits").selectExpr(
+        *counts.columns, "transitions / exits AS share"
+    )
     return with_percentiles(shares, moves, arrow, "dwell_ms", {"median_dwell_ms": 50})
 
 
 def _arrivals_by_arrow(timeline: DataFrame) -> DataFrame:
     """The ``weight`` of each arrow ``src`` to ``dst``; first visits come from null."""
-    return arrivals(timeline).groupBy(F.col("came_from").alias("src"), F.col("block").alias("dst")).agg(F.count("*").alias("weight"))
+    return (
+        arrivals(timeline)
+        .groupBy(F.col("came_from").alias("src"), F.col("block").alias("dst"))
+        .agg(F.count("*").alias("weight"))
+    )
 
 
 def _blocks_and_arrows(timeline: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -41,7 +48,9 @@ def cycles(timeline: DataFrame, one_in: int = 20) -> DataFrame:
     """Groups of blocks that lead back to each other by arrows taken in at least one in ``one_in`` exits."""
     blocks, arrows = _blocks_and_arrows(timeline)
     common = with_total(arrows, ["src"], "weight", "exits").where(F.col("weight") * one_in >= F.col("exits"))
-    return strong_components(blocks, common).selectExpr("node AS block", "group_name", "group_size", "group_size > 1 AS in_cycle")
+    return strong_components(blocks, common).selectExpr(
+        "node AS block", "group_name", "group_size", "group_size > 1 AS in_cycle"
+    )
 
 
 def completion_odds(timeline: DataFrame) -> DataFrame:
@@ -50,4 +59,6 @@ def completion_odds(timeline: DataFrame) -> DataFrame:
     endings = final.groupBy("src", F.col("outcome").alias("ending")).agg(F.count("*").alias("weight"))
     moves = stored(_arrivals_by_arrow(timeline).unionByName(endings, allowMissingColumns=True).where("src IS NOT NULL"))
     chances = (f"{name} AS p_{name}" for name in OUTCOMES)
-    return walk_endings(moves, OUTCOMES).selectExpr("node AS block", "weight AS visits", *chances, "length AS expected_visits")
+    return walk_endings(moves, OUTCOMES).selectExpr(
+        "node AS block", "weight AS visits", *chances, "length AS expected_visits"
+    )

@@ -20,6 +20,16 @@ def linked_user_ids(records: DataFrame) -> DataFrame:
     real = records.where((F.col("user_id") != "") & ~F.col("case_id").isin(*PLACEHOLDER_CASES))
     seen = stored(real.select("case_id", F.col("user_id").alias("src")).distinct())
     hubs = seen.groupBy("case_id").agg(F.min("src").alias("dst"))
-    groups = stored(connected_components(seen.select(F.col("src").alias("node")).distinct(), join_groups(seen, hubs, ["case_id"])))
-    cases = hubs.groupBy(F.col("dst").alias("node")).count().join(groups, "node").groupBy("group_name").agg(F.sum("count").alias("group_cases"))
-    return join_groups(groups, cases, ["group_name"]).selectExpr("node AS user_id", "group_name AS group_id", "group_size", "group_cases")
+    groups = stored(
+        connected_components(seen.select(F.col("src").alias("node")).distinct(), join_groups(seen, hubs, ["case_id"]))
+    )
+    cases = (
+        hubs.groupBy(F.col("dst").alias("node"))
+        .count()
+        .join(groups, "node")
+        .groupBy("group_name")
+        .agg(F.sum("count").alias("group_cases"))
+    )
+    return join_groups(groups, cases, ["group_name"]).selectExpr(
+        "node AS user_id", "group_name AS group_id", "group_size", "group_cases"
+    )

@@ -1,4 +1,4 @@
-"""How late log lines land."""
+"""How late log lines land, and what that does to the blocks which streams attach."""
 
 from datetime import timedelta
 
@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from chattrail.functions.times import elapsed_micros, floor_divide, micros, utc_date
 from chattrail.operators.groups import with_percentiles
-from chattrail.plans.events import is_timed
-from chattrail.workspace import stored
+from chattrail.plans.blocks import ARRIVAL_ORDER, CASE_ORDER, block_set, carry_blocks
+from chattrail.plans.events import is_timed, is_type
+from chattrail.vocabulary import INTEGRATION
+from chattrail.workspace import stored, stored_and_counted
 
 ALLOWED_LATENESS = timedelta(hours=2)
 
@@ -38,3 +40,21 @@ def ingestion_lag(records: DataFrame, allowed: timedelta = ALLOWED_LATENESS) ->
     )
     measured = with_percentiles(totals, lags, keys, "lag_s", {"median_lag_s": 50})
     return measured.select(*keys, "records", "files", "late_records", "median_lag_s", "max_lag_s")
+
+
+def block_drift(events: DataFrame) -> DataFrame:
+    """Per local day, the events and calls whose block as known on arrival is not their true block.
+
+    These are the rows that a stream fed with daily deliveries gets wrong, and so the days worth repairing.
+    """
+    delivered = events.withColumn("delivery_day", utc_date(F.col("landed_at")))
+    rows, size = stored_and_counted(delivered.select(*ARRIVAL_ORDER.columns, "dia_real", "event_type", "nav_bloque"))
+    true_blocks = stored(carry_blocks(CASE_ORDER.sliced(rows, size), true_block=block_set()))
+    both = carry_blocks(ARRIVAL_ORDER.sliced(true_blocks, size), ARRIVAL_ORDER, known_block=block_set())
+    is_call, is_misplaced = is_type(INTEGRATION), F.col("known_block") != F.col("true_block")
+    return both.groupBy("dia_real").agg(
+        F.count("*").alias("event_count"),
+        F.count_if(is_misplaced).alias("misplaced_events"),
+        F.count_if(is_call).alias("calls"),
+        F.count_if(is_call & is_misplaced).alias("misplaced_calls"),
+    )

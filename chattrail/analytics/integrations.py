@@ -39,7 +39,10 @@ def latency_by_time_of_day(events: DataFrame, rank_error: float = 0.0005) -> Dat
     return (
         events.dropna(subset=[_DURATION, "intervalo_30min"])
         .groupBy("int_nombre", "intervalo_30min")
-        .agg(F.count("*").alias("calls"), *(estimates[index].alias(f"p{percent}_ms") for index, percent in enumerate(percents)))
+        .agg(
+            F.count("*").alias("calls"),
+            *(estimates[index].alias(f"p{percent}_ms") for index, percent in enumerate(percents)),
+        )
     )
 
 
@@ -50,8 +53,15 @@ def top_error_reasons(events: DataFrame, size: int = 5) -> DataFrame:
         .groupBy("int_nombre", "int_tipo_error", "int_motivo_error")
         .agg(F.count("*").alias("failures"), F.countDistinct("case_id").alias("cases"))
     )
-    ranked = top_per_group(with_total(reasons, ["int_nombre"], "failures", "total"), ["int_nombre"], [F.desc("failures"), "int_motivo_error"], size)
-    return ranked.selectExpr("int_nombre", "place", "int_tipo_error", "int_motivo_error", "failures", "cases", "failures / total AS share")
+    ranked = top_per_group(
+        with_total(reasons, ["int_nombre"], "failures", "total"),
+        ["int_nombre"],
+        [F.desc("failures"), "int_motivo_error"],
+        size,
+    )
+    return ranked.selectExpr(
+        "int_nombre", "place", "int_tipo_error", "int_motivo_error", "failures", "cases", "failures / total AS share"
+    )
 
 
 def slow_calls(events: DataFrame, deviations: int = 6, min_calls: int = 10) -> DataFrame:
@@ -79,10 +89,14 @@ def retry_chains(events: DataFrame, within: timedelta = timedelta(seconds=60)) -
         digest(F.col("int_request_raw")).alias("request"),
         digest(F.col("msg_text")).alias("text"),
     )
-    timeline = case_timeline(first_per_group(calls, ["case_id", "ts_utc", "text"], LINE_KEY), "int_nombre", "request", "failed")
+    timeline = case_timeline(
+        first_per_group(calls, ["case_id", "ts_utc", "text"], LINE_KEY), "int_nombre", "request", "failed"
+    )
     same_call = CASE_ORDER.within("int_nombre", "request")
     paired = same_call.scan(timeline, before=previous(F.struct("failed", "ts_utc")))
-    is_retry = F.coalesce(F.col("before.failed") & (elapsed_micros("before.ts_utc", "ts_utc") <= micros(within)), F.lit(False))
+    is_retry = F.coalesce(
+        F.col("before.failed") & (elapsed_micros("before.ts_utc", "ts_utc") <= micros(within)), F.lit(False)
+    )
     return (
         same_call.scan(paired, first=latest(F.when(~is_retry, F.struct(*LINE_KEY))))
         .groupBy("first", "case_id", "int_nombre")
@@ -110,5 +124,8 @@ def compare_releases(events: DataFrame) -> DataFrame:
     # By now there is one row per release, so one task can order them.
     by_release = Window.orderBy("first_seen", "k8s_image")
     return images.withColumn("errors_per_1000", 1000 * F.col("engine_errors") / F.col("event_count")).withColumns(
-        {"previous_image": F.lag("k8s_image").over(by_release), "previous_errors_per_1000": F.lag("errors_per_1000").over(by_release)}
+        {
+            "previous_image": F.lag("k8s_image").over(by_release),
+            "previous_errors_per_1000": F.lag("errors_per_1000").over(by_release),
+        }
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chattrail import vocabulary as words
@@ -28,7 +28,9 @@ _TROUBLES = {
 
 def journey_timeline(events: DataFrame) -> DataFrame:
     """The events that decide a case's path and outcome; ``block`` is set on timed moves to a named block."""
-    return case_timeline(events.where(is_rule(*JOURNEY_RULES)), "rule_no", F.when(is_timed(), block_named()).alias("block"))
+    return case_timeline(
+        events.where(is_rule(*JOURNEY_RULES)), "rule_no", F.when(is_timed(), block_named()).alias("block")
+    )
 
 
 def arrivals(timeline: DataFrame) -> DataFrame:
@@ -39,7 +41,9 @@ def arrivals(timeline: DataFrame) -> DataFrame:
 
 def visits(timeline: DataFrame) -> DataFrame:
     """Each case's numbered visits, with the next block and the time until it was entered."""
-    numbered = CASE_ORDER.scan(arrivals(timeline), visit_no=running_count(), successor=following(F.struct("block", "ts_utc")))
+    numbered = CASE_ORDER.scan(
+        arrivals(timeline), visit_no=running_count(), successor=following(F.struct("block", "ts_utc"))
+    )
     return numbered.select(
         "case_id",
         "visit_no",
@@ -54,7 +58,8 @@ def block_trouble(events: DataFrame) -> DataFrame:
     """Per block: its cases, the fallbacks, loops and errors that happened in it, and the cases that left there."""
     timeline = case_timeline(events, "rule_no", block_named().alias("named"))
     troubles = carry_blocks(timeline, block=F.col("named")).groupBy("block").agg(
-        F.countDistinct("case_id").alias("cases"), *(F.count_if(is_rule(number)).alias(name) for name, number in _TROUBLES.items())
+        F.countDistinct("case_id").alias("cases"),
+        *(F.count_if(is_rule(number)).alias(name) for name, number in _TROUBLES.items()),
     )
     abandoned = case_outcomes(timeline, last_block(F.col("named")).alias("block")).where(F.col("outcome") == ABANDONED)
     scored = troubles.join(abandoned.groupBy("block").agg(F.count("*").alias("drop_offs")), "block", "left").fillna(0)
@@ -66,44 +71,71 @@ def top_paths(timeline: DataFrame, size: int = 50) -> DataFrame:
     path = ["block_1", "block_2", "block_3", "block_4"]
     hops = stored(visits(timeline).where("next_block IS NOT NULL").select("case_id", "visit_no", "block", "next_block"))
     second_half = hops.withColumn("visit_no", F.col("visit_no") - 2).toDF("case_id", "visit_no", *path[2:])
-    per_case = hops.toDF("case_id", "visit_no", *path[:2]).join(second_half, ["case_id", "visit_no"]).groupBy("case_id", *path).count()
+    per_case = (
+        hops.toDF("case_id", "visit_no", *path[:2])
+        .join(second_half, ["case_id", "visit_no"])
+        .groupBy("case_id", *path)
+        .count()
+    )
     totals = join_groups(per_case, case_outcomes(timeline), ["case_id"]).groupBy(*path).agg(
-        F.sum("count").alias("occurrences"), F.count("*").alias("cases"), F.count_if("completed").alias("completed_cases")
+        F.sum("count").alias("occurrences"),
+        F.count("*").alias("cases"),
+        F.count_if("completed").alias("completed_cases"),
     )
     ranking = [F.desc("cases"), F.desc("occurrences"), *path]
-    return totals.orderBy(*ranking).limit(size).select(F.row_number().over(Window.orderBy(*ranking)).alias("place"), "*")
+    return (
+        totals.orderBy(*ranking)
+        .limit(size)
+        .select(F.row_number().over(Window.orderBy(*ranking)).alias("place"), "*")
+    )
 
 
 def _funnel_candidates(entries: DataFrame, steps: Sequence[str]) -> DataFrame:
-    """Of each slice, the few visits that could count for some step that the case may be waiting for on entering it."""
+    """Thin each slice out to the few visits that could count towards the funnel.
+
+    A case may enter a slice waiting for any of the steps. For each such ``start``, only one visit per
+    later step can count: the first to that block after the visit that counted for the step before.
+    """
     position, in_slice = CASE_ORDER.position, Window.partitionBy("case_id", SLICE)
     hits = []
     for step, block in enumerate(steps):
-        here = F.col("block") == block
-        conditions = {f"hit_{step}_{waiting}": here & (position > F.col(f"hit_{step - 1}_{waiting}")) for waiting in range(step)}
-        conditions[f"hit_{step}_{step}"] = here
-        entries = entries.withColumns({name: F.min(F.when(met, position)).over(in_slice) for name, met in conditions.items()})
-        hits += map(F.col, conditions)
+        firsts = {}
+        for start in range(step + 1):
+            is_due = position > F.col(f"hit_{start}_{step - 1}") if start < step else F.lit(True)
+            firsts[f"hit_{start}_{step}"] = F.min(F.when(is_due & (F.col("block") == block), position)).over(in_slice)
+        entries = entries.withColumns(firsts)
+        hits += map(F.col, firsts)
     return entries.where(position.isin(*hits))
 
 
-def funnel(timeline: DataFrame, steps: Sequence[str]) -> DataFrame:
-    """How many cases visit the given blocks in order, and their median time from the first to each."""
-    blocks = F.lit(list(steps))
-    candidates = _funnel_candidates(arrivals(timeline).where(F.col("block").isin(*steps)), steps)
-    times = F.aggregate(
-        F.sort_array(F.collect_list(F.struct(*CASE_ORDER.order, "block"))),
-        F.array().cast("array<timestamp>"),
-        lambda passed, visit: F.when(visit["block"] == F.get(blocks, F.size(passed)), F.array_append(passed, visit["ts_utc"])).otherwise(passed),
-    )
-    reached = stored(
+def _steps_reached(candidates: DataFrame, blocks: Column) -> DataFrame:
+    """One row per case and step that it reaches: the step's ``pos`` from 0, and the time ``elapsed``."""
+
+    def advance(passed: Column, visit: Column) -> Column:
+        is_next = visit["block"] == F.get(blocks, F.size(passed))
+        return F.when(is_next, F.array_append(passed, visit["ts_utc"])).otherwise(passed)
+
+    in_order = F.sort_array(F.collect_list(F.struct(*CASE_ORDER.order, "block")))
+    times = F.aggregate(in_order, F.array().cast("array<timestamp>"), advance)
+    return (
         candidates.groupBy("case_id")
         .agg(times.alias("times"))
         .select(F.get("times", 0).alias("began"), F.posexplode("times"))
         .select("pos", elapsed_ms("began", "col").alias("elapsed"))
     )
+
+
+def funnel(timeline: DataFrame, steps: Sequence[str]) -> DataFrame:
+    """How many cases visit the given blocks in order, and their median time from the first to each."""
+    blocks = F.lit(list(steps))
+    entries = arrivals(timeline).where(F.col("block").isin(*steps))
+    reached = stored(_steps_reached(_funnel_candidates(entries, steps), blocks))
     listed = timeline.sparkSession.range(1, numPartitions=1).select(F.posexplode(blocks).alias("pos", "block"))
     counted = listed.join(reached.groupBy("pos").agg(F.count("*").alias("cases")), "pos", "left").fillna(0)
-    conversion = F.try_divide("cases", F.lag("cases").over(Window.orderBy("pos")))
-    timed = with_percentiles(counted, reached, ["pos"], "elapsed", {"median_ms": 50})
-    return timed.select((F.col("pos") + 1).alias("step_no"), "block", "cases", conversion.alias("conversion"), "median_ms")
+    return with_percentiles(counted, reached, ["pos"], "elapsed", {"median_ms": 50}).select(
+        (F.col("pos") + 1).alias("step_no"),
+        "block",
+        "cases",
+        F.try_divide("cases", F.lag("cases").over(Window.orderBy("pos"))).alias("conversion"),
+        "median_ms",
+    )

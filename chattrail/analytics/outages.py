@@ -22,7 +22,13 @@ def is_mostly_failing() -> Column:
 
 def _slotted(events: DataFrame) -> DataFrame:
     slot = period_number(F.col("ts_utc"), HALF_HOUR)
-    return events.select("case_id", "int_nombre", slot.alias("slot"), is_failed_call().alias("failed"), is_rule(FLOW_END).alias("completed"))
+    return events.select(
+        "case_id",
+        "int_nombre",
+        slot.alias("slot"),
+        is_failed_call().alias("failed"),
+        is_rule(FLOW_END).alias("completed"),
+    )
 
 
 def _bad_slots(slotted: DataFrame) -> DataFrame:
@@ -52,7 +58,9 @@ def outages(events: DataFrame) -> DataFrame:
 
 
 def _signed_slots(plus: Column, minus: Column) -> Column:
-    return F.inline(F.array(*(F.struct(F.lit(sign).alias("sign"), slot.alias("slot")) for sign, slot in ((1, plus), (-1, minus)))))
+    return F.inline(
+        F.array(*(F.struct(F.lit(sign).alias("sign"), slot.alias("slot")) for sign, slot in ((1, plus), (-1, minus))))
+    )
 
 
 def _open_cases(cases: DataFrame, bad: DataFrame) -> DataFrame:
@@ -64,7 +72,11 @@ def _open_cases(cases: DataFrame, bad: DataFrame) -> DataFrame:
         .groupBy("sign", "slot")
         .agg(F.count("completed").alias("cases"), F.count_if("completed").alias("completed"))
     )
-    totals = _BY_SLOT.scan(_BY_SLOT.sliced_by_range(steps), open_cases=running_sum(F.col("cases")), open_completed=running_sum(F.col("completed")))
+    totals = _BY_SLOT.scan(
+        _BY_SLOT.sliced_by_range(steps),
+        open_cases=running_sum(F.col("cases")),
+        open_completed=running_sum(F.col("completed")),
+    )
     signed = (F.sum(F.col("sign") * F.col(name)).alias(name) for name in ("open_cases", "open_completed"))
     return edges.join(totals, ["sign", "slot"]).groupBy(*_OUTAGE).agg(*signed)
 
@@ -73,7 +85,9 @@ def exposed_cases(events: DataFrame) -> DataFrame:
     """Per outage: the cases open during it, those whose own call failed, and how many of each completed."""
     slotted = stored(_slotted(events))
     bad = stored(_bad_slots(slotted))
-    cases = slotted.groupBy("case_id").agg(F.min("slot").alias("began"), F.max("slot").alias("ended"), F.bool_or("completed").alias("completed"))
+    cases = slotted.groupBy("case_id").agg(
+        F.min("slot").alias("began"), F.max("slot").alias("ended"), F.bool_or("completed").alias("completed")
+    )
     hit = (
         slotted.where("failed")
         .join(bad, ["int_nombre", "slot"])
@@ -84,4 +98,8 @@ def exposed_cases(events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("hit_cases"), F.count_if("completed").alias("hit_completed"))
     )
     start = period_start(F.col("first_slot"), HALF_HOUR).alias("outage_start")
-    return _open_cases(cases, bad).join(hit, _OUTAGE).select("int_nombre", start, "open_cases", "hit_cases", "open_completed", "hit_completed")
+    return (
+        _open_cases(cases, bad)
+        .join(hit, _OUTAGE)
+        .select("int_nombre", start, "open_cases", "hit_cases", "open_completed", "hit_completed")
+    )

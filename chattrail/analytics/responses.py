@@ -45,7 +45,12 @@ def response_field_profile(events: DataFrame) -> DataFrame:
         events.withColumn("body", once(JsonDocument.parse(response)))
         .where(body.is_object())
         .groupBy("int_nombre", body.type_of())
-        .agg(F.count("*").alias("calls"), F.min("dia_real").alias("first_day"), F.max("dia_real").alias("last_day"), F.min(response).alias("example"))
+        .agg(
+            F.count("*").alias("calls"),
+            F.min("dia_real").alias("first_day"),
+            F.max("dia_real").alias("last_day"),
+            F.min(response).alias("example"),
+        )
     )
     return (
         shapes.select("*", F.inline(_list_fields("example")))

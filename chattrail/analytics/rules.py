@@ -29,8 +29,11 @@ def label_by_rules(records: DataFrame, rules: DataFrame, max_inline_rules: int =
     """
     usable = rules.where((F.array_size("needles") > 0) & F.forall("needles", lambda needle: F.length(needle) > 0))
     leading = usable.orderBy(_precedence()).take(max_inline_rules + 1)
-    labelled = _label_inline(records, leading) if 0 < len(leading) <= max_inline_rules else _label_by_join(records, usable)
-    return labelled.select(*LINE_KEY, "rule_id", "rule_label", F.coalesce("rules_matched", F.lit(0)).cast("bigint").alias("rules_matched"))
+    is_short = 0 < len(leading) <= max_inline_rules
+    labelled = _label_inline(records, leading) if is_short else _label_by_join(records, usable)
+    return labelled.select(
+        *LINE_KEY, "rule_id", "rule_label", F.coalesce("rules_matched", F.lit(0)).cast("bigint").alias("rules_matched")
+    )
 
 
 def _label_inline(records: DataFrame, rules: Sequence[Row]) -> DataFrame:
@@ -48,10 +51,16 @@ def _label_inline(records: DataFrame, rules: Sequence[Row]) -> DataFrame:
 
 def _anchors(rules: DataFrame) -> DataFrame:
     """For each rule, a short piece of its longest needle that as few other rules as possible share."""
-    longest = F.array_max(F.transform("needles", lambda needle: F.struct(F.length(needle), needle.alias("needle"))))["needle"]
-    pieces = F.when(F.length(longest) < _ANCHOR_LENGTH, F.array(longest)).otherwise(character_grams(longest, _ANCHOR_LENGTH))
+    measured = F.transform("needles", lambda needle: F.struct(F.length(needle), needle.alias("needle")))
+    longest = F.array_max(measured)["needle"]
+    is_short = F.length(longest) < _ANCHOR_LENGTH
+    pieces = F.when(is_short, F.array(longest)).otherwise(character_grams(longest, _ANCHOR_LENGTH))
     options = rules.select("rule_id", F.explode(pieces).alias("anchor"))
-    return options.join(options.groupBy("anchor").count(), "anchor").groupBy("rule_id").agg(F.min_by("anchor", "count").alias("anchor"))
+    return (
+        options.join(options.groupBy("anchor").count(), "anchor")
+        .groupBy("rule_id")
+        .agg(F.min_by("anchor", "count").alias("anchor"))
+    )
 
 
 def _label_by_join(records: DataFrame, rules: DataFrame) -> DataFrame:
@@ -67,14 +76,19 @@ def _label_by_join(records: DataFrame, rules: DataFrame) -> DataFrame:
         .join(texts, "text_id")
         .where(F.forall("needles", lambda needle: F.contains("msg_text", needle)))
         .groupBy("text_id")
-        .agg(F.min_by(F.struct("rule_id", "rule_label"), _precedence()).alias("first"), F.count("*").alias("rules_matched"))
+        .agg(
+            F.min_by(F.struct("rule_id", "rule_label"), _precedence()).alias("first"),
+            F.count("*").alias("rules_matched"),
+        )
     )
     return join_groups(records, verdicts.select("text_id", "first.*", "rules_matched"), ["text_id"], "left")
 
 
 def unclassified(records: DataFrame) -> DataFrame:
     """The records whose text no rule matches, with that text's ``template``: its words, numbers masked."""
-    return records.where("rule_no IS NULL AND msg_text IS NOT NULL").withColumn("template", mask_numbers(F.col("msg_text"), SLOT))
+    return records.where("rule_no IS NULL AND msg_text IS NOT NULL").withColumn(
+        "template", mask_numbers(F.col("msg_text"), SLOT)
+    )
 
 
 def unclassified_templates(records: DataFrame) -> DataFrame:

@@ -56,7 +56,9 @@ def case_sessions(events: DataFrame, pause: timedelta = PAUSE) -> DataFrame:
 
 def daily_peaks(sessions: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Per local day: the sessions open on it, the most that were open at once, and when that first was."""
-    first_day, last_day = (period_number(F.from_utc_timestamp(end, zone), _DAY) for end in ("session_start", "session_end"))
+    first_day, last_day = (
+        period_number(F.from_utc_timestamp(end, zone), _DAY) for end in ("session_start", "session_end")
+    )
     day_on_the_clock = period_start(F.col("day"), _DAY)
     opens_at = F.unix_micros(F.greatest("session_start", F.to_utc_timestamp(day_on_the_clock, zone)))
     closed_at = F.unix_micros("session_end") + 1
@@ -66,7 +68,9 @@ def daily_peaks(sessions: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
         .groupBy("day", "at")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("opened"))
     )
-    levels = _THROUGH_THE_DAY.scan(_THROUGH_THE_DAY.sliced_by_range(changes, _MINUTE_BITS), open=running_sum(F.col("change")))
+    levels = _THROUGH_THE_DAY.scan(
+        _THROUGH_THE_DAY.sliced_by_range(changes, _MINUTE_BITS), open=running_sum(F.col("change"))
+    )
     return levels.groupBy(local_day(day_on_the_clock, "UTC").alias("dia_real")).agg(
         F.sum("opened").alias("sessions"),
         F.max("open").alias("peak_open"),

@@ -19,7 +19,10 @@ def _is_assignment() -> Column:
 
 
 def _name_and_value() -> list[Column]:
-    return [F.coalesce("var_nombre", "ctx_variable").alias("variable_name"), F.coalesce("var_valor", "ctx_valor").alias("variable_value")]
+    return [
+        F.coalesce("var_nombre", "ctx_variable").alias("variable_name"),
+        F.coalesce("var_valor", "ctx_valor").alias("variable_value"),
+    ]
 
 
 def variable_history(events: DataFrame) -> DataFrame:
@@ -50,7 +53,9 @@ def failed_call_context(events: DataFrame) -> DataFrame:
     failed = F.col("failed")
     relevant = events.where(is_timed() & (_is_assignment() | is_failed_call()))
     timeline = case_timeline(relevant, "int_nombre", is_failed_call().alias("failed"), *_name_and_value())
-    counted = CASE_ORDER.scan(timeline, failures=running_count(failed), failures_ahead=remaining_sum(failed.cast("int")))
+    counted = CASE_ORDER.scan(
+        timeline, failures=running_count(failed), failures_ahead=remaining_sum(failed.cast("int"))
+    )
     counted = stored(counted.where("failed OR failures_ahead > 0"))
     spans = _BY_VARIABLE.scan(counted.where(~failed), replaced_after=following(F.col("failures"))).selectExpr(
         "case_id",

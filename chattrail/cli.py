@@ -39,7 +39,7 @@ def _one_step(spark: SparkSession, args: argparse.Namespace) -> Report:
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Replace the fact table with the facts of all files in a landing folder."""
-    return _quality(rebuild.rebuild_facts(*_folders(spark, args)))
+    return _quality(rebuild.rebuild_facts(*_folders(spark, args), args.readable_tooltips))
 
 
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> Report:
@@ -81,13 +81,14 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    chain, one_step = add("chain", _chain), add("one-step", _one_step)
-    for command in (chain, one_step, add("rebuild", _rebuild), add("quarantine", _quarantine)):
+    chain, one_step, batch = add("chain", _chain), add("one-step", _one_step), add("rebuild", _rebuild)
+    for command in (chain, one_step, batch, add("quarantine", _quarantine)):
         command.add_argument("--name-filter", default=EXECUTOR_FILES, help="glob for file names (%(default)s)")
     for command, files in ((chain, layers.FILES_PER_BATCH), (one_step, blocks.ONE_STEP_FILES_PER_BATCH)):
         command.add_argument("--progress", required=True, help="folder from which a later run resumes")
         command.add_argument("--files-per-batch", type=int, default=files, help="size of a micro-batch (%(default)s)")
     one_step.add_argument("--every", help='keep running, and look for new files this often, such as "1 minute"')
+    batch.add_argument("--readable-tooltips", action="store_true", help="flatten payloads in the tooltip columns")
     add("export", _export)
     add("master", _master)
     add("text-to-master", _text_to_master)

@@ -16,8 +16,8 @@ _OFFSET = r"Z|[+-]\d\d(?::?\d\d)?"
 def parse_instant(text: Column) -> Column:
     """An ISO 8601 date and time, in UTC unless it has an offset; null for anything else."""
     clock = rf"\A{_DATE_TIME}(?:\.\d+)?"
-    zoned = F.when(text.rlike(rf"{clock}(?:{_OFFSET})\z"), text).when(text.rlike(rf"{clock}\z"), F.concat(text, F.lit("Z")))
-    return zoned.try_cast("timestamp")
+    has_zone, lacks_zone = text.rlike(rf"{clock}(?:{_OFFSET})\z"), text.rlike(rf"{clock}\z")
+    return F.when(has_zone, text).when(lacks_zone, F.concat(text, F.lit("Z"))).try_cast("timestamp")
 
 
 def parse_legacy_instant(text: Column) -> Column:

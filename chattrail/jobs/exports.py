@@ -34,7 +34,9 @@ def _stem(file_name: str) -> Column:
 
 def _export_name(part: Column) -> Column:
     continuation = F.when(part > 0, F.format_string(".part%06d", part)).otherwise("")
-    return F.concat(_stem("Origen_Archivo"), F.lit("_"), choose(F.col("category"), EXPORT_SUFFIXES), continuation, F.lit(".csv"))
+    return F.concat(
+        _stem("Origen_Archivo"), F.lit("_"), choose(F.col("category"), EXPORT_SUFFIXES), continuation, F.lit(".csv")
+    )
 
 
 def _earlier_exports(lines: DataFrame, folder: str) -> DataFrame:
@@ -42,9 +44,15 @@ def _earlier_exports(lines: DataFrame, folder: str) -> DataFrame:
     spark = lines.sparkSession
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.csv", recursiveFileLookup=True).load(folder)
     paths = listing.select(relative_path(F.col("_metadata.file_path"), Folder(spark, folder).uri).alias("path"))
-    exports = paths.withColumns({"category": F.regexp_extract("path", _EXPORT_PATH, 1), "stem": F.regexp_extract("path", _EXPORT_PATH, 2)})
+    exports = paths.withColumns(
+        {"category": F.regexp_extract("path", _EXPORT_PATH, 1), "stem": F.regexp_extract("path", _EXPORT_PATH, 2)}
+    )
     logs = lines.select("file_name").distinct().select(_stem("file_name").alias("stem"))
-    return exports.where(F.col("category").isin(*EXPORT_SUFFIXES)).join(logs, "stem", "left_semi").select("category", "path")
+    return (
+        exports.where(F.col("category").isin(*EXPORT_SUFFIXES))
+        .join(logs, "stem", "left_semi")
+        .select("category", "path")
+    )
 
 
 def export_categories(lines: DataFrame, folder: str, lines_per_export: int = LINES_PER_EXPORT) -> DataFrame:
@@ -58,31 +66,41 @@ def export_categories(lines: DataFrame, folder: str, lines_per_export: int = LIN
     records = stored(legacy.classified_records(reassemble_records(lines)))
     rendered = (
         table(records).select(
-            F.lit(category).alias("category"), "Origen_Archivo", "line_no", "CaseId", quoted_row(schemas.EXPORT_HEADERS[category]).alias("text")
+            F.lit(category).alias("category"),
+            "Origen_Archivo",
+            "line_no",
+            "CaseId",
+            quoted_row(schemas.EXPORT_HEADERS[category]).alias("text"),
         )
         for category, table in legacy.CATEGORY_TABLES.items()
     )
     part = floor_divide(F.col("line_no") - 1, lines_per_export)
-    rows = stored(reduce(DataFrame.union, rendered)).withColumn("path", F.concat_ws("/", "category", _export_name(part)))
+    rows = stored(reduce(DataFrame.union, rendered)).withColumn(
+        "path", F.concat_ws("/", "category", _export_name(part))
+    )
     files = rows.select("category", "path")
     if Folder(lines.sparkSession, folder).has_data():
         files = files.union(_earlier_exports(lines, folder))
-    header = choose(F.col("category"), {category: quoted_header(names) for category, names in schemas.EXPORT_HEADERS.items()})
+    header = choose(
+        F.col("category"), {category: quoted_header(names) for category, names in schemas.EXPORT_HEADERS.items()}
+    )
     pieces = files.distinct().select("path", header.alias("text")).unionByName(rows, allowMissingColumns=True)
     write_files(pieces.selectExpr("path", "line_no AS position", "binary(text) AS content"), folder)
     return rows.groupBy("Origen_Archivo", "category").agg(
-        _export_name(F.lit(0)).alias("export_name"), F.count("*").alias("row_count"), F.countDistinct("CaseId").alias("case_count")
+        _export_name(F.lit(0)).alias("export_name"),
+        F.count("*").alias("row_count"),
+        F.countDistinct("CaseId").alias("case_count"),
     )
 
 
 def export_text_logs(spark: SparkSession, logs_folder: str, exports_folder: str) -> DataFrame:
     """``export_categories`` for every ``.txt`` file of a folder."""
-    return export_categories(read_text_logs(spark, logs_folder), exports_folder)
+    return export_categories(stored(read_text_logs(spark, logs_folder)), exports_folder)
 
 
 def read_exports(spark: SparkSession, folder: str) -> CategoryExports:
     """Parse and validate a folder of category exports, and log a warning for each broken one."""
-    exports = CategoryExports.parse(read_export_lines(spark, folder))
+    exports = CategoryExports.parse(stored(read_export_lines(spark, folder)))
     for file in exports.audit().where(F.col("status") == BROKEN).toLocalIterator():
         _log.warning("skipped %s: %s", file.file_path, file.fault)
     return exports

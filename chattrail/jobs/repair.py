@@ -20,7 +20,9 @@ def _work_out_changes(enriched: DataFrame, late: DataFrame) -> DataFrame:
     timeline = case_timeline(affected.unionByName(unseen, allowMissingColumns=True), *_OUTLINE, "old_block")
     changed = carry_blocks(timeline, new_block=block_set()).where("old_block IS DISTINCT FROM new_block")
     change = F.when(F.isnull("old_block"), "insert").otherwise("update")
-    return changed.select(*LINE_KEY, "case_id", "dia_real", "event_type", change.alias("change"), "old_block", "new_block")
+    return changed.select(
+        *LINE_KEY, "case_id", "dia_real", "event_type", change.alias("change"), "old_block", "new_block"
+    )
 
 
 def merge_late_events(enriched: Table, late: DataFrame, receipt: Receipt) -> DataFrame:

@@ -32,12 +32,15 @@ def _signals() -> Column:
         "variable": F.when(F.col("var_es_contexto"), F.concat_ws("=", "var_nombre", value)),
         "said": F.when(is_user_message(), value),
     }
-    numbers = (F.when(signal.isNotNull(), F.pmod(F.hash(F.lit(kind), signal), F.lit(_FEATURES))) for kind, signal in signals.items())
+    numbers = (
+        F.when(signal.isNotNull(), F.pmod(F.hash(F.lit(kind), signal), F.lit(_FEATURES)))
+        for kind, signal in signals.items()
+    )
     return F.array_compact(F.array(*numbers))
 
 
 def decision_points(events: DataFrame) -> DataFrame:
-    """Per case with a user message: when the first came, the ``signals`` up to it, and whether it ended ``unfinished``."""
+    """Per case: when its user first spoke, the ``signals`` up to then, and whether it ended ``unfinished``."""
     speaks = is_timed() & is_user_message()
     timeline = case_timeline(events, "rule_no", speaks.alias("speaks"), _signals().alias("signals"))
     counted = CASE_ORDER.scan(timeline.where(is_timed()), messages=running_count(F.col("speaks")))
@@ -45,20 +48,27 @@ def decision_points(events: DataFrame) -> DataFrame:
         counted.where(F.col("messages") == F.col("speaks").cast("int"))
         .withColumn("signal", F.explode("signals"))
         .groupBy("case_id")
-        .agg(F.max(F.when(F.col("speaks"), F.col("ts_utc"))).alias("decided_at"), F.sort_array(F.collect_set("signal")).alias("signals"))
+        .agg(
+            F.max(F.when(F.col("speaks"), F.col("ts_utc"))).alias("decided_at"),
+            F.sort_array(F.collect_set("signal")).alias("signals"),
+        )
         .where("decided_at IS NOT NULL")
     )
-    return stored(points.join(case_outcomes(timeline), "case_id").select(*points.columns, (~F.col("completed")).alias("unfinished")))
+    return stored(points.join(case_outcomes(timeline).selectExpr("case_id", "NOT completed AS unfinished"), "case_id"))
 
 
 def train(points: DataFrame, path: str) -> PipelineModel:
     """Fit a logistic regression to past decision points, save it to a new ``path`` and give it as saved."""
     examples = points.groupBy("signals", F.col("unfinished").cast("double").alias("label")).count()
     # One blank example of each outcome keeps the fit defined when history is empty or one-sided.
-    blanks = points.sparkSession.range(2, numPartitions=1).select(F.array().cast("array<int>"), F.col("id").cast("double"), F.lit(1))
+    blanks = points.sparkSession.range(2, numPartitions=1).select(
+        F.array().cast("array<int>"), F.col("id").cast("double"), F.lit(1)
+    )
     stages = [
         HashingTF(inputCol="signals", outputCol="features", numFeatures=_FEATURES, binary=True),
-        LogisticRegression(weightCol="count", regParam=_PRIOR_CASES / (points.count() + 2), standardization=False, tol=1e-4),
+        LogisticRegression(
+            weightCol="count", regParam=_PRIOR_CASES / (points.count() + 2), standardization=False, tol=1e-4
+        ),
     ]
     Pipeline(stages=stages).fit(stored(examples.union(blanks))).save(path)
     return PipelineModel.load(path)
@@ -66,4 +76,6 @@ def train(points: DataFrame, path: str) -> PipelineModel:
 
 def score(model: PipelineModel, points: DataFrame) -> DataFrame:
     """Each decision point with its ``risk`` of ending unfinished."""
-    return model.transform(points).select("case_id", "decided_at", "unfinished", vector_to_array("probability")[1].alias("risk"))
+    return model.transform(points).select(
+        "case_id", "decided_at", "unfinished", vector_to_array("probability")[1].alias("risk")
+    )

@@ -20,7 +20,9 @@ def _calendar(starts: DataFrame, first: int, end: int, zone: str) -> DataFrame:
     """Every half hour of a span with its number of ``cases``, local ``weekday`` and ``time_of_day``."""
     local = period_number(F.from_utc_timestamp(period_start(F.col("slot"), HALF_HOUR), zone), HALF_HOUR)
     slots = starts.sparkSession.range(first, end, numPartitions=1).toDF("slot").join(starts, "slot", "left").fillna(0)
-    return slots.withColumns({"weekday": floor_divide(local, _SLOTS_PER_DAY) % 7, "time_of_day": local % _SLOTS_PER_DAY})
+    return slots.withColumns(
+        {"weekday": floor_divide(local, _SLOTS_PER_DAY) % 7, "time_of_day": local % _SLOTS_PER_DAY}
+    )
 
 
 def forecast_starts(
@@ -40,16 +42,20 @@ def forecast_starts(
     earliest = starts.where(F.col("slot").between(now - memory // HALF_HOUR, now - 1)).agg(F.min("slot")).first()[0]
     history = _calendar(starts, now if earliest is None else earliest, now, zone)
 
-    lent = F.explode(F.create_map(*(F.lit(item) for pair in _SMOOTHING.items() for item in pair))).alias("shift", "weight")
+    smoothing = F.map_from_arrays(F.lit(list(_SMOOTHING)), F.lit(list(_SMOOTHING.values())))
     curve = (
-        history.select("time_of_day", "cases", lent)
+        history.select("time_of_day", "cases", F.explode(smoothing).alias("shift", "weight"))
         .groupBy(F.pmod(F.col("time_of_day") + F.col("shift"), F.lit(_SLOTS_PER_DAY)).alias("time_of_day"))
         .agg((F.sum(F.col("cases") * F.col("weight")) / F.sum("weight")).alias("usual"))
     )
     factor = (F.sum("cases") + _PRIOR_CASES) / (F.sum("usual") + _PRIOR_CASES)
     weekdays = history.join(curve, "time_of_day").groupBy("weekday").agg(factor.alias("factor"))
 
-    ahead = _calendar(starts, now, now + horizon // HALF_HOUR, zone).join(curve, "time_of_day", "left").join(weekdays, "weekday", "left")
+    ahead = (
+        _calendar(starts, now, now + horizon // HALF_HOUR, zone)
+        .join(curve, "time_of_day", "left")
+        .join(weekdays, "weekday", "left")
+    )
     return ahead.fillna({"usual": 0.0, "factor": 1.0}).select(
         period_start(F.col("slot"), HALF_HOUR).alias("slot_start"),
         F.col("cases").alias("actual_cases"),

@@ -5,6 +5,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chattrail.operators.groups import join_groups
 from chattrail.plans.blocks import block_named
 from chattrail.plans.events import is_timed
 from chattrail.workspace import stored, stored_and_counted
@@ -21,7 +22,8 @@ def _assign(visited: DataFrame, clusters: int, seed: int) -> DataFrame:
         return cases.select("case_id", F.lit(0).alias("cluster_no"))
     vectors = HashingTF(inputCol="journey", outputCol="features", numFeatures=_FEATURES, binary=True)
     journeys = stored(cases.groupBy("journey").count().sortWithinPartitions("journey"))
-    model = KMeans(k=clusters, seed=seed, weightCol="count", predictionCol="cluster_no", solver="row").fit(vectors.transform(journeys))
+    k_means = KMeans(k=clusters, seed=seed, weightCol="count", predictionCol="cluster_no", solver="row")
+    model = k_means.fit(vectors.transform(journeys))
     return model.transform(vectors.transform(cases)).select("case_id", "cluster_no")
 
 
@@ -35,9 +37,12 @@ def cluster_journeys(events: DataFrame, clusters: int = 8, seed: int = 0) -> Dat
     members = stored(_assign(visited, clusters, seed))
     placed = visited.join(members, "case_id")
     sizes = members.groupBy("cluster_no").agg(F.count("*").alias("size"))
-    means = stored(placed.groupBy("cluster_no", "block").count().join(sizes, "cluster_no").selectExpr("cluster_no", "block", "count / size AS mean"))
+    counts = placed.groupBy("cluster_no", "block").count().join(sizes, "cluster_no")
+    means = stored(counts.selectExpr("cluster_no", "block", "count / size AS mean"))
     own = placed.join(means, ["cluster_no", "block"]).groupBy("case_id", "cluster_no").agg(
         F.count("*").alias("blocks_visited"), F.sum(1 - 2 * F.col("mean")).alias("own")
     )
     shared = means.groupBy("cluster_no").agg(F.sum(F.col("mean") ** 2).alias("shared"))
-    return own.join(shared, "cluster_no").selectExpr("case_id", "blocks_visited", "cluster_no", "greatest(own + shared, 0) AS squared_distance")
+    return join_groups(own, shared, ["cluster_no"]).selectExpr(
+        "case_id", "blocks_visited", "cluster_no", "greatest(own + shared, 0) AS squared_distance"
+    )

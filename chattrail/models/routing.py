@@ -22,8 +22,14 @@ _FEATURES = 2**12
 def routed_requests(events: DataFrame, menu: str) -> DataFrame:
     """Every ``input_text`` typed in the block ``menu`` whose case moved straight on to an ``actual_block``."""
     typed = is_timed() & (F.col("var_emisor") == words.USER) & (F.col("var_valor") != "")
-    timeline = case_timeline(events.where(typed | is_type(words.NAVIGATION)), F.col("var_valor").alias("input_text"), block_named().alias("named"))
-    placed = CASE_ORDER.scan(timeline, block=latest(F.col("named")), move=following(F.when(F.isnull("input_text"), F.struct("named"))))
+    timeline = case_timeline(
+        events.where(typed | is_type(words.NAVIGATION)),
+        F.col("var_valor").alias("input_text"),
+        block_named().alias("named"),
+    )
+    placed = CASE_ORDER.scan(
+        timeline, block=latest(F.col("named")), move=following(F.when(F.isnull("input_text"), F.struct("named")))
+    )
     requests = placed.where(F.isnotnull("input_text") & (F.col("block") == menu) & F.isnotnull("move.named"))
     return stored(requests.select(*LINE_KEY, "ts_utc", "input_text", F.col("move.named").alias("actual_block")))
 
@@ -50,4 +56,6 @@ def route(model: PipelineModel | None, texts: DataFrame) -> DataFrame:
     if model is None:
         return texts.selectExpr("*", "string(NULL) AS predicted_block", "double(NULL) AS confidence")
     routed = model.transform(texts.withColumn("tokens", text_tokens(F.col("input_text"))))
-    return routed.select(*texts.columns, "predicted_block", F.array_max(vector_to_array("probability")).alias("confidence"))
+    return routed.select(
+        *texts.columns, "predicted_block", F.array_max(vector_to_array("probability")).alias("confidence")
+    )

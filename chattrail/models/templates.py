@@ -16,7 +16,9 @@ _SLOT_PATTERN = rf"\Q{SLOT}\E"
 
 def _resembled_rule(text: Column) -> Column:
     """The rule that the text would match if case and accents were ignored."""
-    return first_match((all_of(text.contains(fold(F.lit(needle))) for needle in rule.needles), rule.number) for rule in RULES)
+    return first_match(
+        (all_of(text.contains(fold(F.lit(needle))) for needle in rule.needles), rule.number) for rule in RULES
+    )
 
 
 def mine_templates(records: DataFrame, min_variants: int = 3) -> DataFrame:
@@ -37,7 +39,9 @@ def mine_templates(records: DataFrame, min_variants: int = 3) -> DataFrame:
     families = variants.groupBy("family").agg(F.count("*").alias("size"))
     support = tokens.groupBy("family", "word").agg(F.countDistinct("variant").alias("support"))
     varies = (F.col("size") >= min_variants) & (2 * F.col("support") <= F.col("size"))
-    in_order = F.sort_array(F.collect_list(F.struct("pos", F.when(varies, SLOT).otherwise(F.col("word")).alias("word"))))
+    in_order = F.sort_array(
+        F.collect_list(F.struct("pos", F.when(varies, SLOT).otherwise(F.col("word")).alias("word")))
+    )
     general = F.regexp_replace(F.array_join(in_order["word"], " "), f"{_SLOT_PATTERN}(?: {_SLOT_PATTERN})++", SLOT)
     templates = (
         join_groups(tokens, join_groups(support, families, ["family"]), ["family", "word"])
@@ -47,19 +51,23 @@ def mine_templates(records: DataFrame, min_variants: int = 3) -> DataFrame:
         .groupBy("template")
         .agg(F.sum("records").alias("records"), F.count("*").alias("variants"), F.min("example").alias("example"))
     )
-    return templates.withColumns({"pieces": F.split("template", _SLOT_PATTERN), "folded": fold(F.col("example"))}).select(
+    pieces = F.split("template", _SLOT_PATTERN)
+    proposals = templates.withColumn("folded", fold(F.col("example"))).select(
         "template",
-        (F.size("pieces") - 1).alias("slots"),
+        (F.size(pieces) - 1).alias("slots"),
         "records",
         "variants",
         "example",
-        _needles(F.col("pieces"), F.col("example")).alias("needles"),
+        _needles(pieces, F.col("example")).alias("needles"),
         _resembled_rule(F.col("folded")).alias("resembles_rule"),
-    ).withColumn("proposed_event_type", event_type(F.col("resembles_rule"), RULES))
+    )
+    return proposals.withColumn("proposed_event_type", event_type(F.col("resembles_rule"), RULES))
 
 
 def _needles(pieces: Column, example: Column) -> Column:
     """The fixed pieces of a template; word by word where the logged spacing differs from the template's."""
     phrases = F.transform(pieces, lambda piece: F.trim(piece))
-    literal = F.transform(phrases, lambda phrase: F.when(example.contains(phrase), F.array(phrase)).otherwise(F.split(phrase, " ")))
+    literal = F.transform(
+        phrases, lambda phrase: F.when(example.contains(phrase), F.array(phrase)).otherwise(F.split(phrase, " "))
+    )
     return F.array_remove(F.flatten(literal), "")

@@ -37,7 +37,10 @@ SYNONYMS = {
 def _phrase(text: Column) -> Column:
     """The words of a text without fillers, or all of them if it has only fillers; numbers are masked."""
     words = F.regexp_extract_all(F.regexp_replace(fold(text), r"\d+", "0"), F.lit(r"\p{L}+|0|\p{So}"), 0)
-    return F.coalesce(F.nullif(F.array_join(F.array_except(words, F.lit(list(FILLER_WORDS))), " "), F.lit("")), F.array_join(words, " "))
+    return F.coalesce(
+        F.nullif(F.array_join(F.array_except(words, F.lit(list(FILLER_WORDS))), " "), F.lit("")),
+        F.array_join(words, " "),
+    )
 
 
 def _gist(phrase: Column, synonyms: Mapping[str, Sequence[str]]) -> Column:
@@ -53,7 +56,9 @@ def _links(phrases: DataFrame, min_likeness: float) -> DataFrame:
     leaders = holders.groupBy("feature").agg(F.max(F.struct("weight", "node"))["node"].alias("dst"))
     pairs = join_groups(holders, leaders, ["feature"]).selectExpr("node AS src", "dst").where("src != dst").distinct()
     for end in ("src", "dst"):
-        pairs = pairs.join(phrases.select(F.col("node").alias(end), F.struct("gist", "triples").alias(f"{end}_text")), end)
+        pairs = pairs.join(
+            phrases.select(F.col("node").alias(end), F.struct("gist", "triples").alias(f"{end}_text")), end
+        )
     own, other = F.col("src_text.triples"), F.col("dst_text.triples")
     spelling = F.try_divide(2 * F.size(F.array_intersect(own, other)), F.size(own) + F.size(other))
     likeness = F.when(F.col("src_text.gist") == F.col("dst_text.gist"), 1.0).otherwise(spelling)
@@ -68,18 +73,26 @@ def _most_common(rows: DataFrame, value: str) -> DataFrame:
     return counts.groupBy("group_name").agg(most.alias("most"), F.sum("fallbacks").alias("total"))
 
 
-def discover_topics(inputs: DataFrame, synonyms: Mapping[str, Sequence[str]] = SYNONYMS, min_likeness: float = 0.5) -> DataFrame:
+def discover_topics(
+    inputs: DataFrame, synonyms: Mapping[str, Sequence[str]] = SYNONYMS, min_likeness: float = 0.5
+) -> DataFrame:
     """Every misunderstood ``input_text`` with its counts and its ``topic``.
 
     A topic is named after its most common text, and ``topic_block`` is the menu that most often misses it.
     """
-    inputs = stored(inputs.withColumn("phrase", _phrase(F.col("input_text"))).withColumn("node", digest(F.col("phrase"))))
+    inputs = stored(
+        inputs.withColumn("phrase", _phrase(F.col("input_text"))).withColumn("node", digest(F.col("phrase")))
+    )
     phrase = F.col("phrase")
     counted = inputs.groupBy("node", "phrase").agg(F.count("*").alias("weight"))
-    phrases = stored(counted.withColumns({"gist": _gist(phrase, synonyms), "triples": F.array_distinct(letter_triples(phrase))}))
+    phrases = stored(
+        counted.withColumns({"gist": _gist(phrase, synonyms), "triples": F.array_distinct(letter_triples(phrase))})
+    )
     grouped = inputs.join(stored(connected_components(phrases.select("node"), _links(phrases, min_likeness))), "node")
     names = _most_common(grouped, "input_text").toDF("group_name", "topic", "topic_fallbacks")
     places = _most_common(grouped, "block").selectExpr("group_name", "most AS topic_block")
-    texts = grouped.groupBy("group_name", "input_text").agg(F.count("*").alias("fallbacks"), F.countDistinct("case_id").alias("cases"))
+    texts = grouped.groupBy("group_name", "input_text").agg(
+        F.count("*").alias("fallbacks"), F.countDistinct("case_id").alias("cases")
+    )
     described = join_groups(texts, names.join(places, "group_name"), ["group_name"])
     return described.select("topic", "topic_block", "topic_fallbacks", "input_text", "fallbacks", "cases")

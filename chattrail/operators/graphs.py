@@ -23,7 +23,10 @@ def _links(edges: DataFrame, reverse_way: str) -> DataFrame:
     """Every edge in both directions, and from each node a link to itself by which it keeps its label."""
     ends = ((FORWARD, "src", "dst"), (reverse_way, "dst", "src"))
     links = [(way, start, end) for way, near, far in ends for start, end in ((near, far), (near, near), (far, far))]
-    rows = (F.struct(F.lit(way).alias("way"), F.col(start).alias("node"), F.col(end).alias("to")) for way, start, end in links)
+    rows = (
+        F.struct(F.lit(way).alias("way"), F.col(start).alias("node"), F.col(end).alias("to"))
+        for way, start, end in links
+    )
     return edges.select(F.inline(F.array(*rows))).distinct()
 
 
@@ -47,7 +50,9 @@ def _settle(labels: DataFrame, links: DataFrame, handed_on: Column) -> DataFrame
     changing = True
     while changing:
         labels, changing = stored_and_counted(_pass_labels(labels, links, handed_on), F.col("changed"))
-    return labels.groupBy("node").agg(*(F.min(F.when(F.col("way") == way, F.col("label"))).alias(way) for way in (FORWARD, BACKWARD)))
+    return labels.groupBy("node").agg(
+        *(F.min(F.when(F.col("way") == way, F.col("label"))).alias(way) for way in (FORWARD, BACKWARD))
+    )
 
 
 def _own_labels(links: DataFrame, seed: int) -> DataFrame:
@@ -60,7 +65,9 @@ def hop_counts(nodes: DataFrame, edges: DataFrame, source: str, target: str) ->
     """For each ``node``, the fewest edges from ``source`` (``forward``) and to ``target`` (``backward``)."""
     links = stored(_links(edges.select("src", "dst").union(nodes.select("node", "node")), BACKWARD))
     start = F.when(F.col("way") == FORWARD, source).otherwise(target)
-    labels = links.where((F.col("node") == start) & (F.col("to") == start)).selectExpr(*_NODE, "0 AS label", "true AS changed")
+    labels = links.where((F.col("node") == start) & (F.col("to") == start)).selectExpr(
+        *_NODE, "0 AS label", "true AS changed"
+    )
     return nodes.join(_settle(labels, links, F.col("label") + 1), "node", "left")
 
 
@@ -108,10 +115,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         links, remaining = stored_and_counted(_links(edges.where("src != dst"), FORWARD))
         if not remaining:
             break
-        merges.append(stored(_pass_labels(_own_labels(links, seed), links, F.col("label")).selectExpr("node", "label.node AS leader")))
+        labels = _pass_labels(_own_labels(links, seed), links, F.col("label"))
+        merges.append(stored(labels.selectExpr("node", "label.node AS leader")))
         one_way = links.where("node < to").selectExpr("node AS src", "to AS dst")
         edges = _at_both_ends(one_way, merges[-1]).selectExpr("src_value AS src", "dst_value AS dst")
     leaders = nodes.selectExpr("node", "node AS leader").limit(0)
     for merge in reversed(merges):
-        leaders = merge.join(leaders.toDF("leader", "final"), "leader", "left").select("node", F.coalesce("final", "leader").alias("leader"))
+        leaders = merge.join(leaders.toDF("leader", "final"), "leader", "left").select(
+            "node", F.coalesce("final", "leader").alias("leader")
+        )
     return _named_groups(nodes, leaders)

@@ -10,7 +10,9 @@ from chattrail.operators.ordered import Ordering, remaining_sum, running_sum
 _BY_VALUE = Ordering(("_group",), ("_value",))
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int, place: str = "place") -> DataFrame:
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int, place: str = "place"
+) -> DataFrame:
     """The first ``size`` rows of each group, numbered from 1.
 
     Spark applies the limit in every input task before it shuffles, so a large group costs no more
@@ -44,7 +46,9 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return rows.groupBy(*keys).agg(first.alias("_first")).select(*keys, "_first.*")
 
 
-def with_percentiles(groups: DataFrame, rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
+def with_percentiles(
+    groups: DataFrame, rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
+) -> DataFrame:
     """Add to ``groups`` exact percentiles of the integer column ``value`` of their ``rows``.
 
     Percentile p of n values is the one at position ceil(p * n / 100); it is null for a group without
@@ -54,8 +58,13 @@ def with_percentiles(groups: DataFrame, rows: DataFrame, keys: Sequence[str], va
     group = F.struct(*keys).alias("_group")
     histogram = rows.where(F.col(value).isNotNull()).groupBy(group, F.col(value).alias("_value")).count()
     count, through, beyond = F.col("count"), F.col("through"), F.col("beyond")
-    ranked = _BY_VALUE.scan(_BY_VALUE.sliced_by_range(histogram), through=running_sum(count), beyond=remaining_sum(count))
+    ranked = _BY_VALUE.scan(
+        _BY_VALUE.sliced_by_range(histogram), through=running_sum(count), beyond=remaining_sum(count)
+    )
     percentiles = ranked.groupBy("_group").agg(
-        *(F.min(F.when(through * 100 >= (through + beyond) * percent, F.col("_value"))).alias(name) for name, percent in percents.items())
+        *(
+            F.min(F.when(through * 100 >= (through + beyond) * percent, F.col("_value"))).alias(name)
+            for name, percent in percents.items()
+        )
     )
     return groups.select("*", group).join(percentiles, "_group", "left").drop("_group")

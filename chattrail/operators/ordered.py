@@ -37,12 +37,14 @@ class Measure:
     includes_own: bool
 
     def gather(self, value: Column, partition: list[str], order: tuple[str, ...], includes_own: bool) -> Column:
+        """The measure as a plain window over ``value``."""
         direction = F.desc if self.looks_ahead else F.asc
         window = Window.partitionBy(*partition).orderBy(*map(direction, order))
         frame = window.rowsBetween(Window.unboundedPreceding, 0 if includes_own else -1)
         return (F.sum(value) if self.adds_up else F.last(value, ignorenulls=True)).over(frame)
 
     def summarise(self, position: Column) -> Column:
+        """An aggregate: what a whole slice contributes to the others."""
         if self.adds_up:
             return F.sum(self.value)
         pick = F.min_by if self.looks_ahead else F.max_by
@@ -84,6 +86,15 @@ def running_count(condition: Column | None = None) -> Measure:
     return running_sum(F.lit(1) if condition is None else condition.cast("int"))
 
 
+def _count_below(ordered: Column, length: int, value: Column) -> Column:
+    """How many elements of a sorted array are less than ``value``, by binary search."""
+
+    def try_step(passed: Column, step: Column) -> Column:
+        return F.when(F.try_element_at(ordered, passed + step) < value, passed + step).otherwise(passed)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(length.bit_length()))]), F.lit(0), try_step)
+
+
 @dataclass(frozen=True)
 class Ordering:
     """Rows grouped by ``keys``, which are never null, and ranked by ``order``, nulls first, without ties."""
@@ -123,35 +134,37 @@ class Ordering:
         the plan as constants, so a task that is run again puts each row in the same slice. ``rows``
         is read several times and should be stored or cached. Slices stay valid for any subset.
         """
-        key, place = self.keys[0], F.struct(self.keys[0], *self.order)
-        cuts = self._find_cuts(rows.select(key, place.alias("place")), rows.count() if row_count is None else row_count)
+        key = self.keys[0]
+        places = rows.select(key, *self.order)
+        cuts = self._find_cuts(places, rows.count() if row_count is None else row_count)
         if not cuts:
             return rows.withColumn(SLICE, F.lit(_UNCUT))
-        listed = F.lit(f"[{','.join(cut for _, cut in cuts)}]")
-        places = F.sort_array(F.from_json(listed, ArrayType(rows.select(key, *self.order).schema), _CUT_FORMAT))
-        halving_steps = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
-        cuts_passed = F.aggregate(
-            halving_steps,
-            F.lit(0),
-            lambda passed, step: F.when(F.try_element_at(places, passed + step) < place, passed + step).otherwise(passed),
-        )
-        is_cut = F.col(key).isin(sorted({value for value, _ in cuts}))
-        return rows.withColumn(SLICE, F.coalesce(F.when(is_cut, cuts_passed), F.lit(_UNCUT)))
+        cut_keys, cut_places = zip(*cuts)
+        in_order = F.sort_array(F.from_json(F.lit(f"[{','.join(cut_places)}]"), ArrayType(places.schema), _CUT_FORMAT))
+        is_cut = F.col(key).isin(sorted(set(cut_keys)))
+        number = F.when(is_cut, _count_below(in_order, len(cuts), F.struct(*places.columns)))
+        return rows.withColumn(SLICE, F.coalesce(number, F.lit(_UNCUT)))
+
+    def _find_cuts(self, places: DataFrame, row_count: int) -> list[tuple[object, str]]:
+        """Probe the rows at random, and cut a key after every few of its probes.
 
-    def _find_cuts(self, places: DataFrame, total: int) -> list[tuple[object, str]]:
-        """Probe the rows at random and cut a key after every few of its probes: about one cut per slice."""
+        That gives at most about one cut per slice. The probes decide only the balance, never a result.
+        """
+        key = self.keys[0]
         cores = places.sparkSession.sparkContext.defaultParallelism
-        slices = max(_SLICES_PER_CORE * cores, math.ceil(total / _MAX_ROWS_PER_SLICE))
-        probes = places.sample(min(1.0, slices * _PROBES_PER_SLICE / max(total, 1)), seed=0)
-        ranked = probes.withColumn("rank", F.row_number().over(Window.partitionBy(self.keys[0]).orderBy("place")))
-        cuts = ranked.where(F.col("rank") % _PROBES_PER_SLICE == 0)
-        return cuts.select(self.keys[0], F.to_json("place", _CUT_FORMAT)).collect()
+        slices = max(_SLICES_PER_CORE * cores, math.ceil(row_count / _MAX_ROWS_PER_SLICE))
+        probes = places.sample(min(1.0, slices * _PROBES_PER_SLICE / max(row_count, 1)), seed=0)
+        ranked = probes.withColumn("_rank", F.row_number().over(Window.partitionBy(key).orderBy(*self.order)))
+        cuts = ranked.where(F.col("_rank") % _PROBES_PER_SLICE == 0)
+        return cuts.select(key, F.to_json(F.struct(*places.columns), _CUT_FORMAT)).collect()
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure to rows that were sliced."""
         keys, part = list(self.keys), [*self.keys, SLICE]
         carry = {name: f"_carried_{name}" for name in measures}
-        own_slice = rows.withColumns({name: m.gather(m.value, part, self.order, m.includes_own) for name, m in measures.items()})
+        own_slice = rows.withColumns(
+            {name: m.gather(m.value, part, self.order, m.includes_own) for name, m in measures.items()}
+        )
         summaries = (
             rows.where(F.col(SLICE) != _UNCUT)
             .groupBy(*part)

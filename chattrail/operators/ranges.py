@@ -12,6 +12,8 @@ def explode_range(rows: DataFrame, first: str, last: str, name: str) -> DataFram
     A long range is dealt out to many tasks in strides before it is expanded. An empty or null range
     gives no row.
     """
-    strides = rows.where(F.col(first) <= F.col(last)).withColumn("_from", F.explode(F.sequence(first, last, F.lit(_STRIDE))))
+    strides = rows.where(F.col(first) <= F.col(last)).withColumn(
+        "_from", F.explode(F.sequence(first, last, F.lit(_STRIDE)))
+    )
     numbers = F.sequence("_from", F.least(F.col("_from") + (_STRIDE - 1), last))
     return strides.repartition(*strides.columns).withColumn(name, F.explode(numbers)).drop("_from", first, last)

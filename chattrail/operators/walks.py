@@ -23,20 +23,27 @@ _TOLERANCE = 1e-14
 
 
 def _solve_group(values: list[str], terms: pd.DataFrame) -> pd.DataFrame:
+    """Solve x = Qx + b, given one row per move within the group (Q) and one without ``dst`` per node (b)."""
     known, inner = terms[terms["dst"].isna()], terms[terms["dst"].notna()]
     nodes = pd.Index(known["src"])
     system = np.eye(len(nodes))
     system[nodes.get_indexer(inner["src"]), nodes.get_indexer(inner["dst"])] -= inner["share"].to_numpy()
-    return pd.DataFrame(np.linalg.solve(system, known[values].to_numpy()).clip(min=0), columns=values).assign(node=nodes)
+    solution = np.linalg.solve(system, known[values].to_numpy()).clip(min=0)
+    return pd.DataFrame(solution, columns=values).assign(node=nodes)
 
 
 def _grouped_moves(moves: DataFrame, nodes_per_task: int) -> tuple[DataFrame, DataFrame]:
+    """The nodes with their weight, and the moves with their ``task``, ``share`` and whether they stay in it."""
     nodes, size = stored_and_counted(moves.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("weight")))
     busiest = nodes.orderBy(F.desc("weight"), "node").limit(nodes_per_task).select("node", F.lit(-1).alias("task"))
     dealt = F.pmod(F.hash("node"), F.lit(max(1, math.ceil(size / nodes_per_task))))
     tasks = nodes.join(busiest, "node", "left").select("node", "weight", F.coalesce("task", dealt).alias("task"))
-    placed = moves.join(tasks.toDF("src", "total", "task"), "src").join(tasks.selectExpr("node AS dst", "task AS dst_task"), "dst", "left")
-    return nodes, stored(placed.selectExpr("task", "src", "dst", "ending", "weight / total AS share", "task <=> dst_task AS is_inner"))
+    placed = moves.join(tasks.toDF("src", "total", "task"), "src").join(
+        tasks.selectExpr("node AS dst", "task AS dst_task"), "dst", "left"
+    )
+    return nodes, stored(
+        placed.selectExpr("task", "src", "dst", "ending", "weight / total AS share", "task <=> dst_task AS is_inner")
+    )
 
 
 def walk_endings(moves: DataFrame, endings: Sequence[str], nodes_per_task: int = NODES_PER_TASK) -> DataFrame:
@@ -49,13 +56,18 @@ def walk_endings(moves: DataFrame, endings: Sequence[str], nodes_per_task: int =
     values = [*endings, "length", "unfinished"]
     schema = ", ".join(["node string", *(f"{name} double" for name in values)])
     state = nodes.select("node", *(F.lit(float(name == "unfinished")).alias(name) for name in values))
-    beyond = {name: F.sum(F.col("share") * F.coalesce(name, (F.col("ending") == name).cast("double"), F.lit(0.0))) for name in values}
+    beyond = {
+        name: F.sum(F.col("share") * F.coalesce(name, (F.col("ending") == name).cast("double"), F.lit(0.0)))
+        for name in values
+    }
     beyond["length"] += 1
     unsettled = True
     while unsettled:
         outside = moves.join(state, (F.col("dst") == F.col("node")) & ~F.col("is_inner"), "left")
         known = outside.groupBy("task", "src").agg(*(total.alias(name) for name, total in beyond.items()))
-        terms = known.unionByName(moves.where("is_inner").select("task", "src", "dst", "share"), allowMissingColumns=True)
+        terms = known.unionByName(
+            moves.where("is_inner").select("task", "src", "dst", "share"), allowMissingColumns=True
+        )
         solved = terms.groupBy("task").applyInPandas(lambda group: _solve_group(values, group), schema)
         state, unsettled = stored_and_counted(solved, F.col("unfinished") > _TOLERANCE)
     return nodes.join(state.drop("unfinished"), "node")

@@ -10,6 +10,8 @@ from chattrail.workspace import stored_and_counted
 
 # Many events share a millisecond; their place in the log files settles such ties.
 CASE_ORDER = Ordering(("case_id",), ("ts_utc", "source_file", "line_no"))
+# The order in which a stream of daily deliveries meets the events.
+ARRIVAL_ORDER = Ordering(CASE_ORDER.keys, ("delivery_day", *CASE_ORDER.order))
 
 
 def block_set() -> Column:
@@ -27,7 +29,9 @@ def case_timeline(events: DataFrame, *columns: Column | str) -> DataFrame:
     return CASE_ORDER.sliced(*stored_and_counted(events.select(*CASE_ORDER.columns, *columns)))
 
 
-def carry_blocks(timeline: DataFrame, order: Ordering = CASE_ORDER, unknown: str = UNKNOWN_BLOCK, **setters: Column) -> DataFrame:
+def carry_blocks(
+    timeline: DataFrame, order: Ordering = CASE_ORDER, unknown: str = UNKNOWN_BLOCK, **setters: Column
+) -> DataFrame:
     """Add one column per setter: its latest value in the case, or ``unknown`` until it has one."""
     carried = order.scan(timeline, **{name: latest(setter) for name, setter in setters.items()})
     return carried.withColumns({name: F.coalesce(name, F.lit(unknown)) for name in setters})

@@ -40,7 +40,9 @@ def _navigation_fields(text: Column, rule: Column) -> dict[str, Column]:
     blocks = {number: rest_of_last_line(text, marker) for number, marker in words.BLOCK_MARKERS.items()}
 
     def by_form(values: dict) -> Column:
-        hinted = [(names_no_block & text.contains(hint), values[number]) for number, hint in words.NAVIGATION_HINTS.items()]
+        hinted = [
+            (names_no_block & text.contains(hint), values[number]) for number, hint in words.NAVIGATION_HINTS.items()
+        ]
         return first_match(hinted).otherwise(choose(rule, values))
 
     return {
@@ -108,7 +110,9 @@ def _segment_fields(text: Column) -> dict[str, Column]:
 def _error_fields(text: Column) -> dict[str, Column]:
     detail = F.when(text.contains(words.DEAD_END_HINT), words.DEAD_END_DETAIL).otherwise(text)
     return {
-        "err_type": first_match((text.contains(hint), words.ERROR_LABELS[number]) for number, hint in words.ERROR_HINTS.items()),
+        "err_type": first_match(
+            (text.contains(hint), words.ERROR_LABELS[number]) for number, hint in words.ERROR_HINTS.items()
+        ),
         "err_detalle": F.when(is_type(words.ENGINE_ERROR), detail),
     }
 
@@ -141,5 +145,7 @@ def parse_events(lines: DataFrame, only: Collection[int] | None = None, zone: st
     """
     if only is None:
         return with_details(with_rule(parse_records(lines)).where("rule_no IS NOT NULL"), zone)
-    candidates = lines.where(classify.may_match(F.col("message"), [rule for rule in words.RULES if rule.number in only]))
+    candidates = lines.where(
+        classify.may_match(F.col("message"), [rule for rule in words.RULES if rule.number in only])
+    )
     return with_details(with_rule(parse_records(candidates)).where(is_rule(*only)), zone)

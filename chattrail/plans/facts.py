@@ -9,6 +9,7 @@ from chattrail import schemas
 from chattrail import vocabulary as words
 from chattrail.functions.logic import choose, first_match
 from chattrail.functions.times import utc_text
+from chattrail.functions.tooltips import tooltip
 from chattrail.plans.blocks import CASE_ORDER, with_active_block
 from chattrail.plans.events import is_type
 from chattrail.workspace import stored
@@ -29,8 +30,10 @@ _COPIED = {
     "Tipo_Error": "int_tipo_error",
     "dia_real": "dia_real",
 }
-_BY_TYPE = ("TABLA", "Bloque", "Concepto", "Valor_Detalle", "Estado", "Contexto")
-_UNUSED = {"ingestion_timestamp", "int_request_legible", "int_response_legible", "var_emisor", "var_es_mensaje", "rule_no"}
+# Event columns that no fact shows.
+_UNUSED = {
+    "ingestion_timestamp", "int_request_legible", "int_response_legible", "var_emisor", "var_es_mensaje", "rule_no"
+}
 
 
 def is_fact() -> Column:
@@ -42,23 +45,53 @@ def duration_text(duration: Column) -> Column:
     return F.concat(F.coalesce(duration, F.lit(0)), F.lit(" ms"))
 
 
+def _cells_by_type() -> dict[str, dict[str, Column | str]]:
+    """For each event type, the six fact columns whose meaning depends on it."""
+    context = {
+        "TABLA": words.CONTEXT_CATEGORY,
+        "Bloque": words.NO_BLOCK,
+        "Estado": words.INFO_STATE,
+        "Contexto": F.col("msg_text"),
+    }
+    return {
+        words.NAVIGATION: {
+            "TABLA": words.NAVIGATION_CATEGORY,
+            "Bloque": F.col("nav_bloque"),
+            "Concepto": F.col("nav_evento"),
+            "Valor_Detalle": F.col("nav_bloque"),
+            "Estado": F.col("log_level"),
+            "Contexto": F.col("msg_text"),
+        },
+        words.INTEGRATION: {
+            "TABLA": words.INTEGRATION_CATEGORY,
+            "Bloque": F.col("active_block"),
+            "Concepto": F.col("int_nombre"),
+            "Valor_Detalle": duration_text(F.col("int_duracion_ms")),
+            "Estado": F.col("int_status"),
+            "Contexto": F.concat(F.lit(words.CALL_CAPTION), "int_nombre"),
+        },
+        words.VARIABLE: context | {"Concepto": F.col("var_nombre"), "Valor_Detalle": F.col("var_valor")},
+        words.CONTEXT: context | {"Concepto": F.col("ctx_variable"), "Valor_Detalle": F.col("ctx_valor")},
+        words.ENGINE_ERROR: {
+            "TABLA": words.ERROR_CATEGORY,
+            "Bloque": words.SYSTEM_BLOCK,
+            "Concepto": F.col("err_type"),
+            "Valor_Detalle": F.col("err_detalle"),
+            "Estado": words.CRITICAL_STATE,
+            "Contexto": words.INTERNAL_FAILURE,
+        },
+    }
+
+
 @cache
 def _fact_columns() -> list[Column]:
-    col, text = F.col, F.col("msg_text")
-    took = duration_text(col("int_duracion_ms"))
-    invoked = F.concat(F.lit(words.CALL_CAPTION), "int_nombre")
-    layouts = {
-        words.NAVIGATION: (words.NAVIGATION_CATEGORY, col("nav_bloque"), col("nav_evento"), col("nav_bloque"), col("log_level"), text),
-        words.INTEGRATION: (words.INTEGRATION_CATEGORY, col("active_block"), col("int_nombre"), took, col("int_status"), invoked),
-        words.VARIABLE: (words.CONTEXT_CATEGORY, words.NO_BLOCK, col("var_nombre"), col("var_valor"), words.INFO_STATE, text),
-        words.CONTEXT: (words.CONTEXT_CATEGORY, words.NO_BLOCK, col("ctx_variable"), col("ctx_valor"), words.INFO_STATE, text),
-        words.ENGINE_ERROR: (
-            words.ERROR_CATEGORY, words.SYSTEM_BLOCK, col("err_type"), col("err_detalle"), words.CRITICAL_STATE, words.INTERNAL_FAILURE,
-        ),
-    }
-    columns = {name: choose(col("event_type"), dict(zip(layouts, cells))) for name, cells in zip(_BY_TYPE, zip(*layouts.values()))}
-    columns |= {name: col(source) for name, source in _COPIED.items()} | {"Timestamp": utc_text(col("ts_utc"))}
-    return [columns[name].alias(name) for name in schemas.FACTS.names]
+    shared = {name: F.col(source) for name, source in _COPIED.items()} | {"Timestamp": utc_text(F.col("ts_utc"))}
+    by_type = _cells_by_type()
+
+    def typed(name: str) -> Column:
+        return choose(F.col("event_type"), {event_type: cells[name] for event_type, cells in by_type.items()})
+
+    return [(shared[name] if name in shared else typed(name)).alias(name) for name in schemas.FACTS.names]
 
 
 def to_facts(enriched: DataFrame) -> DataFrame:
@@ -84,6 +117,12 @@ def build_facts(events: DataFrame) -> DataFrame:
     return to_facts(calls.unionByName(events.where(~is_call), allowMissingColumns=True))
 
 
+def with_readable_tooltips(facts: DataFrame) -> DataFrame:
+    """Show the payloads of calls in the tooltip columns as ``key: value`` items instead of raw text."""
+    payloads = ("Request", "Response")
+    return facts.withColumns({f"{name}_Tooltip": F.when(F.isnotnull(name), tooltip(F.col(name))) for name in payloads})
+
+
 def with_category(events: DataFrame) -> DataFrame:
     """Add each event's ``category``, ``concept`` and ``detail``; null for technical variables.
 

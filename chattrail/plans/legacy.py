@@ -94,12 +94,13 @@ def _value() -> Column:
     """What a record is about: its block, response, text, variable value or error detail."""
     text = F.col("msg_text")
     invocation, service = words.CALL_FORMS[words.INVOCATION], words.CALL_FORMS[words.SERVICE_CALL]
+    has_answer = text.contains(invocation.response)
     return choose(
         F.col("rule_no"),
         {
             **{number: after_last(text, marker) for number, marker in words.BLOCK_MARKERS.items()},
             **words.NAVIGATION_DESCRIPTIONS,
-            words.INVOCATION: F.when(text.contains(invocation.response), calls.response(text, invocation)).otherwise(""),
+            words.INVOCATION: F.when(has_answer, calls.response(text, invocation)).otherwise(""),
             words.SERVICE_CALL: F.when(calls.has_payloads(text, service), calls.response(text, service)).otherwise(""),
             words.ASSIGNMENT: assignment_part(text, 2),
             words.BUTTON: first_section(text, *words.BUTTON_MARKERS),
@@ -132,12 +133,15 @@ def call_payloads(records: DataFrame) -> DataFrame:
     """The calls, with their raw request and response and a tooltip for each."""
     text = F.col("msg_text")
     request = first_match(
-        (is_rule(number) & calls.has_payloads(text, form), calls.request(text, form)) for number, form in words.CALL_FORMS.items()
+        (is_rule(number) & calls.has_payloads(text, form), calls.request(text, form))
+        for number, form in words.CALL_FORMS.items()
     )
     return (
         records.where(is_rule(*words.CALL_FORMS))
         .withColumns({"Request_Raw": once(request.otherwise("")), "Response_Raw": once(_value())})
-        .withColumns({"Request_Legible": tooltip(F.col("Request_Raw")), "Response_Legible": tooltip(F.col("Response_Raw"))})
+        .withColumns(
+            {"Request_Legible": tooltip(F.col("Request_Raw")), "Response_Legible": tooltip(F.col("Response_Raw"))}
+        )
     )
 
 
@@ -151,7 +155,10 @@ def integrations(records: DataFrame) -> DataFrame:
     placed = carry_blocks(relevant, _FILE_CASE_ORDER, Bloque=F.when(is_rule(*words.BLOCK_MARKERS), _value()))
     judged = call_payloads(placed).withColumn("verdict", once(verdict(F.col("Level"), F.col("Response_Raw"))))
     spelled = verdict_columns(F.col("verdict"))
-    name = choose(F.col("rule_no"), {number: first_section(text, form.name_start, form.name_end) for number, form in words.CALL_FORMS.items()})
+    name = choose(
+        F.col("rule_no"),
+        {number: first_section(text, form.name_start, form.name_end) for number, form in words.CALL_FORMS.items()},
+    )
     return _table(
         judged,
         words.INTEGRATION_CATEGORY,
@@ -198,7 +205,9 @@ def context(records: DataFrame) -> DataFrame:
 
 def engine_errors(records: DataFrame) -> DataFrame:
     """The bot engine's own failures."""
-    return _table(records, words.ERROR_CATEGORY, Error_Type=choose(F.col("rule_no"), words.ERROR_LABELS), Detalle=_value())
+    return _table(
+        records, words.ERROR_CATEGORY, Error_Type=choose(F.col("rule_no"), words.ERROR_LABELS), Detalle=_value()
+    )
 
 
 CATEGORY_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -228,6 +237,10 @@ def profile_differences(reassembled: DataFrame) -> DataFrame:
     category = first_match((member, name) for name, member in _members().items()).otherwise(NO_CATEGORY)
     older = _classify(current).withColumns({"legacy_category": once(category), "_value": once(_value())})
     error_type = verdict_columns(verdict(F.col("log_level"), F.col("_value")))["int_tipo_error"]
-    value = once(F.when(is_rule(*words.CALL_FORMS), error_type).when(F.col("legacy_category") != NO_CATEGORY, F.col("_value")))
-    both = older.select("file_name", "line_no", "legacy_category", "current_category", value.alias("legacy_value"), "current_value")
+    value = once(
+        F.when(is_rule(*words.CALL_FORMS), error_type).when(F.col("legacy_category") != NO_CATEGORY, F.col("_value"))
+    )
+    both = older.select(
+        "file_name", "line_no", "legacy_category", "current_category", value.alias("legacy_value"), "current_value"
+    )
     return both.where("legacy_category != current_category OR legacy_value IS DISTINCT FROM current_value")

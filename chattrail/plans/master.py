@@ -30,10 +30,18 @@ _SHARED = {
 }
 _SOURCES = {
     words.NAVIGATION_CATEGORY: _SHARED | {
-        "Bloque": "Detalle", "Concepto": "Evento", "Valor_Detalle": "Detalle", "Estado": "Level", "Contexto": "Contexto",
+        "Bloque": "Detalle",
+        "Concepto": "Evento",
+        "Valor_Detalle": "Detalle",
+        "Estado": "Level",
+        "Contexto": "Contexto",
     },
     words.INTEGRATION_CATEGORY: _SHARED | {
-        "Bloque": "Bloque", "Concepto": "Integracion", "Valor_Detalle": _DURATION, "Estado": "Status", "Contexto": "Contexto",
+        "Bloque": "Bloque",
+        "Concepto": "Integracion",
+        "Valor_Detalle": _DURATION,
+        "Estado": "Status",
+        "Contexto": "Contexto",
         "Request": "Request_Raw", "Response": "Response_Raw",
         "Request_Tooltip": "Request_Legible", "Response_Tooltip": "Response_Legible",
         "Motivo_Error": "Motivo_Error", "Tipo_Error": "Tipo_Error",
@@ -46,7 +54,9 @@ _SOURCES = {
 # Master columns that have the same text throughout a category.
 _FIXED = {
     words.CONTEXT_CATEGORY: {"Bloque": words.NO_BLOCK, "Estado": words.INFO_STATE},
-    words.ERROR_CATEGORY: {"Bloque": words.SYSTEM_BLOCK, "Estado": words.CRITICAL_STATE, "Contexto": words.INTERNAL_FAILURE},
+    words.ERROR_CATEGORY: {
+        "Bloque": words.SYSTEM_BLOCK, "Estado": words.CRITICAL_STATE, "Contexto": words.INTERNAL_FAILURE
+    },
 }
 _CELLS = schemas.MASTER.names[1:]
 
@@ -66,8 +76,12 @@ def _field(position: Column) -> Column:
 
 def _headers(records: DataFrame) -> DataFrame:
     """For each file, where its header puts the source of every master cell: 0 if missing, null if none is needed."""
-    first = records.groupBy("file_name").agg(F.min("line_no").alias("header_line"), F.min_by("fields", "line_no").alias("header"))
-    needed = choose(_folder(), {category: F.lit([sources.get(cell) for cell in _CELLS]) for category, sources in _SOURCES.items()})
+    first = records.groupBy("file_name").agg(
+        F.min("line_no").alias("header_line"), F.min_by("fields", "line_no").alias("header")
+    )
+    needed = choose(
+        _folder(), {category: F.lit([sources.get(cell) for cell in _CELLS]) for category, sources in _SOURCES.items()}
+    )
     return first.withColumn("header", F.transform("header", unquote)).select(
         "file_name",
         "header_line",
@@ -101,14 +115,21 @@ class CategoryExports:
             .groupBy("file_name", "header_line", "cells_at")
             .agg(F.count("*").alias("rows"), F.min(fault).alias("fault"))
         )
-        status = F.when(~_is_wanted(), IGNORED).when(F.isnull("rows"), EMPTY).when(F.isnull("fault"), SOUND).otherwise(BROKEN)
+        status = (
+            F.when(~_is_wanted(), IGNORED)
+            .when(F.isnull("rows"), EMPTY)
+            .when(F.isnull("fault"), SOUND)
+            .otherwise(BROKEN)
+        )
         files = lines.select("file_name").distinct().join(findings, "file_name", "left")
         return cls(records, stored(files.withColumns({"folder": _folder(), "status": status})))
 
     def audit(self) -> DataFrame:
         """Each file's ``status``, the ``fault`` of a broken one, and the rows that the master takes."""
         taken = F.when(F.col("status") == SOUND, F.col("rows")).otherwise(0)
-        return self._files.select(F.col("file_name").alias("file_path"), "folder", "status", taken.alias("row_count"), "fault")
+        return self._files.select(
+            F.col("file_name").alias("file_path"), "folder", "status", taken.alias("row_count"), "fault"
+        )
 
     def master_rows(self) -> DataFrame:
         """One master row per data row of the sound files, with empty text for whatever is absent."""
@@ -117,12 +138,17 @@ class CategoryExports:
         cells = {}
         for index, cell in enumerate(_CELLS):
             fixed = {category: texts[cell] for category, texts in _FIXED.items() if cell in texts}
-            cells[cell] = F.coalesce(_field(F.col("cells_at")[index]), choose(folder, fixed).otherwise("") if fixed else F.lit(""))
+            cells[cell] = F.coalesce(
+                _field(F.col("cells_at")[index]), choose(folder, fixed).otherwise("") if fixed else F.lit("")
+            )
         detail = F.col("Valor_Detalle")
         return (
             self._records.join(sound, "file_name")
             .where("line_no > header_line")
             .withColumns({"TABLA": folder, **cells})
-            .withColumn("Valor_Detalle", F.when(folder == words.INTEGRATION_CATEGORY, duration_text(whole_part(detail))).otherwise(detail))
+            .withColumn(
+                "Valor_Detalle",
+                F.when(folder == words.INTEGRATION_CATEGORY, duration_text(whole_part(detail))).otherwise(detail),
+            )
             .select(*schemas.MASTER.names)
         )

@@ -26,7 +26,7 @@ def reassemble_records(lines: DataFrame) -> DataFrame:
     """
     configure(lines.sparkSession)
     text = F.col("record_text")
-    filled = lines.select("file_name", "line_no", once(strip(F.col("line_text"))).alias("record_text")).where(text != "")
+    filled = lines.withColumn("record_text", once(strip(F.col("line_text")))).where(text != "")
     is_whole = text.startswith("{") & text.endswith("}")
     whole = filled.where(is_whole).select("file_name", "line_no", F.lit(1).cast("bigint").alias("line_count"), text)
     outline = filled.select(
@@ -41,6 +41,7 @@ def reassemble_records(lines: DataFrame) -> DataFrame:
 
 
 def _wrapped_records(outline: DataFrame) -> DataFrame:
+    """Join the pieces whose nearest boundary behind them opens a record and whose nearest ahead closes it."""
     opens, closes, before = F.col("opens"), F.col("closes"), F.col("before")
     placed = LINE_ORDER.scan(
         LINE_ORDER.sliced_by_range(outline),

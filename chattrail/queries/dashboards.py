@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chattrail.analytics import audience, dashboards, sessions
-from chattrail.plans.facts import build_facts, facts_without_block
+from chattrail.plans.facts import facts_without_block
 from chattrail.sources.archive import Archive
 from chattrail.vocabulary import INTEGRATION, NAVIGATION, rules_of
 from chattrail.warehouse import Warehouse
@@ -21,7 +21,7 @@ def fact_rollup(spark: SparkSession, archive: str) -> DataFrame:
 
 def block_integration_failures(spark: SparkSession, archive: str) -> DataFrame:
     """From which block each integration is called, and how it fails there."""
-    return dashboards.block_integration_failures(build_facts(Archive(spark, archive).events(rules_of(NAVIGATION, INTEGRATION))))
+    return dashboards.block_integration_failures(Archive(spark, archive).events(rules_of(NAVIGATION, INTEGRATION)))
 
 
 def peak_open_sessions(spark: SparkSession, archive: str) -> DataFrame:

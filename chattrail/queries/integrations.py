@@ -54,4 +54,6 @@ def failed_call_context(spark: SparkSession, archive: str) -> DataFrame:
 
 def release_comparison(spark: SparkSession, archive: str) -> DataFrame:
     """Error rates of each deployed image beside those of the one before."""
-    return integrations.compare_releases(Archive(spark, archive).events().withColumn("k8s_image", F.col("kubernetes.container_image")))
+    return integrations.compare_releases(
+        Archive(spark, archive).events().withColumn("k8s_image", F.col("kubernetes.container_image"))
+    )

@@ -18,14 +18,18 @@ from chattrail.workspace import work_path
 CUT_OFF = datetime(2025, 3, 13, 5, tzinfo=UTC)
 
 
-def abandonment_model(spark: SparkSession, archive: str, cut_off: datetime = CUT_OFF, model_path: str | None = None) -> DataFrame:
+def abandonment_model(
+    spark: SparkSession, archive: str, cut_off: datetime = CUT_OFF, model_path: str | None = None
+) -> DataFrame:
     """Train and save the abandonment model, and score the later cases."""
     points, is_past = abandonment.decision_points(Archive(spark, archive).events()), F.col("decided_at") < cut_off
     model = abandonment.train(points.where(is_past), model_path or work_path(spark, "model"))
     return abandonment.score(model, points.where(~is_past))
 
 
-def free_text_routing_model(spark: SparkSession, archive: str, cut_off: datetime = CUT_OFF, model_path: str | None = None) -> DataFrame:
+def free_text_routing_model(
+    spark: SparkSession, archive: str, cut_off: datetime = CUT_OFF, model_path: str | None = None
+) -> DataFrame:
     """Train and save the routing model for the main menu, and route the later requests."""
     requests, is_past = routing.routed_requests(Archive(spark, archive).events(), MAIN_MENU), F.col("ts_utc") < cut_off
     model = routing.train(requests.where(is_past), model_path or work_path(spark, "model"))

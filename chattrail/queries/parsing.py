@@ -19,7 +19,9 @@ def parse_records(spark: SparkSession, archive: str) -> DataFrame:
 def local_times(spark: SparkSession, archive: str) -> DataFrame:
     """Each record's instant, local time, local day and half hour."""
     timed = Archive(spark, archive).records()
-    return timed.select(*LINE_KEY, "ts_utc", "fecha_real", "dia_real", "intervalo_30min", utc_text(F.col("ts_utc")).alias("ts_text"))
+    return timed.select(
+        *LINE_KEY, "ts_utc", "fecha_real", "dia_real", "intervalo_30min", utc_text(F.col("ts_utc")).alias("ts_text")
+    )
 
 
 def classify_events(spark: SparkSession, archive: str) -> DataFrame:
@@ -53,7 +55,9 @@ def failed_calls(spark: SparkSession, archive: str) -> DataFrame:
 def variable_events(spark: SparkSession, archive: str) -> DataFrame:
     """Each assignment, and whether it is dialogue, business context or neither."""
     variables = Archive(spark, archive).events(rules_of(VARIABLE))
-    return variables.select(*LINE_KEY, "case_id", "var_nombre", "var_valor", "var_emisor", "var_es_mensaje", "var_es_contexto")
+    return variables.select(
+        *LINE_KEY, "case_id", "var_nombre", "var_valor", "var_emisor", "var_es_mensaje", "var_es_contexto"
+    )
 
 
 def segment_events(spark: SparkSession, archive: str) -> DataFrame:
@@ -63,7 +67,11 @@ def segment_events(spark: SparkSession, archive: str) -> DataFrame:
 
 def engine_errors(spark: SparkSession, archive: str) -> DataFrame:
     """The bot engine's own failures, with type and detail."""
-    return Archive(spark, archive).events(rules_of(ENGINE_ERROR)).select(*LINE_KEY, "case_id", "err_type", "err_detalle")
+    return (
+        Archive(spark, archive)
+        .events(rules_of(ENGINE_ERROR))
+        .select(*LINE_KEY, "case_id", "err_type", "err_detalle")
+    )
 
 
 def active_block(spark: SparkSession, archive: str) -> DataFrame:

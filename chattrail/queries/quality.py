@@ -39,3 +39,8 @@ def response_field_profile(spark: SparkSession, archive: str) -> DataFrame:
 def ingestion_lag(spark: SparkSession, archive: str) -> DataFrame:
     """How late lines land, per day and pod."""
     return ingestion.ingestion_lag(Archive(spark, archive).records())
+
+
+def arrival_block_drift(spark: SparkSession, archive: str) -> DataFrame:
+    """How many events of each day get the wrong block because lines landed out of order."""
+    return ingestion.block_drift(Archive(spark, archive).events())

@@ -39,7 +39,9 @@ def legacy_integrations(spark: SparkSession, archive: str) -> DataFrame:
 
 def readable_payloads(spark: SparkSession, archive: str) -> DataFrame:
     """The request and response of each call in the text logs, as one-line tooltips."""
-    return legacy.call_payloads(legacy_records(spark, archive)).select("Origen_Archivo", "line_no", "Request_Legible", "Response_Legible")
+    return legacy.call_payloads(legacy_records(spark, archive)).select(
+        "Origen_Archivo", "line_no", "Request_Legible", "Response_Legible"
+    )
 
 
 def legacy_messages(spark: SparkSession, archive: str) -> DataFrame:
@@ -79,4 +81,5 @@ def categories_to_master(spark: SparkSession, archive: str) -> DataFrame:
 
 def text_files_to_master(spark: SparkSession, archive: str) -> DataFrame:
     """Take the undecoded logs through the exports to the master CSV, and read it back."""
-    return exports.text_logs_to_master(spark, Archive(spark, archive).restore_text_logs(), work_path(spark, "output")).rows
+    logs = Archive(spark, archive).restore_text_logs()
+    return exports.text_logs_to_master(spark, logs, work_path(spark, "output")).rows

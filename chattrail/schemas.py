@@ -1,6 +1,15 @@
 """Layouts of the files that are read and of the tables that are written."""
 
-from pyspark.sql.types import BooleanType, DataType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from chattrail import vocabulary as words
 

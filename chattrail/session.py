@@ -10,6 +10,8 @@ JOB_OPTIONS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # One case or file can dominate a join, so split it even at the price of another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Log text compresses so well that a megabyte of shuffle data is already work for several cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
 _STARTUP_OPTIONS = {
@@ -19,6 +21,8 @@ _STARTUP_OPTIONS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the call site of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch needs more generated classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -32,7 +32,8 @@ def replace_csv(rows: DataFrame, folder: str, expected_rows: int) -> int:
     written = Observation()
     marked = rows.withColumnRenamed(rows.columns[0], BYTE_ORDER_MARK + rows.columns[0])
     parts = marked.repartition(max(1, math.ceil(expected_rows / _ROWS_PER_FILE)))
-    parts.observe(written, F.count("*").alias("rows")).write.options(**_DIALECT, **_VERBATIM).csv(folder, mode="overwrite")
+    counted = parts.observe(written, F.count("*").alias("rows"))
+    counted.write.options(**_DIALECT, **_VERBATIM).csv(folder, mode="overwrite")
     return written.get["rows"]
 
 

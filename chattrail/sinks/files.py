@@ -41,6 +41,10 @@ def write_files(pieces: DataFrame, folder: str) -> int:
     """
     target = Folder(pieces.sparkSession, folder)
     target.create()
-    ordered = pieces.withColumn("path", storable_path(F.col("path"))).repartition("path").sortWithinPartitions("path", "position")
+    ordered = (
+        pieces.withColumn("path", storable_path(F.col("path")))
+        .repartition("path")
+        .sortWithinPartitions("path", "position")
+    )
     counts = ordered.select("path", "content").mapInArrow(partial(_write_partition, target.uri), "files bigint")
     return counts.agg(F.sum("files")).first()[0] or 0

@@ -90,7 +90,11 @@ class Table:
             if not self._folder.has_data():
                 return rows, []
             touched = self._partitions_of(rows.select(*self.partition_by).union(superseded.select(*self.partition_by)))
-            kept = self.read().where(self._partition.isin(touched)).join(superseded.select(*keys), list(keys), "left_anti")
+            kept = (
+                self.read()
+                .where(self._partition.isin(touched))
+                .join(superseded.select(*keys), list(keys), "left_anti")
+            )
             return kept.unionByName(rows.select(*self.schema.names)), touched
 
         self._change_once(receipt, merge)
@@ -130,7 +134,11 @@ class Table:
         return self.arranged(rows).write.partitionBy(*self.partition_by).option("partitionOverwriteMode", "static")
 
     def _no_rows(self) -> DataFrame:
-        return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)).limit(0)
+        return (
+            self.spark.range(0)
+            .select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema))
+            .limit(0)
+        )
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
         """Folder names of the partitions that occur; the calendar bounds their number."""
@@ -138,7 +146,9 @@ class Table:
 
     @property
     def _partition(self) -> Column:
-        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), F.coalesce(name, F.lit(_NULL_PARTITION))) for name in self.partition_by))
+        """The folder of a row's partition."""
+        values = (F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)) for name in self.partition_by)
+        return F.format_string("/".join(f"{name}=%s" for name in self.partition_by), *values)
 
     @property
     def _stored_schema(self) -> StructType:

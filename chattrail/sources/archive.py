@@ -84,7 +84,11 @@ class Archive:
 
     def _restore(self, name: str, path: str, content: Column) -> str:
         folder = work_path(self.spark, name)
-        files = self.table(name).select(F.col(path).alias("path"), content.cast("binary").alias("content")).dropDuplicates(["path"])
+        files = (
+            self.table(name)
+            .select(F.col(path).alias("path"), content.cast("binary").alias("content"))
+            .dropDuplicates(["path"])
+        )
         write_files(files.withColumn("position", F.lit(0)), folder)
         return folder
 

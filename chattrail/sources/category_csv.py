@@ -28,7 +28,9 @@ def csv_records(lines: DataFrame) -> DataFrame:
     Lines from a quote that is never closed onwards stay separate, with null ``fields``.
     """
     text = F.col("line_text")
-    unmarked = F.when((F.col("line_no") == 1) & text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    is_marked = (F.col("line_no") == 1) & text.startswith(BYTE_ORDER_MARK)
+    unmarked = F.when(is_marked, F.substr(text, F.lit(2))).otherwise(text)
+    # A line with an odd number of quotes either opens a field that runs on, or closes one.
     odd = (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2
     counted = LINE_ORDER.scan(
         LINE_ORDER.sliced_by_range(lines.withColumns({"line_text": unmarked, "odd": odd})),
@@ -38,7 +40,9 @@ def csv_records(lines: DataFrame) -> DataFrame:
     odd_before, ends_in_field = F.col("odd_so_far") - F.col("odd"), F.col("odd_so_far") % 2 == 1
     unclosed = ends_in_field & (F.col("odd_later") == 0)
     is_piece = (ends_in_field | (odd_before % 2 == 1)) & ~unclosed
-    single = counted.where(~is_piece & text.rlike(r"\S")).select("file_name", "line_no", F.when(~unclosed, text).alias("record"))
+    single = counted.where(~is_piece & text.rlike(r"\S")).select(
+        "file_name", "line_no", F.when(~unclosed, text).alias("record")
+    )
     joined = (
         counted.where(is_piece)
         .groupBy("file_name", F.shiftright(odd_before, 1))
@@ -51,4 +55,5 @@ def csv_records(lines: DataFrame) -> DataFrame:
 
 def unquote(field: Column) -> Column:
     inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"') & field.endswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    is_quoted = field.startswith('"') & field.endswith('"')
+    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -35,12 +35,18 @@ class LandingFolder:
     def read_stream(self, files_per_batch: int, fields: StructType = schemas.ENVELOPE) -> DataFrame:
         """Files already there and files yet to come, oldest first, however old they are on arrival."""
         Folder(self.spark, self.path).create()
-        return self._envelopes(self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"), fields)
+        return self._envelopes(
+            self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"), fields
+        )
 
     def _envelopes(self, reader: DataFrameReader | DataStreamReader, fields: StructType) -> DataFrame:
-        lines = read_lines(reader.options(pathGlobFilter=self.name_filter, recursiveFileLookup=True, lineSep="\n"), self.path)
+        lines = read_lines(
+            reader.options(pathGlobFilter=self.name_filter, recursiveFileLookup=True, lineSep="\n"), self.path
+        )
         text, envelope = F.col("line_text"), F.col("envelope")
-        parsed = lines.where(text.rlike(r"(?U)\S")).withColumn("envelope", once(read_whole_object(text, fields.toDDL())))
+        parsed = lines.where(text.rlike(r"(?U)\S")).withColumn(
+            "envelope", once(read_whole_object(text, fields.toDDL()))
+        )
         return parsed.select(
             F.col("file_name").alias("source_file"),
             "line_no",

@@ -10,6 +10,7 @@ Streams and batch jobs agree as long as a case's events arrive in order. A late
 it takes the block that is known when it arrives.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
@@ -37,7 +38,9 @@ def _move(events: DataFrame, order: Ordering) -> Column:
     types = dict(events.dtypes)
     spell = {"timestamp": utc_text, "bigint": lambda number: F.lpad(number, 19, "0")}
     parts = [spell.get(types[name], lambda value: value.cast("string"))(F.col(name)) for name in order.order]
-    return F.when(block_set().isNotNull(), F.concat_ws(_GAP, *(F.coalesce(part, F.lit("")) for part in parts), block_set()))
+    return F.when(
+        block_set().isNotNull(), F.concat_ws(_GAP, *(F.coalesce(part, F.lit("")) for part in parts), block_set())
+    )
 
 
 def _block_of(move: str, order_length: int) -> str:
@@ -49,10 +52,14 @@ def _condense(extremes: dict[str, str], batches: Iterator[pa.RecordBatch]) -> It
     for batch in batches:
         keys = [name for name in batch.schema.names if name not in extremes]
         notes = pa.Table.from_batches([batch]).group_by(keys, use_threads=False).aggregate(list(extremes.items()))
-        yield from notes.rename_columns({f"{name}_{which}": name for name, which in extremes.items()}).select(batch.schema.names).to_batches()
+        named = notes.rename_columns({f"{name}_{which}": name for name, which in extremes.items()})
+        yield from named.select(batch.schema.names).to_batches()
 
 
-def _remember_block(order_length: int, idle_ms: int, key: tuple, notes: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _remember_block(
+    order_length: int, idle_ms: int, key: tuple, notes: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Hand back a case's remembered block, then remember its last move. Any activity renews the timeout."""
     if state.hasTimedOut:
         state.remove()
         return
@@ -93,7 +100,11 @@ class BlockTracker:
 
     def attach(self, batch: DataFrame) -> DataFrame:
         """The events of a micro-batch of events and opening rows, with their ``active_block``."""
-        return carry_blocks(self.order.sliced(batch), self.order, self.unknown, active_block=block_set()).where(_IS_EVENT).drop(SLICE)
+        return (
+            carry_blocks(self.order.sliced(batch), self.order, self.unknown, active_block=block_set())
+            .where(_IS_EVENT)
+            .drop(SLICE)
+        )
 
     def memory(self, spark: SparkSession, progress: str) -> DataFrame:
         """The cases that the stream with this progress folder remembers, and until when."""
@@ -106,22 +117,25 @@ class BlockTracker:
         )
 
 
-def _remember_activity(idle_micros: int, key: tuple, notes: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _remember_activity(
+    idle_micros: int, key: tuple, notes: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Hand back a case's block and last time, then advance both through the periods of this batch."""
     block, last_seen = state.getOption or (None, None)
     if last_seen is not None:
         yield pd.DataFrame({"case_id": key, "nav_bloque": [block], "last_seen": [last_seen]})
     periods: dict[int, tuple[int, int, str]] = {}
-    for frame in notes:
-        for _, period, first, last, move in frame.to_numpy():
-            known = periods.get(period, (first, last, ""))
-            periods[period] = (min(first, known[0]), max(last, known[1]), max(move or "", known[2]))
+    for note in (note for frame in notes for note in frame["note"]):
+        period, first, last, move = json.loads(note).values()
+        known = periods.get(period, (first, last, move))
+        periods[period] = (min(first, known[0]), max(last, known[1]), max(move, known[2]))
     for first, last, move in sorted(periods.values()):
         if move:
             block = _block_of(move, len(CASE_ORDER.order))
         elif last_seen is not None and first - last_seen > idle_micros:
             block = None
         last_seen = last
-    state.update((block, int(last_seen)))
+    state.update((block, last_seen))
 
 
 @dataclass(frozen=True)
@@ -143,10 +157,11 @@ class EventTimeTracker:
             period_number(F.col("ts_utc"), self.idle_limit).alias("period"),
             F.unix_micros("ts_utc").alias("first"),
             F.unix_micros("ts_utc").alias("last"),
-            _move(events, CASE_ORDER).alias("move"),
+            F.coalesce(_move(events, CASE_ORDER), F.lit("")).alias("move"),
         )
         return (
             notes.mapInArrow(partial(_condense, {"first": "min", "last": "max", "move": "max"}), notes.schema)
+            .select("case_id", F.to_json(F.struct("period", "first", "last", "move")).alias("note"))
             .groupBy("case_id")
             .applyInPandasWithState(
                 partial(_remember_activity, micros(self.idle_limit)),

@@ -10,8 +10,7 @@ from chattrail import vocabulary as words
 from chattrail.functions.classify import may_match
 from chattrail.functions.text import rest_of_last_line
 from chattrail.functions.times import utc_date
-from chattrail.operators.ordered import Ordering
-from chattrail.plans.blocks import CASE_ORDER
+from chattrail.plans.blocks import ARRIVAL_ORDER
 from chattrail.plans.events import is_rule, is_timed, parse_events
 from chattrail.plans.records import parse_records, with_rule, with_times
 from chattrail.schemas import LINE_KEY
@@ -24,27 +23,33 @@ from chattrail.warehouse import Warehouse
 ONE_STEP_FILES_PER_BATCH = 50
 
 _ONE_STEP_RULES = tuple(rule for rule in words.RULES if rule.number in (words.STEP, words.INVOCATION))
-_ARRIVAL_ORDER = Ordering(CASE_ORDER.keys, ("delivery_day", *CASE_ORDER.order))
 
 
 def track_blocks(events: DataFrame, tracker: BlockTracker | EventTimeTracker, table: Table, progress: str) -> StreamJob:
     """Append a stream of events to ``table`` with the columns that the tracker adds."""
     rows = events.unionByName(tracker.opening_rows(events), allowMissingColumns=True)
-    return batchwise_stream(rows, lambda batch, receipt: table.append_once(tracker.attach(batch), receipt), table.read, progress)
+    return batchwise_stream(
+        rows, lambda batch, receipt: table.append_once(tracker.attach(batch), receipt), table.read, progress
+    )
 
 
 def _layout(events: DataFrame, tracker: BlockTracker | EventTimeTracker) -> StructType:
     return StructType([*events.schema.fields, *StructType.fromDDL(tracker.added_columns).fields])
 
 
-def active_blocks(lines: DataFrame, warehouse: Warehouse, progress: str, idle_limit: timedelta = IDLE_LIMIT) -> StreamJob:
+def active_blocks(
+    lines: DataFrame, warehouse: Warehouse, progress: str, idle_limit: timedelta = IDLE_LIMIT
+) -> StreamJob:
     """Just the active block of every event. Memory is bounded by the cases seen within ``idle_limit``."""
     events = parse_events(lines).select(*LINE_KEY, "case_id", "ts_utc", "dia_real", "nav_bloque")
     tracker = BlockTracker(idle_limit=idle_limit)
-    return track_blocks(events, tracker, warehouse.table("active_blocks", _layout(events.drop("nav_bloque"), tracker), "dia_real"), progress)
+    table = warehouse.table("active_blocks", _layout(events.drop("nav_bloque"), tracker), "dia_real")
+    return track_blocks(events, tracker, table, progress)
 
 
-def steps_and_calls(lines: DataFrame, warehouse: Warehouse, progress: str, idle_limit: timedelta = IDLE_LIMIT) -> StreamJob:
+def steps_and_calls(
+    lines: DataFrame, warehouse: Warehouse, progress: str, idle_limit: timedelta = IDLE_LIMIT
+) -> StreamJob:
     """A light single stream from log lines to block steps and invocations with their active block."""
     candidates = lines.select(*LINE_KEY, "message").where(may_match(F.col("message"), _ONE_STEP_RULES))
     classified = with_times(with_rule(parse_records(candidates), _ONE_STEP_RULES).where("rule_no IS NOT NULL"))
@@ -54,7 +59,8 @@ def steps_and_calls(lines: DataFrame, warehouse: Warehouse, progress: str, idle_
         block.alias("nav_bloque"), F.current_timestamp().alias("ingestion_timestamp"),
     )
     tracker = BlockTracker(unknown="Unknown", idle_limit=idle_limit)
-    return track_blocks(events, tracker, warehouse.table("steps_and_calls", _layout(events, tracker), "dia_real"), progress)
+    table = warehouse.table("steps_and_calls", _layout(events, tracker), "dia_real")
+    return track_blocks(events, tracker, table, progress)
 
 
 def one_step_stream(
@@ -68,18 +74,24 @@ def one_step_stream(
     return steps_and_calls(landing.read_stream(files_per_batch, MESSAGE_ONLY), warehouse, progress, idle_limit)
 
 
-def blocks_on_arrival(lines: DataFrame, warehouse: Warehouse, progress: str, idle_limit: timedelta = IDLE_LIMIT) -> StreamJob:
+def blocks_on_arrival(
+    lines: DataFrame, warehouse: Warehouse, progress: str, idle_limit: timedelta = IDLE_LIMIT
+) -> StreamJob:
     """Blocks as they were known when each daily delivery landed; rows once written are never revised.
 
     A micro-batch may hold several whole deliveries, as when catching up, without changing the rows.
     """
-    events = parse_events(lines).select(*LINE_KEY, "case_id", utc_date(F.col("landed_at")).alias("delivery_day"), "ts_utc", "nav_bloque")
-    tracker = BlockTracker(_ARRIVAL_ORDER, idle_limit=idle_limit)
+    events = parse_events(lines).select(
+        *LINE_KEY, "case_id", utc_date(F.col("landed_at")).alias("delivery_day"), "ts_utc", "nav_bloque"
+    )
+    tracker = BlockTracker(ARRIVAL_ORDER, idle_limit=idle_limit)
     table = warehouse.table("blocks_on_arrival", _layout(events.drop("nav_bloque"), tracker), "delivery_day")
     return track_blocks(events, tracker, table, progress)
 
 
-def blocks_with_idle_expiry(lines: DataFrame, warehouse: Warehouse, progress: str, idle_limit: timedelta = IDLE_LIMIT) -> StreamJob:
+def blocks_with_idle_expiry(
+    lines: DataFrame, warehouse: Warehouse, progress: str, idle_limit: timedelta = IDLE_LIMIT
+) -> StreamJob:
     """Blocks of timed events, forgotten whenever a case pauses for more than ``idle_limit`` of event time."""
     events = parse_events(lines).where(is_timed()).select(*LINE_KEY, "case_id", "ts_utc", "dia_real", "nav_bloque")
     tracker = EventTimeTracker(idle_limit)

@@ -60,7 +60,9 @@ def case_status(lines: DataFrame, warehouse: Warehouse, progress: str) -> Stream
     return batchwise_stream(parts, upsert, lambda: table.read().select(*_STATUS), progress)
 
 
-def case_sessions(lines: DataFrame, warehouse: Warehouse, progress: str, pause: timedelta = sessions.PAUSE) -> StreamJob:
+def case_sessions(
+    lines: DataFrame, warehouse: Warehouse, progress: str, pause: timedelta = sessions.PAUSE
+) -> StreamJob:
     """Each case's sessions, the open ones included. A late event can extend one or join two."""
     spans = sessions.event_spans(parse_events(lines))
 

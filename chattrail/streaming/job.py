@@ -1,11 +1,12 @@
 """Starting a stream, either to run on or to catch up with its input and end."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from chattrail.operators.expectations import QualityLog, Tally
 from chattrail.session import JOB_OPTIONS, is_local, session_options
@@ -13,12 +14,19 @@ from chattrail.sinks.tables import Receipt, Table
 from chattrail.workspace import cached
 
 _POLL_SECONDS = 2
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_HANDLER_OPTIONS = {
+    # Spark turns adaptive execution off for streams with state, but a handler's own work has none.
+    "spark.sql.adaptive.enabled": "true",
+    # A batch is read too few times to repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
 
 
 def _stream_options(spark: SparkSession) -> dict[str, str]:
     cores = str(spark.sparkContext.defaultParallelism)
     defaults = {
-        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
     }
@@ -29,6 +37,17 @@ def _stream_options(spark: SparkSession) -> dict[str, str]:
     return {**unset, **JOB_OPTIONS, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
+def _finished_batches(query: StreamingQuery) -> Iterator[StreamingQueryProgress]:
+    """Each micro-batch's report, until the query ends. Spark keeps only the latest, hence the polling."""
+    reported, ended = -1, False
+    while not ended:
+        ended = query.awaitTermination(_POLL_SECONDS)
+        for batch in query.recentProgress:
+            if batch.batchId > reported:
+                reported = batch.batchId
+                yield batch
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream that is ready to start, and the way to read what it has written so far."""
@@ -46,16 +65,13 @@ class StreamJob:
 
     def catch_up(self) -> dict[str, Tally]:
         """Process all input that is there now, and give the quality counts of all that this job has processed."""
-        query, counted, ended = self.start(), -1, False
-        try:
-            while not ended:
-                ended = query.awaitTermination(_POLL_SECONDS)
-                for progress in query.recentProgress:
-                    if progress.batchId > counted:
-                        counted = progress.batchId
-                        self.quality.record(progress.observedMetrics)
-        finally:
-            query.stop()
+        with session_options(self.spark, _stream_options(self.spark)):
+            query = self.start()
+            try:
+                for batch in _finished_batches(query):
+                    self.quality.record(batch.observedMetrics)
+            finally:
+                query.stop()
         return self.quality.tallies()
 
     def final_rows(self) -> DataFrame:
@@ -86,8 +102,7 @@ def batchwise_stream(
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         with ExitStack() as scope:
-            # Spark turns adaptive execution off for streams with state, but the handler's work has none.
-            scope.enter_context(session_options(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}))
+            scope.enter_context(session_options(batch.sparkSession, _HANDLER_OPTIONS))
             if cache:
                 # State is saved only by computing the batch, which a handler may skip on a replay.
                 scope.enter_context(cached(batch)).count()

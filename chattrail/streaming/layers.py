@@ -20,7 +20,9 @@ from chattrail.warehouse import Warehouse
 FILES_PER_BATCH = 200
 
 
-def ingest(landing: LandingFolder, warehouse: Warehouse, progress: str, files_per_batch: int = FILES_PER_BATCH) -> StreamJob:
+def ingest(
+    landing: LandingFolder, warehouse: Warehouse, progress: str, files_per_batch: int = FILES_PER_BATCH
+) -> StreamJob:
     """Append every line of every landed file to the bronze table, counting incomplete ones."""
     quality = QualityLog()
     rows = quality.expect(to_bronze(landing.read_stream(files_per_batch)), *BRONZE_RULES)
@@ -43,7 +45,9 @@ def enrich(warehouse: Warehouse, progress: str, idle_limit: timedelta = IDLE_LIM
 
     All new events form one micro-batch, since the parsed table's files are split by type, not by time.
     """
-    return track_blocks(warehouse.parsed.read_stream(), BlockTracker(idle_limit=idle_limit), warehouse.enriched, f"{progress}/enriched")
+    return track_blocks(
+        warehouse.parsed.read_stream(), BlockTracker(idle_limit=idle_limit), warehouse.enriched, f"{progress}/enriched"
+    )
 
 
 def publish(warehouse: Warehouse, progress: str) -> StreamJob:
@@ -53,7 +57,9 @@ def publish(warehouse: Warehouse, progress: str) -> StreamJob:
     return batchwise_stream(facts, table.append_once, table.read, f"{progress}/facts", quality, cache=False)
 
 
-def run_chain(landing: LandingFolder, warehouse: Warehouse, progress: str, files_per_batch: int = FILES_PER_BATCH) -> dict[str, Tally]:
+def run_chain(
+    landing: LandingFolder, warehouse: Warehouse, progress: str, files_per_batch: int = FILES_PER_BATCH
+) -> dict[str, Tally]:
     """Bring all four tables up to date with the landed files, and give each layer's quality counts.
 
     A layer starts once the one before it has caught up. So blocks follow case order over all files of

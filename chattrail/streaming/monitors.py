@@ -36,10 +36,14 @@ def half_hour_counts(lines: DataFrame, warehouse: Warehouse, progress: str) -> S
         F.max("ts_utc").alias("last_event_at"),
     )
     table = warehouse.table("half_hour_counts", counts.schema, "dia_real")
-    return batchwise_stream(counts, lambda changed, receipt: table.upsert_once(changed, changed, keys, receipt), table.read, progress)
+    return batchwise_stream(
+        counts, lambda changed, receipt: table.upsert_once(changed, changed, keys, receipt), table.read, progress
+    )
 
 
-def error_rate_alerts(lines: DataFrame, warehouse: Warehouse, progress: str, length: str = "30 minutes", slide: str = "10 minutes") -> StreamJob:
+def error_rate_alerts(
+    lines: DataFrame, warehouse: Warehouse, progress: str, length: str = "30 minutes", slide: str = "10 minutes"
+) -> StreamJob:
     """One alert per integration and sliding window in which most calls fail.
 
     An alert is stored as soon as its window qualifies and kept up to date; it is withdrawn if later
@@ -50,7 +54,14 @@ def error_rate_alerts(lines: DataFrame, warehouse: Warehouse, progress: str, len
     windows = (
         calls.groupBy("int_nombre", F.window("ts_utc", length, slide))
         .agg(F.count("*").alias("calls"), F.count_if(is_failed_call()).alias("failed_calls"))
-        .selectExpr("int_nombre", "window.start AS window_start", "window.end AS window_end", "calls", "failed_calls", "failed_calls / calls AS error_rate")
+        .selectExpr(
+            "int_nombre",
+            "window.start AS window_start",
+            "window.end AS window_end",
+            "calls",
+            "failed_calls",
+            "failed_calls / calls AS error_rate",
+        )
         .withColumn("dia_real", local_day(F.col("window_start")))
     )
     table = warehouse.table("error_rate_alerts", windows.schema, "dia_real")
@@ -63,7 +74,9 @@ def error_rate_alerts(lines: DataFrame, warehouse: Warehouse, progress: str, len
 
 def _failed_calls(signals: DataFrame) -> DataFrame:
     calls = signals.where(is_type(words.INTEGRATION))
-    return calls.selectExpr("source_file AS call_file", "line_no AS call_line", "case_id", "int_nombre", "ts_utc AS called_at", "dia_real")
+    return calls.selectExpr(
+        "source_file AS call_file", "line_no AS call_line", "case_id", "int_nombre", "ts_utc AS called_at", "dia_real"
+    )
 
 
 def _match(calls: DataFrame, errors: DataFrame, within: timedelta) -> DataFrame:
@@ -83,7 +96,9 @@ def _match(calls: DataFrame, errors: DataFrame, within: timedelta) -> DataFrame:
     )
 
 
-def call_error_pairs(lines: DataFrame, warehouse: Warehouse, progress: str, within: timedelta = timedelta(seconds=60)) -> StreamJob:
+def call_error_pairs(
+    lines: DataFrame, warehouse: Warehouse, progress: str, within: timedelta = timedelta(seconds=60)
+) -> StreamJob:
     """Link each failed call to the engine errors that follow it in its case ``within`` a day or less.
 
     Either side may land at any later time, so both are appended to a table by day, and each batch is
@@ -106,6 +121,8 @@ def call_error_pairs(lines: DataFrame, warehouse: Warehouse, progress: str, with
 
     def pairs() -> DataFrame:
         linked = _failed_calls(signals.read()).join(matches.read(), ["call_file", "call_line"], "left")
-        return linked.select("call_file", "call_line", "error_file", "error_line", "case_id", "int_nombre", "err_type", "delay_ms")
+        return linked.select(
+            "call_file", "call_line", "error_file", "error_line", "case_id", "int_nombre", "err_type", "delay_ms"
+        )
 
     return batchwise_stream(rows, match_and_store, pairs, progress)

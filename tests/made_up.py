@@ -36,7 +36,8 @@ def jump(block: str) -> str:
 
 
 def call(response: str = "{}", name: str = "Saldo", request: str = "{}", total: int = 5) -> str:
-    return f'Se invocó a la integración {name} con datos {request} y respondió {response} en tiempos {{"total":{total}}}'
+    timings = f'{{"total":{total}}}'
+    return f"Se invocó a la integración {name} con datos {request} y respondió {response} en tiempos {timings}"
 
 
 def service(response: str, name: str = "Clima", request: str = '{"q":1}') -> str:
@@ -121,14 +122,18 @@ def _odd_text(draw: random.Random) -> object:
         step(pick(_BLOCKS)), step(pick(_BLOCKS[:7])), jump(pick(_BLOCKS)), step(_BLOCKS[1]),
         call(pick(_RESPONSES), name, pick(("{}", '{"k":"v"}')), pick((0, 7, 7, 9, 4096, 10**12))),
         call(pick(_RESPONSES)), service(pick(_RESPONSES), name),
-        assign(pick(("saldo", "plan", "textoMenu", "body", "url", "opcionSeleccionada")), pick(("1", "2", "", "a\r\nb"))),
+        assign(
+            pick(("saldo", "plan", "textoMenu", "body", "url", "opcionSeleccionada")), pick(("1", "2", "", "a\r\nb"))
+        ),
         assign("texto", "Elige"), typed(pick(_INPUTS)), pressed(pick("12")), FALLBACK,
     )
     rare = (
         OPENING, CLOSING, RULE_ERROR, DEAD_END, f"{RULE_ERROR}. {DEAD_END}", f"{step('A')} {RULE_ERROR}",
         "Hubo un error al invocar a la API de integración Pago", f"El caso es nuevo. {CLOSING}",
         "A ya fue visitado en esta ejecución. Se detiene la ejecución", f"ya fue visitado en esta ejecución {FALLBACK}",
-        segment(pick(("Prepago", "a => b", ""))), "Segmentación de la cuenta", "Se estableció el valor de la variable x",
+        segment(pick(("Prepago", "a => b", ""))),
+        "Segmentación de la cuenta",
+        "Se estableció el valor de la variable x",
         "Se invocó a la integración Pago y respondió {}", "bloque actual: A", f"Cola de {draw.randrange(99)}\tavisos",
         " ", "", None,
     )
@@ -168,7 +173,9 @@ def _odd_log_lines(draw: random.Random, count: int) -> list[str]:
 
 def _odd_exports(draw: random.Random) -> list[tuple[str, str]]:
     def cell(name: str) -> str:
-        special = {"Duracion_ms": ("", "350.0", "7", "-0.5", "1e3"), "Fecha_Real": ("", "2025-03-01 10:00", "2025-03-11")}
+        special = {
+            "Duracion_ms": ("", "350.0", "7", "-0.5", "1e3"), "Fecha_Real": ("", "2025-03-01 10:00", "2025-03-11")
+        }
         return draw.choice(special.get(name, ("", "null", ' a;"b" ', "x\r\n\r\ny\n", "é\\", "#")))
 
     files = [("suelto.csv", "a;b\r\n1;2\r\n")]
@@ -202,15 +209,23 @@ def write_odd_archive(folder: Path, seed: int = 0) -> Path:
             number,
             at(seconds + draw.choice((-90.5, 30, 30, 30, 2 * HOUR, 2 * HOUR + 0.001, 3 * DAY))),
             text,
-            draw.choice((None, {"container_image": "bot:1"}, {"pod_name": "p", "container_image": f"bot:{number % 3}"})),
+            draw.choice(
+                (None, {"container_image": "bot:1"}, {"pod_name": "p", "container_image": f"bot:{number % 3}"})
+            ),
         )
         for number, (seconds, text) in enumerate(_odd_messages(draw, 1500), 1)
     ]
     names = ("in/bot-executor-1.json", "in/_x/a b+%41:bot-executor", "bot-executor/otro.json", "BOT-EXECUTOR.json")
     shipped = [(name, START, envelope_text(text for _, text in _odd_messages(draw, 120))) for name in names]
-    shipped += [shipped[0], ("bot-executor-vacio", START, ""), ("bot-executor-3", START, ' \r\n{"message":\r\n{}\r\n{"message":"a"}{}\r\nx')]
+    shipped += [
+        shipped[0],
+        ("bot-executor-vacio", START, ""),
+        ("bot-executor-3", START, ' \r\n{"message":\r\n{}\r\n{"message":"a"}{}\r\nx'),
+    ]
     logs = {name: _odd_log_lines(draw, size) for name, size in (("a.txt", 400), ("b.v2.txt", 60), ("c.txt.bak", 9))}
-    raw = {name: ending.join(_odd_log_lines(draw, 80)).encode() for name, ending in (("r.txt", "\r"), ("ñ n.txt", "\r\n"))}
+    raw = {
+        name: ending.join(_odd_log_lines(draw, 80)).encode() for name, ending in (("r.txt", "\r"), ("ñ n.txt", "\r\n"))
+    }
     raw |= {"malo.txt": raw["r.txt"].replace(b"Pago", b"P\xe2\x82go\xff") + b"\n\n", "vacio.txt": b"", "x.log": b"{}"}
     rules = [(1, 5, ["Pago", "actual"], "a"), (2, 5, ["Pago"], None), (3, None, ["o"], "c"), (4, 1, ["P.go"], "d")]
     rules += [(5, 0, [], "e"), (6, 0, None, "f"), (7, 0, ["Pago", None], "g"), (8, 0, [""], "h"), (9, 2, ["😊"], "i")]
@@ -218,7 +233,9 @@ def write_odd_archive(folder: Path, seed: int = 0) -> Path:
         folder,
         log_envelopes=envelopes,
         envelope_files=shipped,
-        text_log_lines=[(name, 1 + 997 * index, text) for name, texts in logs.items() for index, text in enumerate(texts)],
+        text_log_lines=[
+            (name, 1 + 997 * index, text) for name, texts in logs.items() for index, text in enumerate(texts)
+        ],
         text_log_files=raw.items(),
         category_files=_odd_exports(draw),
         custom_rules=rules,

@@ -43,7 +43,9 @@ def test_active_users(spark, archive):
         """,
         "full_events",
     )
-    for estimated, true in zip(sorted(rows_of(dashboards.approx_active_users(spark, archive.path))), rows_of(exact), strict=True):
+    for estimated, true in zip(
+        sorted(rows_of(dashboards.approx_active_users(spark, archive.path))), rows_of(exact), strict=True
+    ):
         assert estimated[:2] == true[:2] and all(map(is_close, estimated[2:], true[2:]))
 
 
@@ -53,7 +55,9 @@ def test_sketches_stay_small_and_combine_over_days(spark):
     )
     sketches = audience.daily_sketches(events)
     assert sketches.where("length(user_sketch) > 70000").isEmpty()
-    assert all(map(is_close, audience.audience_between(sketches, "2025-03-02", "2025-03-03").first(), (300_000, 600_000)))
+    assert all(
+        map(is_close, audience.audience_between(sketches, "2025-03-02", "2025-03-03").first(), (300_000, 600_000))
+    )
 
 
 def test_latency_quantiles(spark, archive):
@@ -74,7 +78,10 @@ def test_latency_quantiles(spark, archive):
 
 
 def test_completion_odds_are_a_fixed_point(spark, archive):
-    odds = {block: (visits, np.array(values)) for block, visits, *values in rows_of(flow.block_completion_odds(spark, archive.path))}
+    odds = {
+        block: (visits, np.array(values))
+        for block, visits, *values in rows_of(flow.block_completion_odds(spark, archive.path))
+    }
     ends = dict(zip(("completed", "failed", "abandoned"), np.eye(4)))
     onward = defaultdict(list)
     visits = "SELECT block, next_block, outcome FROM block_visits JOIN case_summaries USING (case_id)"
@@ -101,9 +108,17 @@ def test_abandonment_on_held_out_days(spark, large_sample):
 
 def test_abandonment_signals_ignore_later_and_untimed_events(spark):
     # Two made-up cases that are alike up to the user's first message.
-    alike = [message(text, second, case) for case in "ab" for second, text in enumerate([made_up.segment("Prepago"), typed("hola")])]
+    alike = [
+        message(text, second, case)
+        for case in "ab"
+        for second, text in enumerate([made_up.segment("Prepago"), typed("hola")])
+    ]
     others = [message(made_up.DEAD_END, None, "a"), message(typed("otra"), 1, "a"), message(made_up.CLOSING, 2, "a")]
-    first, second = abandonment.decision_points(parse_events(made_up.lines(spark, alike + others))).orderBy("case_id").collect()
+    first, second = (
+        abandonment.decision_points(parse_events(made_up.lines(spark, alike + others)))
+        .orderBy("case_id")
+        .collect()
+    )
     assert first.signals == second.signals and (first.unfinished, second.unfinished) == (False, True)
 
 
@@ -131,17 +146,23 @@ def test_routing_examples_among_odd_rows(spark, odd):
 def test_routing_with_one_block_or_none(spark, tmp_path):
     requests = made_up.frame(spark, [("hola", "A")], "input_text string, actual_block string")
     assert rows_of(routing.route(routing.train(requests, str(tmp_path / "one")), requests)) == [("hola", "A", "A", 1.0)]
-    assert rows_of(routing.route(routing.train(requests.limit(0), str(tmp_path / "none")), requests)) == [("hola", "A", None, None)]
+    assert rows_of(
+        routing.route(routing.train(requests.limit(0), str(tmp_path / "none")), requests)
+    ) == [("hola", "A", None, None)]
 
 
 def test_forecast_beats_the_mean_and_ignores_the_future(spark, large_sample):
-    summaries = spark.createDataFrame(large_sample.select("SELECT started_at AT TIME ZONE 'UTC' AS started_at FROM case_summaries", "case_summaries"))
+    summaries = spark.createDataFrame(
+        large_sample.select("SELECT started_at AT TIME ZONE 'UTC' AS started_at FROM case_summaries", "case_summaries")
+    )
     past = summaries.where(F.col("started_at") < models.CUT_OFF)
     _, actual, predicted = map(np.array, zip(*sorted(rows_of(models.traffic_forecast(spark, large_sample.path)))))
     first, starts = past.agg(F.unix_seconds(F.min("started_at")), F.count("*")).first()
     mean = starts / (models.CUT_OFF.timestamp() // 1800 - first // 1800)
     assert len(actual) == 192 and abs(predicted - actual).sum() <= 0.7 * abs(mean - actual).sum()
-    assert [row[2] for row in sorted(rows_of(forecast.forecast_starts(past, models.CUT_OFF)))] == pytest.approx(predicted)
+    assert [
+        row[2] for row in sorted(rows_of(forecast.forecast_starts(past, models.CUT_OFF)))
+    ] == pytest.approx(predicted)
 
 
 def test_journey_clusters(spark, sample):
@@ -155,8 +176,16 @@ def test_journey_clusters(spark, sample):
 
 
 def test_fewer_journeys_than_clusters(spark):
-    events = parse_events(made_up.lines(spark, (message(made_up.step(block), case=case) for case, block in enumerate("AAB"))))
-    assert sorted(rows_of(cluster_journeys(events).groupBy("cluster_no").agg(F.count("*"), F.max("squared_distance")).drop("cluster_no"))) == [(1, 0), (2, 0)]
+    events = parse_events(
+        made_up.lines(spark, (message(made_up.step(block), case=case) for case, block in enumerate("AAB")))
+    )
+    assert sorted(
+        rows_of(
+            cluster_journeys(events).groupBy("cluster_no").agg(
+                F.count("*"), F.max("squared_distance")
+            ).drop("cluster_no")
+        )
+    ) == [(1, 0), (2, 0)]
 
 
 def test_mined_templates_cover_all_unclassified_text(spark, archive):
@@ -167,7 +196,9 @@ def test_mined_templates_cover_all_unclassified_text(spark, archive):
 
 def test_mining_finds_word_slots_and_misspelt_forms(spark, tmp_path):
     texts = [f"bloque actual: {block}" for block in ("Pago", "Menú principal", "Baja", "Cola de espera")]
-    texts += [f"Aviso {number} enviado por {channel} hoy" for number, channel in enumerate(("web", "app", "sms", "app"))]
+    texts += [
+        f"Aviso {number} enviado por {channel} hoy" for number, channel in enumerate(("web", "app", "sms", "app"))
+    ]
     rows = [("f", number, made_up.START, message(text)) for number, text in enumerate(texts, 1)]
     mined = models.message_template_mining(spark, str(made_up.write_archive(tmp_path, log_envelopes=rows)))
     assert_same_rows(
@@ -180,7 +211,9 @@ def test_mining_finds_word_slots_and_misspelt_forms(spark, tmp_path):
 
 
 def test_every_misunderstood_text_has_one_topic(spark, archive):
-    counts = "SELECT input_text, count(*) AS fallbacks, count(DISTINCT case_id) AS cases FROM misunderstood_inputs GROUP BY 1"
+    counts = """
+        SELECT input_text, count(*) AS fallbacks, count(DISTINCT case_id) AS cases FROM misunderstood_inputs GROUP BY 1
+    """
     topics = models.fallback_topic_discovery(spark, archive.path).dropna(subset=["topic"])
     assert_same_rows(topics.select("input_text", "fallbacks", "cases"), archive.select(counts, "misunderstood_inputs"))
 
@@ -194,14 +227,23 @@ def test_topics_join_synonyms_and_typos_but_not_shared_courtesies(spark):
         "cuenta 12": ["cuenta 12", "mi cuenta 345"],
         "": [""],
     }
-    inputs = made_up.frame(spark, [("c", "A", text) for texts in expected.values() for text in texts], "case_id string, block string, input_text string")
+    inputs = made_up.frame(
+        spark,
+        [("c", "A", text) for texts in expected.values() for text in texts],
+        "case_id string, block string, input_text string",
+    )
     found = discover_topics(inputs).select("topic", "input_text")
     assert_same_rows(found, {(topic, text) for topic, texts in expected.items() for text in texts})
 
 
 @pytest.mark.parametrize(
     ("query", "rows"),
-    [(models.abandonment_model, 0), (models.free_text_routing_model, 0), (models.journey_clusters, 0), (models.traffic_forecast, 192)],
+    [
+        (models.abandonment_model, 0),
+        (models.free_text_routing_model, 0),
+        (models.journey_clusters, 0),
+        (models.traffic_forecast, 192),
+    ],
 )
 def test_models_without_any_history(spark, empty, query, rows):
     assert query(spark, empty.path).dropna().count() == rows

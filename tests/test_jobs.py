@@ -34,7 +34,10 @@ def test_a_repair_rewrites_only_what_changes_and_only_once(spark, warehouse, pro
     last_day = data_files(table, "dia_real=2025-03-12")
 
     changes = merge_late_events(table, events.where("line_no = 4"), Receipt(progress, "first"))
-    assert_same_rows(changes.select("line_no", "change", "old_block", "new_block"), [(4, "insert", None, "B"), (2, "update", "A", "B")])
+    assert_same_rows(
+        changes.select("line_no", "change", "old_block", "new_block"),
+        [(4, "insert", None, "B"), (2, "update", "A", "B")],
+    )
     assert_same_rows(table.read(), with_active_block(events).select(*schemas.ENRICHED.names))
     assert last_day and data_files(table, "dia_real=2025-03-12") == last_day
 
@@ -55,7 +58,10 @@ def test_a_backfill_adds_only_missing_days_and_only_once(spark, warehouse, tmp_p
     filled = data_files(warehouse.facts)
     backfill_history(warehouse.facts, str(tmp_path / "exports"))
     assert current.items() < filled.items() and data_files(warehouse.facts) == filled
-    assert_same_rows(facts_with_origin(warehouse.facts).select("dia_real", "origin"), [("2025-03-09", "history"), ("2025-03-10", "current")])
+    assert_same_rows(
+        facts_with_origin(warehouse.facts).select("dia_real", "origin"),
+        [("2025-03-09", "history"), ("2025-03-10", "current")],
+    )
 
 
 def test_the_review_table_holds_whole_cases(spark, warehouse):
@@ -95,6 +101,12 @@ def test_rebuilding_replaces_the_fact_table(run, tmp_path, warehouse):
     assert run("quarantine", "in", "warehouse") == {"no_message": 1}
 
 
+def test_readable_tooltips_are_an_option(run, tmp_path, warehouse):
+    (tmp_path / "in/bot-executor-1").write_text(made_up.envelope_text([message(step("A")), message(call('{"a":1}'))]))
+    run("rebuild", "in", "warehouse", "--readable-tooltips")
+    assert_same_rows(warehouse.facts.read().select("Response", "Response_Tooltip"), [(None, None), ('{"a":1}', "a: 1")])
+
+
 def test_the_older_route_from_the_command_line(run, tmp_path):
     (tmp_path / "in/a.txt").write_text("\n".join([message(step("A")), message(made_up.typed("hola"))]))
     assert run("export", "in", "exports") == {"1_Navegacion": 1, "3_Mensajes": 1}

@@ -25,7 +25,11 @@ ORDER = Ordering(("key",), ("rank", "id"))
 
 
 @settings(max_examples=6, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.tuples(st.sampled_from("aaab"), st.none() | st.integers(0, 5), st.none() | st.integers(-9, 9)), min_size=40))
+@given(
+    st.lists(
+        st.tuples(st.sampled_from("aaab"), st.none() | st.integers(0, 5), st.none() | st.integers(-9, 9)), min_size=40
+    )
+)
 def test_a_sliced_scan_equals_a_loop(spark, drawn):
     rows = [(key, rank, number, value) for number, (key, rank, value) in enumerate(drawn)]
     expected = []
@@ -34,10 +38,15 @@ def test_a_sliced_scan_equals_a_loop(spark, drawn):
         values = [row[3] for row in ordered]
         for index, row in enumerate(ordered):
             before, through, after = (
-                [value for value in part if value is not None] for part in (values[:index], values[: index + 1], values[index + 1 :])
+                [value for value in part if value is not None]
+                for part in (values[:index], values[: index + 1], values[index + 1 :])
+            )
+            expected.append(
+                (row[2], [None, *through][-1], [None, *before][-1], [*after, None][0], sum(through), sum(after))
             )
-            expected.append((row[2], [None, *through][-1], [None, *before][-1], [*after, None][0], sum(through), sum(after)))
-    measures = {kind.__name__: kind(F.col("value")) for kind in (latest, previous, following, running_sum, remaining_sum)}
+    measures = {
+        kind.__name__: kind(F.col("value")) for kind in (latest, previous, following, running_sum, remaining_sum)
+    }
     sliced = ORDER.sliced(frame(spark, rows, "key string, rank int, id int, value int"))
     assert sliced.select(SLICE).distinct().count() > 1
     assert_same_rows(ORDER.scan(sliced, **measures).select("id", *measures), expected)
@@ -46,7 +55,10 @@ def test_a_sliced_scan_equals_a_loop(spark, drawn):
 @pytest.mark.parametrize("time", ["timestamp_micros(id)", "timestamp_micros(1234567)", "timestamp(NULL)"])
 def test_a_case_with_a_third_of_the_rows_is_spread_evenly(spark, time):
     rows = spark.range(90_000).selectExpr(
-        "if(id % 3 = 0, 'busy', string(id div 30)) AS case_id", f"{time} AS ts_utc", "'f' AS source_file", "id AS line_no"
+        "if(id % 3 = 0, 'busy', string(id div 30)) AS case_id",
+        f"{time} AS ts_utc",
+        "'f' AS source_file",
+        "id AS line_no",
     )
     largest = CASE_ORDER.sliced(rows).groupBy("case_id", SLICE).count().agg(F.max("count")).first()[0]
     assert largest < 90_000 / spark.sparkContext.defaultParallelism
@@ -68,18 +80,30 @@ def test_a_hot_group_is_split_when_joined_to_its_total(spark):
 
 def test_percentiles_are_exact(spark):
     draw = random.Random(0)
-    values = {"a": [draw.randrange(-(10**6), 10**6) for _ in range(60)], None: [2**62 + 1, 5, 5], "one": [0], "none": []}
-    rows = frame(spark, [(key, value) for key, listed in values.items() for value in (*listed, None)], "key string, value bigint")
+    values = {
+        "a": [draw.randrange(-(10**6), 10**6) for _ in range(60)], None: [2**62 + 1, 5, 5], "one": [0], "none": []
+    }
+    rows = frame(
+        spark, [(key, value) for key, listed in values.items() for value in (*listed, None)], "key string, value bigint"
+    )
     percents = {"low": 1, "median": 50, "high": 95, "top": 100}
     expected = [
-        (key, *(sorted(listed)[math.ceil(percent * len(listed) / 100) - 1] if listed else None for percent in percents.values()))
+        (
+            key,
+            *(
+                sorted(listed)[math.ceil(percent * len(listed) / 100) - 1] if listed else None
+                for percent in percents.values()
+            ),
+        )
         for key, listed in values.items()
     ]
     assert_same_rows(with_percentiles(rows.select("key").distinct(), rows, ["key"], "value", percents), expected)
 
 
 def test_ranges_expand_across_strides(spark):
-    ranges = frame(spark, [("a", -3, 20_000), ("b", 4, 4), ("c", 5, 4), ("d", None, 1)], "key string, low bigint, high bigint")
+    ranges = frame(
+        spark, [("a", -3, 20_000), ("b", 4, 4), ("c", 5, 4), ("d", None, 1)], "key string, low bigint, high bigint"
+    )
     assert_same_rows(explode_range(ranges, "low", "high", "n"), [("b", 4), *(("a", n) for n in range(-3, 20_001))])
 
 
@@ -96,7 +120,9 @@ def test_expectations_count_and_drop(spark):
 def graph(spark):
     """A ring, a chain of small cycles that hangs from it, random edges, and nodes on their own."""
     draw = random.Random(3)
-    pairs = [(n, (n + 1) % 11) for n in range(11)] + [(n, n + 1) for n in range(10, 19)] + [(12, 11), (17, 15), (20, 20)]
+    pairs = [(n, (n + 1) % 11) for n in range(11)] + [(n, n + 1) for n in range(10, 19)] + [
+        (12, 11), (17, 15), (20, 20)
+    ]
     pairs += [(draw.randrange(22, 40), draw.randrange(22, 40)) for _ in range(22)]
     nodes, edges = [f"n{n}" for n in range(40)], [(f"n{start}", f"n{end}") for start, end in pairs]
     return nodes, edges, (frame(spark, zip(nodes), "node string"), frame(spark, edges, "src string, dst string"))
@@ -114,19 +140,25 @@ def distances(start, edges):
 def test_hop_counts(graph):
     nodes, edges, frames = graph
     onward, back = distances("n0", edges), distances("n19", [edge[::-1] for edge in edges])
-    assert_same_rows(graphs.hop_counts(*frames, "n0", "n19"), [(node, onward.get(node), back.get(node)) for node in nodes])
+    assert_same_rows(
+        graphs.hop_counts(*frames, "n0", "n19"), [(node, onward.get(node), back.get(node)) for node in nodes]
+    )
 
 
 def test_strong_components(graph):
     nodes, edges, frames = graph
     groups = {node: [other for other in distances(node, edges) if node in distances(other, edges)] for node in nodes}
-    assert_same_rows(graphs.strong_components(*frames), [(node, min(group), len(group)) for node, group in groups.items()])
+    assert_same_rows(
+        graphs.strong_components(*frames), [(node, min(group), len(group)) for node, group in groups.items()]
+    )
 
 
 def test_connected_components(graph):
     nodes, edges, frames = graph
     groups = {node: distances(node, edges + [edge[::-1] for edge in edges]) for node in nodes}
-    assert_same_rows(graphs.connected_components(*frames), [(node, min(group), len(group)) for node, group in groups.items()])
+    assert_same_rows(
+        graphs.connected_components(*frames), [(node, min(group), len(group)) for node, group in groups.items()]
+    )
 
 
 def test_a_very_long_chain_is_one_component(spark):
@@ -139,8 +171,15 @@ def test_walks_split_over_tasks_reach_the_exact_limit(spark):
     # The first two nodes hand a walk back and forth a million times.
     weights = np.array([[0, 10**6, 1, 0, 0, 9], [10**6, 0, 0, 0, 90, 0], [1, 0, 0, 1, 0, 98], [0, 0, 1, 0, 99, 0]])
     targets = [*((str(node), None) for node in range(4)), (None, "good"), (None, "bad")]
-    moves = [(str(node), *target, int(weight)) for node, row in enumerate(weights) for target, weight in zip(targets, row) if weight]
+    moves = [
+        (str(node), *target, int(weight))
+        for node, row in enumerate(weights)
+        for target, weight in zip(targets, row)
+        if weight
+    ]
     shares = weights / weights.sum(axis=1, keepdims=True)
     expected = np.linalg.solve(np.eye(4) - shares[:, :4], np.c_[shares[:, 4:], np.ones(4)])
-    found = walk_endings(frame(spark, moves, "src string, dst string, ending string, weight bigint"), ["good", "bad"], nodes_per_task=2)
+    found = walk_endings(
+        frame(spark, moves, "src string, dst string, ending string, weight bigint"), ["good", "bad"], nodes_per_task=2
+    )
     assert np.allclose([row[2:] for row in sorted(rows_of(found))], expected, rtol=1e-9)

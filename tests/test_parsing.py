@@ -17,7 +17,10 @@ from tests.made_up import assign, call, jump, message, pressed, segment, service
 
 def by_input(rows, inputs, *columns):
     """For each input, the selected columns of its row; None if it gave none."""
-    found = {number: values[0] if len(values) == 1 else tuple(values) for number, *values in rows_of(rows.select("line_no", *columns))}
+    found = {
+        number: values[0] if len(values) == 1 else tuple(values)
+        for number, *values in rows_of(rows.select("line_no", *columns))
+    }
     return {given: found.get(number) for number, given in enumerate(inputs, 1)}
 
 
@@ -63,7 +66,9 @@ def test_every_line_without_an_event_has_a_reason(spark):
 def test_times(spark):
     unreadable = (None,) * 4
     expected = {
-        "2025-03-04T04:59:59.9999999Z": ("2025-03-04 04:59:59.999999", "2025-03-03 23:59:59.999", "2025-03-03", "23:30"),
+        "2025-03-04T04:59:59.9999999Z": (
+            "2025-03-04 04:59:59.999999", "2025-03-03 23:59:59.999", "2025-03-03", "23:30"
+        ),
         "2025-03-04T05:00:00Z": ("2025-03-04 05:00:00", "2025-03-04 00:00:00.000", "2025-03-04", "00:00"),
         "2025-03-09 02:29:59.120": ("2025-03-09 02:29:59.12", "2025-03-08 21:29:59.120", "2025-03-08", "21:00"),
         "2025-03-09T02:30:00.5-05:00": ("2025-03-09 07:30:00.5", "2025-03-09 02:30:00.500", "2025-03-09", "02:30"),
@@ -114,7 +119,9 @@ def test_navigation(spark):
         jump("\nA"): ("Salto a Bloque", "A"),
         made_up.CLOSING: ("Fin de Flujo", "Cierre normal del procesamiento"),
         f"{made_up.CLOSING}. El caso es nuevo": ("Inicio de Caso", "Apertura de caso/sesión"),
-        f"{made_up.OPENING} ya fue visitado en esta ejecución": ("Bucle Detectado", "El sistema detuvo la ejecución por seguridad"),
+        f"{made_up.OPENING} ya fue visitado en esta ejecución": (
+            "Bucle Detectado", "El sistema detuvo la ejecución por seguridad"
+        ),
     }
     assert read(spark, expected, "nav_evento", "nav_bloque") == expected
 
@@ -178,7 +185,9 @@ def test_variables(spark):
         "Se estableció el valor de la variable x": (None, None, None, False, False),
         step("textoLimpio"): (None, None, None, False, False),
     }
-    assert read(spark, expected, "var_nombre", "var_valor", "var_emisor", "var_es_mensaje", "var_es_contexto") == expected
+    assert read(
+        spark, expected, "var_nombre", "var_valor", "var_emisor", "var_es_mensaje", "var_es_contexto"
+    ) == expected
 
 
 def test_segments_and_engine_errors(spark):

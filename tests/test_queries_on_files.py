@@ -89,7 +89,9 @@ def test_text_logs_to_categories(spark, archive):
         (log, folder, re.sub(r"\.txt$", f"_{suffix}.csv", log), rows, cases)
         for folder, (relation, suffix) in CATEGORY_RELATIONS.items()
         for log, rows, cases in rows_of(
-            archive.select(f"SELECT Origen_Archivo, count(*), count(DISTINCT CaseId) FROM {relation} GROUP BY 1", relation)
+            archive.select(
+                f"SELECT Origen_Archivo, count(*), count(DISTINCT CaseId) FROM {relation} GROUP BY 1", relation
+            )
         )
     ]
     assert_same_rows(text_logs.text_logs_to_categories(spark, archive.path), expected)
@@ -116,6 +118,8 @@ def test_text_files_to_master(spark, archive, tmp_path):
 def test_history_backfill(spark, archive):
     current = rows_of(archive.relation("gold_fact_table"))
     taken = {"", *(row[-1] for row in current)}
-    history = {(*(cell or None for cell in row), row[3][:10]) for row in master_rows(archive) if row[3][:10] not in taken}
+    history = {
+        (*(cell or None for cell in row), row[3][:10]) for row in master_rows(archive) if row[3][:10] not in taken
+    }
     expected = [(*row, "current") for row in current] + [(*row, "history") for row in history]
     assert_same_rows(warehouse.history_backfill(spark, archive.path), expected)

@@ -18,7 +18,10 @@ from tests import made_up
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import DAY, HOUR, at, call, message, step
 
-IN_CASE_ORDER = "SELECT e.* FROM log_envelopes AS e LEFT JOIN local_times USING (source_file, line_no) ORDER BY ts_utc NULLS FIRST, 1, 2"
+IN_CASE_ORDER = """
+    SELECT e.* FROM log_envelopes AS e LEFT JOIN local_times USING (source_file, line_no)
+    ORDER BY ts_utc NULLS FIRST, source_file, line_no
+"""
 
 
 @pytest.fixture
@@ -90,7 +93,9 @@ def test_copies_are_recognised_across_batches_and_restarts(feed, interrupted):
     timed, untimed, old = message("a"), message("a", None), message("a", -30 * DAY)
     deliveries = delivery("1", timed, timed), delivery("2", untimed, timed), delivery("3", untimed, old, timed + " ")
     kept = feed_with_a_stop(feed, interrupted, routing.drop_resent, deliveries)
-    assert_same_rows(kept.select("message", "source_file"), [(timed, "1"), (untimed, "2"), (old, "3"), (timed + " ", "3")])
+    assert_same_rows(
+        kept.select("message", "source_file"), [(timed, "1"), (untimed, "2"), (old, "3"), (timed + " ", "3")]
+    )
 
 
 @pytest.mark.parametrize(
@@ -122,9 +127,17 @@ def test_idle_cases_are_forgotten_and_activity_renews_the_others(spark, feed, pr
         return dict(rows_of(BlockTracker().memory(spark, progress).select("case_id", "expires_at")))
 
     limit = timedelta(seconds=1)
-    feed(blocks.active_blocks, delivery("1", message(step("A"), case="gone"), message(step("A"), case="back")), idle_limit=limit)
+    feed(
+        blocks.active_blocks,
+        delivery("1", message(step("A"), case="gone"), message(step("A"), case="back")),
+        idle_limit=limit,
+    )
     time.sleep(limit.total_seconds())
-    feed(blocks.active_blocks, delivery("2", message(call(), case="back"), message(step("B"), case="busy")), idle_limit=limit)
+    feed(
+        blocks.active_blocks,
+        delivery("2", message(call(), case="back"), message(step("B"), case="busy")),
+        idle_limit=limit,
+    )
     before = expiries()
     assert before.keys() == {"back", "busy"}
     job = feed(blocks.active_blocks, delivery("3", message(call(), case="busy")))
@@ -135,13 +148,18 @@ def test_idle_cases_are_forgotten_and_activity_renews_the_others(spark, feed, pr
 
 def test_a_late_event_joins_sessions_over_midnight(feed):
     before_midnight = HOUR - 900
-    feed(cases.case_sessions, delivery("1", message(call(), before_midnight), message(call(""), before_midnight + HOUR)))
+    feed(
+        cases.case_sessions, delivery("1", message(call(), before_midnight), message(call(""), before_midnight + HOUR))
+    )
     job = feed(cases.case_sessions, delivery("2", message(made_up.typed("hola"), before_midnight + 1800)))
     assert_same_rows(job.result(), [("c1", at(before_midnight), at(before_midnight + HOUR), 3, 1, 1)])
 
 
 def test_an_alert_is_withdrawn_and_unusable_calls_are_counted(feed):
-    job = feed(monitors.error_rate_alerts, delivery("1", *[message(call(""))] * 5, message(call(), None), message(call(), -3 * HOUR)))
+    job = feed(
+        monitors.error_rate_alerts,
+        delivery("1", *[message(call(""))] * 5, message(call(), None), message(call(), -3 * HOUR)),
+    )
     assert job.result().count() == 3
     assert job.quality.tallies() == {"alerts.has_time": (7, 1), "alerts.on_time": (6, 1)}
     assert feed(monitors.error_rate_alerts, delivery("2", *[message(call())] * 6)).result().isEmpty()
@@ -176,14 +194,18 @@ def test_the_chain_survives_a_stop_and_reads_only_what_is_new(warehouse, progres
     }
     assert set(layers.run_chain(landing, warehouse, progress).values()) == {(0, 0)}
     assert [table.read().count() for table in (warehouse.bronze, warehouse.parsed, warehouse.enriched)] == [8, 4, 4]
-    assert_same_rows(warehouse.facts.read().select("Bloque", "dia_real"), [("A", "2025-03-10")] * 2 + [("A", "2025-03-11")])
+    assert_same_rows(
+        warehouse.facts.read().select("Bloque", "dia_real"), [("A", "2025-03-10")] * 2 + [("A", "2025-03-11")]
+    )
     for partition in ("bronze/Dia_Real={}", "facts/dia_real={}", "enriched_events/dia_real={}/event_type=integration"):
         assert (tmp_path / "warehouse" / partition.format("2025-03-11")).is_dir()
 
 
 def test_the_one_step_stream_limits_its_batches_and_keeps_running(warehouse, progress, land):
     land("bot-executor-1", message(call(), 0), message(step("A"), 1))
-    job = blocks.one_step_stream(land("bot-executor-2", message(made_up.jump("B"), 2)), warehouse, progress, files_per_batch=1)
+    job = blocks.one_step_stream(
+        land("bot-executor-2", message(made_up.jump("B"), 2)), warehouse, progress, files_per_batch=1
+    )
     query = job.start(every="100 milliseconds")
     try:
         query.processAllAvailable()

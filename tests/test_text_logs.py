@@ -1,7 +1,6 @@
 """Reading and exporting text logs. All log lines and bytes here are made up, some corrupt on purpose."""
 
 import csv
-import json
 import logging
 import random
 from itertools import pairwise
@@ -56,7 +55,21 @@ def test_a_file_read_in_many_splits_keeps_its_order(spark, tmp_path):
 
 
 def test_reassembly(spark):
-    first = ['{"a":1}', ' {"b":', "", "\t2} ", "stray", "stray}", '{"cut":', '{"c":"x', 'y"}', '{"d":{}', "}", "{} {}", '{"e":']
+    first = [
+        '{"a":1}',
+        ' {"b":',
+        "",
+        "\t2} ",
+        "stray",
+        "stray}",
+        '{"cut":',
+        '{"c":"x',
+        'y"}',
+        '{"d":{}',
+        "}",
+        "{} {}",
+        '{"e":',
+    ]
     long_record = ['{"n":[0', *[",1"] * 9000, "]}"]
     expected = [
         ("a.txt", 1, 1, '{"a":1}'),
@@ -113,14 +126,18 @@ def test_exports_are_quoted_ordered_and_read_back_unchanged(spark, tmp_path):
 
 
 def test_a_long_log_continues_in_further_exports(spark, tmp_path):
-    report = export_categories(log_lines(spark, a=[message(step(block)) for block in "ABCDE"]), str(tmp_path), lines_per_export=2)
+    report = export_categories(
+        log_lines(spark, a=[message(step(block)) for block in "ABCDE"]), str(tmp_path), lines_per_export=2
+    )
     written = {path.name: "".join(row["Detalle"] for row in csv_rows(path)) for path in tmp_path.rglob("*.csv")}
     assert written == {"a_nav.csv": "AB", "a_nav.part000001.csv": "CD", "a_nav.part000002.csv": "E"}
     assert rows_of(report) == [("a.txt", "1_Navegacion", "a_nav.csv", 5, 1)]
 
 
 def test_a_second_run_replaces_only_the_exports_of_its_own_logs(spark, tmp_path):
-    export_categories(log_lines(spark, a=[message(step("A")), message(made_up.DEAD_END)], b=[message(step("B"))]), str(tmp_path))
+    export_categories(
+        log_lines(spark, a=[message(step("A")), message(made_up.DEAD_END)], b=[message(step("B"))]), str(tmp_path)
+    )
     export_categories(log_lines(spark, a=[message(step("C"))]), str(tmp_path))
     written = {path.name: [row["Detalle"] for row in csv_rows(path)] for path in tmp_path.rglob("*.csv")}
     assert written == {"a_nav.csv": ["C"], "a_err.csv": [], "b_nav.csv": ["B"]}
