@@ -17,6 +17,7 @@ JOB_OPTIONS = {
 _STARTUP_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the call site of every column expression makes plans several times slower to build.

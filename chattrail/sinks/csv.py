@@ -20,8 +20,8 @@ def quoted_header(names: Sequence[str]) -> str:
 
 def quoted_row(names: Sequence[str]) -> Column:
     """The columns as one CSV line with every field quoted and null as empty text."""
-    fields = [F.replace(F.coalesce(F.col(name).cast("string"), F.lit("")), F.lit('"'), F.lit('""')) for name in names]
-    return F.concat(F.lit('"'), F.concat_ws('";"', *fields), F.lit('"\r\n'))
+    fields = F.array(*(F.expr(f"""replace(string(`{name}`), '"', '""')""") for name in names))
+    return F.concat(F.lit('"'), F.array_join(fields, '";"', null_replacement=""), F.lit('"\r\n'))
 
 
 def replace_csv(rows: DataFrame, folder: str, expected_rows: int) -> int:
