@@ -26,7 +26,7 @@ def ingestion_lag(records: DataFrame, allowed: timedelta = ALLOWED_LATENESS) ->
     lags = stored(
         records.where(is_timed()).select(
             utc_date(F.col("landed_at")).alias("landed_day"),
-            "kubernetes.pod_name",
+            "pod_name",
             "source_file",
             is_late(allowed).alias("is_late"),
             floor_divide(elapsed_micros("ts_utc", "landed_at"), 1_000_000).alias("lag_s"),

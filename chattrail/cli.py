@@ -4,6 +4,7 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
+from importlib import import_module
 
 from pyspark.sql import SparkSession
 
@@ -11,11 +12,25 @@ from chattrail.jobs import backfill, exports, rebuild
 from chattrail.operators.expectations import Tally
 from chattrail.session import build_session
 from chattrail.sources.envelopes import EXECUTOR_FILES, LandingFolder
-from chattrail.streaming import blocks, layers
+from chattrail.streaming import blocks, cases, layers, monitors, routing
+from chattrail.streaming.job import StreamJob
 from chattrail.warehouse import Warehouse
 
 Report = dict[str, object]
 
+_STREAMS = {
+    "categories": routing.fan_out_categories,
+    "distinct-messages": routing.drop_resent,
+    "half-hour-counts": monitors.half_hour_counts,
+    "error-rate-alerts": monitors.error_rate_alerts,
+    "call-error-pairs": monitors.call_error_pairs,
+    "case-status": cases.case_status,
+    "case-sessions": cases.case_sessions,
+    "active-blocks": blocks.active_blocks,
+    "blocks-on-arrival": blocks.blocks_on_arrival,
+    "blocks-with-idle-expiry": blocks.blocks_with_idle_expiry,
+}
+
 
 def _folders(spark: SparkSession, args: argparse.Namespace) -> tuple[LandingFolder, Warehouse]:
     return LandingFolder(spark, args.input, args.name_filter), Warehouse(spark, args.output)
@@ -25,6 +40,13 @@ def _quality(counts: dict[str, Tally]) -> Report:
     return {rule: tally._asdict() for rule, tally in counts.items()}
 
 
+def _run_stream(job: StreamJob, every: str | None) -> Report:
+    if not every:
+        return _quality(job.catch_up())
+    job.start(every).awaitTermination()
+    return {}
+
+
 def _chain(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Bring the bronze, parsed, enriched and fact tables up to date with a landing folder."""
     return _quality(layers.run_chain(*_folders(spark, args), args.progress, args.files_per_batch))
@@ -32,9 +54,14 @@ def _chain(spark: SparkSession, args: argparse.Namespace) -> Report:
 
 def _one_step(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Stream block steps and invocations from a landing folder into one table."""
-    job = blocks.one_step_stream(*_folders(spark, args), args.progress, args.files_per_batch)
-    job.start(args.every).awaitTermination()
-    return {}
+    return _run_stream(blocks.one_step_stream(*_folders(spark, args), args.progress, args.files_per_batch), args.every)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> Report:
+    """Feed the bronze table of the input warehouse to one of the stand-alone streams."""
+    lines = Warehouse(spark, args.input).bronze.read_stream()
+    job = _STREAMS[args.name](lines, Warehouse(spark, args.output), f"{args.progress}/{args.name}")
+    return _run_stream(job, args.every)
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> Report:
@@ -70,6 +97,21 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> Report:
     return dict(audit.groupBy("status").count().collect())
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> Report:
+    """Run a ready-made query on an archive and save its rows as a new Parquet table."""
+    path = f"{args.output}/{args.query.__name__}"
+    args.query(spark, args.input).write.parquet(path)
+    return {"written_to": path}
+
+
+def _named_query(name: str) -> Callable:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"chattrail.queries.{module}"), function)
+    except (ModuleNotFoundError, AttributeError):
+        raise argparse.ArgumentTypeError(f"there is no query {name}") from None
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chattrail", description="Jobs on a conversational bot's execution logs.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
@@ -85,14 +127,19 @@ def _parser() -> argparse.ArgumentParser:
     for command in (chain, one_step, batch, add("quarantine", _quarantine)):
         command.add_argument("--name-filter", default=EXECUTOR_FILES, help="glob for file names (%(default)s)")
     for command, files in ((chain, layers.FILES_PER_BATCH), (one_step, blocks.ONE_STEP_FILES_PER_BATCH)):
-        command.add_argument("--progress", required=True, help="folder from which a later run resumes")
         command.add_argument("--files-per-batch", type=int, default=files, help="size of a micro-batch (%(default)s)")
-    one_step.add_argument("--every", help='keep running, and look for new files this often, such as "1 minute"')
+    stream = add("stream", _stream)
+    stream.add_argument("name", choices=_STREAMS)
+    for command in (chain, one_step, stream):
+        command.add_argument("--progress", required=True, help="folder from which a later run resumes")
+    for command in (one_step, stream):
+        command.add_argument("--every", help='keep running, and look for new input this often, such as "1 minute"')
     batch.add_argument("--readable-tooltips", action="store_true", help="flatten payloads in the tooltip columns")
     add("export", _export)
     add("master", _master)
     add("text-to-master", _text_to_master)
     add("backfill", _backfill)
+    add("query", _query).add_argument("query", type=_named_query, help="module and name, such as flow.block_visits")
     return parser
 
 

@@ -2,10 +2,15 @@
 
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from itertools import accumulate
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+_MOVES_PER_THREAD = 100
+_MAX_THREADS = 64
+
 
 class Folder:
     """A folder on shared storage. Names given to its methods are relative to it."""
@@ -36,6 +41,11 @@ class Folder:
     def has_data(self) -> bool:
         return self.exists() and not self.is_smaller_than(1)
 
+    def holds_only(self, prefix: str) -> bool:
+        """Whether every entry that Spark would read has a name with this prefix."""
+        entries = self._files.listStatus(self._root) if self.exists() else ()
+        return all(entry.getPath().getName().startswith((prefix, *_HIDDEN)) for entry in entries)
+
     def write_note(self, name: str, text: str) -> None:
         """Create a small text file that appears whole or not at all."""
         draft = self._at(f"{name}.draft")
@@ -58,8 +68,8 @@ class Folder:
         names = [name for name, _ in self._walk(self._root, "")]
         for parent in {name.rpartition("/")[0] for name in names}:
             target.create(parent)
-        for name in names:
-            self._move(self._at(name), target._at(name))
+        with ThreadPoolExecutor(min(_MAX_THREADS, 1 + len(names) // _MOVES_PER_THREAD)) as pool:
+            list(pool.map(lambda name: self._move(self._at(name), target._at(name)), names))
 
     def _move(self, source, target) -> None:
         if not self._files.rename(source, target):
@@ -70,7 +80,7 @@ class Folder:
         while listing.hasNext():
             status = listing.next()
             name = status.getPath().getName()
-            if name.startswith(("_", ".")):
+            if name.startswith(_HIDDEN):
                 continue
             if status.isDirectory():
                 yield from self._walk(status.getPath(), f"{prefix}{name}/")

@@ -1,6 +1,11 @@
-"""The older batch route: text logs to category CSV exports, and those to one master CSV."""
+"""The older batch route: text logs to category CSV exports, and those to one master CSV.
+
+A file is written by one task. So that a huge log does not hold up the rest, an output past a set size
+continues in numbered parts, each with its own header.
+"""
 
 import logging
+import math
 from functools import reduce
 from typing import NamedTuple
 
@@ -8,86 +13,65 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattrail import schemas
-from chattrail.folders import Folder
 from chattrail.functions.logic import choose
-from chattrail.functions.paths import relative_path
 from chattrail.functions.times import floor_divide
 from chattrail.plans import legacy
 from chattrail.plans.master import BROKEN, CategoryExports
 from chattrail.plans.reassembly import reassemble_records
-from chattrail.sinks.csv import quoted_header, quoted_row, read_csv, replace_csv
-from chattrail.sinks.files import write_files
+from chattrail.sinks import csv
 from chattrail.sources.category_csv import read_export_lines
 from chattrail.sources.text_logs import read_text_logs
 from chattrail.vocabulary import EXPORT_SUFFIXES
 from chattrail.workspace import stored
 
 LINES_PER_EXPORT = 10_000_000
+ROWS_PER_MASTER_FILE = 1_000_000
 
-_EXPORT_PATH = rf"\A([^/]+)/(.*)_(?:{'|'.join(EXPORT_SUFFIXES.values())})(?:\.part\d+)?\.csv\z"
+_MASTER = "master"
+_EXPORT_PATH = rf"\A(?:{'|'.join(EXPORT_SUFFIXES)})/(.+)_(?:{'|'.join(EXPORT_SUFFIXES.values())}){csv.PART_PATTERN}\z"
 _log = logging.getLogger(__name__)
 
 
-def _stem(file_name: str) -> Column:
+def _without_extension(file_name: str) -> Column:
     return F.regexp_replace(file_name, r"(?<=.)\.[^.]*\z", "")
 
 
-def _export_name(part: Column) -> Column:
-    continuation = F.when(part > 0, F.format_string(".part%06d", part)).otherwise("")
-    return F.concat(
-        _stem("Origen_Archivo"), F.lit("_"), choose(F.col("category"), EXPORT_SUFFIXES), continuation, F.lit(".csv")
-    )
+def _export_rows(lines: DataFrame) -> DataFrame:
+    """The ``category`` and CSV ``text`` of every record that belongs in an export."""
+    records = stored(legacy.classified_records(reassemble_records(lines)))
+
+    def rendered(category: str) -> DataFrame:
+        text = csv.quoted_row(schemas.EXPORT_HEADERS[category])
+        table = legacy.CATEGORY_TABLES[category](records)
+        return table.select(
+            "Origen_Archivo", "line_no", "CaseId", F.lit(category).alias("category"), text.alias("text")
+        )
+
+    return reduce(DataFrame.union, map(rendered, EXPORT_SUFFIXES))
 
 
 def _earlier_exports(lines: DataFrame, folder: str) -> DataFrame:
-    """The ``category`` and ``path`` of the exports that an earlier run made from the same log files."""
-    spark = lines.sparkSession
-    listing = spark.read.format("binaryFile").options(pathGlobFilter="*.csv", recursiveFileLookup=True).load(folder)
-    paths = listing.select(relative_path(F.col("_metadata.file_path"), Folder(spark, folder).uri).alias("path"))
-    exports = paths.withColumns(
-        {"category": F.regexp_extract("path", _EXPORT_PATH, 1), "stem": F.regexp_extract("path", _EXPORT_PATH, 2)}
-    )
-    logs = lines.select("file_name").distinct().select(_stem("file_name").alias("stem"))
-    return (
-        exports.where(F.col("category").isin(*EXPORT_SUFFIXES))
-        .join(logs, "stem", "left_semi")
-        .select("category", "path")
-    )
+    """The ``path`` of each export that an earlier run made from the same log files."""
+    logs = lines.select("file_name").distinct()
+    is_its_log = F.regexp_extract("path", _EXPORT_PATH, 1) == _without_extension("file_name")
+    return csv.existing_csv_files(lines.sparkSession, folder).join(logs, is_its_log, "left_semi")
 
 
 def export_categories(lines: DataFrame, folder: str, lines_per_export: int = LINES_PER_EXPORT) -> DataFrame:
     """Write ``<category>/<log>_<suffix>.csv`` for every log file and category that has rows.
 
-    So that no task has to write a huge log alone, each further ``lines_per_export`` lines of a log go
-    to a continuation ``<log>_<suffix>.partNNNNNN.csv``. A new run replaces the exports of the logs it
-    is given, leaves only the header in those that no longer have rows, and touches no others.
-    The result has one row per export, with its numbers of rows and cases.
+    A new run replaces the exports of the logs that it is given, and touches no others. The result has
+    one row per export, with its numbers of rows and cases.
     """
-    records = stored(legacy.classified_records(reassemble_records(lines)))
-    rendered = (
-        table(records).select(
-            F.lit(category).alias("category"),
-            "Origen_Archivo",
-            "line_no",
-            "CaseId",
-            quoted_row(schemas.EXPORT_HEADERS[category]).alias("text"),
-        )
-        for category, table in legacy.CATEGORY_TABLES.items()
-    )
-    part = floor_divide(F.col("line_no") - 1, lines_per_export)
-    rows = stored(reduce(DataFrame.union, rendered)).withColumn(
-        "path", F.concat_ws("/", "category", _export_name(part))
-    )
-    files = rows.select("category", "path")
-    if Folder(lines.sparkSession, folder).has_data():
-        files = files.union(_earlier_exports(lines, folder))
-    header = choose(
-        F.col("category"), {category: quoted_header(names) for category, names in schemas.EXPORT_HEADERS.items()}
-    )
-    pieces = files.distinct().select("path", header.alias("text")).unionByName(rows, allowMissingColumns=True)
-    write_files(pieces.selectExpr("path", "line_no AS position", "binary(text) AS content"), folder)
+    stem = F.concat_ws("_", _without_extension("Origen_Archivo"), choose(F.col("category"), EXPORT_SUFFIXES))
+    name = csv.part_name(stem, floor_divide(F.col("line_no") - 1, lines_per_export))
+    rows = stored(_export_rows(lines))
+    placed = rows.withColumns({"path": F.concat_ws("/", "category", name), "position": F.col("line_no")})
+    headers = {category: csv.quoted_header(names) for category, names in schemas.EXPORT_HEADERS.items()}
+    header = choose(F.substring_index("path", "/", 1), headers)
+    csv.write_csv_files(placed, _earlier_exports(lines, folder), header, folder, line_end="\r\n")
     return rows.groupBy("Origen_Archivo", "category").agg(
-        _export_name(F.lit(0)).alias("export_name"),
+        csv.part_name(stem, F.lit(0)).alias("export_name"),
         F.count("*").alias("row_count"),
         F.countDistinct("CaseId").alias("case_count"),
     )
@@ -114,13 +98,25 @@ class MasterReport(NamedTuple):
     audit: DataFrame
 
 
-def build_master(spark: SparkSession, exports_folder: str, output_folder: str) -> MasterReport:
-    """Replace ``<output_folder>/master`` with the rows of all sound exports except the messages."""
-    exports, path = read_exports(spark, exports_folder), f"{output_folder}/master"
-    expected = exports.audit().agg(F.sum("row_count")).first()[0] or 0
-    written = replace_csv(exports.master_rows(), path, expected)
-    _log.info("wrote %d rows to %s", written, path)
-    return MasterReport(written, read_csv(spark, path, schemas.MASTER), exports.audit())
+def build_master(
+    spark: SparkSession, exports_folder: str, output_folder: str, rows_per_file: int = ROWS_PER_MASTER_FILE
+) -> MasterReport:
+    """Replace ``<output_folder>/master/master.csv`` with the rows of all sound exports but the messages."""
+    exports, folder = read_exports(spark, exports_folder), f"{output_folder}/{_MASTER}"
+    expected = exports.audit().agg(F.sum("row_count")).first()[0] or 1
+    position = F.struct("file_name", "line_no")
+    part = F.pmod(F.hash(position), F.lit(math.ceil(expected / rows_per_file)))
+    rows = exports.master_rows().withColumns(
+        {
+            "path": csv.part_name(F.lit(_MASTER), part),
+            "position": position,
+            "text": csv.quoted_row(schemas.MASTER.names),
+        }
+    )
+    earlier = csv.existing_csv_files(spark, folder).where(F.col("path").rlike(rf"\A{_MASTER}{csv.PART_PATTERN}\z"))
+    written = csv.write_csv_files(rows, earlier, F.lit(csv.quoted_header(schemas.MASTER.names)), folder, line_end="\n")
+    _log.info("wrote %d rows to %s", written, folder)
+    return MasterReport(written, csv.read_csv_files(spark, folder, f"{_MASTER}.*csv", schemas.MASTER), exports.audit())
 
 
 def text_logs_to_master(spark: SparkSession, logs_folder: str, output_folder: str) -> MasterReport:

@@ -10,14 +10,18 @@ from chattrail.functions.times import local_day, parse_instant
 from chattrail.vocabulary import LOCAL_ZONE
 
 
+def with_pod(envelopes: DataFrame) -> DataFrame:
+    """Add the ``pod_name`` and ``k8s_image`` that wrote each line."""
+    place = {"pod_name": F.col("kubernetes.pod_name"), "k8s_image": F.col("kubernetes.container_image")}
+    return envelopes.withColumns(place).drop("kubernetes")
+
+
 def to_bronze(envelopes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """One raw row per envelope. ``Dia_Real`` is null if the message is broken or has no readable time."""
-    dated = envelopes.withColumn("time_text", once(read_whole_object(F.col("message"), "time string")["time"]))
-    return dated.withColumns(
-        {
-            "ingestion_timestamp": F.current_timestamp(),
-            "pod_name": F.col("kubernetes.pod_name"),
-            "k8s_image": F.col("kubernetes.container_image"),
-            "Dia_Real": local_day(parse_instant(F.col("time_text")), zone),
-        }
-    ).select(*schemas.BRONZE.names)
+    return (
+        with_pod(envelopes)
+        .withColumn("time_text", once(read_whole_object(F.col("message"), "time string")["time"]))
+        .withColumn("Dia_Real", local_day(parse_instant(F.col("time_text")), zone))
+        .withColumn("ingestion_timestamp", F.current_timestamp())
+        .select(*schemas.BRONZE.names)
+    )

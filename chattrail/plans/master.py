@@ -132,7 +132,7 @@ class CategoryExports:
         )
 
     def master_rows(self) -> DataFrame:
-        """One master row per data row of the sound files, with empty text for whatever is absent."""
+        """The master row and the place of each data row of the sound files; whatever is absent is empty."""
         sound = self._files.where(F.col("status") == SOUND).select("file_name", "folder", "header_line", "cells_at")
         folder = F.col("folder")
         cells = {}
@@ -150,5 +150,5 @@ class CategoryExports:
                 "Valor_Detalle",
                 F.when(folder == words.INTEGRATION_CATEGORY, duration_text(whole_part(detail))).otherwise(detail),
             )
-            .select(*schemas.MASTER.names)
+            .select(*schemas.MASTER.names, "file_name", "line_no")
         )

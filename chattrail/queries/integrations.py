@@ -1,7 +1,6 @@
 """The health of the integrations that the bot calls, and of the bot's own releases."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chattrail.analytics import integrations, outages, variables
 from chattrail.sources.archive import Archive
@@ -54,6 +53,4 @@ def failed_call_context(spark: SparkSession, archive: str) -> DataFrame:
 
 def release_comparison(spark: SparkSession, archive: str) -> DataFrame:
     """Error rates of each deployed image beside those of the one before."""
-    return integrations.compare_releases(
-        Archive(spark, archive).events().withColumn("k8s_image", F.col("kubernetes.container_image"))
-    )
+    return integrations.compare_releases(Archive(spark, archive).events())

@@ -28,7 +28,8 @@ ENVELOPE = _layout(
 LINE_KEY = ("source_file", "line_no")
 
 BRONZE = _layout(
-    ("message", "ingestion_timestamp", "source_file", "line_no", "pod_name", "k8s_image", "Dia_Real"),
+    ("message", "ingestion_timestamp", "source_file", "line_no", "landed_at", "pod_name", "k8s_image", "Dia_Real"),
+    landed_at=TimestampType(),
     ingestion_timestamp=TimestampType(),
     line_no=LongType(),
 )

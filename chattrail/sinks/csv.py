@@ -1,42 +1,56 @@
-"""CSV in the dialect that the dashboards read: UTF-8 with byte-order mark, a header, semicolons."""
+"""CSV in the dialect that the dashboards read: UTF-8 with byte-order mark, a header, semicolons, all quoted."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chattrail.folders import Folder
+from chattrail.functions.paths import relative_path
+from chattrail.sinks.files import write_files
 from chattrail.sources.category_csv import BYTE_ORDER_MARK
 
-_DIALECT = {"sep": ";", "quote": '"', "escape": '"', "lineSep": "\n", "header": True}
-_VERBATIM = {"emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_ROWS_PER_FILE = 1_000_000
+PART_PATTERN = r"(?:\.part\d+)?\.csv"
+
+
+def part_name(stem: Column, part: Column) -> Column:
+    """``<stem>.csv`` for part 0, and ``<stem>.partNNNNNN.csv`` for those that continue it."""
+    return F.concat(stem, F.when(part > 0, F.format_string(".part%06d", part)).otherwise(""), F.lit(".csv"))
 
 
 def quoted_header(names: Sequence[str]) -> str:
-    return BYTE_ORDER_MARK + ";".join(f'"{name}"' for name in names) + "\r\n"
+    return BYTE_ORDER_MARK + ";".join(f'"{name}"' for name in names)
 
 
 def quoted_row(names: Sequence[str]) -> Column:
-    """The columns as one CSV line with every field quoted and null as empty text."""
+    """The columns as one CSV row, with null as empty text."""
     fields = F.array(*(F.expr(f"""replace(string(`{name}`), '"', '""')""") for name in names))
-    return F.concat(F.lit('"'), F.array_join(fields, '";"', null_replacement=""), F.lit('"\r\n'))
+    return F.concat(F.lit('"'), F.array_join(fields, '";"', null_replacement=""), F.lit('"'))
+
+
+def existing_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The relative ``path`` of each CSV file below an output folder, which is created if need be."""
+    target = Folder(spark, folder)
+    target.create()
+    listing = spark.read.format("binaryFile").options(pathGlobFilter="*.csv", recursiveFileLookup=True).load(folder)
+    return listing.select(relative_path(F.col("_metadata.file_path"), target.uri).alias("path"))
 
 
-def replace_csv(rows: DataFrame, folder: str, expected_rows: int) -> int:
-    """Replace a folder of CSV with ``rows`` and give the number written.
+def write_csv_files(rows: DataFrame, earlier: DataFrame, header: Column, folder: str, line_end: str) -> int:
+    """Write each row's ``text`` to its ``path`` in ``position`` order, and give the number of rows written.
 
-    Up to a million rows make one file. More are written in parallel, each file with its own header.
+    Every file starts with ``header``, which may depend on the path. Those of the ``earlier`` paths that
+    get no row keep only their header, so that nothing stale remains although nothing is deleted.
     """
-    written = Observation()
-    marked = rows.withColumnRenamed(rows.columns[0], BYTE_ORDER_MARK + rows.columns[0])
-    parts = marked.repartition(max(1, math.ceil(expected_rows / _ROWS_PER_FILE)))
-    counted = parts.observe(written, F.count("*").alias("rows"))
-    counted.write.options(**_DIALECT, **_VERBATIM).csv(folder, mode="overwrite")
-    return written.get["rows"]
+    headers = rows.select("path").union(earlier.select("path")).distinct().withColumn("text", header)
+    lines = headers.unionByName(rows.select("path", "position", "text"), allowMissingColumns=True)
+    content = F.concat("text", F.lit(line_end)).cast("binary")
+    written = write_files(lines.select("path", "position", content.alias("content")), folder)
+    return written.pieces - written.files
 
 
-def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read back text columns that ``replace_csv`` wrote; nothing is null."""
-    return spark.read.options(**_DIALECT, multiLine=True).schema(schema).csv(folder).fillna("")
+def read_csv_files(spark: SparkSession, folder: str, name_filter: str, schema: StructType) -> DataFrame:
+    """Read back text columns that were written with LF line ends; nothing is null."""
+    reader = spark.read.options(sep=";", quote='"', escape='"', lineSep="\n", header=True, multiLine=True)
+    return reader.schema(schema).csv(folder, pathGlobFilter=name_filter).fillna("")

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -17,10 +18,15 @@ from chattrail.folders import Folder
 from chattrail.functions.paths import storable_path
 
 
+class Written(NamedTuple):
+    files: int
+    pieces: int
+
+
 def _write_partition(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, root = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder_uri))
     pieces = chain.from_iterable(zip(batch["path"].to_pylist(), batch["content"].to_pylist()) for batch in batches)
-    written = 0
+    file_count = piece_count = 0
     for path, contents in groupby(pieces, itemgetter(0)):
         parent = posixpath.dirname(f"{root}/{path}")
         draft = f"{parent}/.{uuid.uuid4().hex}.draft"
@@ -28,13 +34,14 @@ def _write_partition(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iter
         with files.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
             for _, content in contents:
                 stream.write(content)
+                piece_count += 1
         files.move(draft, f"{root}/{path}")
-        written += 1
-    yield pa.record_batch({"files": [written]})
+        file_count += 1
+    yield pa.record_batch({"files": [file_count], "pieces": [piece_count]})
 
 
-def write_files(pieces: DataFrame, folder: str) -> int:
-    """Write each relative ``path`` from its binary ``content`` in ``position`` order; count the files.
+def write_files(pieces: DataFrame, folder: str) -> Written:
+    """Write each relative ``path`` from its pieces of binary ``content``, in ``position`` order.
 
     The executors do the writing. Each file is streamed to a hidden draft and then renamed, so a lost
     or repeated task leaves no half file, and an earlier file of the same name is replaced.
@@ -46,5 +53,6 @@ def write_files(pieces: DataFrame, folder: str) -> int:
         .repartition("path")
         .sortWithinPartitions("path", "position")
     )
-    counts = ordered.select("path", "content").mapInArrow(partial(_write_partition, target.uri), "files bigint")
-    return counts.agg(F.sum("files")).first()[0] or 0
+    write = partial(_write_partition, target.uri)
+    counts = ordered.select("path", "content").mapInArrow(write, "files bigint, pieces bigint")
+    return Written(*counts.groupBy().sum().fillna(0).first())

@@ -70,6 +70,9 @@ class Table:
         return rows.hint("rebalance", *self.partition_by) if self.regroup else rows
 
     def replace(self, rows: DataFrame) -> None:
+        """Save ``rows`` over the table. A folder that holds anything but its partitions is refused."""
+        if not self._folder.holds_only(f"{self.partition_by[0]}="):
+            raise ValueError(f"{self.path} holds files that are not part of this table")
         self._writer(rows).parquet(self.path, mode="overwrite")
 
     def append(self, rows: DataFrame) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattrail.folders import Folder
+from chattrail.plans.bronze import with_pod
 from chattrail.plans.events import parse_events
 from chattrail.plans.records import parse_records, with_rule, with_times
 from chattrail.session import configure
@@ -44,12 +45,12 @@ class Archive:
 
     def lines(self) -> DataFrame:
         """The shipped log lines."""
-        return self._spread(self.table("log_envelopes"), "log_envelopes", "source_file", "line_no")
+        return self._spread(with_pod(self.table("log_envelopes")), "log_envelopes", "source_file", "line_no")
 
     def line_stream(self) -> DataFrame:
         """The shipped log lines as a stream."""
         lines = self.spark.readStream.schema(LAYOUTS["log_envelopes"]).parquet(f"{self.path}/{{log_envelopes.parquet}}")
-        return self._spread(lines, "log_envelopes", "source_file", "line_no")
+        return self._spread(with_pod(lines), "log_envelopes", "source_file", "line_no")
 
     def records(self) -> DataFrame:
         """The shipped lines that belong to a case, with their times and their rule, if any."""

@@ -21,8 +21,8 @@ MESSAGE_ONLY = StructType([schemas.ENVELOPE["message"]])
 class LandingFolder:
     """The files at any depth below ``path`` whose own name matches the glob ``name_filter``.
 
-    Both readers give ``source_file``, ``line_no`` and the envelope's fields for every non-blank line.
-    The fields of a line that is no JSON object are null.
+    Both readers give ``source_file``, ``line_no``, ``landed_at`` and the envelope's fields for every
+    non-blank line. The fields of a line that is no JSON object are null.
     """
 
     spark: SparkSession
@@ -40,15 +40,11 @@ class LandingFolder:
         )
 
     def _envelopes(self, reader: DataFrameReader | DataStreamReader, fields: StructType) -> DataFrame:
-        lines = read_lines(
-            reader.options(pathGlobFilter=self.name_filter, recursiveFileLookup=True, lineSep="\n"), self.path
-        )
-        text, envelope = F.col("line_text"), F.col("envelope")
-        parsed = lines.where(text.rlike(r"(?U)\S")).withColumn(
-            "envelope", once(read_whole_object(text, fields.toDDL()))
-        )
-        return parsed.select(
-            F.col("file_name").alias("source_file"),
-            "line_no",
-            *(envelope[name].alias(name) for name in fields.names),
+        reader = reader.options(pathGlobFilter=self.name_filter, recursiveFileLookup=True, lineSep="\n")
+        lines = read_lines(reader, self.path, F.col("_metadata.file_modification_time").alias("landed_at"))
+        text = F.col("line_text")
+        return (
+            lines.where(text.rlike(r"(?U)\S"))
+            .withColumn("envelope", once(read_whole_object(text, fields.toDDL())))
+            .selectExpr("file_name AS source_file", "line_no", "landed_at", "envelope.*")
         )

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import LongType
@@ -28,8 +28,8 @@ def _count_equal_neighbours(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 _count_within_split = _count_equal_neighbours.asNondeterministic()
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """``file_name`` (relative to the folder), ``line_no`` and ``line_text`` of every line.
+def read_lines(reader: DataFrameReader | DataStreamReader, folder: str, *file_details: Column) -> DataFrame:
+    """``file_name`` (relative to the folder), ``line_no``, ``line_text`` and any ``file_details`` of every line.
 
     Bytes that are not UTF-8 become U+FFFD. Spark reads a large file in several splits at once, and
     each split counts its lines on from its own byte offset. So ``line_no`` is the true line number
@@ -42,4 +42,5 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
         relative_path(file, Folder(lines.sparkSession, folder).uri).alias("file_name"),
         once(split + _count_within_split(F.xxhash64(file, split))).alias("line_no"),
         F.make_valid_utf8("value").alias("line_text"),
+        *file_details,
     )

@@ -1,6 +1,7 @@
 """Batch jobs and the command line: what they write, and what they leave alone. All input is made up."""
 
 import json
+import os
 from pathlib import Path
 
 import pytest
@@ -14,6 +15,8 @@ from chattrail.plans.blocks import with_active_block
 from chattrail.plans.events import parse_events
 from chattrail.plans.facts import build_facts
 from chattrail.sinks.tables import Receipt
+from chattrail.sources.envelopes import LandingFolder
+from chattrail.streaming import layers
 from tests import made_up
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import DAY, call, message, step
@@ -77,6 +80,15 @@ def test_a_table_of_a_streaming_file_sink_refuses_batch_changes(warehouse):
         warehouse.bronze.append(warehouse.bronze.read())
 
 
+def test_a_folder_with_other_files_is_never_replaced(warehouse):
+    notes = Path(warehouse.facts.path, "notes.txt")
+    notes.parent.mkdir(parents=True)
+    notes.write_text("kept")
+    with pytest.raises(ValueError, match="not part of this table"):
+        warehouse.facts.replace(warehouse.facts.read())
+    assert notes.exists()
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     (file,) = workspace.stored(spark.range(1, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
@@ -107,6 +119,22 @@ def test_readable_tooltips_are_an_option(run, tmp_path, warehouse):
     assert_same_rows(warehouse.facts.read().select("Response", "Response_Tooltip"), [(None, None), ('{"a":1}', "a: 1")])
 
 
+def test_stand_alone_streams_run_on_the_bronze_table(run, spark, tmp_path, warehouse, progress):
+    landed = tmp_path / "in/bot-executor-1"
+    landed.write_text(made_up.envelope_text([message(call(), 0), message(call(), -DAY)]))
+    os.utime(landed, (0, made_up.at(60).timestamp()))
+    layers.ingest(LandingFolder(spark, str(landed.parent)), warehouse, progress).catch_up()
+    counts = run("stream", "warehouse", "warehouse", "error-rate-alerts", "--progress", progress)
+    assert counts["alerts.on_time"] == {"checked": 2, "failed": 1}
+
+
+def test_a_ready_made_query_from_the_command_line(run, spark, odd):
+    saved = run("query", odd.path, "out", "parsing.engine_errors")["written_to"]
+    assert_same_rows(spark.read.parquet(saved), odd.relation("engine_errors"))
+    with pytest.raises(SystemExit):
+        run("query", odd.path, "out", "parsing.no_such_query")
+
+
 def test_the_older_route_from_the_command_line(run, tmp_path):
     (tmp_path / "in/a.txt").write_text("\n".join([message(step("A")), message(made_up.typed("hola"))]))
     assert run("export", "in", "exports") == {"1_Navegacion": 1, "3_Mensajes": 1}

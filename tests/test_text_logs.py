@@ -145,14 +145,15 @@ def test_a_second_run_replaces_only_the_exports_of_its_own_logs(spark, tmp_path)
 
 def test_the_master_reports_broken_exports_and_replaces_itself(spark, tmp_path, caplog):
     exports, output = tmp_path / "exports", tmp_path / "output"
-    export_categories(log_lines(spark, a=[message(step("A")), message(call())]), str(exports))
+    export_categories(log_lines(spark, a=map(message, [call(), *map(step, "ABCDE")])), str(exports))
     (exports / "1_Navegacion/cut.csv").write_bytes((exports / "1_Navegacion/a_nav.csv").read_bytes()[:-5])
     output.mkdir()
     (output / "notes.txt").write_text("kept")
     with caplog.at_level(logging.WARNING):
-        assert [build_master(spark, str(exports), str(output)).rows_written for _ in range(2)] == [2, 2]
+        assert [build_master(spark, str(exports), str(output), size).rows_written for size in (2, 100)] == [6, 6]
     assert "skipped 1_Navegacion/cut.csv: a quote is never closed" in caplog.messages
-    (master,) = output.rglob("*.csv")
-    assert master.read_bytes().startswith(b"\xef\xbb\xbfTABLA;Timestamp;")
-    assert sorted(row["Valor_Detalle"] for row in csv_rows(master)) == ["5 ms", "A"]
+    master, *earlier_parts = sorted(output.glob("master/*.csv"))
+    assert master.name == "master.csv" and master.read_bytes().startswith(b'\xef\xbb\xbf"TABLA";"Timestamp";')
+    assert [row["Valor_Detalle"] for row in csv_rows(master)] == [*"ABCDE", "5 ms"]
+    assert earlier_parts and not any(map(csv_rows, earlier_parts))
     assert (output / "notes.txt").exists()
