@@ -18,7 +18,8 @@ def _totals() -> list[Column]:
 def error_block_sets(events: DataFrame, one_in: int = 50, max_size: int = 3) -> DataFrame:
     """Every set of up to ``max_size`` blocks visited by at least one in ``one_in`` cases, with its lift for errors.
 
-    Rare blocks are removed first and cases with the same remaining blocks are counted as one basket.
+    Rare blocks are removed first. At most ``one_in`` times the average case's number of blocks can remain,
+    however large the largest case is. Cases with the same remaining blocks are counted as one basket.
     Sets then grow a block at a time, and only those that are still frequent grow further (Apriori).
     """
     block, errs = F.when(is_timed(), block_named()), is_type(ENGINE_ERROR)

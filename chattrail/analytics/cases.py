@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from chattrail import vocabulary as words
 from chattrail.functions.times import elapsed_micros, elapsed_ms, local_day, micros
-from chattrail.operators.groups import top_per_group, with_total
+from chattrail.operators.groups import join_groups, top_per_group
 from chattrail.operators.ordered import Ordering, previous
 from chattrail.plans.blocks import CASE_ORDER, block_named
 from chattrail.plans.events import is_failed_call, is_rule
-from chattrail.workspace import stored, stored_and_counted
+from chattrail.workspace import stored
 
 COMPLETED, FAILED, ABANDONED = OUTCOMES = ("completed", "failed", "abandoned")
 OUTCOME_RULES = (words.FLOW_END, *words.ERROR_LABELS)
@@ -81,9 +81,9 @@ def daily_outcomes(summaries: DataFrame) -> DataFrame:
 def repeat_contacts(summaries: DataFrame, within: timedelta = timedelta(hours=24)) -> DataFrame:
     """Cases that a user opened soon after their previous one ended, a sign that it solved nothing."""
     known = summaries.where("user_id != '' AND started_at IS NOT NULL")
-    cases, size = stored_and_counted(known.select(*_USER_ORDER.columns, "ended_at", "outcome", "last_block"))
+    cases = stored(known.select(*_USER_ORDER.columns, "ended_at", "outcome", "last_block"))
     description = F.struct("case_id", "ended_at", "outcome", "last_block")
-    paired = _USER_ORDER.scan(_USER_ORDER.sliced(cases, size), before=previous(description))
+    paired = _USER_ORDER.scan(_USER_ORDER.sliced(cases), before=previous(description))
     return paired.where(elapsed_micros("before.ended_at", "started_at") <= micros(within)).select(
         "case_id",
         "user_id",
@@ -96,7 +96,8 @@ def repeat_contacts(summaries: DataFrame, within: timedelta = timedelta(hours=24
 def audit_sample(summaries: DataFrame, size: int = 10) -> DataFrame:
     """A repeatable sample of cases from every day and outcome, each with the number of cases it stands for."""
     stratum = ["start_day", "outcome"]
-    cases = with_total(stored(summaries.select("case_id", *stratum, "event_count")), stratum, F.lit(1), "stratum_cases")
-    weight = F.col("stratum_cases") / F.least("stratum_cases", F.lit(size))
+    cases = stored(summaries.select("case_id", *stratum, "event_count"))
     picked = top_per_group(cases, stratum, [F.sha2("case_id", 256)], size, "pick_no")
-    return picked.select("case_id", *stratum, "pick_no", "stratum_cases", weight.alias("weight"), "event_count")
+    counted = join_groups(picked, cases.groupBy(*stratum).agg(F.count("*").alias("stratum_cases")), stratum)
+    weight = F.col("stratum_cases") / F.least("stratum_cases", F.lit(size))
+    return counted.select("case_id", *stratum, "pick_no", "stratum_cases", weight.alias("weight"), "event_count")

@@ -10,7 +10,7 @@ from chattrail.operators.groups import with_percentiles
 from chattrail.plans.blocks import ARRIVAL_ORDER, CASE_ORDER, block_set, carry_blocks
 from chattrail.plans.events import is_timed, is_type
 from chattrail.vocabulary import INTEGRATION
-from chattrail.workspace import stored, stored_and_counted
+from chattrail.workspace import stored
 
 ALLOWED_LATENESS = timedelta(hours=2)
 
@@ -48,9 +48,9 @@ def block_drift(events: DataFrame) -> DataFrame:
     These are the rows that a stream fed with daily deliveries gets wrong, and so the days worth repairing.
     """
     delivered = events.withColumn("delivery_day", utc_date(F.col("landed_at")))
-    rows, size = stored_and_counted(delivered.select(*ARRIVAL_ORDER.columns, "dia_real", "event_type", "nav_bloque"))
-    true_blocks = stored(carry_blocks(CASE_ORDER.sliced(rows, size), true_block=block_set()))
-    both = carry_blocks(ARRIVAL_ORDER.sliced(true_blocks, size), ARRIVAL_ORDER, known_block=block_set())
+    rows = stored(delivered.select(*ARRIVAL_ORDER.columns, "dia_real", "event_type", "nav_bloque"))
+    true_blocks = stored(carry_blocks(CASE_ORDER.sliced(rows), true_block=block_set()))
+    both = carry_blocks(ARRIVAL_ORDER.sliced(true_blocks), ARRIVAL_ORDER, known_block=block_set())
     is_call, is_misplaced = is_type(INTEGRATION), F.col("known_block") != F.col("true_block")
     return both.groupBy("dia_real").agg(
         F.count("*").alias("event_count"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chattrail.functions.text import digest
 from chattrail.functions.times import elapsed_micros, micros
-from chattrail.operators.groups import first_per_group, top_per_group, with_percentiles, with_total
+from chattrail.operators.groups import first_per_group, top_per_group, with_percentiles
 from chattrail.operators.ordered import latest, previous
 from chattrail.plans.blocks import CASE_ORDER, case_timeline
 from chattrail.plans.events import is_failed_call, is_timed, is_type
@@ -53,13 +53,9 @@ def top_error_reasons(events: DataFrame, size: int = 5) -> DataFrame:
         .groupBy("int_nombre", "int_tipo_error", "int_motivo_error")
         .agg(F.count("*").alias("failures"), F.countDistinct("case_id").alias("cases"))
     )
-    ranked = top_per_group(
-        with_total(reasons, ["int_nombre"], "failures", "total"),
-        ["int_nombre"],
-        [F.desc("failures"), "int_motivo_error"],
-        size,
-    )
-    return ranked.selectExpr(
+    ranked = top_per_group(reasons, ["int_nombre"], [F.desc("failures"), "int_motivo_error"], size)
+    totals = reasons.groupBy("int_nombre").agg(F.sum("failures").alias("total"))
+    return ranked.join(totals, "int_nombre").selectExpr(
         "int_nombre", "place", "int_tipo_error", "int_motivo_error", "failures", "cases", "failures / total AS share"
     )
 

@@ -4,11 +4,12 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from importlib import import_module
 
 from pyspark.sql import SparkSession
 
-from chattrail.jobs import backfill, exports, rebuild
+from chattrail.jobs import backfill, exports, rebuild, repair
 from chattrail.operators.expectations import Tally
 from chattrail.session import build_session
 from chattrail.sources.envelopes import EXECUTOR_FILES, LandingFolder
@@ -69,6 +70,13 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> Report:
     return _quality(rebuild.rebuild_facts(*_folders(spark, args), args.readable_tooltips))
 
 
+def _settle(spark: SparkSession, args: argparse.Namespace) -> Report:
+    """Catch up with a landing folder, then correct the blocks that late lines left wrong in some days' facts."""
+    counts = _chain(spark, args)
+    repair.settle_fact_days(Warehouse(spark, args.output), *map(str, args.days))
+    return counts
+
+
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Replace the quarantine table with the landed lines that give no event."""
     landing, warehouse = _folders(spark, args)
@@ -112,34 +120,43 @@ def _named_query(name: str) -> Callable:
         raise argparse.ArgumentTypeError(f"there is no query {name}") from None
 
 
+_OPTIONS = {
+    "--input": {"required": True, "help": "folder to read"},
+    "--output": {"required": True, "help": "folder below which to write"},
+    "--progress": {"required": True, "help": "folder from which a later run resumes"},
+    "--name-filter": {"default": EXECUTOR_FILES, "help": "glob for file names (%(default)s)"},
+    "--files-per-batch": {"type": int, "default": layers.FILES_PER_BATCH, "help": "micro-batch size (%(default)s)"},
+    "--every": {"help": 'keep running, and look for new input this often, such as "1 minute"'},
+    "--days": {"required": True, "nargs": 2, "type": date.fromisoformat, "help": "first and last local day"},
+    "--readable-tooltips": {"action": "store_true", "help": "flatten payloads in the tooltip columns"},
+    "name": {"choices": _STREAMS},
+    "query": {"type": _named_query, "help": "module and name, such as flow.block_visits"},
+}
+_LANDING_STREAM = ("--name-filter", "--progress", "--files-per-batch")
+_JOBS = {
+    "chain": (_chain, *_LANDING_STREAM),
+    "settle": (_settle, *_LANDING_STREAM, "--days"),
+    "one-step": (_one_step, *_LANDING_STREAM, "--every"),
+    "stream": (_stream, "name", "--progress", "--every"),
+    "rebuild": (_rebuild, "--name-filter", "--readable-tooltips"),
+    "quarantine": (_quarantine, "--name-filter"),
+    "export": (_export,),
+    "master": (_master,),
+    "text-to-master": (_text_to_master,),
+    "backfill": (_backfill,),
+    "query": (_query, "query"),
+}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chattrail", description="Jobs on a conversational bot's execution logs.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-
-    def add(name: str, run: Callable[[SparkSession, argparse.Namespace], Report]) -> argparse.ArgumentParser:
+    for name, (run, *options) in _JOBS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.add_argument("--input", required=True, help="folder to read")
-        command.add_argument("--output", required=True, help="folder below which to write")
+        for option in ("--input", "--output", *options):
+            command.add_argument(option, **_OPTIONS[option])
         command.set_defaults(run=run)
-        return command
-
-    chain, one_step, batch = add("chain", _chain), add("one-step", _one_step), add("rebuild", _rebuild)
-    for command in (chain, one_step, batch, add("quarantine", _quarantine)):
-        command.add_argument("--name-filter", default=EXECUTOR_FILES, help="glob for file names (%(default)s)")
-    for command, files in ((chain, layers.FILES_PER_BATCH), (one_step, blocks.ONE_STEP_FILES_PER_BATCH)):
-        command.add_argument("--files-per-batch", type=int, default=files, help="size of a micro-batch (%(default)s)")
-    stream = add("stream", _stream)
-    stream.add_argument("name", choices=_STREAMS)
-    for command in (chain, one_step, stream):
-        command.add_argument("--progress", required=True, help="folder from which a later run resumes")
-    for command in (one_step, stream):
-        command.add_argument("--every", help='keep running, and look for new input this often, such as "1 minute"')
-    batch.add_argument("--readable-tooltips", action="store_true", help="flatten payloads in the tooltip columns")
-    add("export", _export)
-    add("master", _master)
-    add("text-to-master", _text_to_master)
-    add("backfill", _backfill)
-    add("query", _query).add_argument("query", type=_named_query, help="module and name, such as flow.block_visits")
+    commands.choices["one-step"].set_defaults(files_per_batch=blocks.ONE_STEP_FILES_PER_BATCH)
     return parser
 
 

@@ -1,12 +1,16 @@
-"""Merging late events into the enriched table, and correcting the blocks that they change."""
+"""Correcting the blocks that late events change, in the enriched table and in the facts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chattrail.operators.groups import join_groups
 from chattrail.plans.blocks import CASE_ORDER, block_set, carry_blocks, case_timeline
+from chattrail.plans.events import is_type
+from chattrail.plans.facts import build_facts
 from chattrail.schemas import LINE_KEY
 from chattrail.sinks.tables import Receipt, Table
+from chattrail.vocabulary import NAVIGATION
+from chattrail.warehouse import Warehouse
 from chattrail.workspace import stored
 
 _OUTLINE = ("nav_bloque", "dia_real", "event_type")
@@ -41,3 +45,19 @@ def merge_late_events(enriched: Table, late: DataFrame, receipt: Receipt) -> Dat
     rows = with_new_block(late, "insert").union(with_new_block(enriched.read_partitions_of(changes), "update"))
     enriched.upsert_once(stored(rows), changes, LINE_KEY, receipt)
     return changes.drop("event_type")
+
+
+def settle_fact_days(warehouse: Warehouse, first_day: str, last_day: str) -> None:
+    """Rebuild some days of the fact table from the parsed events, with true blocks for those known on arrival.
+
+    Of earlier days, only the last move of each case is needed. Run it between two runs of the chain.
+    """
+    events, day = warehouse.parsed.read(), F.col("dia_real")
+    earlier = events.where(is_type(NAVIGATION) & block_set().isNotNull() & (day.isNull() | (day < first_day)))
+    moves = earlier.select(*CASE_ORDER.columns, *_OUTLINE)
+    in_span = day.between(first_day, last_day)
+    history = events.where(in_span).unionByName(
+        moves.groupBy("case_id").agg(CASE_ORDER.last_value(F.struct(*moves.columns)).alias("last")).select("last.*"),
+        allowMissingColumns=True,
+    )
+    warehouse.facts.replace_partitions(build_facts(history).where(in_span))

@@ -46,9 +46,8 @@ def train(requests: DataFrame, path: str) -> PipelineModel | None:
         LogisticRegression(family="multinomial", weightCol="count", regParam=1 / size, standardization=False, tol=1e-3),
         IndexToString(inputCol="prediction", outputCol="predicted_block", labels=blocks.labels),
     ]
-    model = Pipeline(stages=stages).fit(blocks.transform(examples))
-    model.save(path)
-    return model
+    Pipeline(stages=stages).fit(blocks.transform(examples)).save(path)
+    return PipelineModel.load(path)
 
 
 def route(model: PipelineModel | None, texts: DataFrame) -> DataFrame:

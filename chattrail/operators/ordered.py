@@ -127,7 +127,7 @@ class Ordering:
         """Slice an integer order, such as line numbers, into ranges of ``2 ** bits``. This reads no data."""
         return rows.withColumn(SLICE, F.shiftright(self.order[0], bits))
 
-    def sliced(self, rows: DataFrame, row_count: int | None = None) -> DataFrame:
+    def sliced(self, rows: DataFrame) -> DataFrame:
         """Cut the keys that hold more than a task's share of ``rows`` into slices of about equal size.
 
         The cuts follow the data, so even a flood of rows with one timestamp is divided. They enter
@@ -136,7 +136,7 @@ class Ordering:
         """
         key = self.keys[0]
         places = rows.select(key, *self.order)
-        cuts = self._find_cuts(places, rows.count() if row_count is None else row_count)
+        cuts = self._find_cuts(places)
         if not cuts:
             return rows.withColumn(SLICE, F.lit(_UNCUT))
         cut_keys, cut_places = zip(*cuts)
@@ -145,12 +145,12 @@ class Ordering:
         number = F.when(is_cut, _count_below(in_order, len(cuts), F.struct(*places.columns)))
         return rows.withColumn(SLICE, F.coalesce(number, F.lit(_UNCUT)))
 
-    def _find_cuts(self, places: DataFrame, row_count: int) -> list[tuple[object, str]]:
+    def _find_cuts(self, places: DataFrame) -> list[tuple[object, str]]:
         """Probe the rows at random, and cut a key after every few of its probes.
 
         That gives at most about one cut per slice. The probes decide only the balance, never a result.
         """
-        key = self.keys[0]
+        key, row_count = self.keys[0], places.count()
         cores = places.sparkSession.sparkContext.defaultParallelism
         slices = max(_SLICES_PER_CORE * cores, math.ceil(row_count / _MAX_ROWS_PER_SLICE))
         probes = places.sample(min(1.0, slices * _PROBES_PER_SLICE / max(row_count, 1)), seed=0)

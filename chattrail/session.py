@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-JOB_OPTIONS = {
+_JOB_OPTIONS = {
     # A response that repeats a key is still JSON; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # One case or file can dominate a join, so split it even at the price of another shuffle.
@@ -30,13 +30,20 @@ _STARTUP_OPTIONS = {
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave ``master`` out under spark-submit, which supplies it."""
     builder = SparkSession.builder.appName("chattrail")
-    builder = builder.config(map={**_STARTUP_OPTIONS, **JOB_OPTIONS, **(options or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = builder.config(map={**_STARTUP_OPTIONS, **(options or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    configure(spark)
+    return spark
+
+
+def unset_options(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of the defaults for which the session has no value of its own."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
 def configure(spark: SparkSession) -> None:
-    """Apply ``JOB_OPTIONS`` to a session that was built elsewhere."""
-    for key, value in JOB_OPTIONS.items():
+    """Give any session the options that the jobs want, unless its owner has chosen otherwise."""
+    for key, value in unset_options(spark, _JOB_OPTIONS).items():
         spark.conf.set(key, value)
 
 

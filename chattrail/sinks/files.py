@@ -8,6 +8,7 @@ from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
 from typing import NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -24,7 +25,7 @@ class Written(NamedTuple):
 
 
 def _write_partition(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, root = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder_uri))
+    files, root = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", quote(folder_uri, safe="%/:@")))
     pieces = chain.from_iterable(zip(batch["path"].to_pylist(), batch["content"].to_pylist()) for batch in batches)
     file_count = piece_count = 0
     for path, contents in groupby(pieces, itemgetter(0)):

@@ -7,7 +7,7 @@ and finishes publishing those same files, instead of working the change out a se
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
 
@@ -75,6 +75,11 @@ class Table:
             raise ValueError(f"{self.path} holds files that are not part of this table")
         self._writer(rows).parquet(self.path, mode="overwrite")
 
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Save ``rows`` over just the partitions that they fall in."""
+        self._refuse_stream_sink()
+        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+
     def append(self, rows: DataFrame) -> None:
         self._refuse_stream_sink()
         self._writer(rows).parquet(self.path, mode="append")
@@ -119,12 +124,12 @@ class Table:
             staging.remove()
 
     def _publish(self, staging: str, replaced: list[str]) -> None:
-        staged = Table(self.spark, f"{self.path}/_staging/{staging}", self.schema, self.partition_by)
+        """Move appended files in, or save the staged rows over the ``replaced`` partitions, even if none are left."""
+        staged = replace(self, path=f"{self.path}/_staging/{staging}")
         if not replaced:
             staged._folder.move_data_files_to(self._folder)
             return
-        writer = staged.read().write.partitionBy(*self.partition_by).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite")
+        replace(self, regroup=False).replace_partitions(staged.read())
         for partition in replaced:
             if self._folder.exists(partition) and not staged._folder.exists(partition):
                 self._no_rows().drop(*self.partition_by).write.parquet(f"{self.path}/{partition}", mode="overwrite")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from chattrail.operators.expectations import QualityLog, Tally
-from chattrail.session import JOB_OPTIONS, is_local, session_options
+from chattrail.session import configure, is_local, session_options, unset_options
 from chattrail.sinks.tables import Receipt, Table
 from chattrail.workspace import cached
 
@@ -32,9 +32,8 @@ def _stream_options(spark: SparkSession) -> dict[str, str]:
     }
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = cores
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     # With empty batches allowed, a stream that keeps wall-clock timeouts would never end.
-    return {**unset, **JOB_OPTIONS, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    return unset_options(spark, defaults) | {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 def _finished_batches(query: StreamingQuery) -> Iterator[StreamingQueryProgress]:
@@ -59,6 +58,7 @@ class StreamJob:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new input ``every`` so often, such as "1 minute"; by default take what is there and end."""
+        configure(self.spark)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with session_options(self.spark, _stream_options(self.spark)):
             return self.writer.trigger(**trigger).start()

@@ -5,8 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from chattrail.folders import ScratchFolder
 from chattrail.session import is_local
@@ -46,10 +45,9 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 def stored_and_counted(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """``stored``, and from the same pass the number of rows, or of those that meet a condition."""
-    seen = Observation()
-    count = F.count("*") if condition is None else F.count_if(condition)
-    return stored(rows.observe(seen, count.alias("rows"))), seen.get["rows"]
+    """``stored``, and the number of its rows or of those that meet a condition."""
+    table = stored(rows)
+    return table, (table if condition is None else table.where(condition)).count()
 
 
 @contextmanager

@@ -143,12 +143,12 @@ def test_routing_examples_among_odd_rows(spark, odd):
     assert_same_rows(routed.dropna().drop("predicted_block", "confidence"), held_out_requests(odd))
 
 
-def test_routing_with_one_block_or_none(spark, tmp_path):
-    requests = made_up.frame(spark, [("hola", "A")], "input_text string, actual_block string")
-    assert rows_of(routing.route(routing.train(requests, str(tmp_path / "one")), requests)) == [("hola", "A", "A", 1.0)]
-    assert rows_of(
-        routing.route(routing.train(requests.limit(0), str(tmp_path / "none")), requests)
-    ) == [("hola", "A", None, None)]
+@pytest.mark.parametrize(("known", "expected"), [(0, [None, None]), (1, ["A", "A"]), (2, ["A", "B"])])
+def test_routing_with_very_few_examples(spark, tmp_path, known, expected):
+    requests = made_up.frame(spark, [("hola", "A"), ("pagar", "B")], "input_text string, actual_block string")
+    model = routing.train(requests.limit(known), str(tmp_path / "model"))
+    routed = routing.route(model, requests.repartition(2))
+    assert_same_rows(routed.select("input_text", "predicted_block"), zip(["hola", "pagar"], expected))
 
 
 def test_forecast_beats_the_mean_and_ignores_the_future(spark, large_sample):

@@ -119,6 +119,16 @@ def test_readable_tooltips_are_an_option(run, tmp_path, warehouse):
     assert_same_rows(warehouse.facts.read().select("Response", "Response_Tooltip"), [(None, None), ('{"a":1}', "a: 1")])
 
 
+def test_settling_corrects_the_facts_of_the_given_days_only(run, tmp_path, warehouse, progress):
+    on_time = [message(step("A"), 0), message(call(), DAY), message(call(), 2 * DAY)]
+    (tmp_path / "in/bot-executor-1").write_text(made_up.envelope_text(on_time))
+    run("chain", "in", "warehouse", "--progress", progress)
+    (tmp_path / "in/bot-executor-2").write_text(made_up.envelope_text([message(step("B"), 1)]))
+    run("settle", "in", "warehouse", "--progress", progress, "--days", "2025-03-11", "2025-03-11")
+    expected = [("2025-03-10", "A"), ("2025-03-10", "B"), ("2025-03-11", "B"), ("2025-03-12", "A")]
+    assert_same_rows(warehouse.facts.read().select("dia_real", "Bloque"), expected)
+
+
 def test_stand_alone_streams_run_on_the_bronze_table(run, spark, tmp_path, warehouse, progress):
     landed = tmp_path / "in/bot-executor-1"
     landed.write_text(made_up.envelope_text([message(call(), 0), message(call(), -DAY)]))

@@ -144,7 +144,7 @@ def test_a_second_run_replaces_only_the_exports_of_its_own_logs(spark, tmp_path)
 
 
 def test_the_master_reports_broken_exports_and_replaces_itself(spark, tmp_path, caplog):
-    exports, output = tmp_path / "exports", tmp_path / "output"
+    exports, output = tmp_path / "año 2025+", tmp_path / "100% output"
     export_categories(log_lines(spark, a=map(message, [call(), *map(step, "ABCDE")])), str(exports))
     (exports / "1_Navegacion/cut.csv").write_bytes((exports / "1_Navegacion/a_nav.csv").read_bytes()[:-5])
     output.mkdir()
