@@ -1,7 +1,7 @@
 """Folder operations on whichever file system Spark reaches a path through."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from itertools import accumulate
 
@@ -16,7 +16,9 @@ class Folder:
     """A folder on shared storage. Names given to its methods are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._gateway = spark.sparkContext._gateway
+        self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path
         self._files = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._files.makeQualified(self._path(path))
 
@@ -63,16 +65,21 @@ class Folder:
         finally:
             stream.close()
 
-    def move_data_files_to(self, target: "Folder") -> None:
-        """Move every data file to the same relative place under ``target``."""
-        names = [name for name, _ in self._walk(self._root, "")]
-        for parent in {name.rpartition("/")[0] for name in names}:
+    def move_data_files_to(self, target: "Folder", rename: Callable[[str], str] = str) -> None:
+        """Move every data file to the same relative place under ``target``, or to where ``rename`` says."""
+        names = {name: rename(name) for name, _ in self._walk(self._root, "")}
+        for parent in {name.rpartition("/")[0] for name in names.values()}:
             target.create(parent)
         with ThreadPoolExecutor(min(_MAX_THREADS, 1 + len(names) // _MOVES_PER_THREAD)) as pool:
-            list(pool.map(lambda name: self._move(self._at(name), target._at(name)), names))
+            list(pool.map(lambda name: self._move(self._at(name), target._at(names[name])), names))
 
     def _move(self, source, target) -> None:
-        if not self._files.rename(source, target):
+        """Rename a file. Some file systems must be told to replace an earlier one of the same name."""
+        if self._files.exists(target):
+            options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+            options[0] = self._hadoop.Options.Rename.OVERWRITE
+            self._hadoop.FileUtil.rename(self._files, source, target, options)
+        elif not self._files.rename(source, target):
             raise OSError(f"could not move {source} to {target}")
 
     def _walk(self, path, prefix: str) -> Iterator[tuple[str, object]]:

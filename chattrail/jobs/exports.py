@@ -103,9 +103,9 @@ def build_master(
 ) -> MasterReport:
     """Replace ``<output_folder>/master/master.csv`` with the rows of all sound exports but the messages."""
     exports, folder = read_exports(spark, exports_folder), f"{output_folder}/{_MASTER}"
-    expected = exports.audit().agg(F.sum("row_count")).first()[0] or 1
+    row_count = exports.audit().agg(F.sum("row_count")).first()[0] or 0
     position = F.struct("file_name", "line_no")
-    part = F.pmod(F.hash(position), F.lit(math.ceil(expected / rows_per_file)))
+    part = F.pmod(F.hash(position), F.lit(max(1, math.ceil(row_count / rows_per_file))))
     rows = exports.master_rows().withColumns(
         {
             "path": csv.part_name(F.lit(_MASTER), part),
@@ -114,9 +114,11 @@ def build_master(
         }
     )
     earlier = csv.existing_csv_files(spark, folder).where(F.col("path").rlike(rf"\A{_MASTER}{csv.PART_PATTERN}\z"))
-    written = csv.write_csv_files(rows, earlier, F.lit(csv.quoted_header(schemas.MASTER.names)), folder, line_end="\n")
-    _log.info("wrote %d rows to %s", written, folder)
-    return MasterReport(written, csv.read_csv_files(spark, folder, f"{_MASTER}.*csv", schemas.MASTER), exports.audit())
+    csv.write_csv_files(rows, earlier, F.lit(csv.quoted_header(schemas.MASTER.names)), folder, line_end="\n")
+    _log.info("wrote %d rows to %s", row_count, folder)
+    return MasterReport(
+        row_count, csv.read_csv_files(spark, folder, f"{_MASTER}.*csv", schemas.MASTER), exports.audit()
+    )
 
 
 def text_logs_to_master(spark: SparkSession, logs_folder: str, output_folder: str) -> MasterReport:

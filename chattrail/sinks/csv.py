@@ -37,17 +37,16 @@ def existing_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     return listing.select(relative_path(F.col("_metadata.file_path"), target.uri).alias("path"))
 
 
-def write_csv_files(rows: DataFrame, earlier: DataFrame, header: Column, folder: str, line_end: str) -> int:
-    """Write each row's ``text`` to its ``path`` in ``position`` order, and give the number of rows written.
+def write_csv_files(rows: DataFrame, earlier: DataFrame, header: Column, folder: str, line_end: str) -> None:
+    """Write each row's ``text`` to its ``path``, in ``position`` order.
 
     Every file starts with ``header``, which may depend on the path. Those of the ``earlier`` paths that
     get no row keep only their header, so that nothing stale remains although nothing is deleted.
     """
     headers = rows.select("path").union(earlier.select("path")).distinct().withColumn("text", header)
-    lines = headers.unionByName(rows.select("path", "position", "text"), allowMissingColumns=True)
-    content = F.concat("text", F.lit(line_end)).cast("binary")
-    written = write_files(lines.select("path", "position", content.alias("content")), folder)
-    return written.pieces - written.files
+    write_files(
+        headers.unionByName(rows.select("path", "position", "text"), allowMissingColumns=True), folder, line_end
+    )
 
 
 def read_csv_files(spark: SparkSession, folder: str, name_filter: str, schema: StructType) -> DataFrame:

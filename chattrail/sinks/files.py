@@ -1,59 +1,65 @@
-"""Writing many files whose names matter, which Spark's own writers leave no say in."""
+"""Writing many text files whose names matter, which Spark's own writers leave no say in.
+
+The executors stream each file under a hidden name, which is changed only once the file is
+whole. So a lost or repeated task leaves no half file, and an earlier file of the same name is replaced.
+"""
 
-import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
-from typing import NamedTuple
-from urllib.parse import quote
+from pathlib import Path
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chattrail.folders import Folder
+from chattrail.folders import Folder, ScratchFolder
 from chattrail.functions.paths import storable_path
 
 
-class Written(NamedTuple):
-    files: int
-    pieces: int
+def _write_partition(root: str, line_end: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    lines = chain.from_iterable(zip(batch["path"].to_pylist(), batch["text"].to_pylist()) for batch in batches)
+    for path, own_lines in groupby(lines, itemgetter(0)):
+        target = Path(root, path)
+        target.parent.mkdir(parents=True, exist_ok=True)
+        draft = target.with_name(f".{uuid.uuid4().hex}.draft")
+        with draft.open("wb") as file:
+            file.writelines(text + line_end for _, text in own_lines)
+        draft.replace(target)
+    yield from ()
+
 
+def _write_to_mount(lines: DataFrame, root: str, line_end: str) -> None:
+    """On a mounted file system, each task can name its own files."""
+    raw = lines.withColumn("text", F.col("text").cast("binary"))
+    raw.mapInArrow(partial(_write_partition, root, line_end.encode()), raw.schema).count()
 
-def _write_partition(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, root = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", quote(folder_uri, safe="%/:@")))
-    pieces = chain.from_iterable(zip(batch["path"].to_pylist(), batch["content"].to_pylist()) for batch in batches)
-    file_count = piece_count = 0
-    for path, contents in groupby(pieces, itemgetter(0)):
-        parent = posixpath.dirname(f"{root}/{path}")
-        draft = f"{parent}/.{uuid.uuid4().hex}.draft"
-        files.create_dir(parent)
-        with files.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
-            for _, content in contents:
-                stream.write(content)
-                piece_count += 1
-        files.move(draft, f"{root}/{path}")
-        file_count += 1
-    yield pa.record_batch({"files": [file_count], "pieces": [piece_count]})
 
+def _write_through_spark(lines: DataFrame, folder: str, line_end: str) -> None:
+    """Other storage only Spark can reach, so it writes one partition per file, and these are then renamed."""
+    staging = ScratchFolder(lines.sparkSession, f"{folder}/_staging", "files")
+    lines.write.partitionBy("path").options(lineSep=line_end, maxRecordsPerFile=0).mode("append").text(staging.path)
+    staging.move_data_files_to(
+        Folder(lines.sparkSession, folder), rename=lambda name: unquote(name.partition("/")[0].removeprefix("path="))
+    )
+    staging.remove()
 
-def write_files(pieces: DataFrame, folder: str) -> Written:
-    """Write each relative ``path`` from its pieces of binary ``content``, in ``position`` order.
 
-    The executors do the writing. Each file is streamed to a hidden draft and then renamed, so a lost
-    or repeated task leaves no half file, and an earlier file of the same name is replaced.
-    """
-    target = Folder(pieces.sparkSession, folder)
+def write_files(lines: DataFrame, folder: str, line_end: str) -> None:
+    """Write each relative ``path`` from its rows' ``text`` in ``position`` order, each followed by ``line_end``."""
+    target = Folder(lines.sparkSession, folder)
     target.create()
     ordered = (
-        pieces.withColumn("path", storable_path(F.col("path")))
+        lines.withColumn("path", storable_path(F.col("path")))
         .repartition("path")
         .sortWithinPartitions("path", "position")
+        .select("path", "text")
     )
-    write = partial(_write_partition, target.uri)
-    counts = ordered.select("path", "content").mapInArrow(write, "files bigint, pieces bigint")
-    return Written(*counts.groupBy().sum().fillna(0).first())
+    address = urlsplit(target.uri)
+    if address.scheme == "file":
+        _write_to_mount(ordered, unquote(address.path), line_end)
+    else:
+        _write_through_spark(ordered, folder, line_end)

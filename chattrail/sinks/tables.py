@@ -5,9 +5,9 @@ in full beside the table and noted under its receipt, and only then published. A
 and finishes publishing those same files, instead of working the change out a second time.
 """
 
+import dataclasses
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
 
@@ -31,7 +31,7 @@ class Receipt(NamedTuple):
         return Receipt(self.folder, f"{self.name}-{name}")
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Table:
     """A folder of Parquet files, partitioned by plain values such as days.
 
@@ -125,11 +125,11 @@ class Table:
 
     def _publish(self, staging: str, replaced: list[str]) -> None:
         """Move appended files in, or save the staged rows over the ``replaced`` partitions, even if none are left."""
-        staged = replace(self, path=f"{self.path}/_staging/{staging}")
+        staged = dataclasses.replace(self, path=f"{self.path}/_staging/{staging}")
         if not replaced:
             staged._folder.move_data_files_to(self._folder)
             return
-        replace(self, regroup=False).replace_partitions(staged.read())
+        dataclasses.replace(self, regroup=False).replace_partitions(staged.read())
         for partition in replaced:
             if self._folder.exists(partition) and not staged._folder.exists(partition):
                 self._no_rows().drop(*self.partition_by).write.parquet(f"{self.path}/{partition}", mode="overwrite")

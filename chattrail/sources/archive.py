@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattrail.folders import Folder
@@ -73,24 +73,23 @@ class Archive:
 
     def restore_envelope_files(self) -> str:
         """Write the shipped files to a new landing folder and give its path."""
-        return self._restore("envelope_files", "source_file", F.col("file_text"))
+        return self._restore("envelope_files", "source_file", "file_text")
 
     def restore_text_logs(self) -> str:
         """Write the undecoded text logs to a new folder and give its path."""
-        return self._restore("text_log_files", "file_name", F.col("file_bytes"))
+        return self._restore("text_log_files", "file_name", "file_bytes")
 
     def restore_exports(self) -> str:
         """Write the category exports to a new folder and give its path."""
-        return self._restore("category_files", "file_path", F.col("file_text"))
+        return self._restore("category_files", "file_path", "file_text")
 
-    def _restore(self, name: str, path: str, content: Column) -> str:
+    def _restore(self, name: str, path: str, content: str) -> str:
+        """Write each file that has any lines, once. Its bytes stay as they are, but always end in a line feed."""
+        files = self.table(name).selectExpr(f"{path} AS path", f"binary({content}) AS bytes").dropDuplicates(["path"])
+        body = "if(substr(bytes, -1) = X'0A', substr(bytes, 1, length(bytes) - 1), bytes)"
         folder = work_path(self.spark, name)
-        files = (
-            self.table(name)
-            .select(F.col(path).alias("path"), content.cast("binary").alias("content"))
-            .dropDuplicates(["path"])
-        )
-        write_files(files.withColumn("position", F.lit(0)), folder)
+        lines = files.where("length(bytes) > 0").selectExpr("path", "0 AS position", f"string({body}) AS text")
+        write_files(lines, folder, line_end="\n")
         return folder
 
     def _spread(self, rows: DataFrame, name: str, *keys: str) -> DataFrame:

@@ -18,6 +18,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # Stands in for cluster storage, which only Spark can reach.
+        "spark.hadoop.fs.viewfs.mounttable.cluster.link./data": tmp_path_factory.getbasetemp().as_uri(),
         # No result may depend on the session's zone, so use one with an odd offset and summer time.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
@@ -53,6 +55,12 @@ def archive(request: pytest.FixtureRequest) -> SqlArchive:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(params=["mounted", "remote"])
+def folder(request: pytest.FixtureRequest, tmp_path: Path) -> str:
+    """``tmp_path``, by its own name or as cluster storage."""
+    return str(tmp_path) if request.param == "mounted" else f"viewfs://cluster/data/{tmp_path.name}"
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -114,31 +114,31 @@ def test_tooltips(spark):
     assert mapped(spark, expected, tooltip) == expected
 
 
-def test_exports_are_quoted_ordered_and_read_back_unchanged(spark, tmp_path):
+def test_exports_are_quoted_ordered_and_read_back_unchanged(spark, tmp_path, folder):
     values = ['a;"b"', "ñ\\", "", "null"]
-    export_categories(log_lines(spark, a=[message(assign("v", value), None) for value in values]), str(tmp_path))
+    export_categories(log_lines(spark, a=[message(assign("v", value), None) for value in values]), folder)
     export = tmp_path / "4_Contexto/a_ctx.csv"
-    assert [path for path in tmp_path.rglob("*") if path.is_file()] == [export]
+    assert [path for path in tmp_path.rglob("[!.]*") if path.is_file()] == [export]
     rows = csv_rows(export)
     assert [row["Valor"] for row in rows] == values
     header = schemas.EXPORT_HEADERS["4_Contexto"]
     assert export.read_bytes().decode() == made_up.export_text(header, [row.values() for row in rows])
 
 
-def test_a_long_log_continues_in_further_exports(spark, tmp_path):
+def test_a_long_log_continues_in_further_exports(spark, tmp_path, folder):
     report = export_categories(
-        log_lines(spark, a=[message(step(block)) for block in "ABCDE"]), str(tmp_path), lines_per_export=2
+        log_lines(spark, a=[message(step(block)) for block in "ABCDE"]), folder, lines_per_export=2
     )
     written = {path.name: "".join(row["Detalle"] for row in csv_rows(path)) for path in tmp_path.rglob("*.csv")}
     assert written == {"a_nav.csv": "AB", "a_nav.part000001.csv": "CD", "a_nav.part000002.csv": "E"}
     assert rows_of(report) == [("a.txt", "1_Navegacion", "a_nav.csv", 5, 1)]
 
 
-def test_a_second_run_replaces_only_the_exports_of_its_own_logs(spark, tmp_path):
+def test_a_second_run_replaces_only_the_exports_of_its_own_logs(spark, tmp_path, folder):
     export_categories(
-        log_lines(spark, a=[message(step("A")), message(made_up.DEAD_END)], b=[message(step("B"))]), str(tmp_path)
+        log_lines(spark, a=[message(step("A")), message(made_up.DEAD_END)], b=[message(step("B"))]), folder
     )
-    export_categories(log_lines(spark, a=[message(step("C"))]), str(tmp_path))
+    export_categories(log_lines(spark, a=[message(step("C"))]), folder)
     written = {path.name: [row["Detalle"] for row in csv_rows(path)] for path in tmp_path.rglob("*.csv")}
     assert written == {"a_nav.csv": ["C"], "a_err.csv": [], "b_nav.csv": ["B"]}
 
