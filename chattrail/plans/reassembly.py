@@ -17,6 +17,10 @@ def join_lines(text: str, separator: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct("line_no", text)))[text], separator)
 
 
+def _is_braced(text: Column) -> Column:
+    return text.startswith("{") & text.endswith("}")
+
+
 def reassemble_records(lines: DataFrame) -> DataFrame:
     """One row per valid JSON object among the ``file_name``, ``line_no``, ``line_text`` rows.
 
@@ -25,9 +29,10 @@ def reassemble_records(lines: DataFrame) -> DataFrame:
     records that never close are set aside before grouping, so a group is never more than one record.
     """
     configure(lines.sparkSession)
-    text = F.col("record_text")
-    filled = lines.withColumn("record_text", once(strip(F.col("line_text")))).where(text != "")
-    is_whole = text.startswith("{") & text.endswith("}")
+    line, text = F.col("line_text"), F.col("record_text")
+    stripped = F.when(_is_braced(line), line).otherwise(strip(line))
+    filled = lines.withColumn("record_text", once(stripped)).where(text != "")
+    is_whole = _is_braced(text)
     whole = filled.where(is_whole).select("file_name", "line_no", F.lit(1).cast("bigint").alias("line_count"), text)
     outline = filled.select(
         "file_name",

@@ -1,18 +1,24 @@
 """Holding Spark results against SQL over the same archive."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from chattrail.queries import sql
 from chattrail.sources.archive import LAYOUTS
 
 
+def runs(*queries: Callable) -> pytest.MarkDecorator:
+    """Mark a test as checking the ``result`` of each of these queries on each ``archive``."""
+    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
+
+
 def _plain(value: object) -> object:
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)

@@ -1,9 +1,15 @@
-"""One Spark session and three archives for all tests: a sample, a made-up odd one, and an empty one."""
+"""One Spark session and three archives for all tests: a sample, a made-up odd one, and an empty one.
+
+On data this small a query leaves most cores idle. So whole queries are worked out in the background
+while the other tests run, and the tests of their results come last.
+"""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
@@ -13,6 +19,10 @@ from tests import made_up
 from tests.compare import SqlArchive
 
 
+def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
+    items.sort(key=lambda item: "result" in item.fixturenames)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     options = {
@@ -55,6 +65,25 @@ def archive(request: pytest.FixtureRequest) -> SqlArchive:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session", autouse=True)
+def results(spark: SparkSession, request: pytest.FixtureRequest) -> Iterator[dict[tuple[Callable, str], Future]]:
+    def compute(query: Callable, path: str) -> pa.Table:
+        return query(spark.newSession(), path).toArrow()
+
+    # PySpark sets itself up for foreachBatch on first use, which two threads must not do at once.
+    spark.readStream.format("rate").load().writeStream.foreachBatch(print)
+    selected = [item.callspec.params for item in request.session.items if "result" in item.fixturenames]
+    wanted = dict.fromkeys((params["query"], request.getfixturevalue(params["archive"]).path) for params in selected)
+    pool = ThreadPoolExecutor(max_workers=3)
+    yield {run: pool.submit(compute, *run) for run in wanted}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(results: dict[tuple[Callable, str], Future], query: Callable, archive: SqlArchive) -> pa.Table:
+    return results[query, archive.path].result()
+
+
 @pytest.fixture(params=["mounted", "remote"])
 def folder(request: pytest.FixtureRequest, tmp_path: Path) -> str:
     """``tmp_path``, by its own name or as cluster storage."""

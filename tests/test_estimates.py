@@ -18,7 +18,7 @@ from chattrail.plans.events import parse_events
 from chattrail.queries import dashboards, flow, integrations, models
 from chattrail.sources.archive import Archive
 from tests import made_up
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, rows_of, runs
 from tests.made_up import message, typed
 
 CUT_OFF = "TIMESTAMP '2025-03-13 05:00:00'"
@@ -34,7 +34,8 @@ def test_a_long_rule_table_gives_the_same_labels(spark, archive):
     assert_same_rows(labels, archive.relation("classify_custom_rules"))
 
 
-def test_active_users(spark, archive):
+@runs(dashboards.approx_active_users)
+def test_active_users(archive, result):
     exact = archive.select(
         """
         SELECT dia_real, count(*), count(DISTINCT user_id), count(DISTINCT case_id),
@@ -43,9 +44,7 @@ def test_active_users(spark, archive):
         """,
         "full_events",
     )
-    for estimated, true in zip(
-        sorted(rows_of(dashboards.approx_active_users(spark, archive.path))), rows_of(exact), strict=True
-    ):
+    for estimated, true in zip(sorted(rows_of(result)), rows_of(exact), strict=True):
         assert estimated[:2] == true[:2] and all(map(is_close, estimated[2:], true[2:]))
 
 
@@ -60,7 +59,8 @@ def test_sketches_stay_small_and_combine_over_days(spark):
     )
 
 
-def test_latency_quantiles(spark, archive):
+@runs(integrations.approx_latency_quantiles)
+def test_latency_quantiles(archive, result):
     durations = archive.select(
         """
         SELECT int_nombre, intervalo_30min, list_sort(list(int_duracion_ms)) FROM full_events
@@ -68,7 +68,7 @@ def test_latency_quantiles(spark, archive):
         """,
         "full_events",
     )
-    estimates = sorted(rows_of(integrations.approx_latency_quantiles(spark, archive.path)))
+    estimates = sorted(rows_of(result))
     for row, (name, half_hour, values) in zip(estimates, rows_of(durations), strict=True):
         size = len(values)
         assert row[:3] == (name, half_hour, size)
@@ -77,11 +77,9 @@ def test_latency_quantiles(spark, archive):
             assert values[low - 1] <= estimate <= values[high - 1]
 
 
-def test_completion_odds_are_a_fixed_point(spark, archive):
-    odds = {
-        block: (visits, np.array(values))
-        for block, visits, *values in rows_of(flow.block_completion_odds(spark, archive.path))
-    }
+@runs(flow.block_completion_odds)
+def test_completion_odds_are_a_fixed_point(archive, result):
+    odds = {block: (visits, np.array(values)) for block, visits, *values in rows_of(result)}
     ends = dict(zip(("completed", "failed", "abandoned"), np.eye(4)))
     onward = defaultdict(list)
     visits = "SELECT block, next_block, outcome FROM block_visits JOIN case_summaries USING (case_id)"
@@ -188,10 +186,13 @@ def test_fewer_journeys_than_clusters(spark):
     ) == [(1, 0), (2, 0)]
 
 
-def test_mined_templates_cover_all_unclassified_text(spark, archive):
-    mined = models.message_template_mining(spark, archive.path).collect()
-    assert sum(row.records for row in mined) == sum(archive.relation("unclassified_templates")["records"].to_pylist())
-    assert all(needle in row.example for row in mined for needle in json.loads(row.needles))
+@runs(models.message_template_mining)
+def test_mined_templates_cover_all_unclassified_text(archive, result):
+    mined = result.to_pylist()
+    assert sum(row["records"] for row in mined) == sum(
+        archive.relation("unclassified_templates")["records"].to_pylist()
+    )
+    assert all(needle in row["example"] for row in mined for needle in json.loads(row["needles"]))
 
 
 def test_mining_finds_word_slots_and_misspelt_forms(spark, tmp_path):
@@ -210,12 +211,15 @@ def test_mining_finds_word_slots_and_misspelt_forms(spark, tmp_path):
     )
 
 
-def test_every_misunderstood_text_has_one_topic(spark, archive):
+@runs(models.fallback_topic_discovery)
+def test_every_misunderstood_text_has_one_topic(archive, result):
     counts = """
         SELECT input_text, count(*) AS fallbacks, count(DISTINCT case_id) AS cases FROM misunderstood_inputs GROUP BY 1
     """
-    topics = models.fallback_topic_discovery(spark, archive.path).dropna(subset=["topic"])
-    assert_same_rows(topics.select("input_text", "fallbacks", "cases"), archive.select(counts, "misunderstood_inputs"))
+    assert result["topic"].null_count == 0
+    assert_same_rows(
+        result.select(["input_text", "fallbacks", "cases"]), archive.select(counts, "misunderstood_inputs")
+    )
 
 
 def test_topics_join_synonyms_and_typos_but_not_shared_courtesies(spark):

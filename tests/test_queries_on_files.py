@@ -8,7 +8,7 @@ from decimal import Decimal, InvalidOperation
 from chattrail import schemas
 from chattrail.queries import text_logs, warehouse
 from tests import made_up
-from tests.compare import SqlArchive, assert_same_rows, rows_of
+from tests.compare import SqlArchive, assert_same_rows, rows_of, runs
 
 TOOLTIPS = ["Request_Legible", "Response_Legible"]
 NOT_IN_MASTER = {"Dia_Real", "Origen_Archivo"}
@@ -72,19 +72,21 @@ def master_rows(archive):
     return [master_row(folder, row) for _, folder, _, rows in audited(archive) for row in rows]
 
 
-def test_read_text_files(spark, archive):
+@runs(text_logs.read_text_files)
+def test_read_text_files(archive, result):
     expected = [(*line, "\N{REPLACEMENT CHARACTER}" in line[2]) for line in decoded_lines(archive)]
-    assert_same_rows(text_logs.read_text_files(spark, archive.path), expected)
+    assert_same_rows(result, expected)
 
 
-def test_legacy_integrations_and_their_tooltips(spark, archive):
-    calls = text_logs.legacy_integrations(spark, archive.path).toArrow()
-    assert_same_rows(calls.drop_columns(TOOLTIPS), archive.relation("legacy_calls"))
+@runs(text_logs.legacy_integrations)
+def test_legacy_integrations_and_their_tooltips(spark, archive, result):
+    assert_same_rows(result.drop_columns(TOOLTIPS), archive.relation("legacy_calls"))
     tooltips = text_logs.readable_payloads(spark, archive.path)
-    assert_same_rows(tooltips, calls.select(["Origen_Archivo", "line_no", *TOOLTIPS]))
+    assert_same_rows(tooltips, result.select(["Origen_Archivo", "line_no", *TOOLTIPS]))
 
 
-def test_text_logs_to_categories(spark, archive):
+@runs(text_logs.text_logs_to_categories)
+def test_text_logs_to_categories(archive, result):
     expected = [
         (log, folder, re.sub(r"\.txt$", f"_{suffix}.csv", log), rows, cases)
         for folder, (relation, suffix) in CATEGORY_RELATIONS.items()
@@ -94,32 +96,36 @@ def test_text_logs_to_categories(spark, archive):
             )
         )
     ]
-    assert_same_rows(text_logs.text_logs_to_categories(spark, archive.path), expected)
+    assert_same_rows(result, expected)
 
 
-def test_category_file_audit(spark, archive):
+@runs(text_logs.category_file_audit)
+def test_category_file_audit(archive, result):
     expected = [(path, folder, status, len(rows)) for path, folder, status, rows in audited(archive)]
-    assert_same_rows(text_logs.category_file_audit(spark, archive.path), expected)
+    assert_same_rows(result, expected)
 
 
-def test_categories_to_master(spark, archive):
-    assert_same_rows(text_logs.categories_to_master(spark, archive.path), master_rows(archive))
+@runs(text_logs.categories_to_master)
+def test_categories_to_master(archive, result):
+    assert_same_rows(result, master_rows(archive))
 
 
-def test_text_files_to_master(spark, archive, tmp_path):
+@runs(text_logs.text_files_to_master)
+def test_text_files_to_master(spark, archive, result, tmp_path):
     decoded = SqlArchive(made_up.write_archive(tmp_path, text_log_lines=decoded_lines(archive)))
     tables = {folder: decoded.relation(relation) for folder, (relation, _) in CATEGORY_RELATIONS.items()}
     tables["2_Integraciones"] = text_logs.legacy_integrations(spark, decoded.path).toArrow()
     del tables["3_Mensajes"]
     expected = [master_row(folder, row) for folder, table in tables.items() for row in table.to_pylist()]
-    assert_same_rows(text_logs.text_files_to_master(spark, archive.path), expected)
+    assert_same_rows(result, expected)
 
 
-def test_history_backfill(spark, archive):
+@runs(warehouse.history_backfill)
+def test_history_backfill(archive, result):
     current = rows_of(archive.relation("gold_fact_table"))
     taken = {"", *(row[-1] for row in current)}
     history = {
         (*(cell or None for cell in row), row[3][:10]) for row in master_rows(archive) if row[3][:10] not in taken
     }
     expected = [(*row, "current") for row in current] + [(*row, "history") for row in history]
-    assert_same_rows(warehouse.history_backfill(spark, archive.path), expected)
+    assert_same_rows(result, expected)

@@ -39,14 +39,14 @@ def feed(spark, warehouse, progress):
 
 
 @pytest.fixture
-def interrupted(monkeypatch):
+def interrupted(monkeypatch, progress):
     """Run something that stops right after publishing a change, before it has noted that anywhere."""
 
     def run(action):
         write_note = Folder.write_note
 
         def stop_before_done(folder, name, text):
-            if name.endswith(".done"):
+            if name.endswith(".done") and progress in folder.uri:
                 raise OSError("stopped by the test")
             write_note(folder, name, text)
 

@@ -27,7 +27,7 @@ def test_an_append_stopped_between_two_files_is_completed(spark, table, progress
     rows, receipt, move = frame(spark, ROWS, LAYOUT), Receipt(progress, "0"), Folder._move
 
     def move_one_file(folder, source, target):
-        if published(table):
+        if table.path in folder.uri and published(table):
             raise OSError("stopped by the test")
         move(folder, source, target)
 
@@ -42,17 +42,17 @@ def test_an_append_stopped_between_two_files_is_completed(spark, table, progress
     assert first_file in published(table)
 
 
-def test_an_upsert_stopped_after_damaging_a_partition_loses_nothing(spark, table, progress, monkeypatch):
+def test_an_upsert_stopped_after_damaging_a_partition_loses_nothing(spark, table, progress):
     table.replace(frame(spark, ROWS, LAYOUT))
     changed, receipt = frame(spark, [(2, "B", "2025-03-02")], LAYOUT), Receipt(progress, "1")
 
-    def lose_the_partition(*_, **__):
-        changed.write.partitionBy("day").option("partitionOverwriteMode", "dynamic").parquet(table.path, "overwrite")
-        raise OSError("stopped by the test")
+    class StoppedHalfway(Table):
+        def replace_partitions(self, rows):
+            super().replace_partitions(rows.limit(1))
+            raise OSError("stopped by the test")
 
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(Table, "_publish", lose_the_partition)
-        table.upsert_once(changed, changed, ["key"], receipt)
+    with pytest.raises(OSError, match="stopped"):
+        StoppedHalfway(spark, table.path, table.schema, ("day",)).upsert_once(changed, changed, ["key"], receipt)
     assert table.read().count() == 3
 
     table.upsert_once(changed, changed, ["key"], receipt)
