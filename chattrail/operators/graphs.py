@@ -20,7 +20,11 @@ _NODE = ["way", "node"]
 
 
 def _links(edges: DataFrame, reverse_way: str) -> DataFrame:
-    """Every edge in both directions, and from each node a link to itself by which it keeps its label."""
+    """Every edge in both directions, and from each node a link to itself by which it keeps its label.
+
+    Labels travel within one ``way``. Giving reversed edges their own runs two directed searches at once;
+    giving them the forward way makes the graph undirected.
+    """
     ends = ((FORWARD, "src", "dst"), (reverse_way, "dst", "src"))
     links = [(way, start, end) for way, near, far in ends for start, end in ((near, far), (near, near), (far, far))]
     rows = (
@@ -121,7 +125,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         edges = _at_both_ends(one_way, merges[-1]).selectExpr("src_value AS src", "dst_value AS dst")
     leaders = nodes.selectExpr("node", "node AS leader").limit(0)
     for merge in reversed(merges):
-        leaders = merge.join(leaders.toDF("leader", "final"), "leader", "left").select(
-            "node", F.coalesce("final", "leader").alias("leader")
-        )
+        followed = join_groups(merge, leaders.toDF("leader", "final"), ["leader"], "left")
+        leaders = followed.select("node", F.coalesce("final", "leader").alias("leader"))
     return _named_groups(nodes, leaders)

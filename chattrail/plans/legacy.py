@@ -5,7 +5,7 @@ times by a fixed offset, and carries blocks only within a file. ``profile_differ
 records for which that matters.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -90,27 +90,28 @@ def _members() -> dict[str, Column]:
 
 
 @cache
-def _value() -> Column:
-    """What a record is about: its block, response, text, variable value or error detail."""
+def _values() -> dict[int, Column | str]:
+    """For each rule, what a record is about: its block, response, text, variable value or error detail."""
     text = F.col("msg_text")
     invocation, service = words.CALL_FORMS[words.INVOCATION], words.CALL_FORMS[words.SERVICE_CALL]
-    has_answer = text.contains(invocation.response)
-    return choose(
-        F.col("rule_no"),
-        {
-            **{number: after_last(text, marker) for number, marker in words.BLOCK_MARKERS.items()},
-            **words.NAVIGATION_DESCRIPTIONS,
-            words.INVOCATION: F.when(has_answer, calls.response(text, invocation)).otherwise(""),
-            words.SERVICE_CALL: F.when(calls.has_payloads(text, service), calls.response(text, service)).otherwise(""),
-            words.ASSIGNMENT: assignment_part(text, 2),
-            words.BUTTON: first_section(text, *words.BUTTON_MARKERS),
-            words.TYPED_TEXT: after_last(text, words.TYPED_MARKER),
-            words.SEGMENT: after_last(text, words.SEGMENT_MARKER),
-            words.RULE_ERROR: text,
-            words.API_ERROR: text,
-            words.DEAD_END: words.DEAD_END_DETAIL,
-        },
-    )
+    return {
+        **{number: after_last(text, marker) for number, marker in words.BLOCK_MARKERS.items()},
+        **words.NAVIGATION_DESCRIPTIONS,
+        words.INVOCATION: F.when(text.contains(invocation.response), calls.response(text, invocation)).otherwise(""),
+        words.SERVICE_CALL: F.when(calls.has_payloads(text, service), calls.response(text, service)).otherwise(""),
+        words.ASSIGNMENT: assignment_part(text, 2),
+        words.BUTTON: first_section(text, *words.BUTTON_MARKERS),
+        words.TYPED_TEXT: after_last(text, words.TYPED_MARKER),
+        words.SEGMENT: after_last(text, words.SEGMENT_MARKER),
+        words.RULE_ERROR: text,
+        words.API_ERROR: text,
+        words.DEAD_END: words.DEAD_END_DETAIL,
+    }
+
+
+def _value(rules: Iterable[int]) -> Column:
+    """The value of a record of one of these rules; null for any other."""
+    return choose(F.col("rule_no"), {number: _values()[number] for number in rules})
 
 
 def _table(records: DataFrame, category: str, **columns: Column) -> DataFrame:
@@ -119,12 +120,12 @@ def _table(records: DataFrame, category: str, **columns: Column) -> DataFrame:
 
 def navigation(records: DataFrame) -> DataFrame:
     """Steps, jumps, loops, starts, ends and fallbacks."""
-    step_caption = F.concat(F.lit(f"{words.BLOCK_MARKERS[words.STEP]} "), _value())
+    step_caption = F.concat(F.lit(f"{words.BLOCK_MARKERS[words.STEP]} "), _value([words.STEP]))
     return _table(
         records,
         words.NAVIGATION_CATEGORY,
         Evento=choose(F.col("rule_no"), words.NAVIGATION_LABELS),
-        Detalle=_value(),
+        Detalle=_value(words.NAVIGATION_LABELS),
         Contexto=F.when(is_rule(words.STEP), step_caption).otherwise(F.col("msg_text")),
     )
 
@@ -138,7 +139,7 @@ def call_payloads(records: DataFrame) -> DataFrame:
     )
     return (
         records.where(is_rule(*words.CALL_FORMS))
-        .withColumns({"Request_Raw": once(request.otherwise("")), "Response_Raw": once(_value())})
+        .withColumns({"Request_Raw": once(request.otherwise("")), "Response_Raw": once(_value(words.CALL_FORMS))})
         .withColumns(
             {"Request_Legible": tooltip(F.col("Request_Raw")), "Response_Legible": tooltip(F.col("Response_Raw"))}
         )
@@ -152,7 +153,7 @@ def integrations(records: DataFrame) -> DataFrame:
     """
     text = F.col("msg_text")
     relevant = _FILE_CASE_ORDER.sliced_by_range(records.where(is_rule(*words.BLOCK_MARKERS, *words.CALL_FORMS)))
-    placed = carry_blocks(relevant, _FILE_CASE_ORDER, Bloque=F.when(is_rule(*words.BLOCK_MARKERS), _value()))
+    placed = carry_blocks(relevant, _FILE_CASE_ORDER, Bloque=_value(words.BLOCK_MARKERS))
     judged = call_payloads(placed).withColumn("verdict", once(verdict(F.col("Level"), F.col("Response_Raw"))))
     spelled = verdict_columns(F.col("verdict"))
     name = choose(
@@ -184,7 +185,7 @@ def messages(records: DataFrame) -> DataFrame:
         records,
         words.MESSAGE_CATEGORY,
         Emisor=by_form(words.BOT, words.USER_BUTTON, words.USER),
-        Texto=_value(),
+        Texto=_value(forms),
         Variable_Origen=by_form(name, words.BUTTON_VARIABLE, words.TYPED_VARIABLE),
         Contexto=by_form(F.concat(F.lit(words.ASSIGNMENT_CAPTION), name), text, words.TYPED_CAPTION),
     )
@@ -198,16 +199,15 @@ def context(records: DataFrame) -> DataFrame:
         records,
         words.CONTEXT_CATEGORY,
         Variable=F.when(is_segment, words.SEGMENT_VARIABLE).otherwise(name),
-        Valor=_value(),
+        Valor=_value([words.ASSIGNMENT, words.SEGMENT]),
         Contexto=F.when(is_segment, text).otherwise(F.concat(F.lit(words.ASSIGNMENT_CAPTION), name)),
     )
 
 
 def engine_errors(records: DataFrame) -> DataFrame:
     """The bot engine's own failures."""
-    return _table(
-        records, words.ERROR_CATEGORY, Error_Type=choose(F.col("rule_no"), words.ERROR_LABELS), Detalle=_value()
-    )
+    label = choose(F.col("rule_no"), words.ERROR_LABELS)
+    return _table(records, words.ERROR_CATEGORY, Error_Type=label, Detalle=_value(words.ERROR_LABELS))
 
 
 CATEGORY_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -235,11 +235,9 @@ def profile_differences(reassembled: DataFrame) -> DataFrame:
         F.col("detail").alias("current_value"),
     )
     category = first_match((member, name) for name, member in _members().items()).otherwise(NO_CATEGORY)
-    older = _classify(current).withColumns({"legacy_category": once(category), "_value": once(_value())})
-    error_type = verdict_columns(verdict(F.col("log_level"), F.col("_value")))["int_tipo_error"]
-    value = once(
-        F.when(is_rule(*words.CALL_FORMS), error_type).when(F.col("legacy_category") != NO_CATEGORY, F.col("_value"))
-    )
+    older = _classify(current).withColumn("legacy_category", once(category))
+    error_type = verdict_columns(verdict(F.col("log_level"), _value(words.CALL_FORMS)))["int_tipo_error"]
+    value = once(F.when(F.col("legacy_category") != NO_CATEGORY, F.coalesce(error_type, _value(_values()))))
     both = older.select(
         "file_name", "line_no", "legacy_category", "current_category", value.alias("legacy_value"), "current_value"
     )

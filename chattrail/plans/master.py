@@ -42,9 +42,12 @@ _SOURCES = {
         "Valor_Detalle": _DURATION,
         "Estado": "Status",
         "Contexto": "Contexto",
-        "Request": "Request_Raw", "Response": "Response_Raw",
-        "Request_Tooltip": "Request_Legible", "Response_Tooltip": "Response_Legible",
-        "Motivo_Error": "Motivo_Error", "Tipo_Error": "Tipo_Error",
+        "Request": "Request_Raw",
+        "Response": "Response_Raw",
+        "Request_Tooltip": "Request_Legible",
+        "Response_Tooltip": "Response_Legible",
+        "Motivo_Error": "Motivo_Error",
+        "Tipo_Error": "Tipo_Error",
     },
     words.CONTEXT_CATEGORY: _SHARED | {"Concepto": "Variable", "Valor_Detalle": "Valor", "Contexto": "Contexto"},
     words.ERROR_CATEGORY: _SHARED | {
@@ -91,6 +94,15 @@ def _headers(records: DataFrame) -> DataFrame:
     )
 
 
+def _master_cell(name: str) -> Column:
+    """One master column, from a row's ``folder`` and the ``cells`` picked out of its fields."""
+    copied = F.coalesce(F.col("cells")[_CELLS.index(name)], F.lit(""))
+    special = {category: texts[name] for category, texts in _FIXED.items() if name in texts}
+    if _SOURCES[words.INTEGRATION_CATEGORY][name] == _DURATION:
+        special[words.INTEGRATION_CATEGORY] = duration_text(whole_part(copied))
+    return (choose(F.col("folder"), special).otherwise(copied) if special else copied).alias(name)
+
+
 @dataclass(frozen=True)
 class CategoryExports:
     """Parsed and validated exports. A file with any fault is left out whole."""
@@ -134,21 +146,9 @@ class CategoryExports:
     def master_rows(self) -> DataFrame:
         """The master row and the place of each data row of the sound files; whatever is absent is empty."""
         sound = self._files.where(F.col("status") == SOUND).select("file_name", "folder", "header_line", "cells_at")
-        folder = F.col("folder")
-        cells = {}
-        for index, cell in enumerate(_CELLS):
-            fixed = {category: texts[cell] for category, texts in _FIXED.items() if cell in texts}
-            cells[cell] = F.coalesce(
-                _field(F.col("cells_at")[index]), choose(folder, fixed).otherwise("") if fixed else F.lit("")
-            )
-        detail = F.col("Valor_Detalle")
         return (
             self._records.join(sound, "file_name")
             .where("line_no > header_line")
-            .withColumns({"TABLA": folder, **cells})
-            .withColumn(
-                "Valor_Detalle",
-                F.when(folder == words.INTEGRATION_CATEGORY, duration_text(whole_part(detail))).otherwise(detail),
-            )
-            .select(*schemas.MASTER.names, "file_name", "line_no")
+            .withColumn("cells", F.transform("cells_at", _field))
+            .select(F.col("folder").alias("TABLA"), *map(_master_cell, _CELLS), "file_name", "line_no")
         )

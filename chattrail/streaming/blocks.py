@@ -14,7 +14,7 @@ from chattrail.plans.blocks import ARRIVAL_ORDER
 from chattrail.plans.events import is_rule, is_timed, parse_events
 from chattrail.plans.records import parse_records, with_rule, with_times
 from chattrail.schemas import LINE_KEY
-from chattrail.sinks.tables import Table
+from chattrail.sinks.tables import Receipt, Table
 from chattrail.sources.envelopes import MESSAGE_ONLY, LandingFolder
 from chattrail.streaming.block_tracker import IDLE_LIMIT, BlockTracker, EventTimeTracker
 from chattrail.streaming.job import StreamJob, batchwise_stream
@@ -22,29 +22,23 @@ from chattrail.warehouse import Warehouse
 
 ONE_STEP_FILES_PER_BATCH = 50
 
+Tracker = BlockTracker | EventTimeTracker
+
 _ONE_STEP_RULES = tuple(rule for rule in words.RULES if rule.number in (words.STEP, words.INVOCATION))
 
 
-def track_blocks(events: DataFrame, tracker: BlockTracker | EventTimeTracker, table: Table, progress: str) -> StreamJob:
+def track_blocks(events: DataFrame, tracker: Tracker, table: Table, progress: str) -> StreamJob:
     """Append a stream of events to ``table`` with the columns that the tracker adds."""
-    rows = events.unionByName(tracker.opening_rows(events), allowMissingColumns=True)
-    return batchwise_stream(
-        rows, lambda batch, receipt: table.append_once(tracker.attach(batch), receipt), table.read, progress
-    )
 
+    def append(batch: DataFrame, receipt: Receipt) -> None:
+        table.append_once(tracker.attach(batch), receipt)
 
-def _layout(events: DataFrame, tracker: BlockTracker | EventTimeTracker) -> StructType:
-    return StructType([*events.schema.fields, *StructType.fromDDL(tracker.added_columns).fields])
+    rows = events.unionByName(tracker.opening_rows(events), allowMissingColumns=True)
+    return batchwise_stream(rows, append, table.read, progress)
 
 
-def active_blocks(
-    lines: DataFrame, warehouse: Warehouse, progress: str, idle_limit: timedelta = IDLE_LIMIT
-) -> StreamJob:
-    """Just the active block of every event. Memory is bounded by the cases seen within ``idle_limit``."""
-    events = parse_events(lines).select(*LINE_KEY, "case_id", "ts_utc", "dia_real", "nav_bloque")
-    tracker = BlockTracker(idle_limit=idle_limit)
-    table = warehouse.table("active_blocks", _layout(events.drop("nav_bloque"), tracker), "dia_real")
-    return track_blocks(events, tracker, table, progress)
+def _layout(events: DataFrame, tracker: Tracker) -> StructType:
+    return StructType([*events.schema.fields, *StructType.fromDDL(tracker.added_columns).fields])
 
 
 def steps_and_calls(
@@ -74,6 +68,16 @@ def one_step_stream(
     return steps_and_calls(landing.read_stream(files_per_batch, MESSAGE_ONLY), warehouse, progress, idle_limit)
 
 
+def active_blocks(
+    lines: DataFrame, warehouse: Warehouse, progress: str, idle_limit: timedelta = IDLE_LIMIT
+) -> StreamJob:
+    """Just the active block of every event. Memory is bounded by the cases seen within ``idle_limit``."""
+    events = parse_events(lines).select(*LINE_KEY, "case_id", "ts_utc", "dia_real", "nav_bloque")
+    tracker = BlockTracker(idle_limit=idle_limit)
+    table = warehouse.table("active_blocks", _layout(events.drop("nav_bloque"), tracker), "dia_real")
+    return track_blocks(events, tracker, table, progress)
+
+
 def blocks_on_arrival(
     lines: DataFrame, warehouse: Warehouse, progress: str, idle_limit: timedelta = IDLE_LIMIT
 ) -> StreamJob:
@@ -81,9 +85,8 @@ def blocks_on_arrival(
 
     A micro-batch may hold several whole deliveries, as when catching up, without changing the rows.
     """
-    events = parse_events(lines).select(
-        *LINE_KEY, "case_id", utc_date(F.col("landed_at")).alias("delivery_day"), "ts_utc", "nav_bloque"
-    )
+    delivery_day = utc_date(F.col("landed_at")).alias("delivery_day")
+    events = parse_events(lines).select(*LINE_KEY, "case_id", delivery_day, "ts_utc", "nav_bloque")
     tracker = BlockTracker(ARRIVAL_ORDER, idle_limit=idle_limit)
     table = warehouse.table("blocks_on_arrival", _layout(events.drop("nav_bloque"), tracker), "delivery_day")
     return track_blocks(events, tracker, table, progress)

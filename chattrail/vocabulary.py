@@ -139,7 +139,7 @@ VERDICTS = {
 }
 
 # Variables: the patterns of the three forms, the names that carry dialogue, and who is speaking.
-ASSIGNMENT_PATTERN = r"Se estableció el valor de la variable (.+?) al valor obtenido de la expresión (.*)"
+ASSIGNMENT_PATTERN = r"Se estableció el valor de la variable ([^\r\n]+?) al valor obtenido de la expresión ([^\r\n]*)"
 ASSIGNMENT_CAPTION = "Se estableció el valor de la variable "
 BUTTON_VARIABLE = "opcionSeleccionada"
 BUTTON_MARKERS = ("establecer el valor", "a la variable")

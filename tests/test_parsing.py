@@ -175,6 +175,7 @@ def test_variables(spark):
     expected = {
         assign("saldo", " 7\t"): ("saldo", "7", None, False, True),
         assign("saldo", "7\r\n8"): ("saldo", "7", None, False, True),
+        assign("saldo", "7\x858"): ("saldo", "7\x858", None, False, True),
         assign("textoMenu", "Hola"): ("textoMenu", "Hola", "Bot", True, False),
         assign("Body", ""): ("Body", "", None, False, True),
         assign("bodyLength", "4"): ("bodyLength", "4", None, False, False),
