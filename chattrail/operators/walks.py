@@ -8,18 +8,22 @@ given the current values of the others (block Jacobi iteration).
 
 import math
 from collections.abc import Sequence
+from itertools import cycle
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chattrail.operators.graphs import connected_components
 from chattrail.workspace import stored, stored_and_counted
 
-NODES_PER_TASK = 1000
+# A task holds a square matrix with about this many rows: 128 MB.
+NODES_PER_TASK = 4000
 
+_CLUSTERS_PER_TASK = 10
 # The chance that a walk has not yet been followed to its end, below which the values are final.
-_TOLERANCE = 1e-14
+_TOLERANCE = 1e-12
 
 
 def _solve_group(values: list[str], terms: pd.DataFrame) -> pd.DataFrame:
@@ -32,42 +36,57 @@ def _solve_group(values: list[str], terms: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(solution, columns=values).assign(node=nodes)
 
 
-def _grouped_moves(moves: DataFrame, nodes_per_task: int) -> tuple[DataFrame, DataFrame]:
-    """The nodes with their weight, and the moves with their ``task``, ``share`` and whether they stay in it."""
-    nodes, size = stored_and_counted(moves.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("weight")))
-    busiest = nodes.orderBy(F.desc("weight"), "node").limit(nodes_per_task).select("node", F.lit(-1).alias("task"))
-    dealt = F.pmod(F.hash("node"), F.lit(max(1, math.ceil(size / nodes_per_task))))
-    tasks = nodes.join(busiest, "node", "left").select("node", "weight", F.coalesce("task", dealt).alias("task"))
-    placed = moves.join(tasks.toDF("src", "total", "task"), "src").join(
-        tasks.selectExpr("node AS dst", "task AS dst_task"), "dst", "left"
-    )
-    return nodes, stored(
-        placed.selectExpr("task", "src", "dst", "ending", "weight / total AS share", "task <=> dst_task AS is_inner")
+def _deal_to_tasks(nodes: DataFrame, moves: DataFrame, nodes_per_task: int) -> DataFrame:
+    """Add each node's ``task``. The busiest share one, and small clusters among the others stay together."""
+    task_count = math.ceil(nodes.count() / nodes_per_task)
+    if task_count <= 1:
+        return nodes.withColumn("task", F.lit(0))
+    busiest = nodes.orderBy(F.desc("weight"), "node").limit(nodes_per_task)
+    others = stored(nodes.join(busiest, "node", "left_anti").select("node"))
+    between_others = moves.join(others.toDF("src"), "src").join(others.toDF("dst"), "dst")
+    is_small = F.col("group_size") * _CLUSTERS_PER_TASK <= nodes_per_task
+    unit = F.when(is_small, F.col("group_name")).otherwise(F.col("node"))
+    dealt = connected_components(others, between_others).withColumn("task", F.pmod(F.hash(unit), F.lit(task_count)))
+    return nodes.join(dealt.select("node", "task"), "node", "left").fillna(task_count, ["task"])
+
+
+def _placed_moves(moves: DataFrame, tasks: DataFrame) -> DataFrame:
+    """The moves with their ``task``, their ``share`` of their node's weight, and whether they stay in the task."""
+    return (
+        moves.join(tasks.selectExpr("node AS src", "weight AS total", "task"), "src")
+        .join(tasks.selectExpr("node AS dst", "task AS dst_task"), "dst", "left")
+        .selectExpr("task", "src", "dst", "ending", "weight / total AS share", "task <=> dst_task AS is_inner")
     )
 
 
+def _improve(state: DataFrame, placed: DataFrame) -> DataFrame:
+    """Solve every task's nodes exactly, taking the values of all other nodes from ``state``."""
+    values = state.columns[1:]
+    beyond = {
+        name: F.sum(F.col("share") * F.coalesce(name, (F.col("ending") == name).cast("double"), F.lit(0.0)))
+        for name in values
+    }
+    beyond["length"] += 1
+    outside = placed.join(state, (F.col("dst") == F.col("node")) & ~F.col("is_inner"), "left")
+    known = outside.groupBy("task", "src").agg(*(total.alias(name) for name, total in beyond.items()))
+    inner = placed.where("is_inner").select("task", "src", "dst", "share")
+    terms = known.unionByName(inner, allowMissingColumns=True)
+    schema = ", ".join(["node string", *(f"{name} double" for name in values)])
+    return terms.groupBy("task").applyInPandas(lambda group: _solve_group(values, group), schema)
+
+
 def walk_endings(moves: DataFrame, endings: Sequence[str], nodes_per_task: int = NODES_PER_TASK) -> DataFrame:
     """For each ``node``: its total ``weight``, the chance of each ending, and the expected ``length`` in nodes.
 
     ``moves`` has one row for each ``src`` and either ``dst`` or ``ending``, with the ``weight`` of that
     choice. Some ending must be reachable from every node.
     """
-    nodes, moves = _grouped_moves(moves, nodes_per_task)
-    values = [*endings, "length", "unfinished"]
-    schema = ", ".join(["node string", *(f"{name} double" for name in values)])
-    state = nodes.select("node", *(F.lit(float(name == "unfinished")).alias(name) for name in values))
-    beyond = {
-        name: F.sum(F.col("share") * F.coalesce(name, (F.col("ending") == name).cast("double"), F.lit(0.0)))
-        for name in values
-    }
-    beyond["length"] += 1
-    unsettled = True
+    nodes, size = stored_and_counted(moves.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("weight")))
+    # A tight cycle that straddles two tasks settles slowly, so two different groupings take turns.
+    limits = [nodes_per_task] if size <= nodes_per_task else [nodes_per_task, math.ceil(nodes_per_task / 3)]
+    groupings = cycle([stored(_placed_moves(moves, _deal_to_tasks(nodes, moves, limit))) for limit in limits])
+    zeros = (F.lit(0.0).alias(name) for name in (*endings, "length"))
+    state, unsettled = nodes.select("node", *zeros, F.lit(1.0).alias("unfinished")), True
     while unsettled:
-        outside = moves.join(state, (F.col("dst") == F.col("node")) & ~F.col("is_inner"), "left")
-        known = outside.groupBy("task", "src").agg(*(total.alias(name) for name, total in beyond.items()))
-        terms = known.unionByName(
-            moves.where("is_inner").select("task", "src", "dst", "share"), allowMissingColumns=True
-        )
-        solved = terms.groupBy("task").applyInPandas(lambda group: _solve_group(values, group), schema)
-        state, unsettled = stored_and_counted(solved, F.col("unfinished") > _TOLERANCE)
+        state, unsettled = stored_and_counted(_improve(state, next(groupings)), F.col("unfinished") > _TOLERANCE)
     return nodes.join(state.drop("unfinished"), "node")
