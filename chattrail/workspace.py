@@ -2,16 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from chattrail.folders import ScratchFolder
-from chattrail.session import is_local
+from chattrail.session import is_local, session_options
 
 _run_folders: dict[tuple[str, str], str] = {}
 
+# Once a table is stored, the shuffles that led to it are never read again.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -22,26 +25,34 @@ def _shared_root(spark: SparkSession) -> str:
     raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
-def work_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``; what is written there lasts until the run ends."""
+def _run_folder(spark: SparkSession) -> str:
     root = _shared_root(spark)
     run = (spark.sparkContext.applicationId, root)
     if run not in _run_folders:
         folder = ScratchFolder(spark, root, "chattrail")
         folder.remove_at_exit()
         _run_folders[run] = folder.path
-    return f"{_run_folders[run]}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return _run_folders[run]
+
 
+def work_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path under ``spark.checkpoint.dir``; what is written there lasts until the run ends."""
+    return f"{_run_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table and continue from there.
+
+def _store(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    with session_options(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.options(**(options or {})).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stored(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table, written with these ``options``, and continue from there.
 
     This cuts the lineage, lets later steps read only the columns they need, and gives the planner
     true sizes on which to base its choice of join.
     """
-    path = work_path(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, work_path(rows.sparkSession, "step"), options)
 
 
 def stored_and_counted(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
@@ -50,6 +61,22 @@ def stored_and_counted(rows: DataFrame, condition: Column | None = None) -> tupl
     return table, (table if condition is None else table.where(condition)).count()
 
 
+class Relay:
+    """Stored tables that take over from each other, as the passes of a loop do. Only the newest is kept."""
+
+    def __init__(self) -> None:
+        self._folder: ScratchFolder | None = None
+
+    def store(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+        """Like ``stored``. The table of the call before is removed afterwards and must not be read again."""
+        folder = ScratchFolder(rows.sparkSession, _run_folder(rows.sparkSession), "pass")
+        table = _store(rows, f"{folder.path}/rows", options)
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return table
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a ``with`` block, such as one micro-batch."""
