@@ -58,6 +58,8 @@ class WordEncoder(Encoder):
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._doubtful_leads = bytes({*_SPACE_LEADS, *(token.content.encode()[0] for token in added)})
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
     @staticmethod
@@ -73,10 +75,9 @@ class WordEncoder(Encoder):
             and not any(added[flag] for added in parts["added_tokens"] for flag in ("lstrip", "rstrip", "single_word"))
         )
 
-    @staticmethod
-    def _last_spaces(texts: Texts) -> np.ndarray:
-        """Mark each space or line feed that stands before something surely not white space."""
-        solid = (texts.data > ord(" ")) & ~texts.among(_SPACE_LEADS)
+    def _last_spaces(self, texts: Texts) -> np.ndarray:
+        """Mark each space or line feed before something that is surely neither white space nor an added token."""
+        solid = (texts.data > ord(" ")) & ~texts.among(self._doubtful_leads)
         solid[texts.offsets[:-1][np.diff(texts.offsets) > 0]] = False
         return texts.among(b" \n") & np.roll(solid, -1)
 

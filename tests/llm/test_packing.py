@@ -11,7 +11,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -60,6 +60,7 @@ def assert_tight(packed, capacity):
 
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(AWKWARD), max_size=12).map("".join), min_size=1, max_size=5))
+@example(["\n\n<|endoftext|>"])
 def test_encoding_word_by_word_changes_no_id(texts):
     ids, offsets = word_encoder().encode(Texts.of(pa.array(texts)))
     expected = [tokenizer().encode(text, add_special_tokens=False).ids for text in texts]
