@@ -19,7 +19,7 @@ _PRIOR_CASES = 20
 def _calendar(starts: DataFrame, first: int, end: int, zone: str) -> DataFrame:
     """Every half hour of a span with its number of ``cases``, local ``weekday`` and ``time_of_day``."""
     local = period_number(F.from_utc_timestamp(period_start(F.col("slot"), HALF_HOUR), zone), HALF_HOUR)
-    slots = starts.sparkSession.range(first, end, numPartitions=1).toDF("slot").join(starts, "slot", "left").fillna(0)
+    slots = starts.sparkSession.range(first, end).toDF("slot").join(starts, "slot", "left").fillna(0)
     return slots.withColumns(
         {"weekday": floor_divide(local, _SLOTS_PER_DAY) % 7, "time_of_day": local % _SLOTS_PER_DAY}
     )
@@ -29,27 +29,29 @@ def forecast_starts(
     summaries: DataFrame,
     cut_off: datetime,
     horizon: timedelta = timedelta(days=4),
-    memory: timedelta = timedelta(weeks=8),
+    half_life: timedelta = timedelta(weeks=8),
     zone: str = LOCAL_ZONE,
 ) -> DataFrame:
     """Forecast and actual case starts for each half hour of the ``horizon`` after ``cut_off``.
 
-    The forecast rests only on the starts within ``memory`` before the cut-off.
+    The forecast rests on all starts before the cut-off. One that is ``half_life`` older counts half as much.
     """
     slot = period_number(F.col("started_at"), HALF_HOUR).alias("slot")
     starts = stored(summaries.dropna(subset=["started_at"]).groupBy(slot).agg(F.count("*").alias("cases")))
     now = int(cut_off.timestamp() // HALF_HOUR.total_seconds())
-    earliest = starts.where(F.col("slot").between(now - memory // HALF_HOUR, now - 1)).agg(F.min("slot")).first()[0]
-    history = _calendar(starts, now if earliest is None else earliest, now, zone)
+    earliest = starts.where(F.col("slot") < now).agg(F.min("slot")).first()[0]
+    recency = F.pow(0.5, (now - F.col("slot")) / (half_life / HALF_HOUR))
+    history = _calendar(starts, now if earliest is None else earliest, now, zone).withColumn("recency", recency)
 
     smoothing = F.map_from_arrays(F.lit(list(_SMOOTHING)), F.lit(list(_SMOOTHING.values())))
     curve = (
-        history.select("time_of_day", "cases", F.explode(smoothing).alias("shift", "weight"))
+        history.select("time_of_day", "cases", "recency", F.explode(smoothing).alias("shift", "share"))
+        .withColumn("weight", F.col("recency") * F.col("share"))
         .groupBy(F.pmod(F.col("time_of_day") + F.col("shift"), F.lit(_SLOTS_PER_DAY)).alias("time_of_day"))
         .agg((F.sum(F.col("cases") * F.col("weight")) / F.sum("weight")).alias("usual"))
     )
-    factor = (F.sum("cases") + _PRIOR_CASES) / (F.sum("usual") + _PRIOR_CASES)
-    weekdays = history.join(curve, "time_of_day").groupBy("weekday").agg(factor.alias("factor"))
+    seen, usual = (F.sum(F.col(name) * F.col("recency")) + _PRIOR_CASES for name in ("cases", "usual"))
+    weekdays = history.join(curve, "time_of_day").groupBy("weekday").agg((seen / usual).alias("factor"))
 
     ahead = (
         _calendar(starts, now, now + horizon // HALF_HOUR, zone)

@@ -1,48 +1,75 @@
-"""Grouping conversations into typical journeys by the set of blocks that they visit."""
+"""Grouping conversations into typical journeys by the set of blocks that they visit.
+
+This is k-means over the real block names, by joins and sums, on the distinct journeys weighted by their
+cases. It starts with one cluster, and while any is unused, the journey that costs most founds it. Distances
+are whole multiples of a small unit, so that their sums are exact and no partitioning can change a result.
+"""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chattrail.operators.groups import join_groups
 from chattrail.plans.blocks import block_named
 from chattrail.plans.events import is_timed
-from chattrail.workspace import stored, stored_and_counted
+from chattrail.workspace import Relay, stored
 
-# Block names are hashed to this many features, which bounds both a case's vector and the model.
-_FEATURES = 2**13
+_ONE = 2**40
+_MAX_PASSES = 100
+# Passes end once they lower the total distance by less than this share.
+_SETTLED = 1e-4
 
 
-def _assign(visited: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """Run k-means on the distinct journeys, each weighted by its number of cases."""
-    journey = F.sort_array(F.collect_set(F.pmod(F.hash("block"), F.lit(_FEATURES))))
-    cases, size = stored_and_counted(visited.groupBy("case_id").agg(journey.alias("journey")))
-    if not size:
-        return cases.select("case_id", F.lit(0).alias("cluster_no"))
-    vectors = HashingTF(inputCol="journey", outputCol="features", numFeatures=_FEATURES, binary=True)
-    journeys = stored(cases.groupBy("journey").count().sortWithinPartitions("journey"))
-    k_means = KMeans(k=clusters, seed=seed, weightCol="count", predictionCol="cluster_no", solver="row")
-    model = k_means.fit(vectors.transform(journeys))
-    return model.transform(vectors.transform(cases)).select("case_id", "cluster_no")
+def _distances(visits: DataFrame, members: DataFrame, sizes: dict[int, int], tables: Relay) -> DataFrame:
+    """For each journey, its ``distances`` to the means of all clusters, as pairs of distance and cluster.
 
+    For a 0/1 vector x and a mean m, the squared distance is the sum of m² over all blocks plus the sum of
+    1 - 2m over the blocks in x.
+    """
+    shares = {
+        f"mean_{cluster}": F.sum(F.when(F.col("cluster_no") == cluster, F.col("cases")).otherwise(0)) / size
+        for cluster, size in sizes.items()
+    }
+    by_block = visits.join(members.select("journey", "cluster_no"), "journey").groupBy("block")
+    means = tables.store(by_block.agg(*(share.alias(name) for name, share in shares.items())))
+    norms = means.agg(*(F.sum(F.floor(F.col(name) ** 2 * _ONE)) for name in shares)).first()
+    pairs = (
+        F.struct((norm + F.sum(F.floor((1 - 2 * F.col(name)) * _ONE))).alias("distance"), F.lit(cluster).alias("to"))
+        for cluster, name, norm in zip(sizes, shares, norms)
+    )
+    return visits.join(means, "block").groupBy("journey", "cases").agg(F.array(*pairs).alias("distances"))
 
-def cluster_journeys(events: DataFrame, clusters: int = 8, seed: int = 0) -> DataFrame:
-    """Each case's cluster, and its squared distance from the cluster's mean.
 
-    Distances are exact, over the real block names. For a 0/1 vector x and a mean m, the squared
-    distance is the sum of m² over all blocks plus the sum of 1 - 2m over the blocks in x.
-    """
+def _cluster(visits: DataFrame, clusters: int) -> DataFrame:
+    """Each journey's ``cluster_no`` and ``distance``, given its ``cases`` and one row per ``block``."""
+    means, passes = Relay(), Relay()
+    members = visits.select("journey", "cases", F.lit(0).alias("cluster_no"), F.lit(0).alias("distance")).distinct()
+    cost, before, is_settled = F.col("distance").cast("decimal(19, 0)") * F.col("cases"), None, False
+    for remaining in reversed(range(_MAX_PASSES)):
+        sizes = dict(members.groupBy("cluster_no").sum("cases").collect())
+        if not sizes:
+            return members
+        measured = _distances(visits, members, sizes, means)
+        if is_settled or not remaining:
+            own = F.filter("distances", lambda pair: pair["to"] == F.col("cluster_no"))[0]["distance"]
+            return measured.join(members.select("journey", "cluster_no"), "journey").withColumn("distance", own)
+        nearest = measured.select("journey", "cases", F.array_min("distances").alias("nearest"))
+        members = passes.store(nearest.selectExpr("journey", "cases", "nearest.to AS cluster_no", "nearest.distance"))
+        used, total, (worst_cost, worst) = members.agg(
+            F.collect_set("cluster_no"), F.sum(cost), F.max(F.struct(cost, "journey"))
+        ).first()
+        if (unused := set(range(clusters)) - set(used)) and worst_cost > 0:
+            founded = F.when(F.col("journey") == worst, min(unused)).otherwise(F.col("cluster_no"))
+            members, before = members.withColumn("cluster_no", founded), None
+        else:
+            is_settled, before = before is not None and float(before - total) <= _SETTLED * float(before), total
+
+
+def cluster_journeys(events: DataFrame, clusters: int = 8) -> DataFrame:
+    """Each case's cluster, and its squared distance from the mean of that cluster's cases."""
     visited = stored(events.where(is_timed()).select("case_id", block_named().alias("block")).dropna().distinct())
-    members = stored(_assign(visited, clusters, seed))
-    placed = visited.join(members, "case_id")
-    sizes = members.groupBy("cluster_no").agg(F.count("*").alias("size"))
-    counts = placed.groupBy("cluster_no", "block").count().join(sizes, "cluster_no")
-    means = stored(counts.selectExpr("cluster_no", "block", "count / size AS mean"))
-    own = placed.join(means, ["cluster_no", "block"]).groupBy("case_id", "cluster_no").agg(
-        F.count("*").alias("blocks_visited"), F.sum(1 - 2 * F.col("mean")).alias("own")
-    )
-    shared = means.groupBy("cluster_no").agg(F.sum(F.col("mean") ** 2).alias("shared"))
-    return join_groups(own, shared, ["cluster_no"]).selectExpr(
-        "case_id", "blocks_visited", "cluster_no", "greatest(own + shared, 0) AS squared_distance"
-    )
+    fingerprint = F.concat_ws("/", *(F.bit_xor(F.xxhash64(F.lit(seed), "block")) for seed in range(2)))
+    cases = stored(visited.groupBy("case_id").agg(fingerprint.alias("journey"), F.count("*").alias("blocks_visited")))
+    examples = cases.groupBy("journey").agg(F.min("case_id").alias("case_id"), F.count("*").alias("cases"))
+    members = _cluster(stored(examples.join(visited, "case_id").drop("case_id")), clusters)
+    distance = F.greatest(F.col("distance") / _ONE, F.lit(0.0)).alias("squared_distance")
+    return join_groups(cases, members, ["journey"]).select("case_id", "blocks_visited", "cluster_no", distance)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chattrail.operators.groups import join_groups
-from chattrail.workspace import stored, stored_and_counted
+from chattrail.workspace import Relay, stored
 
 FORWARD, BACKWARD = "forward", "backward"
 
@@ -51,9 +51,10 @@ def _pass_labels(labels: DataFrame, links: DataFrame, handed_on: Column) -> Data
 
 def _settle(labels: DataFrame, links: DataFrame, handed_on: Column) -> DataFrame:
     """Pass labels on until none changes; one row per node, with its ``forward`` and ``backward`` label."""
-    changing = True
+    passes, changing = Relay(), True
     while changing:
-        labels, changing = stored_and_counted(_pass_labels(labels, links, handed_on), F.col("changed"))
+        labels = passes.store(_pass_labels(labels, links, handed_on))
+        changing = labels.where("changed").count()
     return labels.groupBy("node").agg(
         *(F.min(F.when(F.col("way") == way, F.col("label"))).alias(way) for way in (FORWARD, BACKWARD))
     )
@@ -97,11 +98,12 @@ def strong_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     rest of the graph into independent pieces.
     """
     leaders = nodes.selectExpr("node", "node AS leader").limit(0)
+    edge_tables, link_tables = Relay(), Relay()
     for seed in count():
-        edges, remaining = stored_and_counted(edges.where("src != dst").select("src", "dst"))
-        if not remaining:
+        edges = edge_tables.store(edges.where("src != dst").select("src", "dst"))
+        if not edges.count():
             return _named_groups(nodes, leaders)
-        links = stored(_links(edges, BACKWARD))
+        links = link_tables.store(_links(edges, BACKWARD))
         labels = _settle(_own_labels(links, seed), links, F.col("label"))
         leaders = leaders.union(labels.where("forward = backward").select("node", "forward.node"))
         pieces = labels.where("forward != backward").select("node", F.struct(FORWARD, BACKWARD))
@@ -114,10 +116,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Each pass merges every node into a random leader nearby and goes on with the graph of leaders.
     That shrinks by a steady factor, so a chain of n nodes takes about log n passes.
     """
-    merges = []
+    merges, link_tables = [], Relay()
     for seed in count():
-        links, remaining = stored_and_counted(_links(edges.where("src != dst"), FORWARD))
-        if not remaining:
+        links = link_tables.store(_links(edges.where("src != dst"), FORWARD))
+        if not links.count():
             break
         labels = _pass_labels(_own_labels(links, seed), links, F.col("label"))
         merges.append(stored(labels.selectExpr("node", "label.node AS leader")))

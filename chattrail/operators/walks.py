@@ -3,11 +3,12 @@
 The answers solve a linear system with one equation per node. Stepping it forward with joins would
 take as many passes as the longest likely walk, and a probe can circle for millions of moves. So nodes
 are dealt into groups of bounded size, the busiest together, and each task solves its group exactly
-given the current values of the others (block Jacobi iteration).
+given the current values of the others (block Jacobi iteration). A graph of any size starts out in several
+groups, which grow only if a tight cycle turns out to straddle them.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import cycle
 
 import numpy as np
@@ -16,12 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chattrail.operators.graphs import connected_components
-from chattrail.workspace import stored, stored_and_counted
+from chattrail.workspace import Relay, stored, stored_and_counted
 
 # A task holds a square matrix with about this many rows: 128 MB.
 NODES_PER_TASK = 4000
+MAX_PASSES = 500
 
 _CLUSTERS_PER_TASK = 10
+# Groups grow if so many passes in a row do not cut what is unfinished to a tenth.
+_PATIENCE = 2
 # The chance that a walk has not yet been followed to its end, below which the values are final.
 _TOLERANCE = 1e-12
 
@@ -38,9 +42,7 @@ def _solve_group(values: list[str], terms: pd.DataFrame) -> pd.DataFrame:
 
 def _deal_to_tasks(nodes: DataFrame, moves: DataFrame, nodes_per_task: int) -> DataFrame:
     """Add each node's ``task``. The busiest share one, and small clusters among the others stay together."""
-    task_count = math.ceil(nodes.count() / nodes_per_task)
-    if task_count <= 1:
-        return nodes.withColumn("task", F.lit(0))
+    task_count = nodes.count() // nodes_per_task + 1
     busiest = nodes.orderBy(F.desc("weight"), "node").limit(nodes_per_task)
     others = stored(nodes.join(busiest, "node", "left_anti").select("node"))
     between_others = moves.join(others.toDF("src"), "src").join(others.toDF("dst"), "dst")
@@ -75,18 +77,31 @@ def _improve(state: DataFrame, placed: DataFrame) -> DataFrame:
     return terms.groupBy("task").applyInPandas(lambda group: _solve_group(values, group), schema)
 
 
-def walk_endings(moves: DataFrame, endings: Sequence[str], nodes_per_task: int = NODES_PER_TASK) -> DataFrame:
+def _groupings(nodes: DataFrame, moves: DataFrame, limit: int) -> Iterator[DataFrame]:
+    """A cycle that straddles two tasks settles slowly, so two different groupings take turns."""
+    return cycle(stored(_placed_moves(moves, _deal_to_tasks(nodes, moves, size))) for size in (limit, -(-limit // 3)))
+
+
+def walk_endings(
+    moves: DataFrame, endings: Sequence[str], nodes_per_task: int = NODES_PER_TASK, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """For each ``node``: its total ``weight``, the chance of each ending, and the expected ``length`` in nodes.
 
     ``moves`` has one row for each ``src`` and either ``dst`` or ``ending``, with the ``weight`` of that
-    choice. Some ending must be reachable from every node.
+    choice. Some ending must be reachable from every node. Values that have not settled are never given.
     """
     nodes, size = stored_and_counted(moves.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("weight")))
-    # A tight cycle that straddles two tasks settles slowly, so two different groupings take turns.
-    limits = [nodes_per_task] if size <= nodes_per_task else [nodes_per_task, math.ceil(nodes_per_task / 3)]
-    groupings = cycle([stored(_placed_moves(moves, _deal_to_tasks(nodes, moves, limit))) for limit in limits])
     zeros = (F.lit(0.0).alias(name) for name in (*endings, "length"))
-    state, unsettled = nodes.select("node", *zeros, F.lit(1.0).alias("unfinished")), True
-    while unsettled:
-        state, unsettled = stored_and_counted(_improve(state, next(groupings)), F.col("unfinished") > _TOLERANCE)
-    return nodes.join(state.drop("unfinished"), "node")
+    state, passes = nodes.select("node", *zeros, F.lit(1.0).alias("unfinished")), Relay()
+    limit = min(nodes_per_task, size // 2 + 1)
+    groupings, totals = _groupings(nodes, moves, limit), [size]
+    for _ in range(max_passes):
+        state = passes.store(_improve(state, next(groupings)))
+        worst, total = state.agg(F.max("unfinished"), F.sum("unfinished")).first()
+        if not worst or worst <= _TOLERANCE:
+            return nodes.join(state.drop("unfinished"), "node")
+        totals.append(total)
+        if len(totals) > _PATIENCE and 10 * total > totals[-1 - _PATIENCE] and limit < min(nodes_per_task, size):
+            limit = min(nodes_per_task, math.ceil(1.5 * limit))
+            groupings, totals = _groupings(nodes, moves, limit), [total]
+    raise RuntimeError(f"after {max_passes} passes, a share of {worst:.2g} of some node's walks has still not ended")

@@ -183,3 +183,11 @@ def test_walks_split_over_tasks_reach_the_exact_limit(spark):
         frame(spark, moves, "src string, dst string, ending string, weight bigint"), ["good", "bad"], nodes_per_task=2
     )
     assert np.allclose([row[2:] for row in sorted(rows_of(found))], expected, rtol=1e-9)
+
+
+def test_a_tight_cycle_is_taken_into_one_task_or_else_reported(spark):
+    circle = [(str(node), str((node + 1) % 3), None, 10**6) for node in range(3)]
+    moves = frame(spark, [*circle, ("0", None, "good", 1)], "src string, dst string, ending string, weight bigint")
+    assert [row.good for row in walk_endings(moves, ["good"]).collect()] == pytest.approx([1, 1, 1])
+    with pytest.raises(RuntimeError, match="still not ended"):
+        walk_endings(moves, ["good"], nodes_per_task=2, max_passes=3)
