@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from chattrail.functions.json_values import JsonDocument
-from chattrail.functions.logic import once
+from chattrail.functions.logic import with_costly
 from chattrail.session import configure
 
 _JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
@@ -42,7 +42,7 @@ def response_field_profile(events: DataFrame) -> DataFrame:
     response = F.col("int_response_raw")
     body = JsonDocument(response, F.col("body"))
     shapes = (
-        events.withColumn("body", once(JsonDocument.parse(response)))
+        with_costly(events, body=JsonDocument.parse(response))
         .where(body.is_object())
         .groupBy("int_nombre", body.type_of())
         .agg(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from chattrail.functions.logic import all_of, once
+from chattrail.functions.logic import all_of, with_costly
 from chattrail.functions.text import character_grams, digest, mask_numbers
 from chattrail.operators.groups import join_groups
 from chattrail.schemas import LINE_KEY
@@ -40,7 +40,7 @@ def _label_inline(records: DataFrame, rules: Sequence[Row]) -> DataFrame:
     text = F.col("msg_text")
     matches = F.array(*(all_of(text.contains(needle) for needle in rule.needles) for rule in rules))
     first = F.array_position("_matches", True).cast("int") - 1
-    return records.withColumn("_matches", once(F.when(text.isNotNull(), matches))).withColumns(
+    return with_costly(records, _matches=F.when(text.isNotNull(), matches)).withColumns(
         {
             "rule_id": F.get(F.lit([rule.rule_id for rule in rules]), first).cast("bigint"),
             "rule_label": F.get(F.lit([rule.rule_label for rule in rules]), first).cast("string"),

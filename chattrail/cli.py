@@ -7,14 +7,20 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from importlib import import_module
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from chattrail.jobs import backfill, exports, rebuild, repair
+from chattrail.jobs import backfill, erasure, exports, rebuild, repair, upkeep
+from chattrail.models import abandonment
+from chattrail.models import routing as routing_model
 from chattrail.operators.expectations import Tally
+from chattrail.queries.flow import MAIN_MENU
 from chattrail.session import build_session
 from chattrail.sources.envelopes import EXECUTOR_FILES, LandingFolder
-from chattrail.streaming import blocks, cases, layers, monitors, routing
+from chattrail.streaming import blocks, cases, layers, monitors, quality, routing, scoring
 from chattrail.streaming.job import StreamJob
+from chattrail.streaming.live import LiveChain
 from chattrail.warehouse import Warehouse
 
 Report = dict[str, object]
@@ -22,6 +28,7 @@ Report = dict[str, object]
 _STREAMS = {
     "categories": routing.fan_out_categories,
     "distinct-messages": routing.drop_resent,
+    "quality-counts": quality.quality_counts,
     "half-hour-counts": monitors.half_hour_counts,
     "error-rate-alerts": monitors.error_rate_alerts,
     "call-error-pairs": monitors.call_error_pairs,
@@ -41,16 +48,25 @@ def _quality(counts: dict[str, Tally]) -> Report:
     return {rule: tally._asdict() for rule, tally in counts.items()}
 
 
+def _print_quality(counts: dict[str, Tally]) -> None:
+    print(json.dumps(_quality(counts)), flush=True)
+
+
 def _run_stream(job: StreamJob, every: str | None) -> Report:
-    if not every:
-        return _quality(job.catch_up())
-    job.start(every).awaitTermination()
-    return {}
+    for counts in job.follow(every):
+        if every:
+            _print_quality(counts)
+    return _quality(job.quality.tallies())
 
 
 def _chain(spark: SparkSession, args: argparse.Namespace) -> Report:
-    """Bring the bronze, parsed, enriched and fact tables up to date with a landing folder."""
-    return _quality(layers.run_chain(*_folders(spark, args), args.progress, args.files_per_batch))
+    """Bring the bronze, parsed, enriched and fact tables up to date with a landing folder, or keep them so."""
+    if not args.every:
+        return _quality(layers.run_chain(*_folders(spark, args), args.progress, args.files_per_batch))
+    (every,) = spark.range(1).select(F.expr(f"INTERVAL {args.every}")).first()
+    with LiveChain(*_folders(spark, args), args.progress, every, args.files_per_batch, _print_quality) as job:
+        job.wait()
+    return _quality(job.tallies())
 
 
 def _one_step(spark: SparkSession, args: argparse.Namespace) -> Report:
@@ -72,9 +88,46 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> Report:
 
 def _settle(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Catch up with a landing folder, then correct the blocks that late lines left wrong in some days' facts."""
-    counts = _chain(spark, args)
-    repair.settle_fact_days(Warehouse(spark, args.output), *map(str, args.days))
-    return counts
+    landing, warehouse = _folders(spark, args)
+    counts = layers.run_chain(landing, warehouse, args.progress, args.files_per_batch)
+    repair.settle_fact_days(warehouse.parsed.read(), warehouse.facts, args.days)
+    return _quality(counts)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> Report:
+    """Erase from the output warehouse the conversations of the users whose ids the input lists, one per line."""
+    users = spark.read.text(args.input).toDF("user_id").where("user_id != ''")
+    return dict(erasure.erase_users(Warehouse(spark, args.output), users).groupBy("layer").sum("rows_erased").collect())
+
+
+def _upkeep(spark: SparkSession, args: argparse.Namespace) -> Report:
+    """Merge the small files of the fact table's closed days, and retire the days past retention."""
+    facts = Warehouse(spark, args.output).facts
+    days = upkeep.tidy_facts(facts, args.keep_from, args.open_from, args.file_mb * 2**20)
+    return dict(days.groupBy("action").count().collect())
+
+
+def _train(spark: SparkSession, args: argparse.Namespace) -> Report:
+    """Train a model on the parsed events of the input warehouse, and save it to a new output folder."""
+    events = Warehouse(spark, args.input).parsed.read()
+    if args.kind == "abandonment":
+        model = abandonment.train(abandonment.decision_points(events), args.output)
+    else:
+        model = routing_model.train(routing_model.routed_requests(events, MAIN_MENU), args.output)
+    return {"saved_to": model and args.output}
+
+
+def _score(spark: SparkSession, args: argparse.Namespace) -> Report:
+    """Stream the input warehouse's bronze table through a saved abandonment model."""
+    lines, warehouse = Warehouse(spark, args.input).bronze.read_stream(), Warehouse(spark, args.output)
+    return _run_stream(scoring.abandonment_scores(lines, warehouse, f"{args.progress}/scores", args.model), args.every)
+
+
+def _route(spark: SparkSession, args: argparse.Namespace) -> Report:
+    """Route typed requests, one per line of the input, with a saved routing model into a new Parquet table."""
+    texts, path = spark.read.text(args.input).toDF("input_text"), f"{args.output}/routed_requests"
+    routing_model.route(PipelineModel.load(args.model), texts).write.parquet(path)
+    return {"written_to": path}
 
 
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> Report:
@@ -112,6 +165,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> Report:
     return {"written_to": path}
 
 
+def _day(text: str) -> str:
+    return date.fromisoformat(text).isoformat()
+
+
 def _named_query(name: str) -> Callable:
     module, _, function = name.partition(".")
     try:
@@ -127,24 +184,35 @@ _OPTIONS = {
     "--name-filter": {"default": EXECUTOR_FILES, "help": "glob for file names (%(default)s)"},
     "--files-per-batch": {"type": int, "default": layers.FILES_PER_BATCH, "help": "micro-batch size (%(default)s)"},
     "--every": {"help": 'keep running, and look for new input this often, such as "1 minute"'},
-    "--days": {"required": True, "nargs": 2, "type": date.fromisoformat, "help": "first and last local day"},
+    "--days": {"required": True, "nargs": "+", "type": _day, "help": "local days, such as 2025-03-04"},
+    "--keep-from": {"required": True, "type": _day, "help": "first local day to keep"},
+    "--open-from": {"required": True, "type": _day, "help": "first local day that still grows"},
+    "--file-mb": {"type": int, "default": upkeep.TARGET_FILE_BYTES // 2**20, "help": "file size (%(default)s)"},
+    "--model": {"required": True, "help": "folder of a saved model"},
+    "kind": {"choices": ("abandonment", "routing")},
     "--readable-tooltips": {"action": "store_true", "help": "flatten payloads in the tooltip columns"},
     "name": {"choices": _STREAMS},
     "query": {"type": _named_query, "help": "module and name, such as flow.block_visits"},
 }
-_LANDING_STREAM = ("--name-filter", "--progress", "--files-per-batch")
+_IN_OUT = ("--input", "--output")
+_LANDING_STREAM = (*_IN_OUT, "--name-filter", "--progress", "--files-per-batch")
 _JOBS = {
-    "chain": (_chain, *_LANDING_STREAM),
+    "chain": (_chain, *_LANDING_STREAM, "--every"),
     "settle": (_settle, *_LANDING_STREAM, "--days"),
     "one-step": (_one_step, *_LANDING_STREAM, "--every"),
-    "stream": (_stream, "name", "--progress", "--every"),
-    "rebuild": (_rebuild, "--name-filter", "--readable-tooltips"),
-    "quarantine": (_quarantine, "--name-filter"),
-    "export": (_export,),
-    "master": (_master,),
-    "text-to-master": (_text_to_master,),
-    "backfill": (_backfill,),
-    "query": (_query, "query"),
+    "stream": (_stream, *_IN_OUT, "name", "--progress", "--every"),
+    "rebuild": (_rebuild, *_IN_OUT, "--name-filter", "--readable-tooltips"),
+    "quarantine": (_quarantine, *_IN_OUT, "--name-filter"),
+    "erase": (_erase, *_IN_OUT),
+    "upkeep": (_upkeep, "--output", "--keep-from", "--open-from", "--file-mb"),
+    "export": (_export, *_IN_OUT),
+    "master": (_master, *_IN_OUT),
+    "text-to-master": (_text_to_master, *_IN_OUT),
+    "backfill": (_backfill, *_IN_OUT),
+    "train": (_train, *_IN_OUT, "kind"),
+    "score": (_score, *_IN_OUT, "--model", "--progress", "--every"),
+    "route": (_route, *_IN_OUT, "--model"),
+    "query": (_query, *_IN_OUT, "query"),
 }
 
 
@@ -153,7 +221,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, (run, *options) in _JOBS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        for option in ("--input", "--output", *options):
+        for option in options:
             command.add_argument(option, **_OPTIONS[option])
         command.set_defaults(run=run)
     commands.choices["one-step"].set_defaults(files_per_batch=blocks.ONE_STEP_FILES_PER_BATCH)

@@ -1,17 +1,26 @@
 """Folder operations on whichever file system Spark reaches a path through."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from itertools import accumulate
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-_HIDDEN = ("_", ".")
+# Where jobs keep files that no longer belong to their output. The library never empties it.
+RETIRED = "_retired"
+
 _MOVES_PER_THREAD = 100
 _MAX_THREADS = 64
 
 
+def _is_hidden(name: str) -> bool:
+    """Whether Spark passes over a file or folder of this name."""
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
+
 class Folder:
     """A folder on shared storage. Names given to its methods are relative to it."""
 
@@ -30,6 +39,10 @@ class Folder:
         """The folder's full, percent-encoded address."""
         return self._root.toUri().toString()
 
+    @property
+    def ascii_uri(self) -> str:
+        return self._root.toUri().toASCIIString()
+
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
@@ -43,51 +56,81 @@ class Folder:
     def has_data(self) -> bool:
         return self.exists() and not self.is_smaller_than(1)
 
-    def holds_only(self, prefix: str) -> bool:
-        """Whether every entry that Spark would read has a name with this prefix."""
+    def names(self) -> list[str]:
+        """The entries that Spark would read, sorted."""
         entries = self._files.listStatus(self._root) if self.exists() else ()
-        return all(entry.getPath().getName().startswith((prefix, *_HIDDEN)) for entry in entries)
+        return sorted(name for entry in entries if not _is_hidden(name := entry.getPath().getName()))
 
-    def write_note(self, name: str, text: str) -> None:
-        """Create a small text file that appears whole or not at all."""
+    def holds_only(self, prefix: str) -> bool:
+        return all(name.startswith(prefix) for name in self.names())
+
+    def file_sizes(self, below: str = "") -> dict[str, int]:
+        """The bytes of each data file at any depth, of the whole folder or ``below`` one of its folders."""
+        found = self._walk(self._at(below), below and f"{below}/") if self.exists(below) else ()
+        return {name: status.getLen() for name, status in found}
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file that appears whole or not at all."""
         draft = self._at(f"{name}.draft")
         stream = self._files.create(draft, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self._move(draft, self._at(name))
 
-    def read_note(self, name: str) -> str:
+    def read_bytes(self, name: str) -> bytes:
         stream = self._files.open(self._at(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def move_data_files_to(self, target: "Folder", rename: Callable[[str], str] = str) -> None:
-        """Move every data file to the same relative place under ``target``, or to where ``rename`` says."""
-        names = {name: rename(name) for name, _ in self._walk(self._root, "")}
-        for parent in {name.rpartition("/")[0] for name in names.values()}:
-            target.create(parent)
-        with ThreadPoolExecutor(min(_MAX_THREADS, 1 + len(names) // _MOVES_PER_THREAD)) as pool:
-            list(pool.map(lambda name: self._move(self._at(name), target._at(names[name])), names))
+    def write_note(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def read_note(self, name: str) -> str:
+        return self.read_bytes(name).decode()
+
+    def settle_note(self, name: str, first_text: Callable[[], str]) -> str:
+        """The text of a note, which is written if there is none yet and never changes afterwards."""
+        if not self.exists(name):
+            self.write_note(name, first_text())
+        return self.read_note(name)
+
+    def rename(self, renames: Iterable[Sequence[str]]) -> None:
+        """Give entries new names. Those that are gone already are passed over, so a stopped call can be repeated."""
+
+        def rename_one(names: Sequence[str]) -> None:
+            source, target = map(self._at, names)
+            if self._files.exists(source):
+                self._move(source, target)
+
+        renames = list(renames)
+        for parent in {new.rpartition("/")[0] for _, new in renames}:
+            self.create(parent)
+        with ThreadPoolExecutor(min(_MAX_THREADS, 1 + len(renames) // _MOVES_PER_THREAD)) as pool:
+            list(pool.map(rename_one, renames))
 
     def _move(self, source, target) -> None:
         """Rename a file. Some file systems must be told to replace an earlier one of the same name."""
-        if self._files.exists(target):
-            options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
-            options[0] = self._hadoop.Options.Rename.OVERWRITE
-            self._hadoop.FileUtil.rename(self._files, source, target, options)
-        elif not self._files.rename(source, target):
-            raise OSError(f"could not move {source} to {target}")
+        with suppress(Py4JJavaError):
+            if self._files.rename(source, target):
+                return
+        options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+        options[0] = self._hadoop.Options.Rename.OVERWRITE
+        # On a mounted file system, such a rename overlooks the checksum that lies beside each file.
+        checksums = [self._path(path.getParent(), f".{path.getName()}.crc") for path in (source, target)]
+        if self._files.exists(checksums[0]):
+            self._hadoop.FileUtil.rename(self._files, *checksums, options)
+        self._hadoop.FileUtil.rename(self._files, source, target, options)
 
     def _walk(self, path, prefix: str) -> Iterator[tuple[str, object]]:
         listing = self._files.listStatusIterator(path)
         while listing.hasNext():
             status = listing.next()
             name = status.getPath().getName()
-            if name.startswith(_HIDDEN):
+            if _is_hidden(name):
                 continue
             if status.isDirectory():
                 yield from self._walk(status.getPath(), f"{prefix}{name}/")

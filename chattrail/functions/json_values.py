@@ -11,6 +11,10 @@ from chattrail.functions.logic import let
 
 _BROKEN = "_broken"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _BROKEN}
+# The next string, if it is well formed, and all that leads up to it.
+_NEXT_STRING = r'\G([^"]*+)"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+# No text this short can hold a name or a string that is too long for Spark's parser.
+_SAFE_BYTES = 50_000
 
 
 def read_fields(text: Column, fields: str) -> Column:
@@ -32,6 +36,12 @@ def read_whole_object(text: Column, fields: str) -> Column:
     )
 
 
+def is_json(text: Column) -> Column:
+    """Whether a text is exactly one JSON value. Spark's parser limits strings, so it is shown long texts without."""
+    hollow = F.when(F.octet_length(text) <= _SAFE_BYTES, text).otherwise(F.regexp_replace(text, _NEXT_STRING, '$1""'))
+    return JsonDocument(hollow, JsonDocument.parse(hollow)).is_valid()
+
+
 class JsonDocument:
     """Typed access to a text that should be exactly one JSON value."""
 

@@ -4,7 +4,7 @@ import operator
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -27,16 +27,25 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
 
 
+def is_among(name: str, texts: Iterable[str]) -> Column:
+    """``isin`` for a long list, which is handed to Spark in one call instead of one per text."""
+    listed = ", ".join(f"string(X'{text.encode().hex()}')" for text in texts)
+    return F.expr(f"{name} IN ({listed})" if listed else "false")
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
     return F.transform(F.array(value), use)[0]
 
 
-def once(costly: Column) -> Column:
-    """Have a projected column computed once per row, however often later steps use it.
+def with_costly(rows: DataFrame, **columns: Column) -> DataFrame:
+    """``withColumns`` for values that must be computed once per row, however often later steps use them.
 
-    Spark pushes filters below projections by copying the projected expression into them, which
-    would repeat a JSON parse for every test on its result. It leaves alone any expression that
-    looks at the partition id. The value is unchanged, and an unused column is still pruned.
+    Spark pushes filters below projections by copying the projected expression into them, which would repeat
+    a JSON parse for every test on its result. An unpivot of a single group of columns changes no row, but
+    stops the filters on those columns. Filters on all others still reach the scan, and unused ones are pruned.
     """
-    return F.when(F.spark_partition_id() >= 0, costly)
+    inputs = {f"_costly_{name}": column for name, column in columns.items()}
+    unpivot = f"UNPIVOT INCLUDE NULLS (({', '.join(columns)}) FOR _group IN (({', '.join(inputs)})))"
+    staged = rows.withColumns(inputs).drop(*columns)
+    return rows.sparkSession.sql(f"SELECT * EXCEPT (_group) FROM {{staged}} {unpivot}", staged=staged)

@@ -1,11 +1,11 @@
 """One-line tooltips for request and response payloads.
 
 Tooltips list members in the order in which they were written, at every depth. Spark's own type for
-JSON of unknown shape sorts keys, so this step runs in Python, on Arrow batches.
+JSON of unknown shape sorts keys, so payloads that look like objects, and only those, are read in Python.
 """
 
 import json
-import re
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -15,7 +15,6 @@ from pyspark.sql.types import StringType
 from chattrail.functions.text import single_line
 from chattrail.vocabulary import TOOLTIP_SEPARATOR
 
-_OUTER_BRACES = re.compile(r"\A\{|\}\Z")
 _QUOTED_COMMAS = ('","', '", "', "','")
 
 
@@ -29,23 +28,28 @@ def _member_items(key: str, value: object) -> list[str]:
     return [f"{key}:", *(f"   - {name}: {inner}" for name, inner in value.items())]
 
 
-def _flatten(payload: str) -> str:
+def _flatten(payload: str) -> bytes | None:
     try:
         members = json.loads(payload, parse_constant=_reject_constant).items()
-    except (ValueError, AttributeError, RecursionError):
-        text = _OUTER_BRACES.sub("", payload)
-        for comma in _QUOTED_COMMAS:
-            text = text.replace(comma, comma[0] + TOOLTIP_SEPARATOR + comma[-1])
-        return text
-    return TOOLTIP_SEPARATOR.join(item for member in members for item in _member_items(*member))
+    except (ValueError, RecursionError):
+        return None
+    items = (item for member in members for item in _member_items(*member))
+    # An escape for half of a surrogate pair is valid JSON but has no UTF-8 form.
+    return TOOLTIP_SEPARATOR.join(items).encode(errors="replace")
 
 
 @F.arrow_udf(StringType())
 def _flatten_batch(payloads: pa.Array) -> pa.Array:
-    # An escape for half of a surrogate pair is valid JSON but has no UTF-8 form.
-    return pa.array([_flatten(text or "").encode(errors="replace") for text in payloads.to_pylist()], pa.string())
+    distinct = payloads.dictionary_encode()
+    return pa.array(list(map(_flatten, distinct.dictionary.to_pylist())), pa.string()).take(distinct.indices)
+
+
+def _set_apart(text: Column, comma: str) -> Column:
+    return F.replace(text, F.lit(comma), F.lit(comma[0] + TOOLTIP_SEPARATOR + comma[-1]))
 
 
 def tooltip(payload: Column) -> Column:
     """A JSON object as ``key: value`` items; any other text with its quoted pieces set apart."""
-    return single_line(_flatten_batch(payload))
+    as_object = _flatten_batch(F.when(payload.rlike(r"\A\s*\{"), payload))
+    as_text = reduce(_set_apart, _QUOTED_COMMAS, F.regexp_replace(payload, r"\A\{|\}\z", ""))
+    return single_line(F.coalesce(as_object, as_text))

@@ -1,91 +1,95 @@
-"""The older batch route: text logs to category CSV exports, and those to one master CSV.
-
-A file is written by one task. So that a huge log does not hold up the rest, an output past a set size
-continues in numbered parts, each with its own header.
-"""
+"""The older batch route: text logs to category CSV exports, and those to one master CSV."""
 
 import logging
-import math
-from functools import reduce
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattrail import schemas
+from chattrail.folders import RETIRED, Folder
 from chattrail.functions.logic import choose
-from chattrail.functions.times import floor_divide
+from chattrail.functions.paths import storable_path
 from chattrail.plans import legacy
-from chattrail.plans.master import BROKEN, CategoryExports
+from chattrail.plans.master import BROKEN, CategoryExports, is_wanted
 from chattrail.plans.reassembly import reassemble_records
 from chattrail.sinks import csv
-from chattrail.sources.category_csv import read_export_lines
-from chattrail.sources.text_logs import read_text_logs
-from chattrail.vocabulary import EXPORT_SUFFIXES
+from chattrail.sources.category_csv import EXPORT_FILES, scan_export_lines
+from chattrail.sources.lines import list_files
+from chattrail.sources.text_logs import scan_text_logs
+from chattrail.vocabulary import EXPORT_SUFFIXES, INTEGRATION_CATEGORY
+from chattrail.warehouse import Warehouse
 from chattrail.workspace import stored
 
-LINES_PER_EXPORT = 10_000_000
-ROWS_PER_MASTER_FILE = 1_000_000
-
-_MASTER = "master"
-_EXPORT_PATH = rf"\A(?:{'|'.join(EXPORT_SUFFIXES)})/(.+)_(?:{'|'.join(EXPORT_SUFFIXES.values())}){csv.PART_PATTERN}\z"
+_WARNINGS = 100
 _log = logging.getLogger(__name__)
 
 
-def _without_extension(file_name: str) -> Column:
-    return F.regexp_replace(file_name, r"(?<=.)\.[^.]*\z", "")
+def _export_name(log: str) -> Column:
+    stem = F.regexp_replace(log, r"(?<=.)\.[^.]*\z", "")
+    return F.concat(stem, F.lit("_"), choose(F.col("category"), EXPORT_SUFFIXES), F.lit(".csv")).alias("export_name")
+
 
+def _export_path(log: str) -> Column:
+    return F.concat_ws("/", "category", _export_name(log)).alias("path")
 
-def _export_rows(lines: DataFrame) -> DataFrame:
-    """The ``category`` and CSV ``text`` of every record that belongs in an export."""
-    records = stored(legacy.classified_records(reassemble_records(lines)))
 
-    def rendered(category: str) -> DataFrame:
-        text = csv.quoted_row(schemas.EXPORT_HEADERS[category])
-        table = legacy.CATEGORY_TABLES[category](records)
-        return table.select(
-            "Origen_Archivo", "line_no", "CaseId", F.lit(category).alias("category"), text.alias("text")
-        )
+def _export_rows(records: DataFrame) -> DataFrame:
+    """The ``path`` and CSV ``text`` of every exported record. Only calls need more than one projection."""
 
-    return reduce(DataFrame.union, map(rendered, EXPORT_SUFFIXES))
+    def text(category: str, cells: dict[str, Column]) -> Column:
+        return csv.quoted_row(cells.get(name, F.col(name)) for name in schemas.EXPORT_HEADERS[category])
 
+    def placed(rows: DataFrame, row: Column) -> DataFrame:
+        return rows.select(_export_path("Origen_Archivo"), "line_no", row.alias("text"))
 
-def _earlier_exports(lines: DataFrame, folder: str) -> DataFrame:
-    """The ``path`` of each export that an earlier run made from the same log files."""
-    logs = lines.select("file_name").distinct()
-    is_its_log = F.regexp_extract("path", _EXPORT_PATH, 1) == _without_extension("file_name")
-    return csv.existing_csv_files(lines.sparkSession, folder).join(logs, is_its_log, "left_semi")
+    category, plain = F.col("category"), {name: text(name, cells) for name, cells in legacy.plain_cells().items()}
+    calls = legacy.integrations(records).withColumn("category", F.lit(INTEGRATION_CATEGORY))
+    others = placed(records.where(category.isin(*plain)), choose(category, plain))
+    return others.union(placed(calls, text(INTEGRATION_CATEGORY, {})))
 
 
-def export_categories(lines: DataFrame, folder: str, lines_per_export: int = LINES_PER_EXPORT) -> DataFrame:
-    """Write ``<category>/<log>_<suffix>.csv`` for every log file and category that has rows.
+def _retire_stale_exports(lines: DataFrame, exported: DataFrame, folder: str) -> None:
+    """Set aside the earlier exports of these logs for categories in which they no longer have rows."""
+    logs = lines.select("file_name").distinct().withColumn("category", F.explode(F.lit(list(EXPORT_SUFFIXES))))
+    unused = logs.select(_export_path("file_name")).subtract(exported.select(_export_path("Origen_Archivo")).distinct())
+    stale = unused.intersect(list_files(lines.sparkSession, folder, EXPORT_FILES)).select(storable_path(F.col("path")))
+    shelf = f"{RETIRED}/{uuid.uuid4().hex}"
+    Folder(lines.sparkSession, folder).rename((name, f"{shelf}/{name}.old") for (name,) in stale.collect())
 
-    A new run replaces the exports of the logs that it is given, and touches no others. The result has
-    one row per export, with its numbers of rows and cases.
+
+def export_categories(lines: DataFrame, folder: str) -> DataFrame:
+    """Write one ``<category>/<log>_<suffix>.csv``, of any size, for every log file and category that has rows.
+
+    A new run replaces the exports of the logs that it is given, and touches no others. One that would now
+    be empty moves to ``RETIRED``. The result has one row per export, with its numbers of rows and cases.
     """
-    stem = F.concat_ws("_", _without_extension("Origen_Archivo"), choose(F.col("category"), EXPORT_SUFFIXES))
-    name = csv.part_name(stem, floor_divide(F.col("line_no") - 1, lines_per_export))
-    rows = stored(_export_rows(lines))
-    placed = rows.withColumns({"path": F.concat_ws("/", "category", name), "position": F.col("line_no")})
+    is_rerun = Folder(lines.sparkSession, folder).has_data()
+    records = stored(legacy.classified_records(reassemble_records(lines)).withColumn("category", legacy.category()))
+    exported = records.where("category IS NOT NULL")
     headers = {category: csv.quoted_header(names) for category, names in schemas.EXPORT_HEADERS.items()}
-    header = choose(F.substring_index("path", "/", 1), headers)
-    csv.write_csv_files(placed, _earlier_exports(lines, folder), header, folder, line_end="\r\n")
-    return rows.groupBy("Origen_Archivo", "category").agg(
-        csv.part_name(stem, F.lit(0)).alias("export_name"),
-        F.count("*").alias("row_count"),
-        F.countDistinct("CaseId").alias("case_count"),
+    csv.write_named_files(_export_rows(records), choose(F.substring_index("path", "/", 1), headers), folder)
+    if is_rerun:
+        _retire_stale_exports(lines, exported, folder)
+    return exported.groupBy("Origen_Archivo", "category").agg(
+        _export_name("Origen_Archivo"), F.count("*").alias("row_count"), F.countDistinct("CaseId").alias("case_count")
     )
 
 
 def export_text_logs(spark: SparkSession, logs_folder: str, exports_folder: str) -> DataFrame:
     """``export_categories`` for every ``.txt`` file of a folder."""
-    return export_categories(stored(read_text_logs(spark, logs_folder)), exports_folder)
+    return export_categories(scan_text_logs(spark, logs_folder), exports_folder)
 
 
 def read_exports(spark: SparkSession, folder: str) -> CategoryExports:
-    """Parse and validate a folder of category exports, and log a warning for each broken one."""
-    exports = CategoryExports.parse(stored(read_export_lines(spark, folder)))
-    for file in exports.audit().where(F.col("status") == BROKEN).toLocalIterator():
+    """Parse and validate the exports that the master takes; the others are only listed.
+
+    The first broken ones are named in warnings, and the audit has all.
+    """
+    lines = stored(scan_export_lines(spark, folder, is_wanted()))
+    exports = CategoryExports.parse(lines, list_files(spark, folder, EXPORT_FILES))
+    for file in exports.audit().where(F.col("status") == BROKEN).orderBy("file_path").take(_WARNINGS):
         _log.warning("skipped %s: %s", file.file_path, file.fault)
     return exports
 
@@ -98,27 +102,20 @@ class MasterReport(NamedTuple):
     audit: DataFrame
 
 
-def build_master(
-    spark: SparkSession, exports_folder: str, output_folder: str, rows_per_file: int = ROWS_PER_MASTER_FILE
-) -> MasterReport:
-    """Replace ``<output_folder>/master/master.csv`` with the rows of all sound exports but the messages."""
-    exports, folder = read_exports(spark, exports_folder), f"{output_folder}/{_MASTER}"
-    row_count = exports.audit().agg(F.sum("row_count")).first()[0] or 0
-    position = F.struct("file_name", "line_no")
-    part = F.pmod(F.hash(position), F.lit(max(1, math.ceil(row_count / rows_per_file))))
-    rows = exports.master_rows().withColumns(
-        {
-            "path": csv.part_name(F.lit(_MASTER), part),
-            "position": position,
-            "text": csv.quoted_row(schemas.MASTER.names),
-        }
-    )
-    earlier = csv.existing_csv_files(spark, folder).where(F.col("path").rlike(rf"\A{_MASTER}{csv.PART_PATTERN}\z"))
-    csv.write_csv_files(rows, earlier, F.lit(csv.quoted_header(schemas.MASTER.names)), folder, line_end="\n")
+def build_master(spark: SparkSession, exports_folder: str, output_folder: str) -> MasterReport:
+    """Replace ``<output_folder>/master`` with the rows of all sound exports but the messages.
+
+    At every size, the master is a folder of parts that each have a byte-order mark and a header. The verdict
+    on every export is saved beside it as the table ``export_audit``.
+    """
+    exports, folder = read_exports(spark, exports_folder), f"{output_folder}/master"
+    in_order = exports.master_rows().sortWithinPartitions("file_name", "line_no")
+    csv.replace_parts(in_order.select(*schemas.MASTER.names), folder)
+    audit = exports.audit()
+    Warehouse(spark, output_folder).table("export_audit", audit.schema, "status").replace(audit)
+    row_count = audit.agg(F.sum("row_count")).first()[0] or 0
     _log.info("wrote %d rows to %s", row_count, folder)
-    return MasterReport(
-        row_count, csv.read_csv_files(spark, folder, f"{_MASTER}.*csv", schemas.MASTER), exports.audit()
-    )
+    return MasterReport(row_count, csv.read_parts(spark, folder, schemas.MASTER), audit)
 
 
 def text_logs_to_master(spark: SparkSession, logs_folder: str, output_folder: str) -> MasterReport:

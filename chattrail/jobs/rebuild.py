@@ -3,19 +3,22 @@
 from pyspark.sql import DataFrame
 
 from chattrail.operators.expectations import QualityLog, Tally
-from chattrail.plans.facts import build_facts, with_readable_tooltips
+from chattrail.plans.facts import build_facts
 from chattrail.plans.quality import BRONZE_RULES, FACT_HAS_CASE, checked_events, rejected_lines
-from chattrail.sinks.tables import Table
+from chattrail.sinks.tables import BATCH_JOBS, Table
 from chattrail.sources.envelopes import LandingFolder
 from chattrail.warehouse import Warehouse
 
 
 def rebuild_facts(landing: LandingFolder, warehouse: Warehouse, readable_tooltips: bool = False) -> dict[str, Tally]:
-    """Replace the fact table with the facts of all landed files, and give the quality counts."""
+    """Replace the fact table with the facts of all landed files, and give the quality counts.
+
+    The chain could not tell which files a rebuild has covered, so the two refuse each other's warehouse.
+    """
+    warehouse.facts.refuse_other_filler(BATCH_JOBS)
     quality = QualityLog()
-    events = checked_events(quality.expect(landing.read(), *BRONZE_RULES), quality)
-    facts = build_facts(events)
-    warehouse.facts.replace(with_readable_tooltips(facts) if readable_tooltips else facts)
+    events = checked_events(quality.expect(landing.scan(), *BRONZE_RULES), quality)
+    warehouse.facts.replace(build_facts(events, readable_tooltips=readable_tooltips))
     quality.check(warehouse.facts.read(), FACT_HAS_CASE)
     return quality.tallies()
 

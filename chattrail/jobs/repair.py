@@ -1,5 +1,7 @@
 """Correcting the blocks that late events change, in the enriched table and in the facts."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,9 +10,8 @@ from chattrail.plans.blocks import CASE_ORDER, block_set, carry_blocks, case_tim
 from chattrail.plans.events import is_type
 from chattrail.plans.facts import build_facts
 from chattrail.schemas import LINE_KEY
-from chattrail.sinks.tables import Receipt, Table
+from chattrail.sinks.tables import BATCH_JOBS, Receipt, Table
 from chattrail.vocabulary import NAVIGATION
-from chattrail.warehouse import Warehouse
 from chattrail.workspace import stored
 
 _OUTLINE = ("nav_bloque", "dia_real", "event_type")
@@ -35,7 +36,11 @@ def merge_late_events(enriched: Table, late: DataFrame, receipt: Receipt) -> Dat
     Gives the change log: one row per event inserted or updated. Partitions without a change are not
     rewritten, and events that are already stored change nothing. ``late`` is read several times and
     should be stored. To finish an interrupted merge, call again with the same receipt.
+
+    A table that a stream fills or reads is refused; its facts are corrected by ``settle_fact_days``.
     """
+    enriched.refuse_if_streamed()
+    enriched.claim(BATCH_JOBS)
     changes = stored(_work_out_changes(enriched.read(), late))
 
     def with_new_block(events: DataFrame, change: str) -> DataFrame:
@@ -47,17 +52,16 @@ def merge_late_events(enriched: Table, late: DataFrame, receipt: Receipt) -> Dat
     return changes.drop("event_type")
 
 
-def settle_fact_days(warehouse: Warehouse, first_day: str, last_day: str) -> None:
-    """Rebuild some days of the fact table from the parsed events, with true blocks for those known on arrival.
+def settle_fact_days(events: DataFrame, facts: Table, days: Collection[str]) -> None:
+    """Rebuild some days of the fact table from the parsed logs, with true blocks for those known on arrival.
 
-    Of earlier days, only the last move of each case is needed. Run it between two runs of the chain.
+    Of every other day, only each case's last move is needed. ``events`` is read twice and should be stored,
+    as the parsed table is. Days without facts change nothing. Run it between two runs of the chain.
     """
-    events, day = warehouse.parsed.read(), F.col("dia_real")
-    earlier = events.where(is_type(NAVIGATION) & block_set().isNotNull() & (day.isNull() | (day < first_day)))
-    moves = earlier.select(*CASE_ORDER.columns, *_OUTLINE)
-    in_span = day.between(first_day, last_day)
-    history = events.where(in_span).unionByName(
-        moves.groupBy("case_id").agg(CASE_ORDER.last_value(F.struct(*moves.columns)).alias("last")).select("last.*"),
-        allowMissingColumns=True,
-    )
-    warehouse.facts.replace_partitions(build_facts(history).where(in_span))
+    day, is_chosen = F.coalesce("dia_real", F.lit("")), F.col("dia_real").isin(*days)
+    other_days = events.where(~day.isin(*days) & (day < max(days, default="")))
+    moves = other_days.where(is_type(NAVIGATION) & block_set().isNotNull())
+    last_move = CASE_ORDER.last_value(F.struct(*CASE_ORDER.columns, *_OUTLINE))
+    last_moves = moves.groupBy("case_id", "dia_real").agg(last_move.alias("last")).select("last.*")
+    history = events.where(is_chosen).unionByName(last_moves, allowMissingColumns=True)
+    facts.replace_partitions(build_facts(history).where(is_chosen))

@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ _FEATURES = 2**14
 _PRIOR_CASES = 10
 
 
-def _signals() -> Column:
+def signals() -> Column:
     """What an event says about how its case is going, as feature numbers."""
     value = mask_numbers(normalise_input(F.col("var_valor")), "#")
     signals = {
@@ -42,7 +42,7 @@ def _signals() -> Column:
 def decision_points(events: DataFrame) -> DataFrame:
     """Per case: when its user first spoke, the ``signals`` up to then, and whether it ended ``unfinished``."""
     speaks = is_timed() & is_user_message()
-    timeline = case_timeline(events, "rule_no", speaks.alias("speaks"), _signals().alias("signals"))
+    timeline = case_timeline(events, "rule_no", speaks.alias("speaks"), signals().alias("signals"))
     counted = CASE_ORDER.scan(timeline.where(is_timed()), messages=running_count(F.col("speaks")))
     points = (
         counted.where(F.col("messages") == F.col("speaks").cast("int"))
@@ -57,25 +57,29 @@ def decision_points(events: DataFrame) -> DataFrame:
     return stored(points.join(case_outcomes(timeline).selectExpr("case_id", "NOT completed AS unfinished"), "case_id"))
 
 
+def _numbered(points: DataFrame) -> DataFrame:
+    """The signals as words of the model's vocabulary, in which each number stands for its own feature."""
+    return points.withColumn("numbers", F.col("signals").cast("array<string>"))
+
+
 def train(points: DataFrame, path: str) -> PipelineModel:
     """Fit a logistic regression to past decision points, save it to a new ``path`` and give it as saved."""
     examples = points.groupBy("signals", F.col("unfinished").cast("double").alias("label")).count()
-    # One blank example of each outcome keeps the fit defined when history is empty or one-sided.
+    # An example of each outcome with a signal that no event has keeps the fit defined on any history.
     blanks = points.sparkSession.range(2, numPartitions=1).select(
-        F.array().cast("array<int>"), F.col("id").cast("double"), F.lit(1)
+        F.array(F.lit(_FEATURES)), F.col("id").cast("double"), F.lit(1)
     )
     stages = [
-        HashingTF(inputCol="signals", outputCol="features", numFeatures=_FEATURES, binary=True),
+        CountVectorizer(inputCol="numbers", outputCol="features"),
         LogisticRegression(
             weightCol="count", regParam=_PRIOR_CASES / (points.count() + 2), standardization=False, tol=1e-4
         ),
     ]
-    Pipeline(stages=stages).fit(stored(examples.union(blanks))).save(path)
+    Pipeline(stages=stages).fit(_numbered(stored(examples.union(blanks)))).save(path)
     return PipelineModel.load(path)
 
 
-def score(model: PipelineModel, points: DataFrame) -> DataFrame:
-    """Each decision point with its ``risk`` of ending unfinished."""
-    return model.transform(points).select(
-        "case_id", "decided_at", "unfinished", vector_to_array("probability")[1].alias("risk")
-    )
+def with_risk(model: PipelineModel, points: DataFrame) -> DataFrame:
+    """Replace the ``signals`` of each decision point by its ``risk`` of ending unfinished."""
+    risk = vector_to_array("probability")[1].alias("risk")
+    return model.transform(_numbered(points)).select(*points.drop("signals").columns, risk)

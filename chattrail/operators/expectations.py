@@ -28,9 +28,8 @@ class Expectation(NamedTuple):
     def holds(self) -> Column:
         return F.coalesce(F.expr(self.condition), F.lit(False))
 
-    @property
-    def counts(self) -> tuple[Column, Column]:
-        return F.count("*").alias("checked"), F.count_if(~self.holds).alias("failed")
+    def counts(self, among: Column | bool = True) -> tuple[Column, Column]:
+        return F.count_if(F.lit(among)).alias("checked"), F.count_if(~self.holds & among).alias("failed")
 
 
 class Tally(NamedTuple):
@@ -45,22 +44,22 @@ class QualityLog:
         self._tallies: dict[str, Tally] = {}
         self._pending: dict[str, Observation] = {}
 
-    def expect(self, rows: DataFrame, *expectations: Expectation) -> DataFrame:
-        """Count the rows that break each expectation in turn, and remove them where it says so."""
+    def expect(self, rows: DataFrame, *expectations: Expectation, among: Column | bool = True) -> DataFrame:
+        """Count the rows, ``among`` some or all, that break each expectation, and remove them where it says so."""
         for expectation in expectations:
             if expectation.action not in (WARN, DROP):
                 raise ValueError(f"action must be {WARN!r} or {DROP!r}, not {expectation.action!r}")
             label = expectation.label
             self._tallies.setdefault(label, Tally())
             observer = label if rows.isStreaming else self._pending.setdefault(label, Observation())
-            rows = rows.observe(observer, *expectation.counts)
+            rows = rows.observe(observer, *expectation.counts(among))
             if expectation.action == DROP:
                 rows = rows.where(expectation.holds)
         return rows
 
     def check(self, table: DataFrame, expectation: Expectation) -> None:
         """Count at once the rows of a finished table that break an expectation."""
-        self._tallies[expectation.label] = Tally(*table.agg(*expectation.counts).first())
+        self._tallies[expectation.label] = Tally(*table.agg(*expectation.counts()).first())
 
     def record(self, observed: Mapping[str, Mapping[str, int]]) -> None:
         """Add the observed metrics of one micro-batch."""

@@ -37,6 +37,6 @@ def carry_blocks(
     return carried.withColumns({name: F.coalesce(name, F.lit(unknown)) for name in setters})
 
 
-def with_active_block(events: DataFrame) -> DataFrame:
+def with_active_block(events: DataFrame, order: Ordering = CASE_ORDER) -> DataFrame:
     """Add ``active_block`` to events that are stored or cached."""
-    return carry_blocks(CASE_ORDER.sliced(events), active_block=block_set()).drop(SLICE)
+    return carry_blocks(order.sliced(events), order, active_block=block_set()).drop(SLICE)

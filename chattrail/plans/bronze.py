@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chattrail import schemas
 from chattrail.functions.json_values import read_whole_object
-from chattrail.functions.logic import once
+from chattrail.functions.logic import with_costly
 from chattrail.functions.times import local_day, parse_instant
 from chattrail.vocabulary import LOCAL_ZONE
 
@@ -16,12 +16,11 @@ def with_pod(envelopes: DataFrame) -> DataFrame:
     return envelopes.withColumns(place).drop("kubernetes")
 
 
-def to_bronze(envelopes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """One raw row per envelope. ``Dia_Real`` is null if the message is broken or has no readable time."""
+def to_bronze(envelopes: DataFrame, *kept: str, zone: str = LOCAL_ZONE) -> DataFrame:
+    """One raw row per envelope, with any ``kept`` columns. A broken or untimed message has a null ``Dia_Real``."""
     return (
-        with_pod(envelopes)
-        .withColumn("time_text", once(read_whole_object(F.col("message"), "time string")["time"]))
+        with_costly(with_pod(envelopes), time_text=read_whole_object(F.col("message"), "time string")["time"])
         .withColumn("Dia_Real", local_day(parse_instant(F.col("time_text")), zone))
         .withColumn("ingestion_timestamp", F.current_timestamp())
-        .select(*schemas.BRONZE.names)
+        .select(*schemas.BRONZE.names, *kept)
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chattrail import vocabulary as words
 from chattrail.functions import calls, classify
-from chattrail.functions.logic import choose, first_match, once
+from chattrail.functions.logic import choose, first_match, with_costly
 from chattrail.functions.text import capture, rest_of_last_line, strip
 from chattrail.functions.verdicts import verdict, verdict_columns
 from chattrail.plans.records import parse_records, with_rule, with_times
@@ -117,24 +117,25 @@ def _error_fields(text: Column) -> dict[str, Column]:
     }
 
 
+def tooltip_columns() -> dict[str, Column]:
+    """In the event tables, a payload's tooltip is its raw text."""
+    return {f"int_{part}_legible": F.col(f"int_{part}_raw") for part in ("request", "response")}
+
+
 @cache
 def _detail_steps() -> tuple[dict[str, Column], ...]:
     text, rule = F.col("msg_text"), F.col("rule_no")
     shared = {"int_response_raw": _payload(text, calls.response), "var_nombre": _variable_name(text)}
     fields = _navigation_fields(text, rule) | _call_fields(text, rule) | _variable_fields(text, F.col("var_nombre"))
     fields |= _segment_fields(text) | _error_fields(text)
-    tooltips = {"int_request_legible": F.col("int_request_raw"), "int_response_legible": F.col("int_response_raw")}
-    extracted = ({name: once(column) for name, column in step.items()} for step in (shared, fields))
-    return (*extracted, verdict_columns(F.col("verdict")) | tooltips)
+    return shared, fields, verdict_columns(F.col("verdict")) | tooltip_columns()
 
 
 def with_details(classified: DataFrame, zone: str = words.LOCAL_ZONE) -> DataFrame:
     """Add the times, and the ``nav_``, ``int_``, ``var_``, ``ctx_`` and ``err_`` fields of each event's type."""
     configure(classified.sparkSession)
-    events = classified
-    for step in _detail_steps():
-        events = events.withColumns(step)
-    return with_times(events, zone)
+    shared, fields, spelled_out = _detail_steps()
+    return with_times(with_costly(with_costly(classified, **shared), **fields).withColumns(spelled_out), zone)
 
 
 def parse_events(lines: DataFrame, only: Collection[int] | None = None, zone: str = words.LOCAL_ZONE) -> DataFrame:

@@ -10,6 +10,7 @@ from chattrail import vocabulary as words
 from chattrail.functions.logic import choose, first_match
 from chattrail.functions.times import utc_text
 from chattrail.functions.tooltips import tooltip
+from chattrail.operators.ordered import Ordering
 from chattrail.plans.blocks import CASE_ORDER, with_active_block
 from chattrail.plans.events import is_type
 from chattrail.workspace import stored
@@ -94,9 +95,9 @@ def _fact_columns() -> list[Column]:
     return [(shared[name] if name in shared else typed(name)).alias(name) for name in schemas.FACTS.names]
 
 
-def to_facts(enriched: DataFrame) -> DataFrame:
-    """Facts from events that already have their ``active_block``, in a batch or a stream."""
-    return enriched.where(is_fact()).select(*_fact_columns())
+def to_facts(enriched: DataFrame, *kept: str) -> DataFrame:
+    """Facts, with any ``kept`` columns, from events that already have their ``active_block``; batch or stream."""
+    return enriched.where(is_fact()).select(*_fact_columns(), *kept)
 
 
 def facts_without_block(events: DataFrame) -> DataFrame:
@@ -104,23 +105,23 @@ def facts_without_block(events: DataFrame) -> DataFrame:
     return to_facts(events.withColumn("active_block", F.lit(words.UNKNOWN_BLOCK))).drop("Bloque")
 
 
-def build_facts(events: DataFrame) -> DataFrame:
-    """Facts from a whole history of events.
+def build_facts(
+    events: DataFrame, *kept: str, order: Ordering = CASE_ORDER, readable_tooltips: bool = False
+) -> DataFrame:
+    """Facts, with any ``kept`` columns, from a whole history of events whose blocks follow ``order``.
 
     Only calls show their active block. So only they are shuffled, together with five columns of the
-    navigation events; all other facts go straight through.
+    navigation events; all other facts go straight through. ``readable_tooltips`` shows the payloads of
+    calls as ``key: value`` items instead of raw text.
     """
-    events = stored(events.where(is_fact()).select(*(name for name in schemas.PARSED.names if name not in _UNUSED)))
-    is_call = is_type(words.INTEGRATION)
-    moves = events.where(is_type(words.NAVIGATION)).select(*CASE_ORDER.columns, "nav_bloque")
-    calls = with_active_block(events.where(is_call).unionByName(moves, allowMissingColumns=True)).where(is_call)
-    return to_facts(calls.unionByName(events.where(~is_call), allowMissingColumns=True))
-
-
-def with_readable_tooltips(facts: DataFrame) -> DataFrame:
-    """Show the payloads of calls in the tooltip columns as ``key: value`` items instead of raw text."""
-    payloads = ("Request", "Response")
-    return facts.withColumns({f"{name}_Tooltip": F.when(F.isnotnull(name), tooltip(F.col(name))) for name in payloads})
+    needed = dict.fromkeys(name for name in (*schemas.PARSED.names, *order.columns, *kept) if name not in _UNUSED)
+    events, is_call = stored(events.where(is_fact()).select(*needed)), is_type(words.INTEGRATION)
+    moves = events.where(is_type(words.NAVIGATION)).select(*order.columns, "nav_bloque")
+    placed = with_active_block(events.where(is_call).unionByName(moves, allowMissingColumns=True), order)
+    calls = to_facts(placed.where(is_call), *kept)
+    if readable_tooltips:
+        calls = calls.withColumns({f"{name}_Tooltip": tooltip(F.col(name)) for name in ("Request", "Response")})
+    return calls.union(to_facts(events.where(~is_call).withColumn("active_block", F.lit(None)), *kept))
 
 
 def with_category(events: DataFrame) -> DataFrame:

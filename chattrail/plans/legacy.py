@@ -5,7 +5,7 @@ times by a fixed offset, and carries blocks only within a file. ``profile_differ
 records for which that matters.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,7 @@ from chattrail import schemas
 from chattrail import vocabulary as words
 from chattrail.functions import calls, times
 from chattrail.functions.json_values import JsonDocument
-from chattrail.functions.logic import choose, first_match, once
+from chattrail.functions.logic import choose, first_match, with_costly
 from chattrail.functions.text import after_last, first_section, single_line
 from chattrail.functions.tooltips import tooltip
 from chattrail.functions.verdicts import verdict, verdict_columns
@@ -53,7 +53,7 @@ def _parse(reassembled: DataFrame) -> DataFrame:
 
 
 def _classify(records: DataFrame) -> DataFrame:
-    return with_rule(records.withColumn("msg_text", once(F.when(_names_a_case(), single_line(F.col("msg_text"))))))
+    return with_rule(with_costly(records, msg_text=F.when(_names_a_case(), single_line(F.col("msg_text")))))
 
 
 def classified_records(reassembled: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def classified_records(reassembled: DataFrame) -> DataFrame:
     return (
         _classify(_parse(reassembled))
         .where("rule_no IS NOT NULL")
-        .withColumn("_instant", once(times.parse_legacy_instant(F.col("time_text"))))
+        .transform(with_costly, _instant=times.parse_legacy_instant(F.col("time_text")))
         .withColumns(
             {
                 "Fecha_Real": times.local_text(instant, words.LEGACY_ZONE),
@@ -89,6 +89,11 @@ def _members() -> dict[str, Column]:
     }
 
 
+def category() -> Column:
+    """The category that a record belongs to; null if there is none."""
+    return first_match((member, name) for name, member in _members().items())
+
+
 @cache
 def _values() -> dict[int, Column | str]:
     """For each rule, what a record is about: its block, response, text, variable value or error detail."""
@@ -114,20 +119,58 @@ def _value(rules: Iterable[int]) -> Column:
     return choose(F.col("rule_no"), {number: _values()[number] for number in rules})
 
 
-def _table(records: DataFrame, category: str, **columns: Column) -> DataFrame:
-    return records.where(_members()[category]).withColumns(columns).select(*schemas.EXPORT_HEADERS[category], "line_no")
+def _navigation_cells(rule: Column, text: Column) -> dict[str, Column]:
+    step_caption = F.concat(F.lit(f"{words.BLOCK_MARKERS[words.STEP]} "), _value([words.STEP]))
+    return {
+        "Evento": choose(rule, words.NAVIGATION_LABELS),
+        "Detalle": _value(words.NAVIGATION_LABELS),
+        "Contexto": F.when(is_rule(words.STEP), step_caption).otherwise(text),
+    }
+
+
+def _message_cells(rule: Column, text: Column) -> dict[str, Column]:
+    name, forms = assignment_part(text, 1), (words.ASSIGNMENT, words.BUTTON, words.TYPED_TEXT)
+
+    def by_form(*values: object) -> Column:
+        return choose(rule, dict(zip(forms, values)))
+
+    return {
+        "Emisor": by_form(words.BOT, words.USER_BUTTON, words.USER),
+        "Texto": _value(forms),
+        "Variable_Origen": by_form(name, words.BUTTON_VARIABLE, words.TYPED_VARIABLE),
+        "Contexto": by_form(F.concat(F.lit(words.ASSIGNMENT_CAPTION), name), text, words.TYPED_CAPTION),
+    }
+
+
+def _context_cells(text: Column) -> dict[str, Column]:
+    name, is_segment = assignment_part(text, 1), is_rule(words.SEGMENT)
+    return {
+        "Variable": F.when(is_segment, words.SEGMENT_VARIABLE).otherwise(name),
+        "Valor": _value([words.ASSIGNMENT, words.SEGMENT]),
+        "Contexto": F.when(is_segment, text).otherwise(F.concat(F.lit(words.ASSIGNMENT_CAPTION), name)),
+    }
+
+
+@cache
+def plain_cells() -> dict[str, dict[str, Column]]:
+    """The own columns of the four categories whose rows follow from one record alone."""
+    rule, text = F.col("rule_no"), F.col("msg_text")
+    return {
+        words.NAVIGATION_CATEGORY: _navigation_cells(rule, text),
+        words.MESSAGE_CATEGORY: _message_cells(rule, text),
+        words.CONTEXT_CATEGORY: _context_cells(text),
+        words.ERROR_CATEGORY: {"Error_Type": choose(rule, words.ERROR_LABELS), "Detalle": _value(words.ERROR_LABELS)},
+    }
+
+
+def _table(records: DataFrame, name: str, **columns: Column) -> DataFrame:
+    members = records.where(_members()[name]).withColumns(columns or plain_cells()[name])
+    return members.select(*schemas.EXPORT_HEADERS[name], "line_no")
 
 
 def navigation(records: DataFrame) -> DataFrame:
     """Steps, jumps, loops, starts, ends and fallbacks."""
-    step_caption = F.concat(F.lit(f"{words.BLOCK_MARKERS[words.STEP]} "), _value([words.STEP]))
-    return _table(
-        records,
-        words.NAVIGATION_CATEGORY,
-        Evento=choose(F.col("rule_no"), words.NAVIGATION_LABELS),
-        Detalle=_value(words.NAVIGATION_LABELS),
-        Contexto=F.when(is_rule(words.STEP), step_caption).otherwise(F.col("msg_text")),
-    )
+    return _table(records, words.NAVIGATION_CATEGORY)
 
 
 def call_payloads(records: DataFrame) -> DataFrame:
@@ -139,7 +182,7 @@ def call_payloads(records: DataFrame) -> DataFrame:
     )
     return (
         records.where(is_rule(*words.CALL_FORMS))
-        .withColumns({"Request_Raw": once(request.otherwise("")), "Response_Raw": once(_value(words.CALL_FORMS))})
+        .transform(with_costly, Request_Raw=request.otherwise(""), Response_Raw=_value(words.CALL_FORMS))
         .withColumns(
             {"Request_Legible": tooltip(F.col("Request_Raw")), "Response_Legible": tooltip(F.col("Response_Raw"))}
         )
@@ -154,7 +197,7 @@ def integrations(records: DataFrame) -> DataFrame:
     text = F.col("msg_text")
     relevant = _FILE_CASE_ORDER.sliced_by_range(records.where(is_rule(*words.BLOCK_MARKERS, *words.CALL_FORMS)))
     placed = carry_blocks(relevant, _FILE_CASE_ORDER, Bloque=_value(words.BLOCK_MARKERS))
-    judged = call_payloads(placed).withColumn("verdict", once(verdict(F.col("Level"), F.col("Response_Raw"))))
+    judged = with_costly(call_payloads(placed), verdict=verdict(F.col("Level"), F.col("Response_Raw")))
     spelled = verdict_columns(F.col("verdict"))
     name = choose(
         F.col("rule_no"),
@@ -174,49 +217,17 @@ def integrations(records: DataFrame) -> DataFrame:
 
 def messages(records: DataFrame) -> DataFrame:
     """What the bot said, and what the user pressed or typed."""
-    rule, text = F.col("rule_no"), F.col("msg_text")
-    name = assignment_part(text, 1)
-    forms = (words.ASSIGNMENT, words.BUTTON, words.TYPED_TEXT)
-
-    def by_form(*values: object) -> Column:
-        return choose(rule, dict(zip(forms, values)))
-
-    return _table(
-        records,
-        words.MESSAGE_CATEGORY,
-        Emisor=by_form(words.BOT, words.USER_BUTTON, words.USER),
-        Texto=_value(forms),
-        Variable_Origen=by_form(name, words.BUTTON_VARIABLE, words.TYPED_VARIABLE),
-        Contexto=by_form(F.concat(F.lit(words.ASSIGNMENT_CAPTION), name), text, words.TYPED_CAPTION),
-    )
+    return _table(records, words.MESSAGE_CATEGORY)
 
 
 def context(records: DataFrame) -> DataFrame:
     """Business variables and customer segments."""
-    text, is_segment = F.col("msg_text"), is_rule(words.SEGMENT)
-    name = assignment_part(text, 1)
-    return _table(
-        records,
-        words.CONTEXT_CATEGORY,
-        Variable=F.when(is_segment, words.SEGMENT_VARIABLE).otherwise(name),
-        Valor=_value([words.ASSIGNMENT, words.SEGMENT]),
-        Contexto=F.when(is_segment, text).otherwise(F.concat(F.lit(words.ASSIGNMENT_CAPTION), name)),
-    )
+    return _table(records, words.CONTEXT_CATEGORY)
 
 
 def engine_errors(records: DataFrame) -> DataFrame:
     """The bot engine's own failures."""
-    label = choose(F.col("rule_no"), words.ERROR_LABELS)
-    return _table(records, words.ERROR_CATEGORY, Error_Type=label, Detalle=_value(words.ERROR_LABELS))
-
-
-CATEGORY_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
-    words.NAVIGATION_CATEGORY: navigation,
-    words.INTEGRATION_CATEGORY: integrations,
-    words.MESSAGE_CATEGORY: messages,
-    words.CONTEXT_CATEGORY: context,
-    words.ERROR_CATEGORY: engine_errors,
-}
+    return _table(records, words.ERROR_CATEGORY)
 
 
 def profile_differences(reassembled: DataFrame) -> DataFrame:
@@ -234,11 +245,10 @@ def profile_differences(reassembled: DataFrame) -> DataFrame:
         F.coalesce("category", F.lit(NO_CATEGORY)).alias("current_category"),
         F.col("detail").alias("current_value"),
     )
-    category = first_match((member, name) for name, member in _members().items()).otherwise(NO_CATEGORY)
-    older = _classify(current).withColumn("legacy_category", once(category))
+    older = with_costly(_classify(current), legacy_category=category().otherwise(NO_CATEGORY))
     error_type = verdict_columns(verdict(F.col("log_level"), _value(words.CALL_FORMS)))["int_tipo_error"]
-    value = once(F.when(F.col("legacy_category") != NO_CATEGORY, F.coalesce(error_type, _value(_values()))))
-    both = older.select(
-        "file_name", "line_no", "legacy_category", "current_category", value.alias("legacy_value"), "current_value"
+    value = F.when(F.col("legacy_category") != NO_CATEGORY, F.coalesce(error_type, _value(_values())))
+    both = with_costly(older, legacy_value=value).select(
+        "file_name", "line_no", "legacy_category", "current_category", "legacy_value", "current_value"
     )
     return both.where("legacy_category != current_category OR legacy_value IS DISTINCT FROM current_value")

@@ -68,7 +68,8 @@ def _folder() -> Column:
     return F.regexp_extract("file_name", r"(?s)\A(.*)/", 1)
 
 
-def _is_wanted() -> Column:
+def is_wanted() -> Column:
+    """Whether the master takes the rows of the file ``file_name``, provided that it is sound."""
     return F.col("file_name").endswith(".csv") & _folder().isin(*_SOURCES)
 
 
@@ -111,9 +112,12 @@ class CategoryExports:
     _files: DataFrame
 
     @classmethod
-    def parse(cls, lines: DataFrame) -> "CategoryExports":
-        """Parse and validate the ``file_name``, ``line_no``, ``line_text`` rows of export files."""
-        records = stored(csv_records(lines.where(_is_wanted())))
+    def parse(cls, lines: DataFrame, listing: DataFrame) -> "CategoryExports":
+        """Parse and validate the ``file_name``, ``line_no``, ``line_text`` rows of export files.
+
+        The audit covers every ``file_name`` of the ``listing``, whether or not its lines were read.
+        """
+        records = stored(csv_records(lines.where(is_wanted())))
         duration = _field(F.col("duration_at"))
         fault = (
             F.when(F.col("fields").isNull(), "a quote is never closed")
@@ -128,12 +132,12 @@ class CategoryExports:
             .agg(F.count("*").alias("rows"), F.min(fault).alias("fault"))
         )
         status = (
-            F.when(~_is_wanted(), IGNORED)
+            F.when(~is_wanted(), IGNORED)
             .when(F.isnull("rows"), EMPTY)
             .when(F.isnull("fault"), SOUND)
             .otherwise(BROKEN)
         )
-        files = lines.select("file_name").distinct().join(findings, "file_name", "left")
+        files = listing.select("file_name").distinct().join(findings, "file_name", "left")
         return cls(records, stored(files.withColumns({"folder": _folder(), "status": status})))
 
     def audit(self) -> DataFrame:

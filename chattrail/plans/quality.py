@@ -26,9 +26,18 @@ def checked_events(lines: DataFrame, quality: QualityLog, zone: str = LOCAL_ZONE
     return with_details(quality.expect(with_rule(records), HAS_EVENT_TYPE), zone)
 
 
+def judged_lines(lines: DataFrame) -> DataFrame:
+    """All lines, none dropped, with every column that some layer's rules look at."""
+    return with_details(with_rule(with_record(lines))).withColumn("CaseId", F.col("case_id"))
+
+
 def quality_report(lines: DataFrame) -> DataFrame:
     """Rows checked, failed and kept by every rule of every layer, from one pass that writes nothing."""
-    rows = with_details(with_rule(with_record(lines))).withColumn("CaseId", F.col("case_id"))
+    return rule_counts(judged_lines(lines))
+
+
+def rule_counts(judged: DataFrame, *keys: str) -> DataFrame:
+    """The counts of every rule within each group of ``judged_lines``."""
     reaches = {rule: F.lit(True) for rule in (*BRONZE_RULES, HAS_CASE)}
     reaches[HAS_EVENT_TYPE] = HAS_CASE.holds
     reaches[FACT_HAS_CASE] = HAS_CASE.holds & HAS_EVENT_TYPE.holds & is_fact()
@@ -45,7 +54,7 @@ def quality_report(lines: DataFrame) -> DataFrame:
                 (checked - failed if rule.action == DROP else checked).alias("rows_kept"),
             )
         )
-    return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+    return judged.groupBy(*keys).agg(F.array(*entries).alias("entries")).select(*keys, F.inline("entries"))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

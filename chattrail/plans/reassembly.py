@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chattrail.functions.json_values import JsonDocument
-from chattrail.functions.logic import once
+from chattrail.functions.json_values import is_json
+from chattrail.functions.logic import with_costly
 from chattrail.functions.text import strip
 from chattrail.operators.ordered import Ordering, following, previous
 from chattrail.session import configure
+from chattrail.workspace import stored
 
 LINE_ORDER = Ordering(("file_name",), ("line_no",))
 
@@ -27,11 +28,12 @@ def reassemble_records(lines: DataFrame) -> DataFrame:
     A record runs from a line that starts with ``{`` to the next that ends with ``}``, unless another
     opens first. Most records are one line, and their text is never shuffled. Stray lines and
     records that never close are set aside before grouping, so a group is never more than one record.
+    ``lines`` is read twice: for a narrow outline, which is stored, and for the one-line records.
     """
     configure(lines.sparkSession)
     line, text = F.col("line_text"), F.col("record_text")
     stripped = F.when(_is_braced(line), line).otherwise(strip(line))
-    filled = lines.withColumn("record_text", once(stripped)).where(text != "")
+    filled = with_costly(lines, record_text=stripped).where(text != "")
     is_whole = _is_braced(text)
     whole = filled.where(is_whole).select("file_name", "line_no", F.lit(1).cast("bigint").alias("line_count"), text)
     outline = filled.select(
@@ -41,8 +43,7 @@ def reassemble_records(lines: DataFrame) -> DataFrame:
         text.endswith("}").alias("closes"),
         F.when(~is_whole, text).alias("piece"),
     )
-    records = whole.unionByName(_wrapped_records(outline))
-    return records.where(JsonDocument(text, JsonDocument.parse(text)).is_valid())
+    return whole.unionByName(_wrapped_records(stored(outline))).where(is_json(text))
 
 
 def _wrapped_records(outline: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chattrail.functions import classify, times
 from chattrail.functions.json_values import is_sound, read_fields
-from chattrail.functions.logic import once
+from chattrail.functions.logic import with_costly
 from chattrail.vocabulary import LOCAL_ZONE, RULES, Rule
 
 _RECORD = "time string, level string, msg string, payload struct<caseId: string, userId: string, messageId: string>"
@@ -33,7 +33,7 @@ def _record_fields() -> dict[str, Column]:
 
 def with_record(lines: DataFrame) -> DataFrame:
     """Add the ``RECORD_FIELDS`` of each line's JSON as text; all are null for a broken line."""
-    parsed = lines.withColumn("_record", once(read_fields(F.col("message"), _RECORD)))
+    parsed = with_costly(lines, _record=read_fields(F.col("message"), _RECORD))
     return parsed.withColumns(_record_fields()).drop("_record")
 
 
@@ -44,19 +44,19 @@ def parse_records(lines: DataFrame) -> DataFrame:
 
 @cache
 def _rule_columns(rules: tuple[Rule, ...]) -> tuple[Column, Column]:
-    return once(classify.rule_number(F.col("msg_text"), rules)), classify.event_type(F.col("rule_no"), rules)
+    return classify.rule_number(F.col("msg_text"), rules), classify.event_type(F.col("rule_no"), rules)
 
 
 def with_rule(records: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Add ``rule_no`` and ``event_type`` of the first rule that ``msg_text`` matches, or nulls."""
     number, event_type = _rule_columns(rules)
-    return records.withColumn("rule_no", number).withColumn("event_type", event_type)
+    return with_costly(records, rule_no=number).withColumn("event_type", event_type)
 
 
 @cache
 def _time_columns(zone: str) -> tuple[Column, dict[str, Column]]:
     instant = F.col("ts_utc")
-    return once(times.parse_instant(F.col("time_text"))), {
+    return times.parse_instant(F.col("time_text")), {
         "fecha_real": times.local_text(instant, zone),
         "dia_real": times.local_day(instant, zone),
         "intervalo_30min": times.half_hour_label(instant, zone),
@@ -66,4 +66,4 @@ def _time_columns(zone: str) -> tuple[Column, dict[str, Column]]:
 def with_times(records: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Add the instant ``ts_utc`` and its local time, day and half hour; null if the time is unreadable."""
     instant, local = _time_columns(zone)
-    return records.withColumn("ts_utc", instant).withColumns(local)
+    return with_costly(records, ts_utc=instant).withColumns(local)

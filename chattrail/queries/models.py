@@ -12,6 +12,8 @@ from chattrail.models import abandonment, forecast, routing, templates, topics
 from chattrail.models.journey_clusters import cluster_journeys
 from chattrail.queries.flow import MAIN_MENU
 from chattrail.sources.archive import Archive
+from chattrail.streaming.scoring import abandonment_scores
+from chattrail.warehouse import Warehouse
 from chattrail.workspace import work_path
 
 # Local midnight at the start of 13 March 2025.
@@ -24,7 +26,17 @@ def abandonment_model(
     """Train and save the abandonment model, and score the later cases."""
     points, is_past = abandonment.decision_points(Archive(spark, archive).events()), F.col("decided_at") < cut_off
     model = abandonment.train(points.where(is_past), model_path or work_path(spark, "model"))
-    return abandonment.score(model, points.where(~is_past))
+    return abandonment.with_risk(model, points.where(~is_past))
+
+
+def stream_saved_model_scores(
+    spark: SparkSession, archive: str, cut_off: datetime = CUT_OFF, model_path: str | None = None
+) -> DataFrame:
+    """Save the abandonment model, then have a stream load it and score every case as its user first writes."""
+    model_path = model_path or work_path(spark, "model")
+    abandonment_model(spark, archive, cut_off, model_path)
+    lines = Archive(spark, archive).line_stream()
+    return abandonment_scores(lines, Warehouse.scratch(spark), work_path(spark, "progress"), model_path).final_rows()
 
 
 def free_text_routing_model(

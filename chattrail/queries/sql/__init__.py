@@ -3,7 +3,7 @@
 The statements use plain windows and joins with no thought for scale, and share no code with the Spark
 plans, so that tests can hold one against the other. Each file defines one relation and lists those it
 builds on in ``-- needs:`` lines. ``facts(lines = other)`` there means the relation ``facts`` as it is
-with ``other`` in place of its input ``lines``.
+with ``other`` in place of its input ``lines``, which is then called ``facts_of_other``.
 """
 
 import re
@@ -25,7 +25,7 @@ def _define(name: str, defined: dict[str, str]) -> None:
     for needed, table, stand_in in _NEED.findall(" ".join(_NEEDS.findall(select))):
         _define(stand_in or needed, defined)
         if stand_in:
-            defined[needed] = statement(needed, **{table: stand_in})
+            defined[f"{needed}_of_{stand_in}"] = statement(needed, **{table: stand_in})
     defined[name] = select
 
 

@@ -13,5 +13,5 @@ SELECT Timestamp_Original_UTC, Fecha_Real, Dia_Real, Intervalo_30min, CaseId, Us
        int_status AS Status, int_tipo_error AS Tipo_Error, int_motivo_error AS Motivo_Error,
        request AS Request_Raw, placed.response AS Response_Raw, Origen_Archivo,
        'Se invocó a la integración ' || name AS Contexto, line_no
-FROM placed JOIN judged_responses AS judged
+FROM placed JOIN judged_responses_of_legacy_responses AS judged
     ON placed.response = judged.response AND placed.log_level IS NOT DISTINCT FROM judged.log_level

@@ -10,5 +10,5 @@ WITH older (source_file, line_no, folder, legacy_value) AS (
 SELECT source_file AS file_name, line_no,
        coalesce(folder, 'none') AS legacy_category, coalesce(category, 'none') AS current_category,
        legacy_value, detail AS current_value
-FROM older FULL JOIN stream_category_fanout USING (source_file, line_no)
+FROM older FULL JOIN stream_category_fanout_of_reassembled_lines USING (source_file, line_no)
 WHERE folder IS DISTINCT FROM category OR legacy_value IS DISTINCT FROM detail

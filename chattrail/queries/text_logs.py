@@ -7,13 +7,13 @@ from chattrail.jobs import exports
 from chattrail.plans import legacy, reassembly
 from chattrail.plans.master import CategoryExports
 from chattrail.sources.archive import Archive
-from chattrail.sources.text_logs import read_text_logs, renumbered
+from chattrail.sources.text_logs import read_text_logs
 from chattrail.workspace import stored, work_path
 
 
 def read_text_files(spark: SparkSession, archive: str) -> DataFrame:
     """The numbered lines of the undecoded logs, flagged where a bad byte had to be replaced."""
-    lines = renumbered(read_text_logs(spark, Archive(spark, archive).restore_text_logs()))
+    lines = read_text_logs(spark, Archive(spark, archive).restore_text_logs())
     return lines.withColumn("has_replacement", F.col("line_text").contains("\N{REPLACEMENT CHARACTER}"))
 
 
@@ -71,7 +71,9 @@ def text_logs_to_categories(spark: SparkSession, archive: str) -> DataFrame:
 
 def category_file_audit(spark: SparkSession, archive: str) -> DataFrame:
     """Whether each archived export is ignored, empty, broken or taken into the master table."""
-    return CategoryExports.parse(Archive(spark, archive).export_lines()).audit().drop("fault")
+    source = Archive(spark, archive)
+    listing = source.table("category_files").selectExpr("file_path AS file_name")
+    return CategoryExports.parse(source.export_lines(), listing).audit().drop("fault")
 
 
 def categories_to_master(spark: SparkSession, archive: str) -> DataFrame:

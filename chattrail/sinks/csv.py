@@ -1,55 +1,49 @@
-"""CSV in the dialect that the dashboards read: UTF-8 with byte-order mark, a header, semicolons, all quoted."""
+"""CSV in the dialect that the dashboards read: UTF-8 with byte-order mark, a header and semicolons."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chattrail.folders import Folder
-from chattrail.functions.paths import relative_path
 from chattrail.sinks.files import write_files
 from chattrail.sources.category_csv import BYTE_ORDER_MARK
 
-PART_PATTERN = r"(?:\.part\d+)?\.csv"
-
-
-def part_name(stem: Column, part: Column) -> Column:
-    """``<stem>.csv`` for part 0, and ``<stem>.partNNNNNN.csv`` for those that continue it."""
-    return F.concat(stem, F.when(part > 0, F.format_string(".part%06d", part)).otherwise(""), F.lit(".csv"))
+_DIALECT = {"sep": ";", "quote": '"', "escape": '"', "lineSep": "\n", "header": True}
+_PASSAGE_BITS = 10
 
 
 def quoted_header(names: Sequence[str]) -> str:
     return BYTE_ORDER_MARK + ";".join(f'"{name}"' for name in names)
 
 
-def quoted_row(names: Sequence[str]) -> Column:
-    """The columns as one CSV row, with null as empty text."""
-    fields = F.array(*(F.expr(f"""replace(string(`{name}`), '"', '""')""") for name in names))
+def quoted_row(cells: Iterable[Column]) -> Column:
+    """The cells as one CSV row, all quoted, with null as empty text."""
+    fields = F.array(*(F.replace(cell.cast("string"), F.lit('"'), F.lit('""')) for cell in cells))
     return F.concat(F.lit('"'), F.array_join(fields, '";"', null_replacement=""), F.lit('"'))
 
 
-def existing_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The relative ``path`` of each CSV file below an output folder, which is created if need be."""
-    target = Folder(spark, folder)
-    target.create()
-    listing = spark.read.format("binaryFile").options(pathGlobFilter="*.csv", recursiveFileLookup=True).load(folder)
-    return listing.select(relative_path(F.col("_metadata.file_path"), target.uri).alias("path"))
+def write_named_files(rows: DataFrame, header: Column, folder: str) -> None:
+    """Write each row's ``text`` to its ``path`` in the order of ``line_no``, with CRLF line ends.
 
+    Every file starts with ``header``, which may depend on the path. Rows are sorted and joined in parallel,
+    up to a thousand at a time, so that the task that writes a file only has bytes to copy.
+    """
+    lines = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"], "\r\n")
+    passages = rows.groupBy("path", F.shiftright("line_no", _PASSAGE_BITS).alias("position"))
+    write_files(passages.agg(F.concat(lines, F.lit("\r")).alias("text")), folder, F.concat(header, F.lit("\r\n")))
 
-def write_csv_files(rows: DataFrame, earlier: DataFrame, header: Column, folder: str, line_end: str) -> None:
-    """Write each row's ``text`` to its ``path``, in ``position`` order.
 
-    Every file starts with ``header``, which may depend on the path. Those of the ``earlier`` paths that
-    get no row keep only their header, so that nothing stale remains although nothing is deleted.
-    """
-    headers = rows.select("path").union(earlier.select("path")).distinct().withColumn("text", header)
-    write_files(
-        headers.unionByName(rows.select("path", "position", "text"), allowMissingColumns=True), folder, line_end
-    )
+def replace_parts(rows: DataFrame, folder: str) -> None:
+    """Save text columns over a folder of ``part-*.csv`` files, each with a header. No rows give one such part."""
+    if not Folder(rows.sparkSession, folder).holds_only("part-"):
+        raise ValueError(f"{folder} holds files that are not parts of this CSV")
+    marked = rows.withColumnRenamed(rows.columns[0], BYTE_ORDER_MARK + rows.columns[0])
+    writer = marked.write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT)
+    writer.csv(folder, mode="overwrite", emptyValue="")
 
 
-def read_csv_files(spark: SparkSession, folder: str, name_filter: str, schema: StructType) -> DataFrame:
-    """Read back text columns that were written with LF line ends; nothing is null."""
-    reader = spark.read.options(sep=";", quote='"', escape='"', lineSep="\n", header=True, multiLine=True)
-    return reader.schema(schema).csv(folder, pathGlobFilter=name_filter).fillna("")
+def read_parts(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Read back what ``replace_parts`` wrote; nothing is null."""
+    return spark.read.options(multiLine=True, **_DIALECT).schema(schema).csv(folder).fillna("")

@@ -1,4 +1,4 @@
-"""Writing many text files whose names matter, which Spark's own writers leave no say in.
+"""Writing many files whose names matter, which Spark's own writers leave no say in.
 
 The executors stream each file under a hidden name, which is changed only once the file is
 whole. So a lost or repeated task leaves no half file, and an earlier file of the same name is replaced.
@@ -9,57 +9,65 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
-from pathlib import Path
-from urllib.parse import unquote, urlsplit
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyarrow.fs import FileSystem, FileType
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chattrail.folders import Folder, ScratchFolder
 from chattrail.functions.paths import storable_path
 
 
-def _write_partition(root: str, line_end: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    lines = chain.from_iterable(zip(batch["path"].to_pylist(), batch["text"].to_pylist()) for batch in batches)
-    for path, own_lines in groupby(lines, itemgetter(0)):
-        target = Path(root, path)
-        target.parent.mkdir(parents=True, exist_ok=True)
-        draft = target.with_name(f".{uuid.uuid4().hex}.draft")
-        with draft.open("wb") as file:
-            file.writelines(text + line_end for _, text in own_lines)
-        draft.replace(target)
-    yield from ()
+def _open(folder_uri: str, drafts: str) -> tuple[FileSystem, str]:
+    """The folder through PyArrow. The folder of ``drafts``, just made by Spark, proves that it is the same one."""
+    files, root = FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))
+    if files.get_file_info(f"{root}/{drafts}").type != FileType.Directory:
+        raise OSError(f"{folder_uri} is not the same folder on every machine")
+    return files, root
+
 
+def _write_partition(folder_uri: str, drafts: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, root = _open(folder_uri, drafts)
+    passages = chain.from_iterable(zip(batch["path"].to_pylist(), batch["text"]) for batch in batches)
+    for path, own in groupby(passages, itemgetter(0)):
+        draft, target = f"{root}/{drafts}/{uuid.uuid4().hex}", f"{root}/{path}"
+        with files.open_output_stream(draft) as file:
+            for _, text in own:
+                file.writelines((text.as_buffer(), b"\n"))
+        files.create_dir(target.rpartition("/")[0])
+        files.move(draft, target)
+    yield from ()
 
-def _write_to_mount(lines: DataFrame, root: str, line_end: str) -> None:
-    """On a mounted file system, each task can name its own files."""
-    raw = lines.withColumn("text", F.col("text").cast("binary"))
-    raw.mapInArrow(partial(_write_partition, root, line_end.encode()), raw.schema).count()
 
+def _write_through_spark(passages: DataFrame, target: Folder, drafts: ScratchFolder) -> None:
+    """Where only Spark reaches, it writes one partition per file, and these are then renamed."""
+    passages.write.partitionBy("path").options(lineSep="\n", maxRecordsPerFile=0).mode("append").text(drafts.path)
+    written = drafts.file_sizes()
+    target.rename((f"{drafts.name}/{name}", unquote(name.partition("/")[0].removeprefix("path="))) for name in written)
 
-def _write_through_spark(lines: DataFrame, folder: str, line_end: str) -> None:
-    """Other storage only Spark can reach, so it writes one partition per file, and these are then renamed."""
-    staging = ScratchFolder(lines.sparkSession, f"{folder}/_staging", "files")
-    lines.write.partitionBy("path").options(lineSep=line_end, maxRecordsPerFile=0).mode("append").text(staging.path)
-    staging.move_data_files_to(
-        Folder(lines.sparkSession, folder), rename=lambda name: unquote(name.partition("/")[0].removeprefix("path="))
-    )
-    staging.remove()
 
+def write_files(passages: DataFrame, folder: str, heading: Column | str = "") -> None:
+    """Write each relative ``path``: the ``heading``, then its rows' ``text`` by ``position``, each with a line feed.
 
-def write_files(lines: DataFrame, folder: str, line_end: str) -> None:
-    """Write each relative ``path`` from its rows' ``text`` in ``position`` order, each followed by ``line_end``."""
-    target = Folder(lines.sparkSession, folder)
-    target.create()
+    A row should hold many lines. Tasks publish their own files on all storage that PyArrow can open, such as
+    a shared mount, HDFS or S3.
+    """
+    target, drafts = Folder(passages.sparkSession, folder), ScratchFolder(passages.sparkSession, folder, "_drafts")
+    is_first = F.row_number().over(Window.partitionBy("path").orderBy("position")) == 1
     ordered = (
-        lines.withColumn("path", storable_path(F.col("path")))
+        passages.withColumn("path", storable_path(F.col("path")))
         .repartition("path")
+        .withColumn("text", F.concat_ws("", F.when(is_first, heading), "text"))
         .sortWithinPartitions("path", "position")
         .select("path", "text")
     )
-    address = urlsplit(target.uri)
-    if address.scheme == "file":
-        _write_to_mount(ordered, unquote(address.path), line_end)
+    try:
+        _open(target.ascii_uri, drafts.name)
+    except (OSError, pa.ArrowException):
+        _write_through_spark(ordered, target, drafts)
     else:
-        _write_through_spark(ordered, folder, line_end)
+        raw = ordered.withColumn("text", F.col("text").cast("binary"))
+        raw.mapInArrow(partial(_write_partition, target.ascii_uri, drafts.name), raw.schema).collect()
+    drafts.remove()

@@ -1,14 +1,16 @@
-"""Partitioned Parquet tables, with appends and upserts that are safe to repeat.
+"""Partitioned Parquet tables, with changes that are safe to stop and repeat.
 
 Spark may hand ``foreachBatch`` the same micro-batch again after a stop. So a change is first written
-in full beside the table and noted under its receipt, and only then published. A repeat finds the note
-and finishes publishing those same files, instead of working the change out a second time.
+in full beside the table, then noted under its receipt as a list of renames, and only then published. A
+repeat finds the note and finishes those same renames, instead of working the change out a second time.
 """
 
 import dataclasses
 import json
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Collection, Sequence
 from functools import cached_property
+from itertools import zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -16,8 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chattrail.folders import Folder, ScratchFolder
+from chattrail.functions.logic import is_among
+
+BATCH_JOBS = "batch jobs"
+FILE = "_file"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_FILLED_BY, _READ_BY_STREAM, _JOURNAL = "_filled_by", "_read_by_stream", "_changes"
+
+# Pairs of an old and a new name, both relative to the table.
+Renames = list[tuple[str, str]]
 
 
 class Receipt(NamedTuple):
@@ -45,11 +55,19 @@ class Table:
     partition_by: tuple[str, ...]
     regroup: bool = True
 
-    def read(self) -> DataFrame:
-        """All rows; none if the table has not been written yet."""
-        if not self._folder.exists():
-            return self._no_rows()
-        return self.spark.read.schema(self._stored_schema).parquet(self.path).select(*self.schema.names)
+    def read(self, *more: Column) -> DataFrame:
+        """All rows, with any ``more`` columns such as ``file``; none if the table has not been written yet."""
+        self._folder.create()
+        return self.spark.read.schema(self._stored_schema).parquet(self.path).select(*self.schema.names, *more)
+
+    @property
+    def file(self) -> Column:
+        """The column ``FILE``: the name, relative to the table, of the file that a row is read from."""
+        return F.substring_index("_metadata.file_path", "/", -1 - len(self.partition_by)).alias(FILE)
+
+    def read_files(self, names: Collection[str], *more: Column) -> DataFrame:
+        """The rows of just these files, with the column ``FILE``. No other file is opened."""
+        return self.read(self.file, *more).where(is_among(FILE, names))
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions in which ``rows`` would fall."""
@@ -59,94 +77,155 @@ class Table:
         """Those of ``rows`` that fall in no partition which the table already has."""
         return rows.where(~self._partition.isin(self._partitions_of(self.read())))
 
-    def read_stream(self) -> DataFrame:
-        """The rows already stored and those appended later, each once."""
-        self._folder.create()
-        return self.spark.readStream.schema(self._stored_schema).parquet(self.path).select(*self.schema.names)
+    def read_stream(self, *more: Column) -> DataFrame:
+        """The rows already stored and those appended later, each once. From now on they cannot be replaced."""
+        self._folder.settle_note(_READ_BY_STREAM, str)
+        return self.spark.readStream.schema(self._stored_schema).parquet(self.path).select(*self.schema.names, *more)
 
-    def arranged(self, rows: DataFrame) -> DataFrame:
-        """The table's columns of ``rows``, ready for writing."""
-        rows = rows.select(*self.schema.names)
-        return rows.hint("rebalance", *self.partition_by) if self.regroup else rows
+    def file_sizes(self) -> dict[str, int]:
+        return self._folder.file_sizes()
+
+    def refuse_if_streamed(self) -> None:
+        if self._folder.exists(_READ_BY_STREAM):
+            raise ValueError(f"a stream reads {self.path}, and would repeat or miss rows that are rewritten")
+
+    def refuse_other_filler(self, filler: str) -> None:
+        """Raise if someone else fills the table. A second filler would add the same rows again."""
+        if self._folder.exists(_FILLED_BY) and (other := self._folder.read_note(_FILLED_BY)) != filler:
+            raise ValueError(
+                f"{self.path} is filled by {other}, not by {filler}; "
+                "use the same job and progress folder as before, or another output folder"
+            )
+
+    def claim(self, filler: str) -> None:
+        """Note who fills the table, unless someone else does."""
+        self.refuse_other_filler(filler)
+        self._folder.settle_note(_FILLED_BY, lambda: filler)
 
     def replace(self, rows: DataFrame) -> None:
-        """Save ``rows`` over the table. A folder that holds anything but its partitions is refused."""
+        """Save ``rows`` over the table. A stream's table, or a folder that holds anything else, is refused."""
         if not self._folder.holds_only(f"{self.partition_by[0]}="):
             raise ValueError(f"{self.path} holds files that are not part of this table")
+        self.refuse_if_streamed()
+        self.refuse_other_filler(BATCH_JOBS)
         self._writer(rows).parquet(self.path, mode="overwrite")
+        self.claim(BATCH_JOBS)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Save ``rows`` over just the partitions that they fall in."""
-        self._refuse_stream_sink()
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+
+        def stage(staging: ScratchFolder) -> Renames:
+            staged = self._stage(rows, staging)
+            return self._over_partitions(staged, {new.rpartition("/")[0] for _, new in staged}, staging)
+
+        self.refuse_if_streamed()
+        self.change(stage)
 
     def append(self, rows: DataFrame) -> None:
         self._refuse_stream_sink()
         self._writer(rows).parquet(self.path, mode="append")
 
-    def append_once(self, rows: DataFrame, receipt: Receipt) -> None:
-        """Append, unless that was done under this receipt. Published files never change again."""
-        self._change_once(receipt, lambda: (rows, []))
+    def append_once(self, rows: DataFrame | Callable[[], DataFrame], receipt: Receipt) -> None:
+        """Append, unless that was done under this receipt. Give a function if building the rows takes work."""
+        self._change_once(receipt, lambda staging: self._stage(rows() if callable(rows) else rows, staging))
 
     def upsert_once(self, rows: DataFrame, superseded: DataFrame, keys: Sequence[str], receipt: Receipt) -> None:
         """Take out the stored rows with the ``keys`` of ``superseded``, and put ``rows`` in.
 
-        Only partitions that occur in either frame are rewritten. Both frames are read twice.
+        Only partitions that occur in either frame are read, and each is written once. Both frames are read twice.
         """
 
-        def merge() -> tuple[DataFrame, list[str]]:
+        def stage(staging: ScratchFolder) -> Renames:
             if not self._folder.has_data():
-                return rows, []
+                return self._stage(rows, staging)
             touched = self._partitions_of(rows.select(*self.partition_by).union(superseded.select(*self.partition_by)))
-            kept = (
-                self.read()
-                .where(self._partition.isin(touched))
-                .join(superseded.select(*keys), list(keys), "left_anti")
-            )
-            return kept.unionByName(rows.select(*self.schema.names)), touched
+            stored = self.read().where(self._partition.isin(touched))
+            kept = stored.join(superseded.select(*keys), list(keys), "left_anti")
+            staged = self._stage(kept.unionByName(rows.select(*self.schema.names)), staging)
+            return self._over_partitions(staged, touched, staging)
+
+        self.refuse_if_streamed()
+        self._change_once(receipt, stage)
+
+    def thin_out(self, names: Collection[str], keep: Callable[[DataFrame], DataFrame]) -> None:
+        """Save each of these files again with only the rows that ``keep`` gives back.
 
-        self._change_once(receipt, merge)
+        The names stay, so a stream that reads the table neither repeats nor misses any of the other rows.
+        """
 
-    def _change_once(self, receipt: Receipt, work_out: Callable[[], tuple[DataFrame, list[str]]]) -> None:
-        notes, staged, done = Folder(self.spark, receipt.folder), f"{receipt.name}.staged", f"{receipt.name}.done"
-        if notes.exists(done):
+        def stage(staging: ScratchFolder) -> Renames:
+            kept = keep(self.read_files(names)).select(*self.schema.names, F.substring_index(FILE, "/", -1).alias(FILE))
+            by_file = kept.repartition(*self.partition_by, FILE).write.partitionBy(*self.partition_by, FILE)
+            by_file.option("maxRecordsPerFile", 0).parquet(staging.path, mode="append")
+            staged = {new.rpartition("/")[0].replace(f"/{FILE}=", "/"): old for old, new in self.staged(staging)}
+            return [(staged.get(name) or self._stage_no_rows(staging), name) for name in names]
+
+        if names:
+            self.change(stage)
+
+    def change(self, stage: Callable[[ScratchFolder], Renames]) -> None:
+        """Make a change under a new receipt of the table's own. ``stage`` writes its files to the given folder."""
+        self.finish_changes()
+        self._change_once(Receipt(f"{self.path}/{_JOURNAL}", uuid.uuid4().hex), stage)
+
+    def finish_changes(self) -> None:
+        """Complete any ``change`` that was stopped while it was being published."""
+        notes = Folder(self.spark, f"{self.path}/{_JOURNAL}")
+        names = notes.names()
+        for name in (name.removesuffix(".staged") for name in names if name.endswith(".staged")):
+            if f"{name}.done" not in names:
+                self._publish(notes, name)
+
+    def staged(self, staging: ScratchFolder) -> Renames:
+        """The renames that bring all staged files to the same places in the table."""
+        return [(f"_staging/{staging.name}/{name}", name) for name in staging.file_sizes()]
+
+    def _change_once(self, receipt: Receipt, stage: Callable[[ScratchFolder], Renames]) -> None:
+        notes = Folder(self.spark, receipt.folder)
+        if notes.exists(f"{receipt.name}.done"):
             return
         self._refuse_stream_sink()
         staging = None
-        if not notes.exists(staged):
-            rows, replaced = work_out()
+        if not notes.exists(f"{receipt.name}.staged"):
             staging = ScratchFolder(self.spark, f"{self.path}/_staging", "change")
-            self._writer(rows).parquet(staging.path, mode="append")
-            notes.write_note(staged, json.dumps({"staging": staging.name, "replaced": replaced}))
-        self._publish(**json.loads(notes.read_note(staged)))
-        notes.write_note(done, "")
+            notes.write_note(f"{receipt.name}.staged", json.dumps(stage(staging)))
+        self._publish(notes, receipt.name)
         if staging:
             staging.remove()
 
-    def _publish(self, staging: str, replaced: list[str]) -> None:
-        """Move appended files in, or save the staged rows over the ``replaced`` partitions, even if none are left."""
-        staged = dataclasses.replace(self, path=f"{self.path}/_staging/{staging}")
-        if not replaced:
-            staged._folder.move_data_files_to(self._folder)
-            return
-        dataclasses.replace(self, regroup=False).replace_partitions(staged.read())
-        for partition in replaced:
-            if self._folder.exists(partition) and not staged._folder.exists(partition):
-                self._no_rows().drop(*self.partition_by).write.parquet(f"{self.path}/{partition}", mode="overwrite")
+    def _publish(self, notes: Folder, name: str) -> None:
+        self._folder.rename(json.loads(notes.read_note(f"{name}.staged")))
+        notes.write_note(f"{name}.done", "")
+
+    def _stage(self, rows: DataFrame, staging: ScratchFolder) -> Renames:
+        self._writer(rows).parquet(staging.path, mode="append")
+        return self.staged(staging)
+
+    def _stage_no_rows(self, staging: ScratchFolder) -> str:
+        """Stage the new version of a file in which no row remains."""
+        if not staging.exists("blank"):
+            self.read().drop(*self.partition_by).limit(0).write.parquet(f"{staging.path}/blank")
+        name = uuid.uuid4().hex
+        staging.write_bytes(name, staging.read_bytes(next(iter(staging.file_sizes("blank")))))
+        return f"_staging/{staging.name}/{name}"
+
+    def _over_partitions(self, staged: Renames, partitions: Collection[str], staging: ScratchFolder) -> Renames:
+        """Have the staged files of these partitions take the names, and so the places, of the stored ones."""
+        renames = []
+        for partition in partitions:
+            own = [rename for rename in staged if rename[1].startswith(f"{partition}/")]
+            for rename, stored in zip_longest(own, self._folder.file_sizes(partition)):
+                renames.append((rename[0] if rename else self._stage_no_rows(staging), stored or rename[1]))
+        return renames
 
     def _refuse_stream_sink(self) -> None:
         if self._folder.exists("_spark_metadata"):
             raise ValueError(f"{self.path} belongs to a streaming file sink, whose readers would not see this change")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return self.arranged(rows).write.partitionBy(*self.partition_by).option("partitionOverwriteMode", "static")
-
-    def _no_rows(self) -> DataFrame:
-        return (
-            self.spark.range(0)
-            .select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema))
-            .limit(0)
-        )
+        rows = rows.select(*self.schema.names)
+        arranged = rows.hint("rebalance", *self.partition_by) if self.regroup else rows
+        return arranged.write.partitionBy(*self.partition_by).option("partitionOverwriteMode", "static")
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
         """Folder names of the partitions that occur; the calendar bounds their number."""
@@ -167,3 +246,9 @@ class Table:
     @cached_property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
+
+
+def partition_value(file_name: str) -> str | None:
+    """The value of the first partition column for a file of a table."""
+    value = file_name.partition("/")[0].partition("=")[2]
+    return None if value == _NULL_PARTITION else value

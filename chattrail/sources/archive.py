@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattrail.folders import Folder
@@ -12,6 +12,7 @@ from chattrail.plans.events import parse_events
 from chattrail.plans.records import parse_records, with_rule, with_times
 from chattrail.session import configure
 from chattrail.sinks.files import write_files
+from chattrail.sources.deliveries import WAITING, Deliveries, delivery_day
 from chattrail.sources.text_logs import LOG_EXTENSION
 from chattrail.workspace import work_path
 
@@ -75,6 +76,11 @@ class Archive:
         """Write the shipped files to a new landing folder and give its path."""
         return self._restore("envelope_files", "source_file", "file_text")
 
+    def envelope_deliveries(self) -> Deliveries:
+        """Write the shipped files to a new folder, from which they can land day by day."""
+        path = F.concat_ws("/", F.lit(WAITING), delivery_day(), "source_file")
+        return Deliveries(self.spark, self._restore("envelope_files", path, "file_text"))
+
     def restore_text_logs(self) -> str:
         """Write the undecoded text logs to a new folder and give its path."""
         return self._restore("text_log_files", "file_name", "file_bytes")
@@ -83,13 +89,14 @@ class Archive:
         """Write the category exports to a new folder and give its path."""
         return self._restore("category_files", "file_path", "file_text")
 
-    def _restore(self, name: str, path: str, content: str) -> str:
+    def _restore(self, name: str, path: Column | str, content: str) -> str:
         """Write each file that has any lines, once. Its bytes stay as they are, but always end in a line feed."""
-        files = self.table(name).selectExpr(f"{path} AS path", f"binary({content}) AS bytes").dropDuplicates(["path"])
+        files = self.table(name).select(path, F.col(content).cast("binary")).toDF("path", "bytes")
+        files = files.dropDuplicates(["path"])
         body = "if(substr(bytes, -1) = X'0A', substr(bytes, 1, length(bytes) - 1), bytes)"
         folder = work_path(self.spark, name)
         lines = files.where("length(bytes) > 0").selectExpr("path", "0 AS position", f"string({body}) AS text")
-        write_files(lines, folder, line_end="\n")
+        write_files(lines, folder)
         return folder
 
     def _spread(self, rows: DataFrame, name: str, *keys: str) -> DataFrame:

@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 
 from chattrail.operators.ordered import remaining_sum, running_sum
 from chattrail.plans.reassembly import LINE_ORDER, join_lines
-from chattrail.sources.lines import read_lines
+from chattrail.sources.lines import scan_lines
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+EXPORT_FILES = "*.csv"
 
 _FIELD = r';((?:"[^"]*+"|[^;"]++)*+)'
 
 
-def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all ``.csv`` files below a folder, split at LF only."""
-    return read_lines(spark.read.options(pathGlobFilter="*.csv", recursiveFileLookup=True, lineSep="\n"), folder)
+def scan_export_lines(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
+    """The lines of the ``wanted`` exports below a folder, split at LF only and numbered provisionally."""
+    reader = spark.read.options(pathGlobFilter=EXPORT_FILES, recursiveFileLookup=True, lineSep="\n")
+    return scan_lines(reader, folder, wanted=wanted)
 
 
 def csv_records(lines: DataFrame) -> DataFrame:

@@ -10,19 +10,29 @@ from pyspark.sql.types import StructType
 from chattrail import schemas
 from chattrail.folders import Folder
 from chattrail.functions.json_values import read_whole_object
-from chattrail.functions.logic import once
-from chattrail.sources.lines import read_lines
+from chattrail.functions.logic import with_costly
+from chattrail.sources.lines import scan_lines, with_true_numbers
+from chattrail.workspace import stored
 
 EXECUTOR_FILES = "*bot-executor*"
 MESSAGE_ONLY = StructType([schemas.ENVELOPE["message"]])
 
 
+def _without_blanks(lines: DataFrame) -> DataFrame:
+    return lines.where("NOT is_blank").drop("is_blank")
+
+
+def numbered_batch(batch: DataFrame) -> DataFrame:
+    """A cached micro-batch of ``LandingFolder.read_stream``, ``counted_within_splits``, with true line numbers."""
+    return with_true_numbers(batch, "source_file", F.broadcast)
+
+
 @dataclass(frozen=True)
 class LandingFolder:
     """The files at any depth below ``path`` whose own name matches the glob ``name_filter``.
 
-    Both readers give ``source_file``, ``line_no``, ``landed_at`` and the envelope's fields for every
-    non-blank line. The fields of a line that is no JSON object are null.
+    All readers give ``source_file``, ``line_no``, ``landed_at`` and the envelope's fields. The fields of a
+    line that is no JSON object are null.
     """
 
     spark: SparkSession
@@ -30,10 +40,18 @@ class LandingFolder:
     name_filter: str = EXECUTOR_FILES
 
     def read(self, fields: StructType = schemas.ENVELOPE) -> DataFrame:
-        return self._envelopes(self.spark.read, fields)
+        """Every non-blank line, with its true position in its file."""
+        return _without_blanks(with_true_numbers(stored(self._envelopes(self.spark.read, fields)), "source_file"))
+
+    def scan(self, fields: StructType = schemas.ENVELOPE) -> DataFrame:
+        """Every non-blank line in one pass, with provisional numbers, for a job that needs only their order."""
+        return _without_blanks(self._envelopes(self.spark.read, fields))
 
     def read_stream(self, files_per_batch: int, fields: StructType = schemas.ENVELOPE) -> DataFrame:
-        """Files already there and files yet to come, oldest first, however old they are on arrival."""
+        """Files already there and files yet to come, oldest first, however old they are on arrival.
+
+        Numbers are provisional until ``numbered_batch``, which also needs the lines marked ``is_blank``.
+        """
         Folder(self.spark, self.path).create()
         return self._envelopes(
             self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"), fields
@@ -41,10 +59,12 @@ class LandingFolder:
 
     def _envelopes(self, reader: DataFrameReader | DataStreamReader, fields: StructType) -> DataFrame:
         reader = reader.options(pathGlobFilter=self.name_filter, recursiveFileLookup=True, lineSep="\n")
-        lines = read_lines(reader, self.path, F.col("_metadata.file_modification_time").alias("landed_at"))
+        lines = scan_lines(reader, self.path, F.col("_metadata.file_modification_time").alias("landed_at"))
         text = F.col("line_text")
-        return (
-            lines.where(text.rlike(r"(?U)\S"))
-            .withColumn("envelope", once(read_whole_object(text, fields.toDDL())))
-            .selectExpr("file_name AS source_file", "line_no", "landed_at", "envelope.*")
+        return with_costly(lines, envelope=read_whole_object(text, fields.toDDL())).select(
+            F.col("file_name").alias("source_file"),
+            "line_no",
+            "landed_at",
+            (~text.rlike(r"(?U)\S")).alias("is_blank"),
+            "envelope.*",
         )

@@ -1,46 +1,83 @@
-"""Numbered lines from a folder of text files, however large a single file is."""
+"""Numbered lines from a folder of text files, however large a single file is.
 
-from collections.abc import Iterator
+Spark reads a large file in several splits at once, and no split knows how many lines come before it. So
+lines first get *provisional* numbers, which only put a file's lines in order. Whatever keeps a line's number
+then makes it true, by counting the lines of each split and adding up those of the earlier ones.
+"""
+
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import LongType
 
 from chattrail.folders import Folder
-from chattrail.functions.logic import once
 from chattrail.functions.paths import relative_path
+from chattrail.workspace import stored
 
+# A provisional number is a split's rank in its file, followed by this many bits that count a task's rows.
+_ROW_BITS = 33
+_LAST_RANK = 2 ** (63 - _ROW_BITS) - 1
 
-@F.arrow_udf(LongType())
-def _count_equal_neighbours(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    last_value, last_count = None, 0
-    for batch in batches:
-        values, index = batch.to_numpy(), np.arange(len(batch))
-        changes = np.r_[values[0] != last_value, values[1:] != values[:-1]]
-        counts = index + 1 - np.maximum.accumulate(np.where(changes, index, -last_count))
-        last_value, last_count = values[-1], counts[-1]
-        yield pa.array(counts)
+
+def _file_name(spark: SparkSession, folder: str) -> Column:
+    return relative_path(F.col("_metadata.file_path"), Folder(spark, folder).uri).alias("file_name")
 
 
-_count_within_split = _count_equal_neighbours.asNondeterministic()
+def list_files(spark: SparkSession, folder: str, name_filter: str) -> DataFrame:
+    """The relative ``file_name`` of each matching file at any depth below a folder. None is opened."""
+    reader = spark.read.format("binaryFile").options(pathGlobFilter=name_filter, recursiveFileLookup=True)
+    return reader.load(folder).select(_file_name(spark, folder))
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, folder: str, *file_details: Column) -> DataFrame:
-    """``file_name`` (relative to the folder), ``line_no``, ``line_text`` and any ``file_details`` of every line.
+def scan_lines(
+    reader: DataFrameReader | DataStreamReader, folder: str, *file_details: Column, wanted: Column | bool = True
+) -> DataFrame:
+    """``file_name`` (relative to the folder), provisional ``line_no``, ``line_text`` and any ``file_details``.
 
-    Bytes that are not UTF-8 become U+FFFD. Spark reads a large file in several splits at once, and
-    each split counts its lines on from its own byte offset. So ``line_no`` is the true line number
-    within a file's first split and rises with gaps after that. That is all that ordering needs, and
-    it takes neither a shuffle nor a second pass. Only one number per line goes to Python.
+    Only files whose name is ``wanted`` are opened. Bytes that are not UTF-8 become U+FFFD. The numbers depend
+    on how the files happen to be split, so the result must be stored or cached to be used more than once.
+    In a stream, they only tell splits apart until ``counted_within_splits``.
     """
-    lines = reader.text(folder)
-    file, split = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    return lines.select(
-        relative_path(file, Folder(lines.sparkSession, folder).uri).alias("file_name"),
-        once(split + _count_within_split(F.xxhash64(file, split))).alias("line_no"),
+    text = reader.text(folder)
+    # All splits of a file but the last are equally long, so this rises from each to the next.
+    rank = F.expr("_metadata.file_block_start div greatest(_metadata.file_block_length, 1)")
+    lines = text.select(
+        _file_name(text.sparkSession, folder),
+        F.shiftleft(F.least(rank, F.lit(_LAST_RANK)), _ROW_BITS).alias("line_no"),
         F.make_valid_utf8("value").alias("line_text"),
         *file_details,
-    )
+    ).where(F.lit(wanted))
+    return lines if lines.isStreaming else counted_within_splits(lines)
+
+
+@F.arrow_udf(LongType())
+def _count_rows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    counted = 0
+    for batch in batches:
+        yield pa.array(np.arange(counted, counted := counted + len(batch)))
+
+
+def counted_within_splits(lines: DataFrame) -> DataFrame:
+    """Complete the provisional numbers of lines that have been neither filtered nor shuffled.
+
+    Spark refuses its own row counter in a stream, so there Python counts. Where it can, wait for the micro-batch.
+    """
+    row_in_task = _count_rows.asNondeterministic()("line_no") if lines.isStreaming else F.monotonically_increasing_id()
+    return lines.withColumn("line_no", F.col("line_no") + row_in_task % 2**_ROW_BITS + 1)
+
+
+def with_true_numbers(lines: DataFrame, file: str, prepare: Callable[[DataFrame], DataFrame] = stored) -> DataFrame:
+    """Number the lines of each ``file`` from 1. They must be stored or cached, and none may be missing yet.
+
+    The counts, one row per split, are joined back after ``prepare``. For a micro-batch, whose files are
+    limited in number, that may be ``broadcast``.
+    """
+    keys, placed = [file, "_split"], lines.withColumn("_split", F.shiftright("line_no", _ROW_BITS))
+    through_split = F.sum(F.count("*")).over(Window.partitionBy(file).orderBy("_split"))
+    shifts = placed.groupBy(*keys).agg((through_split - F.max("line_no")).alias("_shift"))
+    shifted = placed.join(prepare(shifts), keys, "left").withColumn("line_no", F.col("line_no") + F.col("_shift"))
+    return shifted.select(*lines.columns)

@@ -2,19 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chattrail.operators.ordered import running_count
-from chattrail.plans.reassembly import LINE_ORDER
-from chattrail.sources.lines import read_lines
+from chattrail.sources.lines import scan_lines, with_true_numbers
+from chattrail.workspace import stored
 
 LOG_EXTENSION = ".txt"
 
 
-def read_text_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the folder's ``.txt`` files, which may end in LF, CRLF or CR."""
-    return read_lines(spark.read.option("pathGlobFilter", f"*{LOG_EXTENSION}"), folder)
+def scan_text_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the folder's ``.txt`` files, which may end in LF, CRLF or CR, stored with provisional numbers."""
+    return stored(scan_lines(spark.read.option("pathGlobFilter", f"*{LOG_EXTENSION}"), folder))
 
 
-def renumbered(lines: DataFrame) -> DataFrame:
-    """Close the gaps in ``line_no`` of files that were read in several splits."""
-    counted = LINE_ORDER.scan(LINE_ORDER.sliced_by_range(lines), number=running_count())
-    return counted.selectExpr("file_name", "number AS line_no", "line_text")
+def read_text_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """The same lines, numbered from 1 in each file."""
+    return with_true_numbers(scan_text_logs(spark, folder), "file_name")

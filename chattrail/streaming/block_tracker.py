@@ -13,53 +13,31 @@ it takes the block that is known when it arrives.
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from chattrail.functions.times import micros, period_number, utc_text
+from chattrail.functions.times import micros, period_number
 from chattrail.operators.ordered import SLICE, Ordering, previous
 from chattrail.plans.blocks import CASE_ORDER, block_set, carry_blocks
+from chattrail.streaming.notes import condensed, ordered_text, payload_of
 from chattrail.vocabulary import UNKNOWN_BLOCK
 
 IDLE_LIMIT = timedelta(hours=24)
 
-_GAP = "\0"
 _IS_EVENT = "line_no IS NOT NULL"
-
-
-def _move(events: DataFrame, order: Ordering) -> Column:
-    """For an event that sets a block: a text that sorts as the event does and ends in the block."""
-    types = dict(events.dtypes)
-    spell = {"timestamp": utc_text, "bigint": lambda number: F.lpad(number, 19, "0")}
-    parts = [spell.get(types[name], lambda value: value.cast("string"))(F.col(name)) for name in order.order]
-    return F.when(
-        block_set().isNotNull(), F.concat_ws(_GAP, *(F.coalesce(part, F.lit("")) for part in parts), block_set())
-    )
-
-
-def _block_of(move: str, order_length: int) -> str:
-    return move.split(_GAP, order_length)[-1]
-
-
-def _condense(extremes: dict[str, str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce each Arrow batch to the minimum or maximum of some columns, grouped by the others."""
-    for batch in batches:
-        keys = [name for name in batch.schema.names if name not in extremes]
-        notes = pa.Table.from_batches([batch]).group_by(keys, use_threads=False).aggregate(list(extremes.items()))
-        named = notes.rename_columns({f"{name}_{which}": name for name, which in extremes.items()})
-        yield from named.select(batch.schema.names).to_batches()
+# Timeouts must be positive, and pandas cannot show times much later than this.
+_CLOCK_RANGE = datetime(1971, 1, 1, tzinfo=UTC), datetime(2200, 1, 1, tzinfo=UTC)
 
 
 def _remember_block(
     order_length: int, idle_ms: int, key: tuple, notes: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Hand back a case's remembered block, then remember its last move. Any activity renews the timeout."""
+    """Hand back the block with which a case enters each period, and remember its last. Activity renews the timeout."""
     if state.hasTimedOut:
         state.remove()
         return
@@ -67,44 +45,61 @@ def _remember_block(
     block, seen_ms = state.getOption or (None, now)
     if now - seen_ms > idle_ms:
         block = None
-    if block:
-        yield pd.DataFrame({"case_id": key, "nav_bloque": [block]})
-    last_move = max((move for frame in notes for move in frame["move"] if move), default=None)
-    state.update((_block_of(last_move, order_length) if last_move else block, now))
+    last_moves, openings = {}, []
+    for frame in notes:
+        for period, move in zip(frame["period"], frame["move"]):
+            last_moves[period] = max(move, last_moves.get(period, ""))
+    for period, move in sorted(last_moves.items()):
+        if block:
+            openings.append((*key, period or None, block))
+        block = payload_of(move, order_length) or block
+    state.update((block, now))
     state.setTimeoutDuration(idle_ms)
+    if openings:
+        yield pd.DataFrame(openings, columns=["case_id", "period", "nav_bloque"])
 
 
 @dataclass(frozen=True)
 class BlockTracker:
-    """Remembers a case's block until the case has sent nothing for ``idle_limit`` of wall-clock time."""
+    """Remembers a case's block until the case has sent nothing for ``idle_limit`` of wall-clock time.
+
+    ``period`` may name a text column that rises with the order, such as the day. A case then gets an opening
+    row for each of its periods, and these can be attached separately.
+    """
 
     order: Ordering = CASE_ORDER
     unknown: str = UNKNOWN_BLOCK
     idle_limit: timedelta = IDLE_LIMIT
+    period: str | None = None
 
     added_columns = "active_block string"
 
+    @property
+    def _period(self) -> Column:
+        return F.coalesce(self.period, F.lit("")) if self.period else F.lit("")
+
     def opening_rows(self, events: DataFrame) -> DataFrame:
-        moves = events.select("case_id", _move(events, self.order).alias("move"))
-        return (
-            moves.mapInArrow(partial(_condense, {"move": "max"}), moves.schema)
+        """Rows without a ``case_id`` are passed over."""
+        move = F.coalesce(ordered_text(events, self.order, block_set()), F.lit(""))
+        openings = (
+            condensed(events.select("case_id", self._period.alias("period"), move.alias("move")), move="max")
+            .where("case_id IS NOT NULL")
             .groupBy("case_id")
             .applyInPandasWithState(
                 partial(_remember_block, len(self.order.order), micros(self.idle_limit) // 1000),
-                "case_id string, nav_bloque string",
+                "case_id string, period string, nav_bloque string",
                 "block string, seen_ms bigint",
                 "update",
                 GroupStateTimeout.ProcessingTimeTimeout,
             )
         )
+        return openings.withColumnRenamed("period", self.period) if self.period else openings.drop("period")
 
     def attach(self, batch: DataFrame) -> DataFrame:
-        """The events of a micro-batch of events and opening rows, with their ``active_block``."""
-        return (
-            carry_blocks(self.order.sliced(batch), self.order, self.unknown, active_block=block_set())
-            .where(_IS_EVENT)
-            .drop(SLICE)
-        )
+        """The events among some events and their opening rows, with their ``active_block``."""
+        sliced = self.order.sliced(batch).withColumn("_period", self._period)
+        carried = carry_blocks(sliced, self.order.within("_period"), self.unknown, active_block=block_set())
+        return carried.where(_IS_EVENT).drop(SLICE, "_period")
 
     def memory(self, spark: SparkSession, progress: str) -> DataFrame:
         """The cases that the stream with this progress folder remembers, and until when."""
@@ -121,6 +116,9 @@ def _remember_activity(
     idle_micros: int, key: tuple, notes: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     """Hand back a case's block and last time, then advance both through the periods of this batch."""
+    if state.hasTimedOut:
+        state.remove()
+        return
     block, last_seen = state.getOption or (None, None)
     if last_seen is not None:
         yield pd.DataFrame({"case_id": key, "nav_bloque": [block], "last_seen": [last_seen]})
@@ -131,24 +129,25 @@ def _remember_activity(
         periods[period] = (min(first, known[0]), max(last, known[1]), max(move, known[2]))
     for first, last, move in sorted(periods.values()):
         if move:
-            block = _block_of(move, len(CASE_ORDER.order))
+            block = payload_of(move, len(CASE_ORDER.order))
         elif last_seen is not None and first - last_seen > idle_micros:
             block = None
-        last_seen = last
+        last_seen = last if last_seen is None else max(last, last_seen)
     state.update((block, last_seen))
+    state.setTimeoutTimestamp(max((last_seen + idle_micros) // 1000, state.getCurrentWatermarkMs(), 1))
 
 
 @dataclass(frozen=True)
 class EventTimeTracker:
-    """Clears a case's block after a pause of more than ``idle_limit`` between its own timed events.
+    """Starts a case afresh after a pause of more than ``idle_limit`` between its own timed events.
 
-    The wall clock plays no part, so a replay gives the same rows. To tell a case that returns from a
-    new one, the time of every case's last event is kept for good.
+    The wall clock plays no part, so a replay gives the same rows. Once the stream's event time is that far
+    past a case's last event, nothing about the case is kept.
     """
 
     idle_limit: timedelta = IDLE_LIMIT
 
-    added_columns = "expired boolean, active_block string"
+    added_columns = "fresh_start boolean, active_block string"
 
     def opening_rows(self, events: DataFrame) -> DataFrame:
         # No pause within one period of the limit's length can exceed the limit, so its ends suffice.
@@ -157,25 +156,30 @@ class EventTimeTracker:
             period_number(F.col("ts_utc"), self.idle_limit).alias("period"),
             F.unix_micros("ts_utc").alias("first"),
             F.unix_micros("ts_utc").alias("last"),
-            F.coalesce(_move(events, CASE_ORDER), F.lit("")).alias("move"),
+            F.coalesce(ordered_text(events, CASE_ORDER, block_set()), F.lit("")).alias("move"),
         )
+        # The watermark is just behind the newest event, and only a note that has expired itself is late.
+        idle, (earliest, latest) = micros(self.idle_limit), map(F.lit, _CLOCK_RANGE)
+        expiry = F.least(F.greatest(F.timestamp_micros(F.col("last") + idle), earliest), latest).alias("expiry")
         return (
-            notes.mapInArrow(partial(_condense, {"first": "min", "last": "max", "move": "max"}), notes.schema)
-            .select("case_id", F.to_json(F.struct("period", "first", "last", "move")).alias("note"))
+            condensed(notes, first="min", last="max", move="max")
+            .select("case_id", F.to_json(F.struct("period", "first", "last", "move")).alias("note"), expiry)
+            .withWatermark("expiry", f"{idle // 1000 + 1} milliseconds")
             .groupBy("case_id")
             .applyInPandasWithState(
-                partial(_remember_activity, micros(self.idle_limit)),
+                partial(_remember_activity, idle),
                 "case_id string, nav_bloque string, last_seen bigint",
                 "block string, last_seen bigint",
                 "update",
-                GroupStateTimeout.NoTimeout,
+                GroupStateTimeout.EventTimeTimeout,
             )
         )
 
     def attach(self, batch: DataFrame) -> DataFrame:
-        """The events of a micro-batch of events and opening rows, with ``expired`` and ``active_block``."""
+        """The events of a micro-batch of events and opening rows, with ``fresh_start`` and ``active_block``."""
         now = F.unix_micros("ts_utc")
         paced = CASE_ORDER.scan(CASE_ORDER.sliced(batch), before=previous(F.coalesce(now, "last_seen")))
-        marked = paced.withColumn("expired", F.coalesce(now - F.col("before") > micros(self.idle_limit), F.lit(False)))
-        setter = F.coalesce(block_set(), F.when(F.col("expired"), UNKNOWN_BLOCK))
-        return carry_blocks(marked, active_block=setter).where(_IS_EVENT).drop(SLICE, "before", "last_seen")
+        is_fresh = F.coalesce(now - F.col("before") > micros(self.idle_limit), F.lit(True))
+        setter = F.coalesce(block_set(), F.when(F.col("fresh_start"), UNKNOWN_BLOCK))
+        carried = carry_blocks(paced.withColumn("fresh_start", is_fresh), active_block=setter)
+        return carried.where(_IS_EVENT).drop(SLICE, "before", "last_seen")

@@ -1,5 +1,7 @@
 """Streams that append events to a table together with the block that their case is in."""
 
+from collections.abc import Callable
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -9,15 +11,16 @@ from pyspark.sql.types import StructType
 from chattrail import vocabulary as words
 from chattrail.functions.classify import may_match
 from chattrail.functions.text import rest_of_last_line
-from chattrail.functions.times import utc_date
 from chattrail.plans.blocks import ARRIVAL_ORDER
 from chattrail.plans.events import is_rule, is_timed, parse_events
-from chattrail.plans.records import parse_records, with_rule, with_times
+from chattrail.plans.records import with_record, with_rule, with_times
 from chattrail.schemas import LINE_KEY
 from chattrail.sinks.tables import Receipt, Table
-from chattrail.sources.envelopes import MESSAGE_ONLY, LandingFolder
+from chattrail.sources.deliveries import delivery_day
+from chattrail.sources.envelopes import MESSAGE_ONLY, LandingFolder, numbered_batch
+from chattrail.sources.lines import counted_within_splits
 from chattrail.streaming.block_tracker import IDLE_LIMIT, BlockTracker, EventTimeTracker
-from chattrail.streaming.job import StreamJob, batchwise_stream
+from chattrail.streaming.job import StreamJob, batchwise_stream, claim
 from chattrail.warehouse import Warehouse
 
 ONE_STEP_FILES_PER_BATCH = 50
@@ -27,34 +30,57 @@ Tracker = BlockTracker | EventTimeTracker
 _ONE_STEP_RULES = tuple(rule for rule in words.RULES if rule.number in (words.STEP, words.INVOCATION))
 
 
-def track_blocks(events: DataFrame, tracker: Tracker, table: Table, progress: str) -> StreamJob:
-    """Append a stream of events to ``table`` with the columns that the tracker adds."""
+def track_blocks(
+    events: DataFrame,
+    tracker: Tracker,
+    table: Table,
+    progress: str,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> StreamJob:
+    """Append a stream of events to ``table`` with the columns that the tracker adds to each prepared batch."""
 
     def append(batch: DataFrame, receipt: Receipt) -> None:
-        table.append_once(tracker.attach(batch), receipt)
+        table.append_once(lambda: tracker.attach(prepare(batch)), receipt)
 
-    rows = events.unionByName(tracker.opening_rows(events), allowMissingColumns=True)
-    return batchwise_stream(rows, append, table.read, progress)
+    claim(table, progress)
+    # Both the events and their notes come from this one shuffle, so the source is read and parsed once.
+    shared = events.repartition(F.xxhash64(*events.columns))
+    rows = shared.unionByName(tracker.opening_rows(shared), allowMissingColumns=True)
+    return batchwise_stream(rows, append, table.read, progress, has_state=True)
 
 
 def _layout(events: DataFrame, tracker: Tracker) -> StructType:
     return StructType([*events.schema.fields, *StructType.fromDDL(tracker.added_columns).fields])
 
 
+def _read_steps_and_calls(lines: DataFrame) -> DataFrame:
+    """All lines. Those that are no block step or invocation have no ``case_id``, and are mostly not parsed."""
+    message, is_event = F.col("message"), F.isnotnull("rule_no")
+    candidates = lines.select(*LINE_KEY, F.when(may_match(message, _ONE_STEP_RULES), message).alias("message"))
+    block = F.when(is_rule(words.STEP), rest_of_last_line(F.col("msg_text"), words.BLOCK_MARKERS[words.STEP]))
+    return with_times(with_rule(with_record(candidates), _ONE_STEP_RULES)).select(
+        *LINE_KEY, "message", F.when(is_event, F.col("case_id")).alias("case_id"),
+        "ts_utc", "msg_text", "dia_real", "event_type", block.alias("nav_bloque"),
+    )
+
+
+def _track_steps_and_calls(
+    rows: DataFrame, number: Callable[[DataFrame], DataFrame], warehouse: Warehouse, progress: str, idle: timedelta
+) -> StreamJob:
+    def stamped(events: DataFrame) -> DataFrame:
+        return events.where("case_id IS NOT NULL").withColumn("ingestion_timestamp", F.current_timestamp())
+
+    tracker = BlockTracker(unknown="Unknown", idle_limit=idle)
+    table = warehouse.table("steps_and_calls", _layout(stamped(rows), tracker), "dia_real")
+    return track_blocks(rows, tracker, table, progress, lambda batch: stamped(number(batch)))
+
+
 def steps_and_calls(
     lines: DataFrame, warehouse: Warehouse, progress: str, idle_limit: timedelta = IDLE_LIMIT
 ) -> StreamJob:
     """A light single stream from log lines to block steps and invocations with their active block."""
-    candidates = lines.select(*LINE_KEY, "message").where(may_match(F.col("message"), _ONE_STEP_RULES))
-    classified = with_times(with_rule(parse_records(candidates), _ONE_STEP_RULES).where("rule_no IS NOT NULL"))
-    block = F.when(is_rule(words.STEP), rest_of_last_line(F.col("msg_text"), words.BLOCK_MARKERS[words.STEP]))
-    events = classified.select(
-        *LINE_KEY, "message", "case_id", "ts_utc", "msg_text", "dia_real", "event_type",
-        block.alias("nav_bloque"), F.current_timestamp().alias("ingestion_timestamp"),
-    )
-    tracker = BlockTracker(unknown="Unknown", idle_limit=idle_limit)
-    table = warehouse.table("steps_and_calls", _layout(events, tracker), "dia_real")
-    return track_blocks(events, tracker, table, progress)
+    events = _read_steps_and_calls(lines).where("case_id IS NOT NULL")
+    return _track_steps_and_calls(events, lambda batch: batch, warehouse, progress, idle_limit)
 
 
 def one_step_stream(
@@ -65,7 +91,8 @@ def one_step_stream(
     idle_limit: timedelta = IDLE_LIMIT,
 ) -> StreamJob:
     """``steps_and_calls`` straight from the landed files, of whose envelopes only the message is read."""
-    return steps_and_calls(landing.read_stream(files_per_batch, MESSAGE_ONLY), warehouse, progress, idle_limit)
+    lines = _read_steps_and_calls(counted_within_splits(landing.read_stream(files_per_batch, MESSAGE_ONLY)))
+    return _track_steps_and_calls(lines, numbered_batch, warehouse, progress, idle_limit)
 
 
 def active_blocks(
@@ -85,8 +112,7 @@ def blocks_on_arrival(
 
     A micro-batch may hold several whole deliveries, as when catching up, without changing the rows.
     """
-    delivery_day = utc_date(F.col("landed_at")).alias("delivery_day")
-    events = parse_events(lines).select(*LINE_KEY, "case_id", delivery_day, "ts_utc", "nav_bloque")
+    events = parse_events(lines).select(*LINE_KEY, "case_id", delivery_day(), "ts_utc", "nav_bloque")
     tracker = BlockTracker(ARRIVAL_ORDER, idle_limit=idle_limit)
     table = warehouse.table("blocks_on_arrival", _layout(events.drop("nav_bloque"), tracker), "delivery_day")
     return track_blocks(events, tracker, table, progress)
@@ -99,4 +125,4 @@ def blocks_with_idle_expiry(
     events = parse_events(lines).where(is_timed()).select(*LINE_KEY, "case_id", "ts_utc", "dia_real", "nav_bloque")
     tracker = EventTimeTracker(idle_limit)
     table = warehouse.table("blocks_with_idle_expiry", _layout(events.drop("nav_bloque"), tracker), "dia_real")
-    return track_blocks(events, tracker, table, progress)
+    return replace(track_blocks(events, tracker, table, progress), empty_batches=True)

@@ -1,7 +1,6 @@
 """Streams that keep a table of cases, or of their sessions, current in whatever order lines arrive.
 
-A line can land days late, so no case could ever be evicted from a state store. The stored table is
-the state instead: each batch is summarised, and merged with the stored rows of the cases in it.
+Both tables are partitioned by day, and a micro-batch reads and rewrites only the days that it affects.
 """
 
 from datetime import timedelta
@@ -11,11 +10,12 @@ from pyspark.sql import functions as F
 
 from chattrail.analytics import sessions
 from chattrail.analytics.cases import outcome
+from chattrail.functions.logic import any_of
 from chattrail.functions.times import local_day, micros
 from chattrail.plans.blocks import CASE_ORDER, block_named
 from chattrail.plans.events import is_failed_call, is_rule, is_type, parse_events
 from chattrail.sinks.tables import Receipt
-from chattrail.streaming.job import StreamJob, batchwise_stream
+from chattrail.streaming.job import StreamJob, batchwise_stream, claim
 from chattrail.vocabulary import ENGINE_ERROR, FLOW_END, UNKNOWN_BLOCK
 from chattrail.warehouse import Warehouse
 from chattrail.workspace import cached
@@ -23,65 +23,66 @@ from chattrail.workspace import cached
 _STATUS = ("case_id", "event_count", "failed_calls", "started_at", "ended_at", "last_block", "outcome")
 
 
-def _merge_status(parts: DataFrame) -> DataFrame:
-    """Combine partial summaries of cases. Every measure is a sum or an extreme, so order plays no part."""
-    totals = [F.sum(name).alias(name) for name in ("event_count", "failed_calls", "engine_errors")]
-    greatest = [F.max(name).alias(name) for name in ("ended_at", "completed", "last_move")]
-    return parts.groupBy("case_id").agg(*totals, *greatest, F.min("started_at").alias("started_at")).withColumns(
-        {
-            "last_block": F.coalesce("last_move.block", F.lit(UNKNOWN_BLOCK)),
-            "outcome": outcome(),
-            "start_day": local_day(F.col("started_at")),
-        }
-    )
-
-
 def case_status(lines: DataFrame, warehouse: Warehouse, progress: str) -> StreamJob:
-    """One current row per case: its counts, first and last time, last block and outcome so far."""
-    parts = parse_events(lines).select(
-        "case_id",
-        F.lit(1).cast("bigint").alias("event_count"),
-        is_failed_call().cast("bigint").alias("failed_calls"),
-        is_type(ENGINE_ERROR).cast("bigint").alias("engine_errors"),
-        is_rule(FLOW_END).alias("completed"),
-        F.col("ts_utc").alias("started_at"),
-        F.col("ts_utc").alias("ended_at"),
-        F.when(block_named().isNotNull(), F.struct(*CASE_ORDER.order, block_named().alias("block"))).alias("last_move"),
+    """One current row per case: its counts, first and last time, last block and outcome so far.
+
+    Every measure is a sum or an extreme, kept in keyed state for good because a line can land at any later
+    time. A row stays in the partition of the day that the case had when the stream first met it.
+    """
+    move = F.when(block_named().isNotNull(), F.struct(*CASE_ORDER.order, block_named().alias("block")))
+    status = (
+        parse_events(lines)
+        .withColumn("sighting", F.struct(F.current_timestamp(), F.isnull("dia_real"), "dia_real"))
+        .groupBy("case_id")
+        .agg(
+            F.count("*").alias("event_count"),
+            F.count_if(is_failed_call()).alias("failed_calls"),
+            F.count_if(is_type(ENGINE_ERROR)).alias("engine_errors"),
+            F.max(is_rule(FLOW_END)).alias("completed"),
+            F.min("ts_utc").alias("started_at"),
+            F.max("ts_utc").alias("ended_at"),
+            F.coalesce(F.max(move)["block"], F.lit(UNKNOWN_BLOCK)).alias("last_block"),
+            F.min("sighting")["dia_real"].alias("first_seen_day"),
+        )
+        .withColumn("outcome", outcome())
+        .select(*_STATUS, "first_seen_day")
     )
-    table = warehouse.table("case_status", _merge_status(parts).schema, "start_day")
+    table = warehouse.table("case_status", status.schema, "first_seen_day")
+    claim(table, progress)
 
-    def upsert(batch: DataFrame, receipt: Receipt) -> None:
-        with (
-            cached(table.read().join(batch.select("case_id").distinct(), "case_id", "left_semi")) as known,
-            cached(_merge_status(batch.union(known.select(*batch.columns)))) as merged,
-        ):
-            table.upsert_once(merged, known, ("case_id",), receipt)
+    def upsert(changed: DataFrame, receipt: Receipt) -> None:
+        table.upsert_once(changed, changed, ("case_id",), receipt)
 
-    return batchwise_stream(parts, upsert, lambda: table.read().select(*_STATUS), progress)
+    return batchwise_stream(status, upsert, lambda: table.read().select(*_STATUS), progress, has_state=True)
 
 
 def case_sessions(
     lines: DataFrame, warehouse: Warehouse, progress: str, pause: timedelta = sessions.PAUSE
 ) -> StreamJob:
-    """Each case's sessions, the open ones included. A late event can extend one or join two."""
+    """Each case's sessions, the open ones included. A late event can extend one or join two.
+
+    The table is the memory. It is partitioned by first and last day, so that the sessions within reach of a
+    batch's events are found without opening the others, however long some of them last.
+    """
     spans = sessions.event_spans(parse_events(lines))
 
     def dated(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("start_day", local_day(F.col("session_start")))
+        return rows.withColumns({f"{end}_day": local_day(F.col(f"session_{end}")) for end in ("start", "end")})
 
-    table = warehouse.table("case_sessions", dated(spans).schema, "start_day")
+    table = warehouse.table("case_sessions", dated(spans).schema, "start_day", "end_day")
+    claim(table, progress)
 
     def upsert(batch: DataFrame, receipt: Receipt) -> None:
-        start, end = F.unix_micros("session_start"), F.unix_micros("session_end")
-        earliest, latest = batch.agg(F.min(start) - micros(pause), F.max(end) + micros(pause)).first()
-        in_reach = table.read().where(
-            (F.col("session_end") >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
-            & (F.col("session_start") <= F.timestamp_micros(F.lit(latest).cast("bigint")))
+        reach = (F.timestamp_micros(F.unix_micros("session_start") + sign * micros(pause)) for sign in (-1, 1))
+        overlaps = (
+            (F.col("end_day") >= first) & (F.col("start_day") <= last)
+            for first, last in batch.select(*map(local_day, reach)).distinct().collect()
         )
+        in_reach = table.read().where(any_of([F.lit(False), *overlaps]))
         with (
             cached(in_reach.join(batch.select("case_id").distinct(), "case_id", "left_semi")) as known,
             cached(dated(sessions.merge_spans(batch.union(known.select(*batch.columns)), pause))) as merged,
         ):
             table.upsert_once(merged, known, ("case_id", "session_start"), receipt)
 
-    return batchwise_stream(spans, upsert, lambda: table.read().drop("start_day"), progress)
+    return batchwise_stream(spans, upsert, lambda: table.read().drop(*table.partition_by), progress)

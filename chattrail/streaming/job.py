@@ -1,13 +1,15 @@
 """Starting a stream, either to run on or to catch up with its input and end."""
 
-from collections.abc import Callable, Iterator
-from contextlib import ExitStack
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from chattrail.folders import Folder
 from chattrail.operators.expectations import QualityLog, Tally
 from chattrail.session import configure, is_local, session_options, unset_options
 from chattrail.sinks.tables import Receipt, Table
@@ -23,55 +25,72 @@ _HANDLER_OPTIONS = {
 }
 
 
-def _stream_options(spark: SparkSession) -> dict[str, str]:
-    cores = str(spark.sparkContext.defaultParallelism)
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
-    }
-    if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = cores
-    # With empty batches allowed, a stream that keeps wall-clock timeouts would never end.
-    return unset_options(spark, defaults) | {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
-
 def _finished_batches(query: StreamingQuery) -> Iterator[StreamingQueryProgress]:
     """Each micro-batch's report, until the query ends. Spark keeps only the latest, hence the polling."""
     reported, ended = -1, False
     while not ended:
         ended = query.awaitTermination(_POLL_SECONDS)
         for batch in query.recentProgress:
-            if batch.batchId > reported:
+            # While it is idle, a stream reports under the number of the batch to come.
+            if batch.batchId > reported and "addBatch" in batch.durationMs:
                 reported = batch.batchId
                 yield batch
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream that is ready to start, and the way to read what it has written so far."""
+    """A stream that is ready to start, and the way to read what it has written so far.
+
+    Only a stream whose state expires by event time should run ``empty_batches``. One that keeps wall-clock
+    timeouts would never end.
+    """
 
     spark: SparkSession
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
     quality: QualityLog = field(default_factory=QualityLog)
+    empty_batches: bool = False
+
+    def _options(self) -> dict[str, str]:
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        defaults = {
+            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        }
+        if is_local(self.spark):
+            defaults["spark.sql.shuffle.partitions"] = cores
+        empty_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(self.empty_batches).lower()}
+        return unset_options(self.spark, defaults) | empty_batches
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new input ``every`` so often, such as "1 minute"; by default take what is there and end."""
         configure(self.spark)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with session_options(self.spark, _stream_options(self.spark)):
+        with session_options(self.spark, self._options()):
             return self.writer.trigger(**trigger).start()
 
-    def catch_up(self) -> dict[str, Tally]:
-        """Process all input that is there now, and give the quality counts of all that this job has processed."""
-        with session_options(self.spark, _stream_options(self.spark)):
-            query = self.start()
+    @contextmanager
+    def running(self, every: str | None = None) -> Iterator[StreamingQuery]:
+        """``start``, and stop at the end of the ``with`` block."""
+        with session_options(self.spark, self._options()):
+            query = self.start(every)
             try:
-                for batch in _finished_batches(query):
-                    self.quality.record(batch.observedMetrics)
+                yield query
             finally:
                 query.stop()
+
+    def follow(self, every: str | None = None) -> Iterator[dict[str, Tally]]:
+        """Run the stream, and give the quality counts so far after each micro-batch. Closing this stops it."""
+        with self.running(every) as query:
+            for batch in _finished_batches(query):
+                self.quality.record(batch.observedMetrics)
+                yield self.quality.tallies()
+
+    def catch_up(self) -> dict[str, Tally]:
+        """Process all input that is there now, and give the quality counts of all that this job has processed."""
+        for _ in self.follow():
+            pass
         return self.quality.tallies()
 
     def final_rows(self) -> DataFrame:
@@ -79,11 +98,22 @@ class StreamJob:
         self.catch_up()
         return self.result()
 
+    def rows_after(self, deliveries: Iterable[object]) -> DataFrame:
+        """Keep running while the iterator lands one delivery after another, each processed before the next."""
+        with self.running("0 seconds") as query:
+            for _ in deliveries:
+                query.processAllAvailable()
+        return self.final_rows()
+
+
+def stream_name(spark: SparkSession, progress: str) -> str:
+    """What identifies a stream for as long as its progress folder lasts."""
+    return Folder(spark, progress).settle_note("name", lambda: f"stream {uuid.uuid4().hex}")
 
-def append_stream(rows: DataFrame, table: Table, progress: str, quality: QualityLog) -> StreamJob:
-    """Append through Spark's file sink, whose commit log shows readers each row exactly once."""
-    writer = table.arranged(rows).writeStream.format("parquet").partitionBy(*table.partition_by)
-    return StreamJob(table.spark, writer.options(path=table.path, checkpointLocation=progress), table.read, quality)
+
+def claim(table: Table, progress: str) -> None:
+    """Tie a table to the stream with this progress folder, which alone knows what the table already has."""
+    table.claim(stream_name(table.spark, progress))
 
 
 def batchwise_stream(
@@ -94,6 +124,7 @@ def batchwise_stream(
     quality: QualityLog | None = None,
     *,
     cache: bool = True,
+    has_state: bool = False,
 ) -> StreamJob:
     """Pass each micro-batch to ``handle``, with a receipt that stays the same on a replay.
 
@@ -104,9 +135,17 @@ def batchwise_stream(
         with ExitStack() as scope:
             scope.enter_context(session_options(batch.sparkSession, _HANDLER_OPTIONS))
             if cache:
+                scope.enter_context(cached(batch))
+            if has_state:
                 # State is saved only by computing the batch, which a handler may skip on a replay.
-                scope.enter_context(cached(batch)).count()
+                batch.count()
             handle(batch, Receipt(f"{progress}/receipts", str(batch_id)))
 
     writer = rows.writeStream.outputMode("update").foreachBatch(run_batch).option("checkpointLocation", progress)
     return StreamJob(rows.sparkSession, writer, result, quality or QualityLog())
+
+
+def append_stream(rows: DataFrame, table: Table, progress: str, quality: QualityLog | None = None) -> StreamJob:
+    """Append each row of a stream without state once. The table stays plain Parquet, which batch jobs can tend."""
+    claim(table, progress)
+    return batchwise_stream(rows, table.append_once, table.read, progress, quality, cache=False)

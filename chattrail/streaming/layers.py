@@ -1,32 +1,45 @@
 """The incremental chain: landed files to raw lines, parsed events, enriched events and facts."""
 
+import json
+from collections import Counter
+from collections.abc import Mapping
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chattrail.folders import Folder
 from chattrail.operators.expectations import QualityLog, Tally
 from chattrail.plans.bronze import to_bronze
+from chattrail.plans.events import tooltip_columns
 from chattrail.plans.facts import to_facts
 from chattrail.plans.quality import BRONZE_RULES, FACT_HAS_CASE, checked_events
 from chattrail.schemas import LINE_KEY
-from chattrail.sources.envelopes import LandingFolder
+from chattrail.sinks.tables import FILE, Receipt, partition_value
+from chattrail.sources.envelopes import LandingFolder, numbered_batch
+from chattrail.sources.lines import counted_within_splits
 from chattrail.streaming.block_tracker import IDLE_LIMIT, BlockTracker
-from chattrail.streaming.blocks import track_blocks
-from chattrail.streaming.job import StreamJob, append_stream, batchwise_stream
+from chattrail.streaming.job import StreamJob, append_stream, batchwise_stream, claim, stream_name
 from chattrail.warehouse import Warehouse
 
 FILES_PER_BATCH = 200
+BYTES_PER_STEP = 8 * 2**30
 
 
 def ingest(
     landing: LandingFolder, warehouse: Warehouse, progress: str, files_per_batch: int = FILES_PER_BATCH
 ) -> StreamJob:
-    """Append every line of every landed file to the bronze table, counting incomplete ones."""
-    quality = QualityLog()
-    rows = quality.expect(to_bronze(landing.read_stream(files_per_batch)), *BRONZE_RULES)
-    return append_stream(rows, warehouse.bronze, f"{progress}/bronze", quality)
+    """Append every non-blank line of every landed file to the bronze table, counting incomplete ones."""
+    quality, table, progress, is_filled = QualityLog(), warehouse.bronze, f"{progress}/bronze", ~F.col("is_blank")
+    claim(table, progress)
+    rows = quality.expect(to_bronze(landing.read_stream(files_per_batch), "is_blank"), *BRONZE_RULES, among=is_filled)
+
+    def append(batch: DataFrame, receipt: Receipt) -> None:
+        table.append_once(numbered_batch(counted_within_splits(batch)).where(is_filled), receipt)
+
+    return batchwise_stream(rows, append, table.read, progress, quality)
 
 
 def parse(lines: DataFrame, warehouse: Warehouse, progress: str, by_day: bool = False) -> StreamJob:
@@ -40,21 +53,71 @@ def parse(lines: DataFrame, warehouse: Warehouse, progress: str, by_day: bool =
     return append_stream(events, replace(warehouse.parsed, regroup=not by_day), f"{progress}/parsed", quality)
 
 
-def enrich(warehouse: Warehouse, progress: str, idle_limit: timedelta = IDLE_LIMIT) -> StreamJob:
+def _steps(file_sizes: Mapping[str, int], bytes_per_step: int) -> list[list[str]]:
+    """Group the days of some files, the null day first as '', so that only a single day can exceed the size."""
+    sizes, steps, room = Counter(), [], 0
+    for name, size in file_sizes.items():
+        sizes[partition_value(name) or ""] += size
+    for day, size in sorted(sizes.items()):
+        if size > room:
+            steps.append([])
+            room = bytes_per_step
+        steps[-1].append(day)
+        room -= size
+    return steps
+
+
+def enrich(
+    warehouse: Warehouse, progress: str, idle_limit: timedelta = IDLE_LIMIT, bytes_per_step: int = BYTES_PER_STEP
+) -> StreamJob:
     """Append new parsed events to the enriched table with their active block.
 
-    All new events form one micro-batch, since the parsed table's files are split by type, not by time.
+    A micro-batch holds no events, only the names of the new files and the block with which each case enters
+    each day. That makes the days independent. They are read, enriched and committed in steps of one day, or
+    of several that together stay within ``bytes_per_step``, and a stopped run resumes at the next step.
     """
-    return track_blocks(
-        warehouse.parsed.read_stream(), BlockTracker(idle_limit=idle_limit), warehouse.enriched, f"{progress}/enriched"
-    )
+    parsed, enriched, progress = warehouse.parsed, warehouse.enriched, f"{progress}/enriched"
+    claim(enriched, progress)
+    tracker = BlockTracker(idle_limit=idle_limit, period="dia_real")
+    new = parsed.read_stream(parsed.file, F.col("_metadata.file_size"), F.col("_metadata.row_index"))
+    new_files = new.where("row_index = 0").select(FILE, "file_size")
+
+    def enriched_days(batch: DataFrame, files: Mapping[str, int], days: list[str]) -> DataFrame:
+        names = [name for name in files if (partition_value(name) or "") in days]
+        events = replace(parsed, spark=batch.sparkSession).read_files(names).drop(*tooltip_columns())
+        openings = batch.where(F.isnull(FILE) & F.coalesce("dia_real", F.lit("")).isin(days))
+        return tracker.attach(events.unionByName(openings, allowMissingColumns=True)).withColumns(tooltip_columns())
+
+    def append_in_steps(batch: DataFrame, receipt: Receipt) -> None:
+        files = dict(batch.select(FILE, "file_size").dropna().collect())
+        notes = Folder(batch.sparkSession, receipt.folder)
+        steps = notes.settle_note(f"{receipt.name}.steps", lambda: json.dumps(_steps(files, bytes_per_step)))
+        for number, days in enumerate(json.loads(steps)):
+            enriched.append_once(partial(enriched_days, batch, files, days), receipt.part(str(number)))
+
+    outline = tracker.opening_rows(new).unionByName(new_files, allowMissingColumns=True)
+    return batchwise_stream(outline, append_in_steps, enriched.read, progress, has_state=True)
 
 
 def publish(warehouse: Warehouse, progress: str) -> StreamJob:
-    """Append the facts of new enriched events. The table stays plain Parquet, so that it can be backfilled."""
-    quality, table = QualityLog(), replace(warehouse.facts, regroup=False)
+    """Append the facts of new enriched events."""
+    quality = QualityLog()
     facts = quality.expect(to_facts(warehouse.enriched.read_stream()), FACT_HAS_CASE)
-    return batchwise_stream(facts, table.append_once, table.read, f"{progress}/facts", quality, cache=False)
+    return append_stream(facts, replace(warehouse.facts, regroup=False), f"{progress}/facts", quality)
+
+
+def chain(
+    landing: LandingFolder, warehouse: Warehouse, progress: str, files_per_batch: int = FILES_PER_BATCH
+) -> list[StreamJob]:
+    """The four layers in order. Tables that another job has filled are refused before any is touched."""
+    for name in ("facts", "enriched", "parsed", "bronze"):
+        getattr(warehouse, name).refuse_other_filler(stream_name(warehouse.spark, f"{progress}/{name}"))
+    return [
+        ingest(landing, warehouse, progress, files_per_batch),
+        parse(warehouse.bronze.read_stream(), warehouse, progress, by_day=True),
+        enrich(warehouse, progress),
+        publish(warehouse, progress),
+    ]
 
 
 def run_chain(
@@ -65,7 +128,5 @@ def run_chain(
     A layer starts once the one before it has caught up. So blocks follow case order over all files of
     a run, however these were batched and wherever an earlier run was stopped.
     """
-    counts = ingest(landing, warehouse, progress, files_per_batch).catch_up()
-    counts |= parse(warehouse.bronze.read_stream(), warehouse, progress, by_day=True).catch_up()
-    counts |= enrich(warehouse, progress).catch_up()
-    return counts | publish(warehouse, progress).catch_up()
+    layers = chain(landing, warehouse, progress, files_per_batch)
+    return {rule: tally for layer in layers for rule, tally in layer.catch_up().items()}

@@ -1,7 +1,7 @@
 """Streams that watch the bot: traffic counts, error-rate alerts, and failures that lead to errors.
 
-None of them uses a watermark, which would drop late lines and hold back the newest results. The two
-aggregates keep one state row per time window and name, however many events there are.
+None of them uses a watermark, which would drop late lines and hold back the newest results. The
+traffic counts keep one state row per half hour and type; the others use their own tables, by day, as memory.
 """
 
 from datetime import timedelta
@@ -17,8 +17,9 @@ from chattrail.operators.expectations import DROP, Expectation, QualityLog
 from chattrail.plans.events import is_failed_call, is_timed, is_type, parse_events
 from chattrail.schemas import LINE_KEY
 from chattrail.sinks.tables import Receipt
-from chattrail.streaming.job import StreamJob, batchwise_stream
+from chattrail.streaming.job import StreamJob, batchwise_stream, claim
 from chattrail.warehouse import Warehouse
+from chattrail.workspace import cached
 
 ALERT_RULES = (
     Expectation("alerts", "has_time", "ts_utc IS NOT NULL", DROP),
@@ -36,9 +37,11 @@ def half_hour_counts(lines: DataFrame, warehouse: Warehouse, progress: str) -> S
         F.max("ts_utc").alias("last_event_at"),
     )
     table = warehouse.table("half_hour_counts", counts.schema, "dia_real")
-    return batchwise_stream(
-        counts, lambda changed, receipt: table.upsert_once(changed, changed, keys, receipt), table.read, progress
-    )
+
+    def upsert(changed: DataFrame, receipt: Receipt) -> None:
+        table.upsert_once(changed, changed, keys, receipt)
+
+    return batchwise_stream(counts, upsert, table.read, progress, has_state=True)
 
 
 def error_rate_alerts(
@@ -51,25 +54,33 @@ def error_rate_alerts(
     """
     quality = QualityLog()
     calls = quality.expect(parse_events(lines, words.CALL_FORMS).withColumn("is_late", is_late()), *ALERT_RULES)
-    windows = (
-        calls.groupBy("int_nombre", F.window("ts_utc", length, slide))
-        .agg(F.count("*").alias("calls"), F.count_if(is_failed_call()).alias("failed_calls"))
-        .selectExpr(
-            "int_nombre",
-            "window.start AS window_start",
-            "window.end AS window_end",
-            "calls",
-            "failed_calls",
-            "failed_calls / calls AS error_rate",
-        )
-        .withColumn("dia_real", local_day(F.col("window_start")))
+    counted = calls.select("int_nombre", F.window("ts_utc", length, slide), is_failed_call().alias("failed")).select(
+        "int_nombre",
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        local_day(F.col("window.start")).alias("dia_real"),
+        F.lit(1).cast("bigint").alias("calls"),
+        F.col("failed").cast("bigint").alias("failed_calls"),
     )
-    table = warehouse.table("error_rate_alerts", windows.schema, "dia_real")
+    keys, sums = ["int_nombre", "window_start"], ("calls", "failed_calls")
+
+    def added_up(parts: DataFrame) -> DataFrame:
+        totals = parts.groupBy(*keys, "window_end", "dia_real").agg(*(F.sum(name).alias(name) for name in sums))
+        return totals.withColumn("error_rate", F.col("failed_calls") / F.col("calls"))
+
+    layout = added_up(counted).schema
+    windows, alerts = (warehouse.table(f"error_rate_{name}", layout, "dia_real") for name in ("windows", "alerts"))
+    claim(windows, progress)
 
-    def update_alerts(changed: DataFrame, receipt: Receipt) -> None:
-        table.upsert_once(changed.where(is_mostly_failing()), changed, ("int_nombre", "window_start"), receipt)
+    def update(batch: DataFrame, receipt: Receipt) -> None:
+        with cached(added_up(batch)) as new:
+            earlier = windows.read_partitions_of(new).join(new, keys, "left_semi")
+            with cached(added_up(new.unionByName(earlier))) as changed:
+                # The windows are saved last, so that a replay still finds them as they were.
+                alerts.upsert_once(changed.where(is_mostly_failing()), changed, keys, receipt.part("alerts"))
+                windows.upsert_once(changed, changed, keys, receipt.part("windows"))
 
-    return batchwise_stream(windows, update_alerts, lambda: table.read().drop("dia_real"), progress, quality)
+    return batchwise_stream(counted, update, lambda: alerts.read().drop("dia_real"), progress, quality, cache=False)
 
 
 def _failed_calls(signals: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from chattrail.queries import sql
+from chattrail.sinks.tables import Table
 from chattrail.sources.archive import LAYOUTS
 
 
@@ -19,6 +20,12 @@ def runs(*queries: Callable) -> pytest.MarkDecorator:
     return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
 
 
+def data_files(table: Table, partition: str = "") -> dict[Path, int]:
+    """A table's published files, and when each was written."""
+    files = Path(table.path).glob(f"{partition or '*=*'}/**/*.parquet")
+    return {path: path.stat().st_mtime_ns for path in files}
+
+
 def _plain(value: object) -> object:
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)

@@ -5,15 +5,19 @@ while the other tests run, and the tests of their results come last.
 """
 
 import os
+import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from chattrail.folders import Folder
 from chattrail.session import build_session
+from chattrail.sources.envelopes import LandingFolder
 from chattrail.warehouse import Warehouse
 from tests import made_up
 from tests.compare import SqlArchive
@@ -98,3 +102,41 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 @pytest.fixture
 def progress(tmp_path: Path) -> str:
     return str(tmp_path / "progress")
+
+
+@pytest.fixture
+def land(spark: SparkSession, tmp_path: Path) -> Callable[..., LandingFolder]:
+    """Let a file of messages land."""
+    folder = tmp_path / "landing"
+    folder.mkdir()
+
+    def write(name: str, *messages: str | None) -> LandingFolder:
+        draft = folder / f".{name}"
+        draft.write_text(made_up.envelope_text(messages))
+        draft.rename(folder / name)
+        time.sleep(0.01)
+        return LandingFolder(spark, str(folder))
+
+    return write
+
+
+@pytest.fixture
+def stopped(monkeypatch: pytest.MonkeyPatch, tmp_path: Path) -> Callable:
+    """Within a ``with`` block, stop a job as it is about to publish the ``nth`` file whose path matches a glob."""
+
+    @contextmanager
+    def before(pattern: str, nth: int = 1) -> Iterator[None]:
+        move, matches = Folder._move, []
+
+        def move_or_stop(folder: Folder, source: object, target: object) -> None:
+            if str(tmp_path) in str(target) and Path(str(target)).match(pattern):
+                matches.append(target)
+                if len(matches) >= nth:
+                    raise OSError("stopped by the test")
+            move(folder, source, target)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Folder, "_move", move_or_stop)
+            yield
+
+    return before

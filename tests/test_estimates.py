@@ -16,6 +16,7 @@ from chattrail.models.journey_clusters import cluster_journeys
 from chattrail.models.topics import discover_topics
 from chattrail.plans.events import parse_events
 from chattrail.queries import dashboards, flow, integrations, models
+from chattrail.session import session_options
 from chattrail.sources.archive import Archive
 from tests import made_up
 from tests.compare import assert_same_rows, rows_of, runs
@@ -104,6 +105,17 @@ def test_abandonment_on_held_out_days(spark, large_sample):
     assert area_under_curve >= 0.58 and abs(risk.mean() - unfinished.mean()) <= 0.06
 
 
+def test_a_stream_scores_with_the_saved_model(spark, sample):
+    scores = models.stream_saved_model_scores(spark, sample.path)
+    decisions = """
+        SELECT case_id, ts_utc AS decided_at, source_file, line_no FROM full_events
+        WHERE var_emisor LIKE 'Usuario%' AND ts_utc IS NOT NULL QUALIFY seq = min(seq) OVER (PARTITION BY case_id)
+    """
+    assert_same_rows(scores.drop("risk"), sample.select(decisions, "full_events"))
+    later = dict(rows_of(scores.where(F.col("decided_at") >= models.CUT_OFF).select("case_id", "risk")))
+    assert later == pytest.approx(dict(rows_of(models.abandonment_model(spark, sample.path).select("case_id", "risk"))))
+
+
 def test_abandonment_signals_ignore_later_and_untimed_events(spark):
     # Two made-up cases that are alike up to the user's first message.
     alike = [
@@ -163,6 +175,12 @@ def test_forecast_beats_the_mean_and_ignores_the_future(spark, large_sample):
     ] == pytest.approx(predicted)
 
 
+def test_old_history_counts_in_the_forecast(spark):
+    long_ago = int(models.CUT_OFF.timestamp()) - 60 * made_up.DAY
+    summaries = spark.range(20_000).select(F.timestamp_seconds(long_ago - F.col("id") * 60).alias("started_at"))
+    assert forecast.forecast_starts(summaries, models.CUT_OFF).where("forecast_cases <= 1").isEmpty()
+
+
 def test_journey_clusters(spark, sample):
     visited = sample.select("SELECT DISTINCT case_id, block, 1 AS seen FROM block_visits", "block_visits").to_pandas()
     vectors = visited.pivot(index="case_id", columns="block", values="seen").fillna(0)
@@ -172,6 +190,11 @@ def test_journey_clusters(spark, sample):
     assert np.allclose(found["squared_distance"], distances) and set(found["cluster_no"]) == set(range(8))
     assert distances.sum() <= 0.7 * ((vectors - vectors.mean()) ** 2).sum(axis=1).sum()
 
+    other_layout = {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_options(spark, other_layout):
+        again = models.journey_clusters(spark, sample.path).toArrow().to_pandas().set_index("case_id").sort_index()
+    assert again.equals(found)
+
 
 def test_fewer_journeys_than_clusters(spark):
     events = parse_events(

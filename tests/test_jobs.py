@@ -1,24 +1,32 @@
 """Batch jobs and the command line: what they write, and what they leave alone. All input is made up."""
 
+import hashlib
 import json
 import os
+import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from chattrail import cli, schemas, workspace
 from chattrail.jobs.audit import write_audit_sample
 from chattrail.jobs.backfill import backfill_history, facts_with_origin
+from chattrail.jobs.rebuild import rebuild_facts
 from chattrail.jobs.repair import merge_late_events
+from chattrail.jobs.upkeep import tidy_facts
 from chattrail.plans.blocks import with_active_block
+from chattrail.plans.bronze import to_bronze
 from chattrail.plans.events import parse_events
 from chattrail.plans.facts import build_facts
 from chattrail.sinks.tables import Receipt
+from chattrail.sources.archive import Archive
 from chattrail.sources.envelopes import LandingFolder
 from chattrail.streaming import layers
+from chattrail.streaming.live import LiveChain
 from tests import made_up
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, data_files, rows_of
 from tests.made_up import DAY, call, message, step
 
 
@@ -26,10 +34,6 @@ def events_of(spark, *messages):
     return parse_events(made_up.lines(spark, messages)).withColumn("ingestion_timestamp", F.lit(made_up.START))
 
 
-def data_files(table, partition=""):
-    return {path: path.stat().st_mtime_ns for path in Path(table.path, partition).rglob("*.parquet")}
-
-
 def test_a_repair_rewrites_only_what_changes_and_only_once(spark, warehouse, progress):
     on_time = message(step("A"), 0), message(call(), DAY), message(step("C"), 2 * DAY)
     events, table = events_of(spark, *on_time, message(step("B"), 1)), warehouse.enriched
@@ -89,6 +93,56 @@ def test_a_folder_with_other_files_is_never_replaced(warehouse):
     assert notes.exists()
 
 
+def test_the_chain_refuses_a_rebuilt_warehouse_before_writing(warehouse, progress, land):
+    landing = land("bot-executor-1", message(step("A")))
+    rebuild_facts(landing, warehouse)
+    with pytest.raises(ValueError, match="filled by batch jobs"):
+        layers.run_chain(landing, warehouse, progress)
+    assert warehouse.facts.read().count() == 1 and not data_files(warehouse.bronze)
+
+
+def test_a_streamed_warehouse_refuses_every_job_that_would_double_its_facts(spark, warehouse, progress, land):
+    landing = land("bot-executor-1", message(step("A")), message(call(), 2))
+    layers.run_chain(landing, warehouse, progress)
+    before = data_files(warehouse.enriched) | data_files(warehouse.facts)
+    with pytest.raises(ValueError, match="a stream reads"):
+        merge_late_events(warehouse.enriched, events_of(spark, message(step("B"), 1)), Receipt(progress, "repair"))
+    with pytest.raises(ValueError, match="filled by stream"):
+        rebuild_facts(landing, warehouse)
+    with pytest.raises(ValueError, match="filled by stream"):
+        layers.run_chain(landing, warehouse, f"{progress}-anew")
+    layers.run_chain(landing, warehouse, progress)
+    assert data_files(warehouse.enriched) | data_files(warehouse.facts) == before
+
+
+def test_upkeep_evens_out_closed_days_and_survives_a_stop(spark, warehouse, tmp_path, stopped):
+    texts = (message(step(hashlib.sha512(bytes(n)).hexdigest()), day and day * DAY) for n in range(900) for day in (0, 1, 2, None))
+    facts, target = workspace.stored(build_facts(events_of(spark, *texts))), 100_000
+    for share in range(4):
+        warehouse.facts.append(facts.where(f"least(pmod(hash(Bloque), 100), 3) = {share}"))
+    open_day, written = data_files(warehouse.facts, "dia_real=2025-03-12"), len(data_files(warehouse.facts))
+
+    with stopped("_retired/*/*/*/*.parquet", nth=2):
+        tidy_facts(warehouse.facts, "2025-03-11", "2025-03-12", target)
+    tidy_facts(warehouse.facts, "2025-03-11", "2025-03-12", target)
+    tidied = data_files(warehouse.facts)
+    assert_same_rows(warehouse.facts.read(), facts.where("dia_real IS DISTINCT FROM '2025-03-10'"))
+    assert open_day.items() < tidied.items()
+    sizes = sorted(path.stat().st_size for path in data_files(warehouse.facts, "dia_real=2025-03-11"))
+    assert len(sizes) > 2 and target / 4 <= sizes[1] and sizes[-1] <= 2 * target
+    assert len(list(tmp_path.glob("warehouse/_retired/**/*.parquet"))) == written - len(open_day)
+
+    tidy_facts(warehouse.facts, "2025-03-11", "2025-03-12", target)
+    assert data_files(warehouse.facts) == tidied
+
+
+def test_a_loop_keeps_only_its_newest_table(spark):
+    passes = workspace.Relay()
+    first = passes.store(spark.range(3))
+    second = passes.store(first.where("id > 0"))
+    assert second.count() == 2 and not any(Path(file.removeprefix("file://")).exists() for file in first.inputFiles())
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     (file,) = workspace.stored(spark.range(1, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
@@ -97,7 +151,8 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
 @pytest.fixture
 def run(spark, tmp_path, capsys):
     def run_job(job, source, target, *more):
-        cli.main([job, "--input", str(tmp_path / source), "--output", str(tmp_path / target), *more])
+        reads = ["--input", str(tmp_path / source)] if source else []
+        cli.main([job, *reads, "--output", str(tmp_path / target), *more])
         return json.loads(capsys.readouterr().out)
 
     (tmp_path / "in").mkdir()
@@ -124,11 +179,61 @@ def test_settling_corrects_the_facts_of_the_given_days_only(run, tmp_path, wareh
     (tmp_path / "in/bot-executor-1").write_text(made_up.envelope_text(on_time))
     run("chain", "in", "warehouse", "--progress", progress)
     (tmp_path / "in/bot-executor-2").write_text(made_up.envelope_text([message(step("B"), 1)]))
-    run("settle", "in", "warehouse", "--progress", progress, "--days", "2025-03-11", "2025-03-11")
+    untouched = data_files(warehouse.facts, "dia_real=2025-03-12")
+    run("settle", "in", "warehouse", "--progress", progress, "--days", "2025-03-20", "2025-03-11", "2025-03-11")
+    assert untouched and data_files(warehouse.facts, "dia_real=2025-03-12") == untouched
     expected = [("2025-03-10", "A"), ("2025-03-10", "B"), ("2025-03-11", "B"), ("2025-03-12", "A")]
     assert_same_rows(warehouse.facts.read().select("dia_real", "Bloque"), expected)
 
 
+def test_the_chain_goes_on_after_an_erasure_and_upkeep(run, tmp_path, warehouse, progress, stopped):
+    theirs = [message(step("A"), userId="u-1"), message(call(), None), message(step("B"), case=0, userId="u-1")]
+    others = [message(step("C"), case=0), message(step("D"), DAY, case="c2", userId="u-10")]
+    (tmp_path / "in/bot-executor-1").write_text(made_up.envelope_text([*theirs, *others, theirs[0][:-1], "u-1 said"]))
+    (tmp_path / "users.txt").write_text("u-1\nu-2\n")
+    run("chain", "in", "warehouse", "--progress", progress)
+    untouched = data_files(warehouse.parsed, "dia_real=2025-03-11")
+
+    with stopped("parsed_events/*/*/*.parquet", nth=2):
+        run("erase", "users.txt", "warehouse")
+    assert run("erase", "users.txt", "warehouse") == {"bronze": 4, "parsed": 0, "enriched": 0, "fact": 0}
+    assert untouched and data_files(warehouse.parsed, "dia_real=2025-03-11") == untouched
+    stored = [pq.ParquetFile(path).read().to_pylist() for path in tmp_path.glob("warehouse/**/*.parquet") if path.is_file()]
+    assert "u-10" in str(stored) and not re.search("[\"']u-1[\"']", str(stored))
+
+    assert run("upkeep", None, "warehouse", "--keep-from", "2025-03-11", "--open-from", "2025-03-12")["dropped"] == 1
+    (tmp_path / "in/bot-executor-2").write_text(made_up.envelope_text([message(call(), DAY + 1, case="c2")]))
+    run("chain", "in", "warehouse", "--progress", progress)
+    assert rows_of(warehouse.facts.read().select("Bloque")) == [("D",), ("D",)]
+    assert [table.read().count() for table in (warehouse.bronze, warehouse.parsed, warehouse.enriched)] == [4, 3, 3]
+
+
+def test_a_chain_that_keeps_running_prints_its_counts_as_it_goes(run, tmp_path, progress, monkeypatch, capsys):
+    def wait_for_one_report(job):
+        job.catch_up()
+        reports.extend(map(json.loads, capsys.readouterr().out.splitlines()))
+        monkeypatch.undo()
+
+    reports = []
+    (tmp_path / "in/bot-executor-1").write_text(made_up.envelope_text([message(step("A")), None]))
+    monkeypatch.setattr(LiveChain, "wait", wait_for_one_report)
+    final = run("chain", "in", "warehouse", "--progress", progress, "--every", "1 minute")
+    assert reports == [final] and final["bronze.valid_message"] == {"checked": 2, "failed": 1}
+
+
+def test_models_are_kept_and_used_from_the_command_line(run, spark, odd, tmp_path, warehouse, progress):
+    warehouse.bronze.replace(to_bronze(Archive(spark, odd.path).table("log_envelopes")))
+    warehouse.parsed.replace(parse_events(warehouse.bronze.read().drop("Dia_Real")))
+    saved = {kind: run("train", "warehouse", f"models/{kind}", kind)["saved_to"] for kind in ("abandonment", "routing")}
+
+    run("score", "warehouse", "out", "--model", saved["abandonment"], "--progress", progress)
+    speakers = "SELECT DISTINCT case_id FROM full_events WHERE var_emisor LIKE 'Usuario%' AND ts_utc IS NOT NULL"
+    scores = spark.read.parquet(str(tmp_path / "out/abandonment_scores")).where("risk BETWEEN 0 AND 1")
+    assert_same_rows(scores.select("case_id"), odd.select(speakers, "full_events"))
+    (tmp_path / "in/typed.txt").write_text("quiero pagar\n")
+    assert spark.read.parquet(run("route", "in", "out", "--model", saved["routing"])["written_to"]).dropna().count() == 1
+
+
 def test_stand_alone_streams_run_on_the_bronze_table(run, spark, tmp_path, warehouse, progress):
     landed = tmp_path / "in/bot-executor-1"
     landed.write_text(made_up.envelope_text([message(call(), 0), message(call(), -DAY)]))

@@ -6,9 +6,13 @@ import pytest
 
 from chattrail import schemas
 from chattrail.analytics import cases
+from chattrail.plans.bronze import to_bronze
 from chattrail.plans.events import is_failed_call, parse_events
+from chattrail.plans.reassembly import reassemble_records
 from chattrail.session import session_options
-from chattrail.sources.archive import Archive
+from chattrail.sources.archive import LAYOUTS, Archive
+from chattrail.sources.text_logs import read_text_logs
+from tests import made_up
 
 # The JVM interprets methods of more bytes than this instead of compiling them.
 LARGEST_COMPILED_METHOD = 8000
@@ -35,6 +39,22 @@ def test_parsing_reads_each_json_once_without_shuffle_or_python(events, plan_of)
     assert "ReadSchema: struct<message:string>" in plan
 
 
+def test_filters_after_parsing_still_reach_the_scan(warehouse, plan_of):
+    warehouse.bronze.append(to_bronze(made_up.frame(warehouse.spark, [("f", 1)], LAYOUTS["log_envelopes"])))
+    events = parse_events(warehouse.bronze.read().withColumnRenamed("Dia_Real", "day"))
+    plan = plan_of(events.where("day = '2025-03-04' AND source_file = 'f'").where(is_failed_call()))
+    assert re.search(r"PartitionFilters: .*Dia_Real#\d+ = 2025-03-04", plan)
+    assert re.search(r"PushedFilters: .*EqualTo\(source_file,f\)", plan)
+    assert plan.count("from_json(") == 1
+
+
+def test_after_their_stored_step_text_sources_are_read_at_most_once_more(spark, sample, tmp_path, plan_of):
+    plan = plan_of(reassemble_records(Archive(spark, sample.path).table("text_log_lines")))
+    assert plan.count("text_log_lines.parquet") == 1
+    (tmp_path / "a.txt").write_text("a line")
+    assert not re.search("Scan text|Python", plan_of(read_text_logs(spark, str(tmp_path))))
+
+
 def test_unused_fields_are_not_computed(events, plan_of):
     assert not re.search("regexp|RLIKE|parseJson", plan_of(events.select("case_id", "event_type")))
 

@@ -3,19 +3,22 @@
 import random
 import time
 from datetime import timedelta
+from functools import partial
 from itertools import groupby
+from queue import Queue
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
-from chattrail.folders import Folder
-from chattrail.sources.archive import LAYOUTS
-from chattrail.sources.envelopes import LandingFolder
-from chattrail.streaming import blocks, cases, layers, monitors, routing
+from chattrail.models import abandonment
+from chattrail.plans.blocks import with_active_block
+from chattrail.session import session_options
+from chattrail.sources.archive import LAYOUTS, Archive
+from chattrail.streaming import blocks, cases, layers, monitors, quality, routing, scoring
 from chattrail.streaming.block_tracker import BlockTracker
+from chattrail.streaming.live import LiveChain
 from tests import made_up
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, data_files, rows_of
 from tests.made_up import DAY, HOUR, at, call, message, step
 
 IN_CASE_ORDER = """
@@ -38,25 +41,6 @@ def feed(spark, warehouse, progress):
     return deliver
 
 
-@pytest.fixture
-def interrupted(monkeypatch, progress):
-    """Run something that stops right after publishing a change, before it has noted that anywhere."""
-
-    def run(action):
-        write_note = Folder.write_note
-
-        def stop_before_done(folder, name, text):
-            if name.endswith(".done") and progress in folder.uri:
-                raise OSError("stopped by the test")
-            write_note(folder, name, text)
-
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
-            patch.setattr(Folder, "write_note", stop_before_done)
-            action()
-
-    return run
-
-
 def thirds(rows):
     return [rows[index * len(rows) // 3 : (index + 1) * len(rows) // 3] for index in range(3)]
 
@@ -65,10 +49,11 @@ def delivery(name, *messages):
     return [(name, number, at(0), text, None) for number, text in enumerate(messages, 1)]
 
 
-def feed_with_a_stop(feed, interrupted, build, deliveries):
+def feed_with_a_stop(feed, stopped, build, deliveries):
     first, second, third = deliveries
     feed(build, first)
-    interrupted(lambda: feed(build, second))
+    with stopped("*.done"):
+        feed(build, second)
     return feed(build, third).result()
 
 
@@ -79,20 +64,21 @@ def feed_with_a_stop(feed, interrupted, build, deliveries):
         (monitors.half_hour_counts, "stream_half_hour_counts"),
         (monitors.error_rate_alerts, "stream_error_rate_alerts"),
         (monitors.call_error_pairs, "stream_call_error_pairs"),
+        (quality.quality_counts, "stream_quality_counts"),
         (cases.case_sessions, "stream_case_sessions"),
         (cases.case_status, "stream_case_status_upsert"),
     ],
 )
-def test_neither_arrival_order_nor_a_replay_matters(odd, feed, interrupted, build, relation):
+def test_neither_arrival_order_nor_a_replay_matters(odd, feed, stopped, build, relation):
     rows = rows_of(odd.select("FROM log_envelopes"))
     random.Random(0).shuffle(rows)
-    assert_same_rows(feed_with_a_stop(feed, interrupted, build, thirds(rows)), odd.relation(relation))
+    assert_same_rows(feed_with_a_stop(feed, stopped, build, thirds(rows)), odd.relation(relation))
 
 
-def test_copies_are_recognised_across_batches_and_restarts(feed, interrupted):
+def test_copies_are_recognised_across_batches_and_restarts(feed, stopped):
     timed, untimed, old = message("a"), message("a", None), message("a", -30 * DAY)
     deliveries = delivery("1", timed, timed), delivery("2", untimed, timed), delivery("3", untimed, old, timed + " ")
-    kept = feed_with_a_stop(feed, interrupted, routing.drop_resent, deliveries)
+    kept = feed_with_a_stop(feed, stopped, routing.drop_resent, deliveries)
     assert_same_rows(
         kept.select("message", "source_file"), [(timed, "1"), (untimed, "2"), (old, "3"), (timed + " ", "3")]
     )
@@ -102,9 +88,9 @@ def test_copies_are_recognised_across_batches_and_restarts(feed, interrupted):
     ("build", "relation"),
     [(blocks.steps_and_calls, "steps_and_calls"), (blocks.blocks_with_idle_expiry, "stream_block_idle_expiry")],
 )
-def test_blocks_carry_over_batches_that_follow_case_order(odd, feed, interrupted, build, relation):
+def test_blocks_carry_over_batches_that_follow_case_order(odd, feed, stopped, build, relation):
     expected, deliveries = odd.relation(relation), thirds(rows_of(odd.select(IN_CASE_ORDER, "local_times")))
-    assert_same_rows(feed_with_a_stop(feed, interrupted, build, deliveries).select(*expected.column_names), expected)
+    assert_same_rows(feed_with_a_stop(feed, stopped, build, deliveries).select(*expected.column_names), expected)
 
 
 def test_late_events_take_the_block_known_on_arrival(odd, feed):
@@ -113,13 +99,41 @@ def test_late_events_take_the_block_known_on_arrival(odd, feed):
     assert_same_rows(job.result(), odd.relation("stream_late_arrival_blocks"))
 
 
-def test_event_time_expiry_across_batches(feed):
-    feed(blocks.blocks_with_idle_expiry, delivery("1", message(step("A"), 0), message(call(), DAY)))
+def test_event_time_expiry_across_batches(spark, feed, progress):
+    idle = message(step("C"), 1, case="idle")
+    feed(blocks.blocks_with_idle_expiry, delivery("1", message(step("A"), 0), message(call(), DAY), idle))
     feed(blocks.blocks_with_idle_expiry, delivery("2", message(call(), 2 * DAY), message(call(), 3 * DAY + 0.001)))
     job = feed(blocks.blocks_with_idle_expiry, delivery("3", message(call(), 3 * DAY + 1), message(step("B"), 9 * DAY)))
-    assert rows_of(job.result().orderBy("ts_utc").select("expired", "active_block")) == [
-        *[(False, "A")] * 3, (True, "Desconocido"), (False, "Desconocido"), (True, "B"),
+    assert rows_of(job.result().orderBy("ts_utc").select("fresh_start", "active_block")) == [
+        (True, "A"), (True, "C"), *[(False, "A")] * 2, (True, "Desconocido"), (False, "Desconocido"), (True, "B"),
     ]
+    assert rows_of(spark.read.format("statestore").load(progress).select("key.case_id")) == [("c1",)]
+
+
+def test_streamed_scores_equal_those_of_the_whole_history(spark, odd, feed, stopped, tmp_path):
+    points, path = abandonment.decision_points(Archive(spark, odd.path).events()), str(tmp_path / "model")
+    expected = abandonment.with_risk(abandonment.train(points, path), points).select("case_id", "decided_at", "risk")
+    deliveries = thirds(rows_of(odd.select(IN_CASE_ORDER, "local_times")))
+    scores = feed_with_a_stop(feed, stopped, partial(scoring.abandonment_scores, model_path=path), deliveries)
+    assert_same_rows(scores.select(*expected.columns), expected)
+
+
+@pytest.mark.parametrize("build", [cases.case_status, cases.case_sessions])
+def test_a_batch_of_one_case_reads_and_writes_only_its_day(feed, warehouse, build):
+    feed(build, delivery("1", *(message(step("A"), day * DAY, case=day) for day in range(20))))
+    table = warehouse.table(build.__name__, StructType())
+    others = {path: path.read_bytes() for path in data_files(table) if "=2025-03-17" not in str(path)}
+    for path, content in others.items():
+        # Unreadable on purpose, so that opening any other day fails the stream.
+        path.write_bytes(bytes(len(content)))
+    before = data_files(table)
+
+    job = feed(build, delivery("2", message(call(), 7 * DAY + 60, case=7)))
+    assert len(others) == 19 and data_files(table).keys() == before.keys()
+    assert len(data_files(table).items() - before.items()) == 1
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert_same_rows(job.result().select("case_id", "event_count"), [(str(day), 1 + (day == 7)) for day in range(20)])
 
 
 def test_idle_cases_are_forgotten_and_activity_renews_the_others(spark, feed, progress):
@@ -165,24 +179,12 @@ def test_an_alert_is_withdrawn_and_unusable_calls_are_counted(feed):
     assert feed(monitors.error_rate_alerts, delivery("2", *[message(call())] * 6)).result().isEmpty()
 
 
-@pytest.fixture
-def land(spark, tmp_path):
-    folder = tmp_path / "landing"
-    folder.mkdir()
-
-    def write(name, *messages):
-        (folder / name).write_text(made_up.envelope_text(messages))
-        time.sleep(0.01)
-        return LandingFolder(spark, str(folder))
-
-    return write
-
-
-def test_the_chain_survives_a_stop_and_reads_only_what_is_new(warehouse, progress, land, interrupted, tmp_path):
+def test_the_chain_survives_a_stop_and_reads_only_what_is_new(warehouse, progress, land, stopped, tmp_path):
     land("bot-executor-1", message(call(), 20), None, message("charla"))
     land("other-service", message(step("X"), 15))
     landing = land("bot-executor-2", message(step("A"), 10))
-    interrupted(lambda: layers.run_chain(landing, warehouse, progress, files_per_batch=1))
+    with stopped("enriched/receipts/*.done"):
+        layers.run_chain(landing, warehouse, progress, files_per_batch=1)
     land("bot-executor-3", message(call(), DAY), None, message("charla"), message(made_up.typed("hola"), None))
 
     assert layers.run_chain(landing, warehouse, progress) == {
@@ -201,6 +203,54 @@ def test_the_chain_survives_a_stop_and_reads_only_what_is_new(warehouse, progres
         assert (tmp_path / "warehouse" / partition.format("2025-03-11")).is_dir()
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 200])
+def test_lines_of_a_file_in_many_splits_keep_their_true_numbers(
+    spark, warehouse, progress, land, stopped, tmp_path, files_per_batch
+):
+    landing = land("bot-executor-1", message(step("1")))
+    numbers = range(1, 601)
+    lines = (made_up.envelope_text([message(step(number) if number % 5 else "charla")]) for number in numbers)
+    (tmp_path / "landing/bot-executor-2").write_text("".join(line if n % 7 else "\n" for n, line in zip(numbers, lines)))
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        with stopped("bronze/receipts/*.staged", nth=1 + (files_per_batch == 1)):
+            layers.run_chain(landing, warehouse, progress, files_per_batch)
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "15000"}):
+        layers.run_chain(landing, warehouse, progress, files_per_batch)
+        light = blocks.one_step_stream(landing, warehouse, f"{progress}/light", files_per_batch).final_rows()
+    assert_same_rows(warehouse.bronze.read().select("line_no"), [(n,) for n in (1, *numbers) if n % 7])
+    for events in (warehouse.parsed.read(), warehouse.enriched.read(), light):
+        assert_same_rows(events.select("line_no", "nav_bloque"), [(n, str(n)) for n in (1, *numbers) if n % 7 and n % 5])
+
+
+def test_a_backlog_is_enriched_day_by_day_and_resumes_between_days(warehouse, progress, land, stopped):
+    moves = message(step("A"), None), message(step("B"), DAY + 1), message(step("C"), 0, case="c2")
+    calls = (message(call(), day * DAY, case) for day in (3, 2, 1, 0) for case in ("c1", "c2", "c3"))
+    for layer in layers.chain(land("bot-executor-1", *calls, *moves), warehouse, progress)[:2]:
+        layer.catch_up()
+    with stopped("enriched/receipts/*.staged", nth=3):
+        layers.enrich(warehouse, progress, bytes_per_step=1).catch_up()
+    committed = data_files(warehouse.enriched)
+    assert_same_rows(warehouse.enriched.read().select("dia_real").distinct(), [(None,), ("2025-03-10",)])
+
+    layers.enrich(warehouse, progress).catch_up()
+    assert committed.items() < data_files(warehouse.enriched).items()
+    enriched = warehouse.enriched.read()
+    assert_same_rows(enriched, with_active_block(warehouse.parsed.read()).select(*enriched.columns))
+
+
+def test_the_live_chain_takes_in_files_by_itself_and_resumes_after_a_stop(warehouse, progress, land):
+    landing, reports = land("other-service"), Queue()
+    with LiveChain(landing, warehouse, progress, timedelta(seconds=0.2), report=reports.put):
+        assert set(reports.get(timeout=300).values()) == {(0, 0)}
+        land("bot-executor-1", message(step("A"), 10), None)
+        assert reports.get(timeout=300)["bronze.valid_message"] == (2, 1)
+        assert warehouse.facts.read().count() == 1
+    land("bot-executor-2", message(call(), 5))
+    with LiveChain(landing, warehouse, progress, timedelta(hours=1)) as job:
+        job.catch_up()
+    assert rows_of(warehouse.facts.read().select("Bloque")) == [("A",), ("A",)]
+
+
 def test_the_one_step_stream_limits_its_batches_and_keeps_running(warehouse, progress, land):
     land("bot-executor-1", message(call(), 0), message(step("A"), 1))
     job = blocks.one_step_stream(
@@ -211,7 +261,8 @@ def test_the_one_step_stream_limits_its_batches_and_keeps_running(warehouse, pro
         query.processAllAvailable()
         land("bot-executor-3", message(call(), 3))
         query.processAllAvailable()
-        assert sum(batch.numInputRows > 0 for batch in query.recentProgress) == 3
+        # Each line is read once, although both the tracker and the table need it.
+        assert [batch.numInputRows for batch in query.recentProgress if batch.numInputRows] == [2, 1, 1]
     finally:
         query.stop()
     assert rows_of(job.result().orderBy("ts_utc").select("active_block")) == [("Unknown",), ("A",), ("A",)]

@@ -5,9 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql.types import StructType
 
-from chattrail.folders import Folder
-from chattrail.sinks.tables import Receipt, Table
-from tests.compare import assert_same_rows
+from chattrail.sinks.tables import Receipt
+from tests.compare import assert_same_rows, data_files
 from tests.made_up import frame
 
 LAYOUT = "key int, value string, day string"
@@ -19,41 +18,25 @@ def table(warehouse):
     return warehouse.table("things", StructType.fromDDL(LAYOUT), "day")
 
 
-def published(table):
-    return set(Path(table.path).glob("day=*/*.parquet"))
-
-
-def test_an_append_stopped_between_two_files_is_completed(spark, table, progress, monkeypatch):
-    rows, receipt, move = frame(spark, ROWS, LAYOUT), Receipt(progress, "0"), Folder._move
-
-    def move_one_file(folder, source, target):
-        if table.path in folder.uri and published(table):
-            raise OSError("stopped by the test")
-        move(folder, source, target)
-
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(Folder, "_move", move_one_file)
+def test_an_append_stopped_between_two_files_is_completed(spark, table, progress, stopped):
+    rows, receipt = frame(spark, ROWS, LAYOUT), Receipt(progress, "0")
+    with stopped("*.parquet", nth=2):
         table.append_once(rows, receipt)
-    (first_file,) = published(table)
+    (first_file,) = data_files(table)
 
     for _ in range(2):
         table.append_once(rows, receipt)
     assert_same_rows(table.read(), ROWS)
-    assert first_file in published(table)
+    assert first_file in data_files(table)
 
 
-def test_an_upsert_stopped_after_damaging_a_partition_loses_nothing(spark, table, progress):
-    table.replace(frame(spark, ROWS, LAYOUT))
+def test_an_upsert_stopped_halfway_through_a_partition_loses_and_doubles_nothing(spark, table, progress, stopped):
+    for rows in (ROWS[:2], ROWS[2:]):
+        table.append(frame(spark, rows, LAYOUT))
     changed, receipt = frame(spark, [(2, "B", "2025-03-02")], LAYOUT), Receipt(progress, "1")
-
-    class StoppedHalfway(Table):
-        def replace_partitions(self, rows):
-            super().replace_partitions(rows.limit(1))
-            raise OSError("stopped by the test")
-
-    with pytest.raises(OSError, match="stopped"):
-        StoppedHalfway(spark, table.path, table.schema, ("day",)).upsert_once(changed, changed, ["key"], receipt)
-    assert table.read().count() == 3
+    with stopped("*.parquet", nth=2):
+        table.upsert_once(changed, changed, ["key"], receipt)
+    assert table.read().count() == 5
 
     table.upsert_once(changed, changed, ["key"], receipt)
     assert_same_rows(table.read().select("value"), zip("aBcd"))

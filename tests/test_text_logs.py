@@ -3,19 +3,20 @@
 import csv
 import logging
 import random
-from itertools import pairwise
 
+import pytest
 from pyspark.sql import functions as F
 
 from chattrail import schemas
 from chattrail.functions.times import parse_legacy_instant, utc_text
 from chattrail.functions.tooltips import tooltip
-from chattrail.jobs.exports import build_master, export_categories
+from chattrail.jobs.exports import build_master, export_categories, export_text_logs
 from chattrail.plans import legacy
 from chattrail.plans.reassembly import reassemble_records
 from chattrail.session import session_options
+from chattrail.sinks.csv import replace_parts
 from chattrail.sources.archive import LAYOUTS
-from chattrail.sources.text_logs import read_text_logs, renumbered
+from chattrail.sources.text_logs import read_text_logs
 from tests import made_up
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import assign, call, message, step
@@ -43,15 +44,19 @@ def test_bad_bytes_are_replaced_as_the_unicode_standard_says(spark, tmp_path):
     assert_same_rows(read_text_logs(spark, str(tmp_path)), expected)
 
 
-def test_a_file_read_in_many_splits_keeps_its_order(spark, tmp_path):
+def test_a_file_read_in_many_splits_is_numbered_without_gaps(spark, tmp_path):
     (tmp_path / "a.txt").write_text("".join(f"{number}\r\n" for number in range(1, 9001)), newline="")
-    small_pieces = {"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.execution.arrow.maxRecordsPerBatch": "64"}
-    with session_options(spark, small_pieces):
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        assert spark.read.text(str(tmp_path)).select(F.spark_partition_id()).distinct().count() > 8
         lines = read_text_logs(spark, str(tmp_path))
-        assert lines.select(F.spark_partition_id()).distinct().count() > 8
-        numbers = [number for _, number in sorted(rows_of(lines.selectExpr("int(line_text)", "line_no")))]
-        assert all(first < second for first, second in pairwise(numbers))
-        assert_same_rows(renumbered(lines), [("a.txt", number, str(number)) for number in range(1, 9001)])
+    assert_same_rows(lines, [("a.txt", number, str(number)) for number in range(1, 9001)])
+
+
+def test_no_record_is_too_long(spark):
+    # A valid end, an invalid escape, a string that is never closed, and text after the object.
+    ends = made_up.frame(spark, enumerate(['\\"\\u00e9"}', '\\q"}', '\\"}', '"} {}']), "line_no bigint, rest string")
+    lines = ends.selectExpr("'a.txt' AS file_name", "line_no", """'{"a":"' || repeat('x', 21000000) || rest AS line_text""")
+    assert rows_of(reassemble_records(lines).select("line_no", F.length("record_text"))) == [(0, 21_000_016)]
 
 
 def test_reassembly(spark):
@@ -125,13 +130,14 @@ def test_exports_are_quoted_ordered_and_read_back_unchanged(spark, tmp_path, fol
     assert export.read_bytes().decode() == made_up.export_text(header, [row.values() for row in rows])
 
 
-def test_a_long_log_continues_in_further_exports(spark, tmp_path, folder):
-    report = export_categories(
-        log_lines(spark, a=[message(step(block)) for block in "ABCDE"]), folder, lines_per_export=2
-    )
-    written = {path.name: "".join(row["Detalle"] for row in csv_rows(path)) for path in tmp_path.rglob("*.csv")}
-    assert written == {"a_nav.csv": "AB", "a_nav.part000001.csv": "CD", "a_nav.part000002.csv": "E"}
-    assert rows_of(report) == [("a.txt", "1_Navegacion", "a_nav.csv", 5, 1)]
+def test_a_log_of_many_splits_gives_one_export(spark, tmp_path, folder):
+    blocks = [str(number) for number in range(5000)]
+    (tmp_path / "a.txt").write_text("\n".join(message(step(block)) for block in blocks))
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "150000"}):
+        report = export_text_logs(spark, folder, f"{folder}/exports")
+    written = {path.name: [row["Detalle"] for row in csv_rows(path)] for path in tmp_path.rglob("*.csv")}
+    assert written == {"a_nav.csv": blocks}
+    assert rows_of(report) == [("a.txt", "1_Navegacion", "a_nav.csv", 5000, 1)]
 
 
 def test_a_second_run_replaces_only_the_exports_of_its_own_logs(spark, tmp_path, folder):
@@ -140,7 +146,8 @@ def test_a_second_run_replaces_only_the_exports_of_its_own_logs(spark, tmp_path,
     )
     export_categories(log_lines(spark, a=[message(step("C"))]), folder)
     written = {path.name: [row["Detalle"] for row in csv_rows(path)] for path in tmp_path.rglob("*.csv")}
-    assert written == {"a_nav.csv": ["C"], "a_err.csv": [], "b_nav.csv": ["B"]}
+    assert written == {"a_nav.csv": ["C"], "b_nav.csv": ["B"]}
+    assert len(list(tmp_path.glob("_retired/*/5_Errores_Motor/a_err.csv.old"))) == 1
 
 
 def test_the_master_reports_broken_exports_and_replaces_itself(spark, tmp_path, caplog):
@@ -150,10 +157,32 @@ def test_the_master_reports_broken_exports_and_replaces_itself(spark, tmp_path,
     output.mkdir()
     (output / "notes.txt").write_text("kept")
     with caplog.at_level(logging.WARNING):
-        assert [build_master(spark, str(exports), str(output), size).rows_written for size in (2, 100)] == [6, 6]
+        assert [build_master(spark, str(exports), str(output)).rows_written for _ in range(2)] == [6, 6]
     assert "skipped 1_Navegacion/cut.csv: a quote is never closed" in caplog.messages
-    master, *earlier_parts = sorted(output.glob("master/*.csv"))
-    assert master.name == "master.csv" and master.read_bytes().startswith(b'\xef\xbb\xbf"TABLA";"Timestamp";')
-    assert [row["Valor_Detalle"] for row in csv_rows(master)] == [*"ABCDE", "5 ms"]
-    assert earlier_parts and not any(map(csv_rows, earlier_parts))
+    details = [row["Valor_Detalle"] for part in output.glob("master/*.csv") for row in csv_rows(part)]
+    assert sorted(details) == ["5 ms", *"ABCDE"]
+    assert_same_rows(spark.read.parquet(str(output / "export_audit")).select("status"), zip(["ok", "ok", "broken"]))
     assert (output / "notes.txt").exists()
+
+
+def test_the_master_has_one_layout_at_every_size(spark, tmp_path):
+    values, parts = [' a;"b" ', "dos\nlíneas\r", "\\", "#", "null", ""], []
+    for files in (6, 1, 0):
+        (folder := tmp_path / f"exports-{files}/4_Contexto").mkdir(parents=True)
+        header = schemas.EXPORT_HEADERS["4_Contexto"]
+        for number, value in enumerate(values[:files]):
+            (folder / f"{number}.csv").write_text(made_up.export_text(header, [[value] * len(header)]), newline="")
+        report = build_master(spark, str(folder.parent), str(tmp_path))
+        written = list(tmp_path.glob("master/[!._]*"))
+        assert all(path.match("part-*.csv") and path.read_bytes().startswith(b"\xef\xbb\xbfTABLA;") for path in written)
+        assert sorted(row["Valor_Detalle"] for path in written for row in csv_rows(path)) == sorted(values[:files])
+        assert_same_rows(report.rows.select("Valor_Detalle"), zip(values[:files]))
+        parts.append(len(written))
+    assert parts[0] > 1 and parts[1:] == [1, 1]
+
+
+def test_a_master_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "master").mkdir()
+    (tmp_path / "master/notes.txt").write_text("kept")
+    with pytest.raises(ValueError, match="not parts of this CSV"):
+        replace_parts(spark.range(1), str(tmp_path / "master"))
