@@ -18,7 +18,7 @@ from chattrail.llm.packing.tokens import token_pieces
 from chattrail.llm.pii.replace import replace_personal_data
 from chattrail.llm.quality.rules import judge_quality, learn_quality_rules
 from chattrail.llm.secrets.forest import SecretForest
-from chattrail.llm.secrets.scan import find_secrets, secret_report
+from chattrail.llm.secrets.scan import scan_secrets
 from chattrail.llm.secrets.starter import starter_findings
 
 SURROGATE_KEY_OPTION = "spark.chattrail.surrogates.secret"
@@ -71,7 +71,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """The number of secrets in each document, and its text without them. The source serves as its path."""
     docs = Corpus(spark, folder).table("documents")
-    return secret_report(docs, find_secrets(docs, SecretForest.train(starter_findings(spark)), "source"))
+    return scan_secrets(docs, SecretForest.train(starter_findings(spark)), "source")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """What makes a string a candidate for a secret, and what the forest gets to know about it.
 
-A *finding* has the columns ``value``, the text ``before`` and ``after`` it, and the ``path`` of its document.
+A *finding* has a ``value``, the text ``before`` and ``after`` it, and the ``path`` of its document.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+FINDING = ("path", "before", "value", "after")
 CONTEXT_CHARS = 48
 
 _SECRET_WORDS = "passw(?:or)?d|passphrase|pwd|secret|token|api[_ -]?key|(?:access|private|auth)[_ -]?key|credentials?"
@@ -45,9 +46,9 @@ CANDIDATE = "(?<![A-Za-z0-9])(?:{})".format(
 )
 
 
-def features() -> dict[str, Column]:
+def features(finding: Column) -> dict[str, Column]:
     """The numbers that describe a finding, by name. Null parts of it count as empty."""
-    value, before, after, path = (F.coalesce(name, F.lit("")) for name in ("value", "before", "after", "path"))
+    path, before, value, after = (F.coalesce(finding[name], F.lit("")) for name in FINDING)
     length = F.greatest(F.length(value), F.lit(1))
 
     def share(pattern: str, text: Column = value) -> Column:

@@ -1,53 +1,74 @@
-"""A random forest over findings, trained by MLlib and applied as plain SQL conditionals."""
+"""A random forest over findings, trained by MLlib and applied as plain conditional expressions."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chattrail.functions.logic import let
 from chattrail.llm.common.frames import bounded_sample
-from chattrail.llm.secrets.features import features
+from chattrail.llm.secrets.features import FINDING, features
 from chattrail.workspace import stored
 
 _SPLIT = re.compile(r"If \(feature (\d+) <= (\S+)\)")
 
 
-def _as_sql(lines: Iterator[str], names: Sequence[str]) -> str:
-    """Rewrite the lines in which MLlib describes a tree."""
+class Split(NamedTuple):
+    """A node of a tree. A leaf is the vote 1 for a secret, or 0."""
+
+    feature: str
+    threshold: float
+    up_to: "Split | int"
+    above: "Split | int"
+
+
+def _read_tree(lines: Iterator[str], names: Sequence[str]) -> Split | int:
+    """A tree from the lines in which MLlib describes it."""
     line = next(lines).strip()
     if not (split := _SPLIT.fullmatch(line)):
-        return str(int(float(line.removeprefix("Predict: "))))
-    below, _, above = _as_sql(lines, names), next(lines), _as_sql(lines, names)
-    return f"IF({names[int(split[1])]} <= {split[2]}D, {below}, {above})"
+        return int(float(line.removeprefix("Predict: ")))
+    up_to, _, above = _read_tree(lines, names), next(lines), _read_tree(lines, names)
+    return Split(names[int(split[1])], float(split[2]), up_to, above)
+
+
+def _vote(tree: Split | int, values: Mapping[str, Column]) -> Column | int:
+    if not isinstance(tree, Split):
+        return tree
+    up_to, above = (_vote(branch, values) for branch in (tree.up_to, tree.above))
+    return F.when(values[tree.feature] <= tree.threshold, up_to).otherwise(above)
 
 
 @dataclass(frozen=True)
 class SecretForest:
-    """Each tree is an SQL expression over the ``features`` that gives 1 for a secret and 0 otherwise."""
-
-    trees: tuple[str, ...]
+    trees: tuple[Split | int, ...]
 
     @classmethod
-    def train(cls, findings: DataFrame, max_examples: int = 100_000, trees: int = 25, depth: int = 9) -> "SecretForest":
+    def train(cls, findings: DataFrame, max_examples: int = 100_000, trees: int = 21, depth: int = 9) -> "SecretForest":
         """Fit on at most ``max_examples`` findings that say whether each ``is_secret``; null labels are left out.
 
         With no labelled finding there is no ground to dismiss any, and the forest accepts all.
         """
-        described = features()
-        labelled = findings.select("path", "before", "value", "after", F.col("is_secret").cast("double").alias("label"))
-        examples = stored(bounded_sample(labelled.dropna(subset="label"), max_examples).withColumns(described))
+        described = features(F.struct(*FINDING))
+        labelled = findings.select(*FINDING, F.col("is_secret").cast("double").alias("label")).dropna(subset="label")
+        examples = stored(bounded_sample(labelled, max_examples).withColumns(described).drop(*FINDING))
         if examples.isEmpty():
-            return cls(("1",))
+            return cls((1,))
         vectors = VectorAssembler(inputCols=list(described), outputCol="features").transform(examples)
         model = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=2, seed=0).fit(vectors)
-        return cls(tuple(_as_sql(iter(tree.toDebugString.splitlines()[1:]), list(described)) for tree in model.trees))
+        outlines = (iter(tree.toDebugString.splitlines()[1:]) for tree in model.trees)
+        return cls(tuple(_read_tree(lines, list(described)) for lines in outlines))
+
+    def score(self, finding: Column) -> Column:
+        """The share of the trees that take a finding for a secret."""
+        described = features(finding)
+
+        def share(row: Column) -> Column:
+            values = {name: row[name] for name in described}
+            return sum((_vote(tree, values) for tree in self.trees), F.lit(0)) / len(self.trees)
 
-    def score(self, findings: DataFrame) -> DataFrame:
-        """Add the ``score`` of each finding: the share of the trees that take it for a secret."""
-        described = findings.select(F.struct("*").alias("finding"), *(f.alias(name) for name, f in features().items()))
-        votes = sum(map(F.expr, self.trees))
-        return described.select("finding.*", (votes / len(self.trees)).alias("score"))
+        return let(F.struct(*(feature.alias(name) for name, feature in described.items())), share)

@@ -1,80 +1,74 @@
-"""Scan documents for secrets and redact them. Only built-in functions run on the texts."""
+"""Scan documents for secrets and mask them. All is done within each row by built-in functions, without a shuffle.
 
-from pyspark.sql import DataFrame, Window
+Whole texts of any length are scanned; null and empty ones hold nothing and stay as they are. A null path says
+nothing either way. Every row is judged alone, whatever its id, so repeated rows stay repeated. Other columns
+play no part, and an empty table gives no rows.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chattrail.llm.common.documents import doc_key, edited, edits_per_document, identified
+from chattrail.functions.logic import with_costly
 from chattrail.llm.secrets.features import CANDIDATE, CONTEXT_CHARS
 from chattrail.llm.secrets.forest import SecretForest
-from chattrail.workspace import stored
 
 MASK = "[REDACTED]"
+MIN_SCORE = 0.5
 
 
-def candidates(docs: DataFrame, path_column: str | None = None) -> DataFrame:
-    """Every finding that might be a secret, with its ``doc``, ``doc_id`` and UTF-8 ``start`` and ``end``."""
-    path = F.col(path_column) if path_column else F.lit(None)
-    split = docs.where(F.col("text").rlike(CANDIDATE)).select(
-        doc_key(docs).alias("doc"),
-        "doc_id",
-        path.cast("string").alias("path"),
-        F.regexp_extract_all("text", F.lit(CANDIDATE), 0).alias("values"),
-        F.split("text", CANDIDATE).alias("gaps"),
-    )
-    index, reach = F.col("index"), F.lit(CONTEXT_CHARS)
-    found = split.select("*", F.posexplode_outer("values").alias("index", "value")).select(
-        "doc",
-        "doc_id",
-        "path",
-        "index",
-        F.right(F.concat_ws("", F.get("values", index - 1), F.get("gaps", index)), reach).alias("before"),
-        "value",
-        F.left(F.get("gaps", index + 1), reach).alias("after"),
-        (F.octet_length(F.get("gaps", index)) + F.octet_length("value")).alias("advance"),
-    )
-    end = F.sum("advance").over(Window.partitionBy("doc", "path").orderBy("index"))
-    placed = found.distinct().withColumns({"start": end - F.octet_length("value"), "end": end})
-    return placed.drop("index", "advance")
+def _with_findings(docs: DataFrame, path_column: str | None) -> DataFrame:
+    """Each ``row`` with its text divided into candidate ``findings`` and the ``gaps`` around them."""
+    text, reach = F.col("row.text"), F.lit(CONTEXT_CHARS)
+    path = F.col("row")[path_column] if path_column else F.lit(None)
 
+    def finding(value: Column, index: Column) -> Column:
+        return F.struct(
+            path.cast("string").alias("path"),
+            F.right(F.concat_ws("", F.get("matches", index - 1), F.get("gaps", index)), reach).alias("before"),
+            value.alias("value"),
+            F.left(F.get("gaps", index + 1), reach).alias("after"),
+        )
 
-def find_secrets(
-    docs: DataFrame, forest: SecretForest, path_column: str | None = None, min_score: float = 0.5
-) -> DataFrame:
-    """Where the secrets are: ``doc``, ``doc_id``, ``start``, ``end`` and ``score``. The values are not stored.
+    rows = with_costly(docs.select(F.struct("*").alias("row")), matches=F.regexp_extract_all(text, F.lit(CANDIDATE), 0))
+    rows = with_costly(rows, gaps=F.when(F.array_size("matches") > 0, F.split(text, CANDIDATE)))
+    return rows.withColumn("findings", F.transform("matches", finding))
 
-    Whole texts of any length are scanned; null and empty ones hold nothing. A null path says nothing either
-    way. Repeated rows give each finding once, and ids may be null or equal. Other columns are ignored.
-    """
-    secrets = forest.score(candidates(docs, path_column)).groupBy("doc", "doc_id", "start", "end")
-    return stored(secrets.agg(F.max("score").alias("score")).where(F.col("score") >= min_score))
 
+def candidates(docs: DataFrame, path_column: str | None = None) -> DataFrame:
+    """``doc_id`` and every finding that might be a secret. Once reviewed, these can train a forest."""
+    return _with_findings(docs, path_column).select("row.doc_id", F.inline("findings"))
 
-def _masks(secrets: DataFrame) -> DataFrame:
-    return edits_per_document(secrets.withColumn("replacement", F.lit(MASK)))
 
+def _masked(docs: DataFrame, forest: SecretForest, path_column: str | None, min_score: float) -> DataFrame:
+    """Each ``row`` with the ``scores`` of its candidates and, if any is a secret, the ``masked`` text."""
+    scored = with_costly(_with_findings(docs, path_column), scores=F.transform("findings", forest.score))
 
-def redact_secrets(docs: DataFrame, secrets: DataFrame, length_column: str | None = None) -> DataFrame:
-    """All rows with all their columns, and ``MASK`` in place of each secret in ``text``. Null stays null.
+    def shown(value: Column, index: Column) -> Column:
+        return F.concat(F.get("gaps", index), F.when(F.get("scores", index) >= min_score, MASK).otherwise(value))
 
-    In the rows that change, ``length_column`` is set to the new number of characters.
-    """
-    rows = docs.select(doc_key(docs).alias("doc"), F.struct("*").alias("row")).join(_masks(secrets), "doc", "left")
-    masked = F.col("row").withField("text", F.col("masked"))
-    if length_column:
-        masked = masked.withField(length_column, F.length("masked").cast(docs.schema[length_column].dataType))
-    return (
-        rows.withColumn("masked", edited(F.col("row.text"), F.col("edits")))
-        .select(F.when(F.col("edits").isNull(), F.col("row")).otherwise(masked).alias("row"))
-        .select("row.*")
-    )
+    text = F.concat(F.array_join(F.transform("matches", shown), ""), F.element_at("gaps", -1))
+    return with_costly(scored, masked=F.when(F.array_max("scores") >= min_score, text))
 
 
-def secret_report(docs: DataFrame, secrets: DataFrame) -> DataFrame:
-    """For each row: ``doc_id``, ``n_secrets``, their highest ``score`` if any, and the redacted ``text``."""
-    totals = secrets.groupBy("doc").agg(F.count("*").alias("n_secrets"), F.max("score").alias("score"))
-    return (
-        identified(docs)
-        .join(_masks(secrets).join(totals, "doc"), "doc", "left")
-        .withColumn("text", edited(F.col("text"), F.col("edits")))
-        .selectExpr("doc_id", "coalesce(n_secrets, 0) AS n_secrets", "score", "text")
+def scan_secrets(
+    docs: DataFrame, forest: SecretForest, path_column: str | None = None, min_score: float = MIN_SCORE
+) -> DataFrame:
+    """For each row: ``doc_id``, ``n_secrets``, their highest ``score`` if any, and the ``text`` with ``MASK`` for each."""
+    secrets = F.filter("scores", lambda score: score >= min_score)
+    return _masked(docs, forest, path_column, min_score).select(
+        "row.doc_id",
+        F.coalesce(F.array_size(secrets), F.lit(0)).cast("bigint").alias("n_secrets"),
+        F.array_max(secrets).alias("score"),
+        F.coalesce("masked", "row.text").alias("text"),
     )
+
+
+def redact_secrets(
+    docs: DataFrame, forest: SecretForest, path_column: str | None = None, length_column: str | None = None
+) -> DataFrame:
+    """All rows with all their columns, and secrets masked. Where ``text`` changes, so does its ``length_column``."""
+    changed = F.col("row").withField("text", F.col("masked"))
+    if length_column:
+        changed = changed.withField(length_column, F.length("masked").cast(docs.schema[length_column].dataType))
+    row = F.when(F.isnull("masked"), F.col("row")).otherwise(changed)
+    return _masked(docs, forest, path_column, MIN_SCORE).select(row.alias("row")).select("row.*")

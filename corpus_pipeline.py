@@ -16,7 +16,7 @@ from chattrail.llm.dedup.jaccard import drop_near_duplicates
 from chattrail.llm.packing.sequences import pack_documents
 from chattrail.llm.quality.rules import drop_low_quality, learn_quality_rules
 from chattrail.llm.secrets.forest import SecretForest
-from chattrail.llm.secrets.scan import find_secrets, redact_secrets
+from chattrail.llm.secrets.scan import redact_secrets
 from chattrail.llm.secrets.starter import starter_findings
 from chattrail.session import build_session
 from chattrail.workspace import Relay
@@ -39,8 +39,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, but mask its secrets and bring ``n_chars`` up to date. A null text stays null."""
-    secrets = find_secrets(docs, SecretForest.train(starter_findings(spark)), "source")
-    return redact_secrets(docs, secrets, length_column="n_chars")
+    return redact_secrets(docs, SecretForest.train(starter_findings(spark)), "source", length_column="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
