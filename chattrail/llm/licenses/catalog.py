@@ -106,7 +106,8 @@ def _example(random: Random, families: Mapping[str, Family]) -> tuple[str, str]:
         return random.choice(_NOTICES).format(name + version)
 
     if random.random() < 0.3:
-        invented = "".join(random.choices(ascii_lowercase, k=5)) + random.choice((" License", " Public License", "-1.0"))
+        ending = random.choice((" License", " Public License", "-1.0"))
+        invented = "".join(random.choices(ascii_lowercase, k=5)) + ending
         family, text = UNKNOWN, random.choice((notice(invented), random.choice(_NEAR_MISSES), noise(30)))
     else:
         family = random.choice(sorted(families))

@@ -93,7 +93,8 @@ class LicenseClassifier:
         rows = self._logits(held_out.where(F.col("family").isin(*self.classes)), ["example", "family"]).collect()
         if not rows:
             return self
-        logits, truth = np.array([row.logits for row in rows]), np.array([self.classes.index(row.family) for row in rows])
+        logits = np.array([row.logits for row in rows])
+        truth = np.array([self.classes.index(row.family) for row in rows])
 
         def log_probabilities(temperature: float) -> np.ndarray:
             return logits / temperature - np.logaddexp.reduce(logits / temperature, axis=1, keepdims=True)

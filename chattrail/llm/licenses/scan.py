@@ -13,7 +13,8 @@ _PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\n|[.!?]\r\n)|(?=[ \t\r#*/;-]*+\n))"
 
 def license_notices(docs: DataFrame, classifier: LicenseClassifier) -> DataFrame:
     """One row per confirmed notice: ``doc``, ``paragraph`` from 0, ``family``, ``probability`` and ``similarity``."""
-    paragraphs = identified(docs).select("doc", F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph", "text"))
+    numbered = F.posexplode(F.split("text", _PARAGRAPH_BREAK))
+    paragraphs = identified(docs).select("doc", numbered.alias("paragraph", "text"))
     return classifier.classify(paragraphs, ["doc", "paragraph"]).where(F.col("family") != UNKNOWN).drop("predicted")
 
 

@@ -96,7 +96,8 @@ def solve_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int)
         bound = max(bound, values @ demands / (pool @ values).max())
         slack = max(_ACCEPTED_GAP * bound, 1)
         totals.append(uses.sum())
-        if totals[-1] - bound <= slack or (len(totals) > _PATIENCE and totals[-1 - _PATIENCE] - totals[-1] < slack / 10):
+        has_stalled = len(totals) > _PATIENCE and totals[-1 - _PATIENCE] - totals[-1] < slack / 10
+        if totals[-1] - bound <= slack or has_stalled:
             return basis.astype(int), np.maximum(inverse @ demands, 0)
         for _ in range(_STEPS_PER_PASS):
             gains = pool @ values - 1

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chattrail.llm.common.arrays import chained, count_per_list, covered, offsets_of, owners, ranges, run_starts
+from chattrail.llm.common.arrays import chained, count_per_list, covered, owners, ranges, run_starts
 from chattrail.llm.common.texts import Texts, Words
 
 SYMBOLS = b"#*$%&|<>"

@@ -53,7 +53,7 @@ def _masked(docs: DataFrame, forest: SecretForest, path_column: str | None, min_
 def scan_secrets(
     docs: DataFrame, forest: SecretForest, path_column: str | None = None, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """For each row: ``doc_id``, ``n_secrets``, their highest ``score`` if any, and the ``text`` with ``MASK`` for each."""
+    """For each row: ``doc_id``, ``n_secrets``, their highest ``score`` if any, and the masked ``text``."""
     secrets = F.filter("scores", lambda score: score >= min_score)
     return _masked(docs, forest, path_column, min_score).select(
         "row.doc_id",

@@ -36,10 +36,11 @@ class _Writer(Random):
         return " ".join(list(words)[: self.randint(0, 6)])
 
     def issued_key(self) -> str:
+        alphabet = self.choice((_BASE62, _HEX))
         return self.choice(
             (
                 self.choice(("AKIA", "ASIA")) + self.chars(ascii_uppercase + self.choice(("", "234567", digits)), 16),
-                self.choice(("ghp_", "gho_", "npm_", "hf_", "sk-")) + self.chars(self.choice((_BASE62, _HEX)), 34, 36, 48),
+                self.choice(("ghp_", "gho_", "npm_", "hf_", "sk-")) + self.chars(alphabet, 34, 36, 48),
                 self.choice(("sk_live_", "glpat-", "AIza")) + self.chars(_BASE62, 20, 24, 35),
                 f"xoxb-{self.chars(digits, 12)}-{self.chars(digits, 12)}-{self.chars(_BASE62, 24)}",
                 f"eyJ{self.chars(_BASE62, 33)}.eyJ{self.chars(_BASE62, 40, 90)}.{self.chars(_BASE62 + '_-', 43)}",

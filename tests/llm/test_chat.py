@@ -36,7 +36,8 @@ def digests(rows):
     for conv_id, own in turns.items():
         whole = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(own))
         loss = "".join(text for *_, role, text in sorted(own) if role == "assistant")
-        yield conv_id, len(own), hashlib.sha256(whole.encode()).hexdigest(), len(loss), hashlib.sha256(loss.encode()).hexdigest()
+        whole_digest, loss_digest = (hashlib.sha256(text.encode()).hexdigest() for text in (whole, loss))
+        yield conv_id, len(own), whole_digest, len(loss), loss_digest
 
 
 def test_an_edit_and_a_regeneration(spark):
@@ -58,8 +59,9 @@ def test_an_edit_and_a_regeneration(spark):
 @pytest.mark.parametrize("turns_per_segment", [2, 1024])
 def test_shuffled_and_redelivered_logs_fold_as_if_replayed(spark, turns_per_segment):
     random, kinds = Random(0), [MESSAGE] * 4 + [DELTA] * 9 + [EDIT, REGENERATE, "rating", None]
+    roles = ["user", "assistant", None]
     events = [
-        (conv_id, seq, random.randint(-3, 8), *map(random.choice, (kinds, ["user", "assistant", None], [f"{seq} ", None])))
+        (conv_id, seq, random.randint(-3, 8), *map(random.choice, (kinds, roles, [f"{seq} ", None])))
         for conv_id in (None, *range(60))
         for seq in range(random.randint(1, 60))
     ]
@@ -69,7 +71,8 @@ def test_shuffled_and_redelivered_logs_fold_as_if_replayed(spark, turns_per_segm
 
 
 def test_null_and_equal_positions(spark):
-    log = [(1, 5, 0, DELTA, "a", "z"), (1, 5, 0, DELTA, "a", "y"), (1, None, 0, MESSAGE, "a", "x"), (1, 1, None, MESSAGE, "b", "w")]
+    log = [(1, 5, 0, DELTA, "a", "z"), (1, 5, 0, DELTA, "a", "y")]
+    log += [(1, None, 0, MESSAGE, "a", "x"), (1, 1, None, MESSAGE, "b", "w")]
     assert rows_of(fold_events(table(spark, log, EVENTS)).orderBy("turn").select("text")) == [("xyz",), ("w",)]
 
 

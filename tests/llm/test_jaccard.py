@@ -51,7 +51,7 @@ def test_the_sample_matches_sql(spark):
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(0, 200)
-    rows = [(7, text), (3, reworded(text, 1, 1)), (None, text), (5, prose(1, 50)), (5, prose(1, 50)), (8, None), (9, None)]
+    rows = [(7, text), (3, reworded(text, 1, 1)), (None, text), *[(5, prose(1, 50))] * 2, (8, None), (9, None)]
     kept = drop_near_duplicates(documents(spark, rows))
     assert_same_rows(kept, documents(spark, [rows[1], rows[3], (8, None), (9, None)]))
 

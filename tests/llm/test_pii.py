@@ -1,6 +1,7 @@
 """Surrogates for personal data. All people, addresses and numbers in this file are made up for the test."""
 
 import re
+from itertools import product
 
 import pytest
 
@@ -73,14 +74,15 @@ def test_values_keep_format_checksums_and_identity(replaced):
 
 
 def test_a_crowded_format_stays_distinct_and_avoids_real_values(spark):
-    addresses = [f"{a}.{b}.{c}.{d}" for a in range(1, 3) for b in range(1, 10) for c in range(1, 10) for d in range(1, 10)]
+    addresses = [".".join(octets) for octets in product("12", *["123456789"] * 3)]
     assert len({draw(KEY, "ipv4", address, 0) for address in addresses}) < len(addresses)
     found = {row.text for row in replace_personal_data(documents(spark, enumerate(addresses * 2)), KEY).collect()}
     assert len(found) == len(addresses) and found.isdisjoint(addresses)
 
 
 def test_the_key_decides():
-    assert draw(KEY, "phone", "2125550147", 0) == draw(KEY, "phone", "2125550147", 0) != draw(b"x", "phone", "2125550147", 0)
+    first, again, other = (draw(key, "phone", "2125550147", 0) for key in (KEY, KEY, b"another key"))
+    assert first == again != other
 
 
 @pytest.mark.parametrize(

@@ -28,7 +28,8 @@ def base_statistics(doc_id, text):
 def test_statistics_of_odd_rows(spark):
     on_the_limit = f"a b c d e {prose(0, 40)} a b c d e"
     rows = [*odd_rows(), (1, on_the_limit), (2, "x x x x x x"), (3, "<b>#1 & 50%</b> | $\r\n$\n$\r\n")]
-    assert_same_rows(judge_quality(documents(spark, rows), DecisionList()).select(*BASE), [base_statistics(*r) for r in rows])
+    verdicts = judge_quality(documents(spark, rows), DecisionList())
+    assert_same_rows(verdicts.select(*BASE), [base_statistics(*row) for row in rows])
 
 
 def test_the_sample(spark):
