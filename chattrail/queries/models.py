@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chattrail.analytics.cases import case_summaries
 from chattrail.analytics.dialogue import misunderstood_inputs
 from chattrail.analytics.journeys import MOVE_RULES
-from chattrail.models import abandonment, forecast, routing, templates, topics
+from chattrail.models import abandonment, forecast, intents, routing, templates, topics
 from chattrail.models.journey_clusters import cluster_journeys
 from chattrail.queries.flow import MAIN_MENU
 from chattrail.sources.archive import Archive
@@ -66,3 +66,8 @@ def message_template_mining(spark: SparkSession, archive: str) -> DataFrame:
 def fallback_topic_discovery(spark: SparkSession, archive: str) -> DataFrame:
     """The texts that the bot failed to understand, grouped into topics."""
     return topics.discover_topics(misunderstood_inputs(Archive(spark, archive).events()))
+
+
+def fallback_intents(spark: SparkSession, archive: str) -> DataFrame:
+    """What each misunderstood turn asks for, learned from how users put the same request in other words."""
+    return intents.discover_intents(Archive(spark, archive).table("fallback_turns"))

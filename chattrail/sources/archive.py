@@ -26,6 +26,7 @@ LAYOUTS = {
     "text_log_files": "file_name string, file_bytes binary",
     "category_files": "file_path string, file_text string",
     "custom_rules": "rule_id bigint, rule_rank int, needles array<string>, rule_label string",
+    "fallback_turns": "turn_id bigint, case_id bigint, typed_at timestamp, block string, typed_text string",
 }
 
 _SMALLEST_SPLIT = 4 * 2**20

@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -12,12 +13,13 @@ from pyspark.sql import functions as F
 from chattrail.analytics import audience
 from chattrail.analytics.rules import label_by_rules
 from chattrail.models import abandonment, forecast, routing
+from chattrail.models.intents import discover_intents
 from chattrail.models.journey_clusters import cluster_journeys
 from chattrail.models.topics import discover_topics
 from chattrail.plans.events import parse_events
 from chattrail.queries import dashboards, flow, integrations, models
 from chattrail.session import session_options
-from chattrail.sources.archive import Archive
+from chattrail.sources.archive import LAYOUTS, Archive
 from tests import made_up
 from tests.compare import assert_same_rows, rows_of, runs
 from tests.made_up import message, typed
@@ -263,12 +265,32 @@ def test_topics_join_synonyms_and_typos_but_not_shared_courtesies(spark):
     assert_same_rows(found, {(topic, text) for topic, texts in expected.items() for text in texts})
 
 
+def test_rephrasings_join_wordings_that_share_no_word(spark):
+    # Made-up requests, each in three unrelated wordings; users add courtesies, mistype and change the subject.
+    requests = [("robaron celular", "reportar hurto", "extravié equipo"), ("roaming", "viajo lejos", "exterior")]
+    requests += [tuple(f"{letter * 3}{other * 3}" for other in "xyz") for letter in "abcdef"]
+    draw, rows, meant = random.Random(0), [], {}
+    for case in range(900):
+        request = draw.choice(requests)
+        for second in range(3):
+            request = draw.choice(requests) if draw.random() < 0.1 else request
+            text = draw.choice(request)[draw.random() < 0.02 :] + draw.choice(("", " por favor", " URGENTE", " 123"))
+            meant[len(rows)] = request
+            rows.append((len(rows), case if case % 50 else None, made_up.at(second), "A", text))
+    rows += [(-1, 1, None, None, None), (-2, 1, made_up.at(9), "A", "??")]
+    intents = discover_intents(made_up.frame(spark, rows, LAYOUTS["fallback_turns"]))
+    found = dict(rows_of(intents.select("turn_id", "intent")))
+    assert found.pop(-1) is found.pop(-2) is None
+    assert len({(intent, meant[turn]) for turn, intent in found.items()}) == len(set(found.values())) == len(requests)
+
+
 @pytest.mark.parametrize(
     ("query", "rows"),
     [
         (models.abandonment_model, 0),
         (models.free_text_routing_model, 0),
         (models.journey_clusters, 0),
+        (models.fallback_intents, 0),
         (models.traffic_forecast, 192),
     ],
 )

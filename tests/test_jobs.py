@@ -116,7 +116,8 @@ def test_a_streamed_warehouse_refuses_every_job_that_would_double_its_facts(spar
 
 
 def test_upkeep_evens_out_closed_days_and_survives_a_stop(spark, warehouse, tmp_path, stopped):
-    texts = (message(step(hashlib.sha512(bytes(n)).hexdigest()), day and day * DAY) for n in range(900) for day in (0, 1, 2, None))
+    blocks = [hashlib.sha512(bytes(n)).hexdigest() for n in range(900)]
+    texts = (message(step(block), seconds) for block in blocks for seconds in (0, DAY, 2 * DAY, None))
     facts, target = workspace.stored(build_facts(events_of(spark, *texts))), 100_000
     for share in range(4):
         warehouse.facts.append(facts.where(f"least(pmod(hash(Bloque), 100), 3) = {share}"))
@@ -198,7 +199,8 @@ def test_the_chain_goes_on_after_an_erasure_and_upkeep(run, tmp_path, warehouse,
         run("erase", "users.txt", "warehouse")
     assert run("erase", "users.txt", "warehouse") == {"bronze": 4, "parsed": 0, "enriched": 0, "fact": 0}
     assert untouched and data_files(warehouse.parsed, "dia_real=2025-03-11") == untouched
-    stored = [pq.ParquetFile(path).read().to_pylist() for path in tmp_path.glob("warehouse/**/*.parquet") if path.is_file()]
+    files = filter(Path.is_file, tmp_path.glob("warehouse/**/*.parquet"))
+    stored = [pq.ParquetFile(path).read().to_pylist() for path in files]
     assert "u-10" in str(stored) and not re.search("[\"']u-1[\"']", str(stored))
 
     assert run("upkeep", None, "warehouse", "--keep-from", "2025-03-11", "--open-from", "2025-03-12")["dropped"] == 1
@@ -231,7 +233,8 @@ def test_models_are_kept_and_used_from_the_command_line(run, spark, odd, tmp_pat
     scores = spark.read.parquet(str(tmp_path / "out/abandonment_scores")).where("risk BETWEEN 0 AND 1")
     assert_same_rows(scores.select("case_id"), odd.select(speakers, "full_events"))
     (tmp_path / "in/typed.txt").write_text("quiero pagar\n")
-    assert spark.read.parquet(run("route", "in", "out", "--model", saved["routing"])["written_to"]).dropna().count() == 1
+    routed = run("route", "in", "out", "--model", saved["routing"])["written_to"]
+    assert spark.read.parquet(routed).dropna().count() == 1
 
 
 def test_stand_alone_streams_run_on_the_bronze_table(run, spark, tmp_path, warehouse, progress):

@@ -210,7 +210,8 @@ def test_lines_of_a_file_in_many_splits_keep_their_true_numbers(
     landing = land("bot-executor-1", message(step("1")))
     numbers = range(1, 601)
     lines = (made_up.envelope_text([message(step(number) if number % 5 else "charla")]) for number in numbers)
-    (tmp_path / "landing/bot-executor-2").write_text("".join(line if n % 7 else "\n" for n, line in zip(numbers, lines)))
+    some_blank = (line if number % 7 else "\n" for number, line in zip(numbers, lines))
+    (tmp_path / "landing/bot-executor-2").write_text("".join(some_blank))
     with session_options(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
         with stopped("bronze/receipts/*.staged", nth=1 + (files_per_batch == 1)):
             layers.run_chain(landing, warehouse, progress, files_per_batch)
@@ -218,8 +219,9 @@ def test_lines_of_a_file_in_many_splits_keep_their_true_numbers(
         layers.run_chain(landing, warehouse, progress, files_per_batch)
         light = blocks.one_step_stream(landing, warehouse, f"{progress}/light", files_per_batch).final_rows()
     assert_same_rows(warehouse.bronze.read().select("line_no"), [(n,) for n in (1, *numbers) if n % 7])
+    steps = [(n, str(n)) for n in (1, *numbers) if n % 7 and n % 5]
     for events in (warehouse.parsed.read(), warehouse.enriched.read(), light):
-        assert_same_rows(events.select("line_no", "nav_bloque"), [(n, str(n)) for n in (1, *numbers) if n % 7 and n % 5])
+        assert_same_rows(events.select("line_no", "nav_bloque"), steps)
 
 
 def test_a_backlog_is_enriched_day_by_day_and_resumes_between_days(warehouse, progress, land, stopped):

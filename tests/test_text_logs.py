@@ -55,7 +55,8 @@ def test_a_file_read_in_many_splits_is_numbered_without_gaps(spark, tmp_path):
 def test_no_record_is_too_long(spark):
     # A valid end, an invalid escape, a string that is never closed, and text after the object.
     ends = made_up.frame(spark, enumerate(['\\"\\u00e9"}', '\\q"}', '\\"}', '"} {}']), "line_no bigint, rest string")
-    lines = ends.selectExpr("'a.txt' AS file_name", "line_no", """'{"a":"' || repeat('x', 21000000) || rest AS line_text""")
+    text = F.concat(F.lit('{"a":"'), F.repeat(F.lit("x"), 21_000_000 + F.col("line_no").cast("int")), "rest")
+    lines = ends.withColumns({"file_name": F.lit("a.txt"), "line_text": text})
     assert rows_of(reassemble_records(lines).select("line_no", F.length("record_text"))) == [(0, 21_000_016)]
 
 
