@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chattrail.operators.groups import join_groups
 from chattrail.operators.ordered import Ordering, running_count
+from chattrail.workspace import stored
 
 # Sets a turn's text.
 MESSAGE = "message"
@@ -62,10 +63,12 @@ def fold_events(events: DataFrame, turns_per_segment: int = TURNS_PER_SEGMENT) -
     rewrite = F.max(F.when(kind.isin(EDIT, REGENERATE), seq))
     earlier_segments = Window.partitionBy("conv_id").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
     inherited = log.groupBy(*keys).agg(F.max(rewrite).over(earlier_segments).alias("inherited"))
+    # Only the later segments of very long conversations inherit anything, so this table is nearly always tiny.
+    inherited = stored(inherited.dropna(subset="inherited"))
     last_rewrite = F.greatest(rewrite.over(Window.partitionBy(*keys).orderBy("turn")), "inherited", F.lit(_LEAST))
     event = F.struct("seq", (kind == DELTA).alias("appends"), "text")
     turns = (
-        join_groups(log, inherited, keys)
+        join_groups(log, inherited, keys, "left")
         .withColumn("event", F.when(seq >= last_rewrite, event))
         .groupBy(*keys, "turn")
         .agg(

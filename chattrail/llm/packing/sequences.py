@@ -1,6 +1,6 @@
 """Give every piece a place in a sequence, and put the sequences together.
 
-The driver sees only the histogram of lengths, at most ``capacity`` rows, and plans on it. Executors number
+The plan is made from only the histogram of lengths, which has at most ``capacity`` rows. Executors number
 the pieces of each length, and a piece's number says which of the planned places is its own.
 """
 

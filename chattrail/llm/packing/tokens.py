@@ -129,7 +129,7 @@ def token_pieces(docs: DataFrame, capacity: int, tokenizer_file: str | None = No
     """Tokenize each row's whole text, close it with ``end_id``, and cut it only if it exceeds ``capacity``.
 
     Gives ``doc_id``, ``piece`` from 0, ``start`` (the ids before it), ``length`` and ``ids`` as little-endian
-    32-bit numbers. All pieces but a document's first are full. The tokenizer file is read on the driver alone
+    32-bit numbers. All pieces but a document's first are full. The tokenizer file travels with the job
     and defaults to ``DEFAULT_TOKENIZER`` in the folder that ``TOKENIZER_DIR`` names.
 
     A null text is empty and so one id long. Rows are taken as they come, whatever their ids, so repeated rows

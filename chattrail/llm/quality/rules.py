@@ -19,8 +19,8 @@ def _fails_base_rules(counts: Column) -> Column:
 def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int = 50_000) -> DecisionList:
     """Learn to reject the documents whose ``quality`` in ``labels`` is 0, among those that pass the base rules.
 
-    The driver fits the rules on the statistics of at most ``max_examples`` labelled documents. Labels with a
-    null id or quality are left out, and repeated ones count once. Without both kinds of label there are no rules.
+    The rules are fitted locally on the statistics of at most ``max_examples`` labelled documents. Labels
+    with a null are left out, and repeated ones count once. Without both kinds of label there are no rules.
     """
     sample = bounded_sample(labels.select("doc_id", "quality").dropna().distinct(), max_examples)
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
