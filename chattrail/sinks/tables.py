@@ -57,8 +57,8 @@ class Table:
 
     def read(self, *more: Column) -> DataFrame:
         """All rows, with any ``more`` columns such as ``file``; none if the table has not been written yet."""
-        self._folder.create()
-        return self.spark.read.schema(self._stored_schema).parquet(self.path).select(*self.schema.names, *more)
+        paths = [self.path] if self._folder.exists() else []
+        return self.spark.read.schema(self._stored_schema).parquet(*paths).select(*self.schema.names, *more)
 
     @property
     def file(self) -> Column:

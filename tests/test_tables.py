@@ -48,3 +48,12 @@ def test_a_row_that_moves_out_of_a_partition_leaves_it_empty(spark, table, progr
     table.upsert_once(frame(spark, [moved], LAYOUT), frame(spark, ROWS[3:], LAYOUT), ["key"], Receipt(progress, "1"))
     assert_same_rows(table.read(), [*ROWS[:3], moved])
     assert not list(Path(table.path, "_staging").iterdir())
+
+
+def test_reading_some_files_opens_no_other(spark, table):
+    table.append(frame(spark, ROWS[1:2], LAYOUT))
+    (spoilt,) = data_files(table)
+    table.append(frame(spark, ROWS[2:3], LAYOUT))
+    spoilt.write_text("unreadable on purpose")
+    names = [name for name in table.file_sizes() if not name.endswith(spoilt.name)]
+    assert_same_rows(table.read_files(names).select(*table.schema.names), ROWS[2:3])
