@@ -1,29 +1,40 @@
 """Keeping a streamed fact table fast and bounded: few files for closed days, and no days past retention."""
 
 import uuid
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chattrail.folders import RETIRED, ScratchFolder
 from chattrail.functions.logic import first_match
 from chattrail.jobs.backfill import with_origin
-from chattrail.sinks.tables import FILE, Renames, Table, partition_value
+from chattrail.sinks.tables import FILE, Renames, Table
+from chattrail.workspace import stored
 
 TARGET_FILE_BYTES = 128 * 2**20
 DROPPED, COMPACTED, OPEN = "dropped", "compacted", "open"
 
-_REPORT = "dia_real string, action string, facts_before long, facts_after long, files_before long, files_after long"
 _MAX_PASSES = 4
 
 
-def _misfits(sizes: Mapping[str, int], target: int) -> dict[str, int]:
-    """Of one day's files: those over twice the target and those under a quarter, unless that is one small file."""
-    misfits = {name: size for name, size in sizes.items() if not target <= 4 * size <= 8 * target}
-    return misfits if len(misfits) > 1 or sum(misfits.values()) > target else {}
+def _misfits(table: Table, is_closed: Column, target: int) -> dict[str | None, dict[str, int]]:
+    """Per closed day, the files over twice the target or under a quarter, unless that is just one small file."""
+    days = defaultdict(dict)
+    for name, size, day in table.files().where(is_closed & ~F.col("size").between(target / 4, 2 * target)).collect():
+        days[day][name] = size
+    return {day: sizes for day, sizes in days.items() if len(sizes) > 1 or sum(sizes.values()) > target}
+
+
+def _census(table: Table, moment: str) -> DataFrame:
+    """Each day's facts and files at this moment, in separate rows."""
+    facts, files = (
+        rows.groupBy("dia_real").agg(F.count("*").alias(f"{name}_{moment}"))
+        for name, rows in (("facts", table.read()), ("files", table.files()))
+    )
+    return stored(facts.unionByName(files, allowMissingColumns=True))
 
 
 def _retired(table: Table, names: list[str]) -> Renames:
@@ -56,30 +67,16 @@ def tidy_facts(facts: Table, keep_from: str, open_from: str, target_bytes: int =
     facts.refuse_if_streamed()
     table = with_origin(facts)
     table.finish_changes()
-
-    def action(day: str | None) -> str:
-        return COMPACTED if day is None else DROPPED if day < keep_from else OPEN if day >= open_from else COMPACTED
-
-    def files_to_be(done: str) -> dict[str | None, dict[str, int]]:
-        days = defaultdict(dict)
-        for name, size in table.file_sizes().items():
-            if action(day := partition_value(name)) == done:
-                days[day][name] = size
-        return days
-
-    def census() -> tuple[Counter, Counter]:
-        rows = table.read().groupBy("dia_real").count().collect()
-        return Counter(dict(rows)), Counter(map(partition_value, table.file_sizes()))
-
-    facts_before, files_before = census()
-    if expired := [f"dia_real={day}" for day in files_to_be(DROPPED)]:
+    day = F.col("dia_real")
+    action = F.when(day < keep_from, DROPPED).when(day >= open_from, OPEN).otherwise(COMPACTED)
+    before = _census(table, "before")
+    if expired := [f"dia_real={name}" for (name,) in before.where(action == DROPPED).select(day).distinct().collect()]:
         table.change(lambda _: _retired(table, expired))
     # Rows compress better once merged, so the first pass can misjudge how many files they need.
     for _ in range(_MAX_PASSES):
-        days = {day: own for day, sizes in files_to_be(COMPACTED).items() if (own := _misfits(sizes, target_bytes))}
-        if not days:
+        if not (days := _misfits(table, action == COMPACTED, target_bytes)):
             break
         table.change(partial(_merge, table, days, target_bytes))
-    facts_after, files_after = census()
-    counts = facts_before, facts_after, files_before, files_after
-    return table.spark.createDataFrame([(day, action(day), *(n[day] for n in counts)) for day in files_before], _REPORT)
+    both = before.unionByName(_census(table, "after"), allowMissingColumns=True).fillna(0)
+    counts = ("facts_before", "facts_after", "files_before", "files_after")
+    return both.groupBy(day, action.alias("action")).agg(*(F.sum(name).alias(name) for name in counts))

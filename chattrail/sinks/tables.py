@@ -82,8 +82,15 @@ class Table:
         self._folder.settle_note(_READ_BY_STREAM, str)
         return self.spark.readStream.schema(self._stored_schema).parquet(self.path).select(*self.schema.names, *more)
 
-    def file_sizes(self) -> dict[str, int]:
-        return self._folder.file_sizes()
+    def files(self) -> DataFrame:
+        """``FILE``, ``size`` and the partition columns, as text, of every data file. Spark lists them in parallel."""
+        paths = [self.path] if self._folder.exists() else []
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+        values = {
+            name: F.nullif(F.regexp_extract(FILE, f"(?:^|/){name}=([^/]*)", 1), F.lit(_NULL_PARTITION))
+            for name in self.partition_by
+        }
+        return listing.select(self.file, F.col("length").alias("size")).withColumns(values)
 
     def refuse_if_streamed(self) -> None:
         if self._folder.exists(_READ_BY_STREAM):

@@ -55,5 +55,5 @@ def test_reading_some_files_opens_no_other(spark, table):
     (spoilt,) = data_files(table)
     table.append(frame(spark, ROWS[2:3], LAYOUT))
     spoilt.write_text("unreadable on purpose")
-    names = [name for name in table.file_sizes() if not name.endswith(spoilt.name)]
+    names = [name for name, *_ in table.files().collect() if not name.endswith(spoilt.name)]
     assert_same_rows(table.read_files(names).select(*table.schema.names), ROWS[2:3])
