@@ -3,10 +3,10 @@
 A *window* is a run of an item's words, or all of a short item. It is taken as the set of its *shingles*, each
 with its offset. A stretch of a document contains the window if it has enough of these at the right offsets.
 
-1. One pass finds where the corpus holds any benchmark shingle, and these places are counted.
+1. One pass over the texts, which are never shuffled, lists the places that hold any benchmark shingle.
 2. A window that may miss m shingles must match one of any m + 1, so only its m + 1 rarest are joined.
 3. Each match proposes where the window would start. The document must be long enough to hold it there.
-4. The window-sized stretches that remain are cut from the text and compared word by word.
+4. For the window-sized stretches that remain, all shingles are compared by their very words.
 
 Words are runs of ASCII letters and digits and of anything beyond ASCII, with A to Z in lower case.
 """
@@ -18,94 +18,109 @@ from pyspark.sql import functions as F
 
 from chattrail.llm.common.documents import identified, without
 from chattrail.operators.groups import join_groups
-from chattrail.workspace import Relay, stored
+from chattrail.workspace import stored
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
 
-_WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
+_WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
 _SHINGLE_WORDS = 5
-# A window has a few shingles of 8 bytes, so this many make a table of some tens of megabytes.
-_MAX_BROADCAST_WINDOWS = 500_000
+# Only 8-byte hashes are broadcast, so this many make a table of some tens of megabytes.
+_MAX_BROADCAST_SHINGLES = 2_000_000
 
 
 def _words(text: str) -> Column:
-    return F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(_WORD), 0)
+    return F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(_WORD), 0).alias("words")
 
 
-def _starts(words: Column, size: Column) -> Column:
-    """One row for each place, from 0, at which ``size`` of the words can start."""
-    return F.explode(F.when(F.size(words) >= size, F.sequence(F.lit(0), F.size(words) - size)))
+def _starts(size: str) -> Column:
+    """The places, from 0, at which so many of the ``words`` can start; null if there are none."""
+    last = F.array_size("words") - F.col(size)
+    return F.when(last >= 0, F.sequence(F.lit(0), last))
 
 
-def _shingle(words: Column, start: Column, width: Column) -> Column:
-    return F.xxhash64(width, *(F.when(width > n, F.get(words, start + n)) for n in range(_SHINGLE_WORDS)))
+def _shingle(start: str) -> Column:
+    """The ``width`` words from a place on, as one text."""
+    words = (F.when(F.col("width") > n, F.get("words", F.col(start) + n)) for n in range(_SHINGLE_WORDS))
+    return F.concat_ws(" ", *words).alias("shingle")
 
 
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Distinct rows of ``item_id`` and the ``words`` of one of its windows."""
+    """Distinct rows of ``item_id`` and one ``window`` of it, as one text."""
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), _words("text"))
-    items = items.toDF("item_id", "all").withColumn("size", F.least(F.size("all"), F.lit(window_words)))
-    starts = items.where("size > 0").withColumn("start", _starts(F.col("all"), F.col("size")))
-    return starts.select("item_id", F.slice("all", F.col("start") + 1, F.col("size")).alias("words")).distinct()
+    starts = (
+        items.where(F.array_size("words") > 0)
+        .withColumn("size", F.least(F.array_size("words"), F.lit(window_words)))
+        .withColumn("start", F.explode(_starts("size")))
+    )
+    window = F.array_join(F.slice("words", F.col("start") + 1, F.col("size")), " ")
+    return stored(starts.select("item_id", window.alias("window")).distinct())
 
 
-def _matches(docs: DataFrame, item_windows: DataFrame, containment: float) -> DataFrame:
-    """Rows of ``doc``, its ``n_words``, and the ``start`` of a stretch that contains the window ``words``."""
+def _window_shingles(item_windows: DataFrame, containment: float) -> DataFrame:
+    """Each ``shingle`` of each ``window`` with its ``offset``, the window's ``size`` and the shingles ``needed``."""
     if not 0 < containment <= 1:
         raise ValueError("containment must lie in (0, 1]")
-    words, width, size = F.col("words"), F.col("width"), F.size("words")
-    windows = item_windows.select("words").distinct().withColumn("width", F.least(size, F.lit(_SHINGLE_WORDS)))
-    count, widths = windows.agg(F.count("*"), F.collect_set(width)).first()
-    small = F.broadcast if count <= _MAX_BROADCAST_WINDOWS else lambda rows: rows
-    shingles = windows.withColumn("offset", _starts(words, width))
-    shingles = shingles.withColumn("shingle", _shingle(words, F.col("offset"), width))
-
-    steps, texts = Relay(), identified(docs)
-    places = steps.store(
-        texts.select("doc", _words("text").alias("words"))
-        .withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
-        .withColumn("place", _starts(words, width))
-        .select("doc", size.alias("n_words"), "place", _shingle(words, F.col("place"), width).alias("shingle"))
-        .join(small(shingles.select("shingle").distinct()), "shingle", "left_semi")
+    windows = item_windows.select("window").distinct().withColumn("words", F.split("window", " "))
+    size, share = F.array_size("words"), F.lit(containment).cast("decimal(7, 6)")
+    needed = F.ceil(share * (size - F.col("width") + 1))
+    return stored(
+        windows.withColumn("width", F.least(size, F.lit(_SHINGLE_WORDS)))
+        .withColumn("offset", F.explode(_starts("width")))
+        .select("window", size.alias("size"), needed.alias("needed"), "width", "offset", _shingle("offset"))
+    )
+
+
+def _places(docs: DataFrame, shingles: DataFrame) -> DataFrame:
+    """Every ``place`` of a benchmark ``shingle`` in a row, and for each row one more that ``is_first``."""
+    count, widths = shingles.agg(F.count_distinct("shingle"), F.collect_set("width")).first()
+    widths = sorted(widths) or [_SHINGLE_WORDS]
+    known = shingles.select(F.xxhash64("shingle").alias("known")).distinct()
+    is_first = (F.col("width") == widths[0]) & (F.coalesce("place", F.lit(0)) == 0)
+    is_known = F.isnotnull("known")
+    return stored(
+        identified(docs)
+        .select("doc", "doc_id", _words("text"))
+        .withColumn("width", F.explode(F.lit(widths)))
+        .withColumn("place", F.explode_outer(_starts("width")))
+        .select("*", F.coalesce(F.array_size("words"), F.lit(0)).cast("bigint").alias("n_words"), _shingle("place"))
+        .join(
+            F.broadcast(known) if count <= _MAX_BROADCAST_SHINGLES else stored(known),
+            F.xxhash64("shingle") == F.col("known"),
+            "left",
+        )
+        .where(is_known | is_first)
+        .select("doc", "doc_id", "n_words", "place", F.when(is_known, F.col("shingle")), is_first)
+        .toDF("doc", "doc_id", "n_words", "place", "shingle", "is_first")
     )
 
-    total = size - width + 1
-    needed = F.ceil(F.lit(containment).cast("decimal(7, 6)") * total)
-    rarest_first = Window.partitionBy("words").orderBy(F.col("count").asc_nulls_first(), "offset")
+
+def _matches(places: DataFrame, shingles: DataFrame) -> DataFrame:
+    """Rows of ``doc``, its ``n_words``, and the ``start`` and ``size`` of a stretch that contains ``window``."""
+    places, stretch = places.dropna(subset="shingle"), ["doc", "n_words", "start", "size", "window"]
+    rarest_first = Window.partitionBy("window").orderBy(F.col("count").asc_nulls_first(), "offset")
     prefixes = (
         shingles.join(places.groupBy("shingle").count(), "shingle", "left")
         .withColumn("rank", F.row_number().over(rarest_first))
-        .where((F.col("rank") <= total - needed + 1) & F.col("count").isNotNull())
+        .where("rank <= (size - width + 1) - needed + 1")
     )
-    start = F.col("place") - F.col("offset")
-    candidates = steps.store(
+    candidates = (
         join_groups(places, prefixes, ["shingle"])
-        .where((start >= 0) & (start + size <= F.col("n_words")))
-        .select("doc", "n_words", start.alias("start"), "words", "width")
+        .withColumn("start", F.col("place") - F.col("offset"))
+        .where("start >= 0 AND start + size <= n_words")
+        .select(*stretch)
         .distinct()
     )
-
-    wanted = candidates.groupBy("doc").agg(F.collect_set(F.struct("start", size.alias("size"))).alias("wanted"))
-    stretches = (
-        texts.join(wanted, "doc")
-        .select("doc", "wanted", _words("text").alias("all"))
-        .select("doc", "all", F.inline("wanted"))
-        .select("doc", "start", "size", F.slice("all", F.col("start") + 1, F.col("size")).alias("stretch"))
-    )
-    agreeing = F.filter(
-        F.sequence(F.lit(1), total), lambda at: F.slice("stretch", at, width) == F.slice(words, at, width)
-    )
-    verified = candidates.withColumn("size", size).join(stretches, ["doc", "start", "size"])
-    return steps.store(verified.where(F.size(agreeing) >= needed).select("doc", "n_words", "start", "words"))
+    expected = candidates.join(shingles.drop("size"), "window").withColumn("place", F.col("start") + F.col("offset"))
+    agreeing = expected.join(places, ["doc", "place", "shingle"], "left_semi")
+    return stored(agreeing.groupBy(*stretch, "needed").count().where("count >= needed").select(*stretch))
 
 
 def _hits(matches: DataFrame) -> DataFrame:
     """Per document with a match, the ``n_hit`` words inside any, and whether that makes it ``contaminated``."""
-    hit = F.explode(F.sequence("start", F.col("start") + F.size("words") - 1))
+    hit = F.explode(F.sequence("start", F.col("start") + F.col("size") - 1))
     hits = matches.withColumn("hit", hit).groupBy("doc", "n_words").agg(F.count_distinct("hit").alias("n_hit"))
-    is_contaminated = 100 * F.col("n_hit") >= CONTAMINATED_PERCENT * F.col("n_words").cast("bigint")
-    return hits.select("doc", "n_hit", is_contaminated.alias("contaminated"))
+    return hits.selectExpr("doc", "n_hit", f"100 * n_hit >= {CONTAMINATED_PERCENT} * n_words AS contaminated")
 
 
 def find_contamination(
@@ -120,14 +135,15 @@ def find_contamination(
     are one item, and a null id is the empty string. Each document is judged alone and whole, whatever its id,
     and repeated rows stay repeated. Other columns are ignored. An empty benchmark leaves all clean.
     """
-    item_windows = stored(_item_windows(benchmark, window_words))
-    matches = _matches(docs, item_windows, containment)
-    found = join_groups(matches.select("doc", "words"), item_windows, ["words"])
+    item_windows = _item_windows(benchmark, window_words)
+    shingles = _window_shingles(item_windows, containment)
+    places = _places(docs, shingles)
+    matches = _matches(places, shingles)
+    found = matches.select("doc", "window").join(item_windows, "window")
     items = found.groupBy("doc").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
-    sizes = identified(docs).select("doc", "doc_id", F.regexp_count("text", F.lit(_WORD)).alias("n_words"))
-    return sizes.join(_hits(matches).join(items, "doc"), "doc", "left").selectExpr(
+    return places.where("is_first").join(_hits(matches).join(items, "doc"), "doc", "left").selectExpr(
         "doc_id",
-        "bigint(coalesce(n_words, 0)) AS n_words",
+        "n_words",
         "coalesce(n_hit, 0) AS n_hit",
         "coalesce(items, array()) AS items",
         "coalesce(contaminated, false) AS contaminated",
@@ -138,5 +154,5 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, containment: float = 1.0
 ) -> DataFrame:
     """The rows, with all their columns, that ``find_contamination`` does not call contaminated."""
-    matches = _matches(docs, stored(_item_windows(benchmark, window_words)), containment)
-    return without(docs, stored(_hits(matches).where("contaminated").select("doc")))
+    shingles = _window_shingles(_item_windows(benchmark, window_words), containment)
+    return without(docs, stored(_hits(_matches(_places(docs, shingles), shingles)).where("contaminated").select("doc")))

@@ -13,7 +13,8 @@ from tests.llm.corpora import documents, odd_rows, prose, sample_folder, sample_
 
 ITEMS = [
     *((10, prose(21, 70)), (9, prose(21, 70)), (9, prose(21, 70)), (9, "ab cd " * 9), (None, prose(3, 50))),
-    *((1, "ONE"), (2, "one, two -- three!"), (3, "été ÉTÉ"), (4, "?!"), (5, None), (6, prose(24, 30)), (7, prose(27, 12))),
+    *((1, "ONE"), (2, "one, two -- three!"), (3, "été ÉTÉ"), (4, "?!"), (5, None)),
+    *((6, prose(24, 30)), (7, prose(27, 12))),
 ]
 
 
@@ -39,7 +40,7 @@ def every_place(rows, items):
 
 @pytest.mark.parametrize("broadcast_limit", [0, 1000])
 def test_odd_rows(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(decontamination, "_MAX_BROADCAST_WINDOWS", broadcast_limit)
+    monkeypatch.setattr(decontamination, "_MAX_BROADCAST_SHINGLES", broadcast_limit)
     found = find_contamination(documents(spark, odd_rows()), table(spark, ITEMS, LAYOUTS["benchmark"]))
     spelled = found.selectExpr("doc_id", "n_words", "n_hit", "size(items) || array_join(items, ',')", "contaminated")
     assert_same_rows(spelled, every_place(odd_rows(), ITEMS))
