@@ -19,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from chattrail.llm.common.arrays import arrow_lists, run_offsets, whole
@@ -36,7 +36,9 @@ _SMALLEST_SHARD_BYTES = 1 << 16
 _MAX_COUNT = 2**31 - 1
 
 
-def bundled(shard: np.ndarray | int, bucket: np.ndarray | int, columns: Mapping[str, np.ndarray | pa.Array]) -> pa.Table:
+def bundled(
+    shard: np.ndarray | int, bucket: np.ndarray | int, columns: Mapping[str, np.ndarray | pa.Array]
+) -> pa.Table:
     """One row per pair of ``shard`` and ``bucket``, which holds their values of each column as an array."""
     shard, bucket = np.broadcast_arrays(np.asarray(shard, np.int32), np.asarray(bucket, np.int32))
     address = (shard.astype(np.int64) << 32) + bucket
@@ -126,9 +128,13 @@ class Shards:
         distinct = rows.distinct() if most_rows > 1 else rows
         return cls(distinct.withColumn("shard", F.pmod("doc.tag", F.lit(count)).cast("int")), count)
 
+    def grouped(self, rows: DataFrame, by: str) -> GroupedData:
+        """Give each ``shard`` or ``bucket`` a task of its own. Hashing would give some tasks several."""
+        return rows.repartitionById(self.count, by).groupBy(by)
+
     def with_messages(self, messages: DataFrame, use: Callable[[Shard, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call ``use`` on each shard with the rows of ``messages`` that have its number in ``shard``."""
-        both = self.rows.groupBy("shard").cogroup(messages.groupBy("shard"))
+        both = self.grouped(self.rows, "shard").cogroup(self.grouped(messages, "shard"))
         return both.applyInArrow(lambda rows, received: use(Shard.of(rows), received), schema)
 
     def with_frequencies(
@@ -145,6 +151,6 @@ class Shards:
             columns = {"cell": distinct.astype(np.int32), "count": np.diff(offsets).astype(np.int32)}
             return bundled(shard.number, distinct >> 32, columns)
 
-        counts = self.rows.groupBy("shard").applyInArrow(count, _COUNTS)
-        answers = counts.groupBy("bucket").applyInArrow(_add_up, _COUNTS)
+        counts = self.grouped(self.rows, "shard").applyInArrow(count, _COUNTS)
+        answers = self.grouped(counts, "bucket").applyInArrow(_add_up, _COUNTS)
         return self.with_messages(answers, lambda shard, received: use(shard, Frequencies(received, buckets)), schema)

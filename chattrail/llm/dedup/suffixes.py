@@ -196,7 +196,7 @@ def remove_repeated_strings(
     fragments = shards.with_frequencies(lambda texts: _fragments(texts, min_length).anchors, send, _FRAGMENTS)
     fragments = steps.store(fragments, WIDE_ROWS)
     is_echo = F.col("bucket") == _ECHOES
-    buckets = fragments.where(~is_echo).drop("windows", "source").groupBy("bucket")
+    buckets = shards.grouped(fragments.where(~is_echo).drop("windows", "source"), "bucket")
     matches = buckets.applyInArrow(lambda bundles: _match(bundles, min_length), _RUNS)
     answers = steps.store(matches.union(fragments.where(is_echo).select(*matches.columns)), WIDE_ROWS)
     return shards.with_messages(answers, partial(_cut, length=min_length), _RESULT)
