@@ -12,6 +12,7 @@
 Shingles are compared by 64-bit hashes.
 """
 
+import math
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from chattrail.llm.common.arrays import arrow_lists, count_per_list, offsets_of, owners, run_starts, whole
 from chattrail.llm.common.documents import DOC, doc_key, id_of
-from chattrail.llm.common.frames import WIDE_ROWS
+from chattrail.llm.common.frames import WIDE_ROWS, shuffle_partitions
 from chattrail.llm.common.shards import ARROW_DOC, SHARD_BYTES, Frequencies, Shard, Shards
 from chattrail.llm.common.texts import Texts
 from chattrail.llm.dedup.set_index import needed_overlap, prefix_lengths, similar_sets
@@ -35,6 +36,8 @@ _PROFILES = f"doc {DOC}, doc_id bigint, size bigint, prefix bigint, twins_link b
 _LINKS = f"member {DOC}, links bigint, root {DOC}"
 _SETS_PER_BLOCK = 1024
 _TOKENS_PER_BLOCK = 1_000_000
+_SMALLEST_BLOCK = 32
+_TILES_PER_TASK = 4
 
 
 def _shingle_sets(texts: Texts, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,17 +73,29 @@ def _profiles(shard: Shard, frequencies: Frequencies, words: int, threshold: Fra
     )
 
 
+def _block_counts(members: DataFrame, sets_per_block: int) -> DataFrame:
+    """Into how many ``blocks`` each neighbourhood is cut; every two blocks make a tile.
+
+    A block must fit in memory. Beyond that, a neighbourhood gets tiles in proportion to its share of all pairs.
+    """
+    sizes = members.groupBy("leader").agg(F.count("*").alias("sets"), F.sum("size").alias("tokens"))
+    sets, tiles = F.col("sets"), _TILES_PER_TASK * shuffle_partitions(members.sparkSession)
+    pairs = sizes.agg(F.sum(sets**2 / 2)).first()[0] or 0
+    block = min(sets_per_block, max(math.sqrt(pairs / tiles), _SMALLEST_BLOCK))
+    return sizes.select("leader", F.ceil(F.greatest(sets / block, F.col("tokens") / _TOKENS_PER_BLOCK)).alias("blocks"))
+
+
 def _tiles(sets: DataFrame, sets_per_block: int) -> DataFrame:
     """Each set in the tiles ``(leader, low, high)`` that need it, with the places of the tokens ``listed`` there."""
-    postings = sets.select("member", "size", F.posexplode(F.slice("tokens", 1, F.col("prefix"))).alias("place", "token"))
+    prefix = F.posexplode(F.slice("tokens", 1, F.col("prefix")))
+    postings = sets.select("member", "size", prefix.alias("place", "token"))
     lists = postings.groupBy("token").agg(F.min("member").alias("leader"), F.count("*").alias("holders"))
     members = stored(
         join_groups(postings, lists.where("holders > 1"), ["token"])
         .groupBy("leader", "member", "size")
         .agg(F.collect_list("place").alias("listed"))
     )
-    blocks = F.ceil(F.greatest(F.count("*") / sets_per_block, F.sum("size") / _TOKENS_PER_BLOCK))
-    placed = join_groups(members, members.groupBy("leader").agg(blocks.alias("blocks")), ["leader"])
+    placed = join_groups(members, _block_counts(members, sets_per_block), ["leader"])
     return (
         placed.join(sets.select("member", "weight", "tokens"), "member")
         .withColumn("block", F.pmod("member.tag", "blocks"))
