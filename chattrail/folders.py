@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 # Where jobs keep files that no longer belong to their output. The library never empties it.
 RETIRED = "_retired"
 
-_MOVES_PER_THREAD = 100
+_MOVES_PER_THREAD = 40
 _MAX_THREADS = 64
 
 

@@ -127,15 +127,16 @@ class Ordering:
         """Slice an integer order, such as line numbers, into ranges of ``2 ** bits``. This reads no data."""
         return rows.withColumn(SLICE, F.shiftright(self.order[0], bits))
 
-    def sliced(self, rows: DataFrame) -> DataFrame:
+    def sliced(self, rows: DataFrame, sample: DataFrame | None = None) -> DataFrame:
         """Cut the keys that hold more than a task's share of ``rows`` into slices of about equal size.
 
         The cuts follow the data, so even a flood of rows with one timestamp is divided. They enter
         the plan as constants, so a task that is run again puts each row in the same slice. ``rows``
-        is read several times and should be stored or cached. Slices stay valid for any subset.
+        is read several times and should be stored or cached, unless a ``sample`` of it is at hand. Slices
+        stay valid for any subset.
         """
         key = self.keys[0]
-        places = rows.select(key, *self.order)
+        places = (rows if sample is None else sample).select(key, *self.order)
         cuts = self._find_cuts(places)
         if not cuts:
             return rows.withColumn(SLICE, F.lit(_UNCUT))

@@ -95,9 +95,9 @@ class BlockTracker:
         )
         return openings.withColumnRenamed("period", self.period) if self.period else openings.drop("period")
 
-    def attach(self, batch: DataFrame) -> DataFrame:
+    def attach(self, batch: DataFrame, sample: DataFrame | None = None) -> DataFrame:
         """The events among some events and their opening rows, with their ``active_block``."""
-        sliced = self.order.sliced(batch).withColumn("_period", self._period)
+        sliced = self.order.sliced(batch, sample).withColumn("_period", self._period)
         carried = carry_blocks(sliced, self.order.within("_period"), self.unknown, active_block=block_set())
         return carried.where(_IS_EVENT).drop(SLICE, "_period")
 

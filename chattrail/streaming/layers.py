@@ -27,6 +27,8 @@ from chattrail.warehouse import Warehouse
 FILES_PER_BATCH = 200
 BYTES_PER_STEP = 8 * 2**30
 
+_SAMPLE_ONE_IN = 1024
+
 
 def ingest(
     landing: LandingFolder, warehouse: Warehouse, progress: str, files_per_batch: int = FILES_PER_BATCH
@@ -72,30 +74,33 @@ def enrich(
 ) -> StreamJob:
     """Append new parsed events to the enriched table with their active block.
 
-    A micro-batch holds no events, only the names of the new files and the block with which each case enters
-    each day. That makes the days independent. They are read, enriched and committed in steps of one day, or
-    of several that together stay within ``bytes_per_step``, and a stopped run resumes at the next step.
+    A micro-batch holds only the block with which each case enters each day, and a thin sample that names every
+    new file and shows which cases are busy. That makes the days independent. They are read, enriched and
+    committed in steps of one day, or of several that together stay within ``bytes_per_step``, and a stopped run
+    resumes at the next step.
     """
     parsed, enriched, progress = warehouse.parsed, warehouse.enriched, f"{progress}/enriched"
     claim(enriched, progress)
     tracker = BlockTracker(idle_limit=idle_limit, period="dia_real")
     new = parsed.read_stream(parsed.file, F.col("_metadata.file_size"), F.col("_metadata.row_index"))
-    new_files = new.where("row_index = 0").select(FILE, "file_size")
+    sample = new.where(F.col("row_index") % _SAMPLE_ONE_IN == 0)
+    sample = sample.select(FILE, "file_size", "dia_real", *tracker.order.columns)
 
     def enriched_days(batch: DataFrame, files: Mapping[str, int], days: list[str]) -> DataFrame:
         names = [name for name in files if (partition_value(name) or "") in days]
         events = replace(parsed, spark=batch.sparkSession).read_files(names).drop(*tooltip_columns())
-        openings = batch.where(F.isnull(FILE) & F.coalesce("dia_real", F.lit("")).isin(days))
-        return tracker.attach(events.unionByName(openings, allowMissingColumns=True)).withColumns(tooltip_columns())
+        of_days = batch.where(F.coalesce("dia_real", F.lit("")).isin(days))
+        opened = events.unionByName(of_days.where(F.isnull(FILE)), allowMissingColumns=True)
+        return tracker.attach(opened, of_days.where(F.isnotnull(FILE))).withColumns(tooltip_columns())
 
     def append_in_steps(batch: DataFrame, receipt: Receipt) -> None:
-        files = dict(batch.select(FILE, "file_size").dropna().collect())
+        files = dict(batch.select(FILE, "file_size").dropna().distinct().collect())
         notes = Folder(batch.sparkSession, receipt.folder)
         steps = notes.settle_note(f"{receipt.name}.steps", lambda: json.dumps(_steps(files, bytes_per_step)))
         for number, days in enumerate(json.loads(steps)):
             enriched.append_once(partial(enriched_days, batch, files, days), receipt.part(str(number)))
 
-    outline = tracker.opening_rows(new).unionByName(new_files, allowMissingColumns=True)
+    outline = tracker.opening_rows(new).unionByName(sample, allowMissingColumns=True)
     return batchwise_stream(outline, append_in_steps, enriched.read, progress, has_state=True)
 
 
