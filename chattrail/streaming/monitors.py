@@ -37,6 +37,7 @@ def half_hour_counts(lines: DataFrame, warehouse: Warehouse, progress: str) -> S
         F.max("ts_utc").alias("last_event_at"),
     )
     table = warehouse.table("half_hour_counts", counts.schema, "dia_real")
+    claim(table, progress)
 
     def upsert(changed: DataFrame, receipt: Receipt) -> None:
         table.upsert_once(changed, changed, keys, receipt)
@@ -122,6 +123,7 @@ def call_error_pairs(
     )
     signals = warehouse.table("failure_signals", rows.schema, "dia_real")
     matches = warehouse.table("failure_matches", _match(rows, rows, within).schema, "dia_real")
+    claim(signals, progress)
 
     def match_and_store(batch: DataFrame, receipt: Receipt) -> None:
         reach = F.array(*(local_day(F.col("ts_utc") + shift) for shift in (-within, timedelta(0), within)))
