@@ -80,10 +80,12 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
         raise ValueError("surrogates need a secret key")
     found = stored(find_personal_data(docs))
     replacement = F.udf(dress, "string", useArrow=True)("kind", "written", "surrogate")
-    dressed = join_groups(found, assign_surrogates(found, key), ["kind", "entity"]).withColumn("replacement", replacement)
+    dressed = join_groups(found, assign_surrogates(found, key), ["kind", "entity"])
+    # The edits grow with the corpus, so they are never broadcast: the texts take one shuffle at every size.
+    edits = stored(edits_per_document(dressed.withColumn("replacement", replacement))).hint("merge")
     return (
         identified(docs)
-        .join(stored(edits_per_document(dressed)), "doc", "left")
+        .join(edits, "doc", "left")
         .withColumn("text", edited(F.col("text"), F.col("edits")))
         .selectExpr("doc_id", "text", "bigint(coalesce(array_size(edits), 0)) AS n_replaced")
     )
