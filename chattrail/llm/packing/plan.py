@@ -78,6 +78,19 @@ def _greedy_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int
     return configurations
 
 
+def _inverse(matrix: np.ndarray) -> np.ndarray:
+    """By Gauss-Jordan elimination. NumPy's own threaded routine can hang in a process that has forked."""
+    both = np.hstack([matrix, np.eye(len(matrix))])
+    for column in range(len(matrix)):
+        pivot = column + np.abs(both[column:, column]).argmax()
+        row = both[pivot] / both[pivot, column]
+        both[pivot] = both[column]
+        touched = np.flatnonzero(both[:, column])
+        both[touched] -= np.outer(both[touched, column], row)
+        both[column] = row
+    return both[:, len(matrix) :].copy()
+
+
 def solve_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Meet the demand for each of the ascending ``sizes`` with the fewest sequences, allowing fractions.
 
@@ -90,13 +103,13 @@ def solve_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int)
     uneven = demands * (1 + 1e-6 * np.random.default_rng(0).random(len(sizes)))
     basis, bound, totals = _greedy_configurations(sizes, uneven, capacity), sizes @ demands / capacity, []
     while True:
-        inverse = np.linalg.inv(basis.T)
+        inverse = _inverse(basis.T)
         uses, values = np.maximum(inverse @ uneven, 0), inverse.sum(axis=0)
         pool = _best_configurations(sizes, values, capacity)
         bound = max(bound, values @ demands / (pool @ values).max())
         slack = max(_ACCEPTED_GAP * bound, 1)
         totals.append(uses.sum())
-        has_stalled = len(totals) > _PATIENCE and totals[-1 - _PATIENCE] - totals[-1] < slack / 10
+        has_stalled = len(totals) > _PATIENCE and not totals[-1 - _PATIENCE] - totals[-1] >= slack / 10
         if totals[-1] - bound <= slack or has_stalled:
             return basis.astype(int), np.maximum(inverse @ demands, 0)
         for _ in range(_STEPS_PER_PASS):
