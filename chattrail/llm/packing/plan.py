@@ -13,6 +13,7 @@ import numpy as np
 
 _TOLERANCE = 1e-7
 _ACCEPTED_GAP = 5e-4
+_ACCEPTED_WASTE = 2e-4
 _STEPS_PER_PASS = 100
 _PATIENCE = 10
 
@@ -28,10 +29,9 @@ class Run(NamedTuple):
         return sum(length * repeats for length, repeats in self.contents)
 
 
-def _take(stock: Counter[int], wanted: int) -> Iterator[tuple[int, int]]:
-    """Remove the longest ``wanted`` pieces from the stock, and give their lengths with counts."""
-    while wanted and stock:
-        length = max(stock)
+def _take(stock: Counter[int], wanted: int, room: int) -> Iterator[tuple[int, int]]:
+    """Remove up to ``wanted`` of the longest pieces that fit into ``room``, and give their lengths with counts."""
+    while wanted and (length := max((length for length in stock if length <= room), default=0)):
         count = min(wanted, stock[length])
         wanted, stock[length] = wanted - count, stock[length] - count
         if not stock[length]:
@@ -44,7 +44,8 @@ def linear_groups(counts: Mapping[int, int], groups: int) -> dict[int, Counter[i
     stock, rounded = Counter(counts), defaultdict(Counter)
     size = -(-stock.total() // groups)
     while stock:
-        rounded[max(stock)].update(dict(_take(stock, size)))
+        longest = max(stock)
+        rounded[longest].update(dict(_take(stock, size, longest)))
     return rounded
 
 
@@ -128,26 +129,33 @@ def solve_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int)
             values -= gains.max() * row
 
 
+def substitute(places: list[int], sequences: int, stock: Counter[int], capacity: int) -> list[Run]:
+    """Fill the rounded ``places`` of so many ``sequences`` with real pieces from the ``stock``.
+
+    A place takes the longest piece for which there is room beside the places still open. So what rounding
+    wasted in one place goes to the next, and does not remain as a gap too narrow for any small piece.
+    """
+    runs, reserved = [Run((), sequences)], sum(places)
+    for place in places:
+        waiting, runs, reserved = runs, [], reserved - place
+        for run in waiting:
+            taken = dict(_take(stock, run.sequences, capacity - reserved - run.used))
+            runs += (Run((*run.contents, (length, 1)), count) for length, count in taken.items())
+            if unfilled := run.sequences - sum(taken.values()):
+                runs.append(Run(run.contents, unfilled))
+    return [run for run in runs if run.contents]
+
+
 def _pack_large(stock: Counter[int], capacity: int, groups: int) -> list[Run]:
     """Pack the rounded pieces, then put real ones in their places. What whole sequences leave stays in ``stock``."""
     rounded = linear_groups(stock, groups)
     sizes = np.array(sorted(rounded))
     demands = np.array([rounded[size].total() for size in sizes], float)
-    packed = []
-    for configuration, uses in zip(*solve_configurations(sizes, demands, capacity)):
-        per_size = Counter(np.repeat(sizes, configuration).tolist())
-        runs = [Run((), min(int(uses + 1e-6), *(rounded[size].total() // n for size, n in per_size.items())))]
-        for size in sorted(per_size.elements(), reverse=True):
-            runs = [
-                Run((*run.contents, (length, 1)), count)
-                for run in runs
-                for length, count in _take(rounded[size], run.sequences)
-            ]
-        packed += runs
-    stock.clear()
-    for left in rounded.values():
-        stock.update(left)
-    return packed
+    planned = [
+        (np.repeat(sizes, configuration)[::-1].tolist(), int(uses + 1e-6))
+        for configuration, uses in zip(*solve_configurations(sizes, demands, capacity))
+    ]
+    return [run for places, uses in sorted(planned, reverse=True) for run in substitute(places, uses, stock, capacity)]
 
 
 def best_fit(runs: list[Run], counts: Mapping[int, int], capacity: int) -> list[Run]:
@@ -170,15 +178,26 @@ def best_fit(runs: list[Run], counts: Mapping[int, int], capacity: int) -> list[
     return [run for same_room in by_room for run in same_room]
 
 
+def count_sequences(runs: list[Run]) -> int:
+    return sum(run.sequences for run in runs)
+
+
 def plan_packing(counts: Mapping[int, int], capacity: int, groups: int = 400, small_share: float = 1 / 8) -> list[Run]:
     """Runs of sequences that hold exactly ``counts[length]`` pieces of each length.
 
     Pieces above ``small_share`` of the capacity are rounded up within ``groups`` groups, which wastes at most
     one sequence per ``groups`` such pieces. The small ones, and the few that fractions leave, fill the gaps.
+    Half as many groups are solved faster and more exactly, so they are tried first, and the better plan wins.
     """
     if not all(0 < length <= capacity for length in counts):
         raise ValueError(f"every piece must have between 1 and {capacity} tokens")
     large = Counter({length: n for length, n in counts.items() if small_share * capacity < length < capacity})
-    others = Counter(counts) - large
-    runs = _pack_large(large, capacity, groups) if large else []
-    return best_fit(runs, others + large, capacity)
+    others, plans = Counter(counts) - large, []
+    without_gaps = -(-sum(length * n for length, n in counts.items()) // capacity)
+    for group_count in ((groups + 1) // 2, groups):
+        stock = large.copy()
+        runs = _pack_large(stock, capacity, group_count) if stock else []
+        plans.append(best_fit(runs, others + stock, capacity))
+        if count_sequences(plans[-1]) <= without_gaps * (1 + _ACCEPTED_WASTE):
+            break
+    return min(plans, key=count_sequences)

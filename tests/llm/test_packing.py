@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from chattrail.llm import queries
 from chattrail.llm.common.texts import Texts
-from chattrail.llm.packing.plan import best_fit, linear_groups, plan_packing
+from chattrail.llm.packing.plan import Run, best_fit, count_sequences, linear_groups, plan_packing, substitute
 from chattrail.llm.packing.sequences import assemble_sequences, assign_sequences, pack_documents
 from chattrail.llm.packing.tokens import DEFAULT_TOKENIZER, WordEncoder
 from tests.compare import assert_same_rows, rows_of
@@ -114,7 +114,19 @@ def test_groups_hold_equally_many_pieces_and_round_up():
     assert linear_groups({9: 1, 8: 3, 5: 2, 2: 3}, 3) == {9: {9: 1, 8: 2}, 8: {8: 1, 5: 2}, 2: {2: 3}}
 
 
+def test_the_room_that_rounding_leaves_goes_to_the_next_place():
+    stock = Counter({60: 1, 55: 2, 45: 1, 40: 1})
+    runs = substitute([60, 40], 3, stock, 100)
+    assert runs == [Run(((60, 1), (40, 1)), 1), Run(((55, 1), (45, 1)), 1), Run(((55, 1),), 1)] and not stock
+
+
+def test_coarse_rounding_wastes_little_when_no_piece_is_tiny():
+    counts = {length: 10**9 // length for length in range(20, 512)}
+    least = sum(length * count for length, count in counts.items()) / 512
+    assert count_sequences(plan_packing(counts, 512, groups=60)) < 1.005 * least
+
+
 def test_configurations_beat_best_fit_where_it_is_known_to_be_poor():
     counts = {51: 600, 27: 600, 26: 600, 23: 1200}
-    assert sum(run.sequences for run in best_fit([], counts, 100)) == 1100
-    assert sum(run.sequences for run in plan_packing(counts, 100, groups=50)) <= 902
+    assert count_sequences(best_fit([], counts, 100)) == 1100
+    assert count_sequences(plan_packing(counts, 100, groups=50)) <= 902
