@@ -1,14 +1,16 @@
 """Find the mentions of personal data in one text."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import regex
 
-from chattrail.llm.pii.names import FORM_OF_GIVEN_NAME, TITLES
+from chattrail.llm.pii.names import FORM_OF_GIVEN_NAME, INTRODUCTIONS, PARTICLES, TITLES
 
 EMAIL, PHONE, CARD, IBAN, NATIONAL_ID, IPV4, IPV6 = "email", "phone", "card", "iban", "national_id", "ipv4", "ipv6"
-GIVEN_NAME, SURNAME = "given_name", "surname"
+# A surname cannot be told from a given name that is not listed, so the two are one kind.
+GIVEN_NAME, OTHER_NAME = "given_name", "other_name"
 
 # Mentions of these kinds are the same entity however their characters are grouped.
 GROUPED_KINDS = (PHONE, CARD, IBAN, NATIONAL_ID)
@@ -31,7 +33,12 @@ _DIGIT = regex.compile(r"[0-9]")
 _EMAIL = regex.compile(r"(?<![\w.+-])[.+-]*+(\w[\w.+%-]*+@[\w-]++(?:\.[\w-]++)+)")
 _NAME = r"\p{Lu}\p{L}++(?:['’-]\p{Lu}\p{L}++)*+"
 _CAPITALIZED = regex.compile(rf"\b{_NAME}\b")
-_NEXT_NAME = regex.compile(rf"\.? ({_NAME})\b")
+# Up to three more words of a full name, each perhaps after initials or particles.
+_REST_OF_NAME = regex.compile(
+    rf"(?:(?: (?:\p{{Lu}}\.)++)*+(?: (?:{'|'.join(PARTICLES)})){{0,2}} (?!(?:{'|'.join(TITLES)})\b)({_NAME})\b){{1,3}}"
+)
+_INTRODUCTION = regex.compile(rf"\b(?i:{'|'.join(INTRODUCTIONS)})")
+_LETTERS = regex.compile(r"\p{L}+")
 
 
 class Mention(NamedTuple):
@@ -47,25 +54,41 @@ def canonical(kind: str, written: str) -> str:
     return "".join(filter(str.isalnum, written)).lower() if kind in GROUPED_KINDS else written.lower()
 
 
-def _names(text: str) -> Iterator[Mention]:
-    """A title or a known given name introduces the capitalized word after it; then every use of either counts."""
-    words, introduced = list(_CAPITALIZED.finditer(text)), set()
+def _names_after(text: str, place: int) -> list[str]:
+    rest = _REST_OF_NAME.match(text, place)
+    return rest.captures(1) if rest else []
+
+
+def _revealed_names(text: str, words: list["regex.Match"], addresses: list["regex.Match"]) -> Iterator[str]:
+    """The words of each full name that a title, an introduction, a listed given name or an address gives away."""
+    if any(phrase[1:] in text for phrase in INTRODUCTIONS):
+        for phrase in _INTRODUCTION.finditer(text):
+            yield from _names_after(text, phrase.end())
+    mailboxes = (address[1].lower().partition("@")[0] for address in addresses)
+    spelled = {pair for mailbox in mailboxes for pair in pairwise(_LETTERS.findall(mailbox))}
+    openers = {first for first, _ in spelled}
     for word in words:
-        is_title = word[0] in TITLES
-        if is_title or word[0].lower() in FORM_OF_GIVEN_NAME:
-            following = _NEXT_NAME.match(text, word.end())
-            if following and following[1] not in TITLES and (is_title or following[0].startswith(" ")):
-                introduced |= {following[1].lower()} if is_title else {word[0].lower(), following[1].lower()}
-    for word in words if introduced else ():
-        if (name := word[0].lower()) in introduced:
-            yield Mention(*word.span(), GIVEN_NAME if name in FORM_OF_GIVEN_NAME else SURNAME)
+        if word[0] in TITLES:
+            yield from _names_after(text, word.end() + text.startswith(".", word.end()))
+        elif (name := word[0].lower()) in FORM_OF_GIVEN_NAME or name in openers:
+            rest = _names_after(text, word.end())
+            if any(name in FORM_OF_GIVEN_NAME or (name, other.lower()) in spelled for other in rest):
+                yield from (name, *rest)
+
+
+def _names(text: str, addresses: list["regex.Match"]) -> Iterator[Mention]:
+    """Once a text reveals that a word is a name, every capitalized use of it there counts."""
+    words = list(_CAPITALIZED.finditer(text))
+    revealed = set(map(str.lower, _revealed_names(text, words, addresses)))
+    for word in words if revealed else ():
+        if (name := word[0].lower()) in revealed:
+            yield Mention(*word.span(), GIVEN_NAME if name in FORM_OF_GIVEN_NAME else OTHER_NAME)
 
 
 def mentions(text: str) -> Iterator[Mention]:
     """All mentions from left to right. Of two that overlap, the earlier and then the longer one counts."""
-    found = list(_names(text))
-    if "@" in text:
-        found += (Mention(*match.span(1), EMAIL) for match in _EMAIL.finditer(text))
+    addresses = list(_EMAIL.finditer(text)) if "@" in text else []
+    found = [*_names(text, addresses), *(Mention(*address.span(1), EMAIL) for address in addresses)]
     if _DIGIT.search(text):
         found += (Mention(*match.span(match.lastgroup), match.lastgroup) for match in _NUMBER.finditer(text))
     reached = 0

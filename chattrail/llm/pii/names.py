@@ -1,4 +1,4 @@
-"""Given names by script and gender, and the rules by which surnames are told and made."""
+"""Given names by script and gender, and the rules by which other names are told and made."""
 
 import unicodedata
 
@@ -21,6 +21,12 @@ GIVEN_NAMES = {
 # Forms of address that announce a name.
 TITLES = "Mr Mrs Ms Miss Dr Prof Sr Sra Srta Señor Señora Herr Frau Mme Mlle Monsieur Madame".split()
 
+# Phrases by which people give their name.
+INTRODUCTIONS = ("my name is", "me llamo", "mi nombre es", "ich heiße", "mein Name ist", "je m'appelle", "меня зовут")
+
+# Small words that join the parts of a full name.
+PARTICLES = "al bin da de del den der di dos du la le ter van von".split()
+
 # Consonants and vowels from which pronounceable words are made.
 LETTERS = {
     "latin": ("bcdfghklmnprstvz", "aeiou"),
@@ -28,12 +34,11 @@ LETTERS = {
     "greek": ("βγδζθκλμνπρτφχ", "αεηιο"),
 }
 
-# Surname endings that show gender. The first of each kind ends the surrogates.
-SURNAME_ENDINGS = {
-    "cyrillic/female": ("ова", "ева", "ина", "ая"),
-    "cyrillic/male": ("ов", "ев", "ин", "ий", "ой"),
-    "greek/female": ("ίδου", "ου", "η", "ά"),
-    "greek/male": ("ίδης", "ς"),
+# Endings that show the gender of a name: female ones, then male ones. A surrogate keeps them.
+GENDERED_ENDINGS = {
+    "latin": "a ette ine ova ová eva ska dóttir o us ov ev ski son".split(),
+    "cyrillic": "а я ова ева ина ая вна ов ев ин ий ой вич".split(),
+    "greek": "α ά η ή ου ίδου ς ας ης ος ίδης".split(),
 }
 
 FORM_OF_GIVEN_NAME = {name: form for form, names in GIVEN_NAMES.items() for name in names}
@@ -45,6 +50,7 @@ def script_of(word: str) -> str:
     return script if script in LETTERS else "latin"
 
 
-def form_of_surname(name: str) -> str:
-    """Script and gender of a lower-case surname, or the script alone if the name shows no gender."""
-    return next((form for form, endings in SURNAME_ENDINGS.items() if name.endswith(endings)), script_of(name))
+def gendered_ending(name: str) -> str:
+    """The longest ending that shows the gender of a lower-case name and is at most half of it, or ''."""
+    last_half = name[(len(name) + 1) // 2 :]
+    return max(filter(last_half.endswith, GENDERED_ENDINGS[script_of(name)]), key=len, default="")

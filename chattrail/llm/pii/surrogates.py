@@ -6,15 +6,8 @@ import re
 from collections.abc import Sequence
 from string import digits
 
-from chattrail.llm.pii.detect import CARD, EMAIL, GIVEN_NAME, GROUPED_KINDS, IBAN, IPV4, IPV6, SURNAME
-from chattrail.llm.pii.names import (
-    FORM_OF_GIVEN_NAME,
-    GIVEN_NAMES,
-    LETTERS,
-    SURNAME_ENDINGS,
-    form_of_surname,
-    script_of,
-)
+from chattrail.llm.pii.detect import CARD, EMAIL, GIVEN_NAME, GROUPED_KINDS, IBAN, IPV4, IPV6, OTHER_NAME
+from chattrail.llm.pii.names import FORM_OF_GIVEN_NAME, GIVEN_NAMES, LETTERS, gendered_ending, script_of
 
 # After so many collisions a format counts as crowded, and its surrogates may be longer.
 _ATTEMPTS_PER_LENGTH = 4
@@ -60,15 +53,24 @@ def _next_given_name(key: bytes, name: str) -> str:
     return circle[circle.index(name) - 1]
 
 
+def _invented_name(choices: _KeyedChoices, name: str, extra: int) -> str:
+    """A pronounceable name with the same script, hyphens and gendered endings."""
+
+    def invent(part: re.Match) -> str:
+        ending = gendered_ending(part[0])
+        stem = max(len(part[0]) - len(ending), 3) + 2 * extra
+        return choices.word(script_of(part[0]), stem | 1) + ending if ending else choices.like(part[0], extra)
+
+    return re.sub(r"\w+", invent, name)
+
+
 def draw(key: bytes, kind: str, entity: str, attempt: int) -> str:
     """A canonical value of the same kind, script, gender and shape as the canonical ``entity``."""
     choices, extra = _KeyedChoices(key, f"{kind}/{attempt}/{entity}"), attempt // _ATTEMPTS_PER_LENGTH
     if kind == GIVEN_NAME:
         return _next_given_name(key, entity)
-    if kind == SURNAME:
-        ending = SURNAME_ENDINGS.get(form_of_surname(entity), ("",))[0]
-        stem = max(len(entity) - len(ending), 3) + 2 * extra
-        return choices.word(script_of(entity), stem | 1) + ending if ending else choices.like(entity, extra)
+    if kind == OTHER_NAME:
+        return _invented_name(choices, entity, extra)
     if kind == EMAIL:
         address, _, top_level = entity.rpartition(".")
         return f"{choices.like(address, extra)}.{top_level}"
@@ -93,4 +95,4 @@ def dress(kind: str, written: str, surrogate: str) -> str:
         surrogate = "".join(next(supply) if old.isalnum() else old for old in written) + "".join(supply)
     if written.isupper():
         return surrogate.upper()
-    return surrogate.title() if kind in (GIVEN_NAME, SURNAME) else surrogate
+    return surrogate.title() if kind in (GIVEN_NAME, OTHER_NAME) else surrogate

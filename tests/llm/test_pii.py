@@ -60,6 +60,37 @@ def test_names_keep_their_script(replaced, script, pattern):
     assert len(set(replaced[script].split()) & set(TEXTS[script].split())) == 1
 
 
+@pytest.mark.parametrize(
+    "marked",
+    [
+        "Mrs. [Zenobia] [Quibble] rang, and [Quibble] left.",
+        "[José] [Inventález] [Ficticio] vino de Lima.",
+        "[Laura] J.K. [Quibble] and Dr. J. [Fable] met [Hans] von der [Erfindung].",
+        "Herr Prof. Dr. [Erdacht] und Frau [Erdacht-Ersonnen]",
+        "Hello, my name is [Zebulon] [Quibble]. Me llamo [Eufrasia]. Меня зовут [Василиса].",
+        "[Zebulon] [Quibble] <[zebulon.quibble7@example.org]> of Big Example",
+    ],
+)
+def test_every_word_of_a_full_name_is_found(marked):
+    text = re.sub(r"[\[\]]", "", marked)
+    assert [text[start:end] for start, end, _ in mentions(text)] == re.findall(r"\[(.*?)]", marked)
+
+
+@pytest.mark.parametrize(
+    "name, pattern",
+    [
+        ("zenobia", "[a-z]+a"),
+        ("eufrasio", "[a-z]+o"),
+        ("zmyslowska-quibble", "[a-z]+ska-[a-z]{7}"),
+        ("василиса", "[а-я]+а"),
+        ("выдумович", "[а-я]+вич"),
+    ],
+)
+def test_unlisted_names_keep_the_gender_that_they_show(name, pattern):
+    surrogate = draw(KEY, "other_name", name, 0)
+    assert re.fullmatch(pattern, surrogate) and surrogate[:4] != name[:4]
+
+
 def test_values_keep_format_checksums_and_identity(replaced):
     for kind in ("phone", "email", "card", "iban"):
         assert shape(replaced[kind]) == shape(TEXTS[kind])
