@@ -31,6 +31,10 @@ class SpanShape:
     Asking for words keeps short phrases that recur by chance. A sentence of more than ``run_on`` words
     counts as several, broken at places that depend only on the words nearby, so that a passage is found even
     if it has little punctuation or was pasted into the middle of a sentence. None leaves all sentences whole.
+
+    The text around a passage can move breaks only within ``run_on`` words of its ends. So a repeated passage of
+    ``words + 2 * run_on`` words, 50 by default, always holds a repeated span, provided that its lines break alike
+    and that ``words`` words cannot fit into fewer than ``sentences`` sentences.
     """
 
     sentences: int = 2

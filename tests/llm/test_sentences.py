@@ -47,13 +47,13 @@ def test_of_two_texts_with_one_id_exactly_one_keeps_a_passage(spark):
 @pytest.mark.parametrize("punctuated", [True, False])
 def test_pasted_passages_are_found_and_other_texts_left_alone(spark, punctuated):
     def pasted(host: int, passage: int) -> str:
-        words, inner = prose(host, 120).split(), prose(passage, 51)[:-1]
+        words, inner = prose(host, 120).split(), prose(passage, 50)[:-1]
         at = Random(host).randint(10, 110)
         return " ".join([*words[:at], inner if punctuated else inner.replace(".", ""), *words[at:]])
 
     rows = [(n, pasted(n, 1000 + n % 200)) for n in range(400)] + [(n, prose(n, 200)) for n in range(400, 500)]
     changed = {row.doc_id for row in remove_repeated_sentences(documents(spark, rows)).collect() if row.n_removed_bytes}
-    assert changed <= set(range(200, 400)) and len(changed) >= 196
+    assert changed == set(range(200, 400))
 
 
 def test_later_copies_in_the_sample_are_emptied(spark):
