@@ -47,7 +47,8 @@ class Folder:
         return self._files.exists(self._at(name))
 
     def create(self, name: str = "") -> None:
-        self._files.mkdirs(self._at(name))
+        if not self._files.exists(path := self._at(name)):
+            self._files.mkdirs(path)
 
     def is_smaller_than(self, size: int) -> bool:
         """Whether all files together hold fewer than ``size`` bytes; listing stops once they do not."""
