@@ -2,8 +2,9 @@
 
 A text is reduced to its *phrase*, the words that carry meaning. Each phrase then points to a more
 common one that says the same with synonyms, or failing that is spelled most alike, and the phrases so
-connected form a topic. The number of topics is found rather than chosen. A phrase is compared only
-with the most common holder of each of its letter triples, so the work grows linearly.
+connected form a topic. The number of topics is found rather than chosen. The search is exact: it skips
+only pairs that cannot be alike enough. Its work, though not its output, is quadratic in the number of
+different phrases that share one of their rarer letter triples, and is spread over tiles of bounded size.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from chattrail.functions.text import digest, fold
 from chattrail.models.text_features import letter_triples
 from chattrail.operators.graphs import connected_components
-from chattrail.operators.groups import join_groups
+from chattrail.operators.groups import join_groups, with_total
 from chattrail.workspace import stored
 
 # Spanish words of courtesy and grammar that say nothing about what the user wants.
@@ -33,6 +34,11 @@ SYNONYMS = {
     "pagar": ("pago", "abonar", "abono"),
 }
 
+# A tile compares about this many phrases with as many others.
+_TILE_SIDE = 500
+# Close partners are far cheaper to find, so these likenesses are tried first. They do not affect the result.
+_EARLY_BARS = (0.9, 0.75)
+
 
 def _phrase(text: Column) -> Column:
     """The words of a text without fillers, or all of them if it has only fillers; numbers are masked."""
@@ -50,22 +56,72 @@ def _gist(phrase: Column, synonyms: Mapping[str, Sequence[str]]) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(F.split(phrase, " "))), " ")
 
 
-def _links(phrases: DataFrame, min_likeness: float) -> DataFrame:
-    """From each phrase to the one most like it among the more common ones that it shares something with."""
-    holders = phrases.select("node", "weight", F.explode(F.array_append("triples", F.col("gist"))).alias("feature"))
-    leaders = holders.groupBy("feature").agg(F.max(F.struct("weight", "node"))["node"].alias("dst"))
-    pairs = join_groups(holders, leaders, ["feature"]).selectExpr("node AS src", "dst").where("src != dst").distinct()
-    for end in ("src", "dst"):
-        pairs = pairs.join(
-            phrases.select(F.col("node").alias(end), F.struct("gist", "triples").alias(f"{end}_text")), end
-        )
-    own, other = F.col("src_text.triples"), F.col("dst_text.triples")
-    spelling = F.try_divide(2 * F.size(F.array_intersect(own, other)), F.size(own) + F.size(other))
-    likeness = F.when(F.col("src_text.gist") == F.col("dst_text.gist"), 1.0).otherwise(spelling)
-    alike = pairs.withColumn("likeness", likeness).where(F.col("likeness") >= min_likeness)
+def _likeness(shared: Column, size: Column, other_size: Column) -> Column:
+    return F.try_divide(2 * shared, size + other_size)
+
+
+def _rarest_first(phrases: DataFrame) -> DataFrame:
+    """Each phrase's ``rank``, which is higher for a more common one, and its ``triples`` in order of rarity."""
+    held = phrases.select("node", "weight", F.explode("triples").alias("triple"))
+    ordered = F.sort_array(F.collect_list(F.struct("holders", "triple")))["triple"]
+    spelled = with_total(held, ["triple"], F.lit(1), "holders").groupBy("node", "weight").agg(ordered.alias("triples"))
+    return spelled.select("node", F.struct("weight", "node").alias("rank"), "triples")
+
+
+def _prefixes(spelled: DataFrame, bar: float, end: str) -> DataFrame:
+    """The phrase, as ``end``, under each ``triple`` that can be the rarest it shares with one ``bar`` alike.
+
+    ``rest`` counts its triples from that one on, which is the most that the two can then share.
+    """
+    size, rest = F.size("triples"), F.col("rest")
+    held = spelled.select("*", F.posexplode("triples").alias("place", "triple"))
+    early = held.withColumn("rest", size - F.col("place")).where(_likeness(rest, size, rest) >= bar)
+    return early.select("triple", F.struct("rank", "triples", "rest").alias(end))
+
+
+def _tiled_pairs(sources: DataFrame, targets: DataFrame) -> DataFrame:
+    """Every ``src`` with every ``dst`` of its ``triple``. Long lists are sliced, and each two slices meet apart."""
+    src_slices, dst_slices = (
+        rows.groupBy("triple").agg(F.ceil(F.count("*") / _TILE_SIDE).alias(f"{end}_slices"))
+        for rows, end in ((sources, "src"), (targets, "dst"))
+    )
+    slices, tile = src_slices.join(dst_slices, "triple"), ["triple", "src_slice", "dst_slice"]
+    # Few bytes make many pairs, so Spark must not choose the number of tasks by size.
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    own, others = (
+        join_groups(rows, slices, ["triple"])
+        .withColumn(f"{end}_slice", F.pmod(F.xxhash64(f"{end}.rank"), F.col(f"{end}_slices")))
+        .withColumn(f"{far}_slice", F.explode(F.sequence(F.lit(0), F.col(f"{far}_slices") - 1)))
+        .select(*tile, end)
+        .repartition(tasks, *tile)
+        for rows, end, far in ((sources, "src", "dst"), (targets, "dst", "src"))
+    )
+    return own.join(others.hint("merge"), tile)
+
+
+def _closest(seekers: DataFrame, spelled: DataFrame, bar: float) -> DataFrame:
+    """From each seeker to the more common phrase that is spelled most like it, if that is at least ``bar`` alike."""
+    sizes = F.size("src.triples"), F.size("dst.triples")
+    pairs = _tiled_pairs(_prefixes(seekers, bar, "src"), _prefixes(spelled, bar, "dst")).where(
+        (_likeness(F.least("src.rest", "dst.rest"), *sizes) >= bar) & (F.col("src.rank") < F.col("dst.rank"))
+    )
+    likeness = _likeness(F.size(F.array_intersect("src.triples", "dst.triples")), *sizes)
+    scored = pairs.select(F.col("src.rank.node"), F.col("dst.rank.node"), likeness).toDF("src", "dst", "likeness")
+    alike = scored.where(F.col("likeness") >= bar)
     return alike.groupBy("src").agg(F.max_by("dst", F.struct("likeness", "dst")).alias("dst"))
 
 
+def _links(phrases: DataFrame, min_likeness: float) -> DataFrame:
+    """From each phrase to the most common one with its gist, or else to the more common one spelled most like it."""
+    leaders = phrases.groupBy("gist").agg(F.max(F.struct("weight", "node"))["node"].alias("dst"))
+    links = stored(join_groups(phrases, leaders, ["gist"]).selectExpr("node AS src", "dst").where("src != dst"))
+    spelled = stored(_rarest_first(phrases))
+    for bar in (*(early for early in _EARLY_BARS if early > min_likeness), min_likeness):
+        seekers = spelled.join(links.selectExpr("src AS node"), "node", "left_anti")
+        links = links.union(stored(_closest(seekers, spelled, bar)))
+    return links
+
+
 def _most_common(rows: DataFrame, value: str) -> DataFrame:
     """For each group, the value with the most fallbacks, and all of the group's fallbacks."""
     counts = rows.groupBy("group_name", value).agg(F.count("*").alias("fallbacks"))

@@ -1,5 +1,6 @@
 """Sketches and models, against exact values and on held-out days."""
 
+import hashlib
 import json
 import math
 import random
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chattrail.analytics import audience
 from chattrail.analytics.rules import label_by_rules
-from chattrail.models import abandonment, forecast, routing
+from chattrail.models import abandonment, forecast, routing, topics
 from chattrail.models.intents import discover_intents
 from chattrail.models.journey_clusters import cluster_journeys
 from chattrail.models.topics import discover_topics
@@ -265,6 +266,46 @@ def test_topics_join_synonyms_and_typos_but_not_shared_courtesies(spark):
     assert_same_rows(found, {(topic, text) for topic, texts in expected.items() for text in texts})
 
 
+def topics_of(spark, weights, **options):
+    rows = [("c", "A", text) for text, weight in weights.items() for _ in range(weight)]
+    inputs = made_up.frame(spark, rows, "case_id string, block string, input_text string")
+    return dict(rows_of(discover_topics(inputs, **options).select("input_text", "topic")))
+
+
+def test_close_phrases_meet_although_others_hold_all_their_triples_more_often(spark):
+    # These typed texts are made up for the test.
+    usual, variant = "mira deje equipo en taxi", "mira deje e equipo en taxi"
+    others = (
+        "mira deje equipo ayer cuando salimos corriendo hacia otro pueblo bastante lejano",
+        "cuanto cuesta comprar nuevo plan familiar ilimitado sobre este equipo en taxi",
+    )
+    found = topics_of(spark, {variant: 1, usual: 2, **dict.fromkeys(others, 5)})
+    assert found == {variant: usual, usual: usual, **{text: text for text in others}}
+
+
+@pytest.mark.parametrize("min_likeness", [0.5, 0.8])
+def test_topics_are_those_of_comparing_all_pairs(spark, monkeypatch, min_likeness):
+    # The words and their typos are made up for the test.
+    draw, weights = random.Random(0), {}
+    words = ["".join(draw.choices("kptaiu", k=draw.randint(4, 7))) for _ in range(40)]
+    while len(weights) < 400:
+        text = " ".join(draw.sample(words, draw.randint(1, 6)))
+        for at in draw.sample(range(len(text)), draw.randint(1, 3)):
+            weights[f"{text[:at]}x{text[at:]}"] = draw.randint(1, 4)
+    node = {text: hashlib.sha256(text.encode()).digest() for text in weights}
+    triples = {text: {f" {text} "[at : at + 3] for at in range(len(text))} for text in weights}
+    root, members = {}, defaultdict(list)
+    for text in sorted(weights, key=lambda each: (weights[each], node[each]), reverse=True):
+        own = triples[text]
+        scores = [(2 * len(own & triples[each]) / (len(own) + len(triples[each])), node[each], each) for each in root]
+        partners = [each for each in root if set(each.split()) == set(text.split())]
+        partners += [each for likeness, _, each in sorted(scores, reverse=True) if likeness >= min_likeness]
+        root[text] = root[partners[0]] if partners else text
+        members[root[text]].append((-weights[text], text))
+    monkeypatch.setattr(topics, "_TILE_SIDE", 8, raising=False)
+    assert topics_of(spark, weights, min_likeness=min_likeness) == {text: min(members[root[text]])[1] for text in root}
+
+
 def test_rephrasings_join_wordings_that_share_no_word(spark):
     # Made-up requests, each in three unrelated wordings; users add courtesies, mistype and change the subject.
     requests = [("robaron celular", "reportar hurto", "extravié equipo"), ("roaming", "viajo lejos", "exterior")]
