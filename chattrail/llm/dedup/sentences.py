@@ -1,9 +1,10 @@
 """Remove runs of sentences that occur earlier in the corpus.
 
 A sentence ends at a line break, or with a word that ends in ``.``, ``!`` or ``?`` and perhaps a closing quote
-or bracket. A *span* is a run of several consecutive sentences. Spans are hashed and joined over the whole
-corpus; the first occurrence of each stays, and the sentences of all others go. It is enough to hash the
-shortest span that starts, and the shortest that ends, at each sentence: these cover every longer one.
+or bracket. The stops of other scripts, such as ``。``, end one even if no space follows. A *span* is a run of
+several consecutive sentences. Spans are hashed and joined over the whole corpus; the first occurrence of each
+stays, and the sentences of all others go. It is enough to hash the shortest span that starts, and the
+shortest that ends, at each sentence: these cover every longer one.
 """
 
 from dataclasses import dataclass
@@ -11,11 +12,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import regex
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chattrail.llm.common.arrays import chained, list_hashes, owners, ranges, sliding
-from chattrail.llm.common.documents import DOC, edited, edits_per_document, identified
+from chattrail.llm.common.arrays import chained, list_hashes, offsets_of, owners, ranges, sliding
+from chattrail.llm.common.documents import DOC, edited, identified
 from chattrail.llm.common.shards import SHARD_BYTES, Frequencies, Shard, Shards
 from chattrail.llm.common.texts import Texts, Words
 from chattrail.operators.groups import join_groups
@@ -23,6 +25,11 @@ from chattrail.workspace import Relay
 
 _SPANS = f"doc {DOC}, start bigint, end bigint, hash bigint, opening bigint"
 
+# The characters beyond ASCII that end a sentence, and those that may still follow within it.
+_WIDE_STOPS = "".join(regex.findall(r"\p{Sentence_Terminal}", "".join(map(chr, range(0x80, 0x20000)))))
+_WIDE_CLOSERS = "”’»›」』｣）］｝】〕〗〉》＂＇"
+_CLOSERS = b"\"')]"
+
 
 @dataclass(frozen=True)
 class SpanShape:
@@ -35,38 +42,91 @@ class SpanShape:
     The text around a passage can move breaks only within ``run_on`` words of its ends. So a repeated passage of
     ``words + 2 * run_on`` words, 50 by default, always holds a repeated span, provided that its lines break alike
     and that ``words`` words cannot fit into fewer than ``sentences`` sentences.
+
+    Two options admit runs with fewer words. Words that together have ``word_bytes`` bytes are enough, as scripts
+    without spaces need. And ``whole_sentences`` sentences as written are a span however short they are, as is a
+    whole text that has fewer than that but at least ``sentences``.
     """
 
     sentences: int = 2
     words: int = 18
     run_on: int | None = 16
+    word_bytes: int | None = None
+    whole_sentences: int | None = None
+
+
+DEFAULT_SHAPE = SpanShape(word_bytes=100, whole_sentences=3)
+
+
+def _among_wide(texts: Texts, characters: str) -> np.ndarray:
+    """Whether each byte is part of one of these characters beyond ASCII."""
+    starts = np.flatnonzero(texts.data >= 0xC0)
+    sizes = 2 + (texts.data[starts] >= 0xE0) + (texts.data[starts] >= 0xF0)
+    codes = texts.eights()[starts].view(np.int64) & ((1 << 8 * sizes) - 1)
+    found = np.isin(codes, [int.from_bytes(character.encode(), "little") for character in characters])
+    marks = np.zeros(len(texts.data), bool)
+    marks[ranges(starts[found], sizes[found])] = True
+    return marks
+
 
+def _after_wide_stops(texts: Texts) -> np.ndarray:
+    """The places where a sentence ends with a stop beyond ASCII and whatever closes after it."""
+    stops = _among_wide(texts, _WIDE_STOPS)
+    if not stops.any():
+        return np.zeros(0, np.int64)
+    _, ends, _ = texts.runs(stops | _among_wide(texts, _WIDE_CLOSERS) | texts.among(_CLOSERS))
+    return np.unique(ends[np.searchsorted(ends, np.flatnonzero(stops), "right")])
 
-def _sentence_ends(texts: Texts, words: Words, run_on: int | None) -> np.ndarray:
-    """Whether a sentence ends with each word."""
+
+def _words_and_ends(texts: Texts) -> tuple[Words, np.ndarray]:
+    """The words, parted also after stops beyond ASCII, and whether a sentence as written ends with each."""
+    breaks = np.union1d(texts.offsets, _after_wide_stops(texts))
+    words = Texts(texts.data, breaks).words()
     stops, last = texts.among(b".!?"), words.ends - 1
-    ends = stops[last] | (texts.among(b"\"')]")[last] & stops[np.maximum(last - 1, words.starts)])
+    ends = stops[last] | (texts.among(_CLOSERS)[last] & stops[np.maximum(last - 1, words.starts)])
     after_break = np.concatenate([np.searchsorted(words.starts, np.flatnonzero(texts.among(b"\n"))), words.offsets])
     ends[after_break[after_break > 0] - 1] = True
-    if run_on and len(ends) > run_on:
-        # Of every ``run_on`` gaps in a row within a sentence, break the one whose two words hash lowest.
-        gaps = chained(words.hashes, np.roll(words.hashes, -1)) * ~ends
-        lowest = np.pad(sliding(np.minimum, gaps, run_on), run_on - 1)
-        ends |= gaps == sliding(np.maximum, lowest, run_on)
-    return ends
+    return words._replace(offsets=np.searchsorted(words.starts, texts.offsets)), ends
+
+
+def _with_run_ons_broken(ends: np.ndarray, words: Words, run_on: int | None) -> np.ndarray:
+    """Whether a sentence, or a part of a long one, ends with each word."""
+    if not run_on or len(ends) <= run_on:
+        return ends
+    # Of every ``run_on`` gaps in a row within a sentence, break the one whose two words hash lowest.
+    gaps = chained(words.hashes, np.roll(words.hashes, -1)) * ~ends
+    lowest = np.pad(sliding(np.minimum, gaps, run_on), run_on - 1)
+    return ends | (gaps == sliding(np.maximum, lowest, run_on))
+
+
+def _whole_runs(written: np.ndarray, per_text: np.ndarray, shape: SpanShape) -> tuple[np.ndarray, np.ndarray]:
+    """First and stop of the runs that are spans at any length. ``written`` has the bounds of whole sentences."""
+    offsets = np.searchsorted(written, per_text)
+    text, each = owners(offsets), np.arange(len(written) - 1)
+    stop = np.minimum(each + shape.whole_sentences, offsets[text + 1])
+    counts = (stop - each == shape.whole_sentences) | ((each == offsets[text]) & (stop - each >= shape.sentences))
+    return written[each[counts]], written[stop[counts]]
 
 
 def _spans_of_part(texts: Texts, shape: SpanShape) -> tuple[np.ndarray, ...]:
-    words = texts.words()
-    bounds = np.append(0, np.flatnonzero(_sentence_ends(texts, words, shape.run_on)) + 1)
+    words, ends = _words_and_ends(texts)
+    bounds = np.append(0, np.flatnonzero(_with_run_ons_broken(ends, words, shape.run_on)) + 1)
     sentences = list_hashes(words.hashes, np.diff(bounds))
     per_text = np.searchsorted(bounds, words.offsets)
     text, each = owners(per_text), np.arange(len(sentences))
-    ahead = np.maximum(each + shape.sentences, np.searchsorted(bounds, bounds[:-1] + shape.words))
-    behind = np.minimum(each + 1 - shape.sentences, np.searchsorted(bounds, bounds[1:] - shape.words, "right") - 1)
+    measures = [(bounds, shape.words)]
+    if shape.word_bytes:
+        measures.append((offsets_of(words.ends - words.starts)[bounds], shape.word_bytes))
+    ahead = np.min([np.searchsorted(sums, sums[:-1] + least) for sums, least in measures], axis=0)
+    behind = np.max([np.searchsorted(sums, sums[1:] - least, "right") - 1 for sums, least in measures], axis=0)
+    ahead, behind = np.maximum(each + shape.sentences, ahead), np.minimum(each + 1 - shape.sentences, behind)
     opens = ahead <= per_text[text + 1]
     closes = (behind >= per_text[text]) & (ahead[np.maximum(behind, 0)] != each + 1)
     first, stop = np.append(each[opens], behind[closes]), np.append(ahead[opens], each[closes] + 1)
+    if shape.whole_sentences:
+        whole_first, whole_stop = _whole_runs(np.flatnonzero(np.append(True, ends)[bounds]), per_text, shape)
+        is_short = whole_stop < ahead[whole_first]
+        first, stop = np.append(first, whole_first[is_short]), np.append(stop, whole_stop[is_short])
     text = text[first]
     order = np.argsort(text, kind="stable")
     text, first, stop = text[order], first[order], stop[order]
@@ -94,8 +154,15 @@ def _recurring_spans(shard: Shard, frequencies: Frequencies, shape: SpanShape) -
     return pa.table({"doc": docs, **{name: column[recurs].view(np.int64) for name, column in spans.items()}})
 
 
+def _cuts(repeats: DataFrame) -> DataFrame:
+    """The ``edits`` of each document, one per span. Edits must not nest, so a span within another runs to its end."""
+    reach = F.max("end").over(Window.partitionBy("doc").orderBy("start", "end"))
+    cuts = repeats.select("doc", F.struct("start", reach.alias("end"), F.lit("").alias("replacement")).alias("cut"))
+    return cuts.groupBy("doc").agg(F.sort_array(F.collect_list("cut")).alias("edits"))
+
+
 def remove_repeated_sentences(
-    docs: DataFrame, shape: SpanShape = SpanShape(), shard_bytes: int = SHARD_BYTES
+    docs: DataFrame, shape: SpanShape = DEFAULT_SHAPE, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
     """Remove every sentence inside a span that also starts earlier, in its document or in one with a smaller id.
 
@@ -113,7 +180,7 @@ def remove_repeated_sentences(
     spans, place = steps.store(spans), F.struct("doc", "start")
     firsts = spans.groupBy("hash", "opening").agg(F.min(place).alias("first"))
     repeats = join_groups(spans, firsts, ["hash", "opening"]).where(place > F.col("first"))
-    cuts = steps.store(edits_per_document(repeats.withColumn("replacement", F.lit(""))))
+    cuts = steps.store(_cuts(repeats))
     rewritten = identified(docs).join(cuts, "doc", "left").withColumn("rest", edited(F.col("text"), F.col("edits")))
     return rewritten.selectExpr(
         "doc_id",

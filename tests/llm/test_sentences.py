@@ -1,6 +1,7 @@
 """Removal of repeated sentences against a search through all runs of sentences."""
 
 import re
+from itertools import combinations
 from random import Random
 
 import pytest
@@ -56,6 +57,48 @@ def test_pasted_passages_are_found_and_other_texts_left_alone(spark, punctuated)
     assert changed == set(range(200, 400))
 
 
+def test_short_runs_and_scripts_without_spaces(spark):
+    # All texts are made up for the test.
+    chinese = "今天早上我们一起去河边的市场买了很多新鲜的蔬菜。回家以后大家围着桌子包饺子一直忙到天黑。"
+    nested = "a b c d e f g h i j k l. Ho. Ha. Hm. m n o p q r s t u v w x."
+    texts_and_rests = [
+        ("Go on. Stop it. Come back.", None),
+        ("Well then. Go on. Stop it. Come back. Fine.", "Well then. Fine."),
+        ("Two in common. Go on. Stop it. No more.", None),
+        ("Good day. Be well.", None),
+        ("Good day. Be well.", ""),
+        (chinese, None),
+        (f"你好！{chinese}再见。", "你好！再见。"),
+        ("下雨了。「真的吗？！」快走。", None),
+        ("天黑了。下雨了。「真的吗？！」 快走。好", "天黑了。好"),
+        ("वह आया। वह बैठा। वह गया।", None),
+        ("सुनो। वह आया। वह बैठा। वह गया।", "सुनो। "),
+        (nested, None),
+        (nested, ""),
+    ]
+    found = remove_repeated_sentences(documents(spark, enumerate(text for text, _ in texts_and_rests)))
+    expected = [(n, text if rest is None else rest) for n, (text, rest) in enumerate(texts_and_rests)]
+    assert_same_rows(found.select("doc_id", "text"), expected)
+
+
+def test_short_and_long_spans_together_match_a_search_through_all_runs(spark):
+    # The sentences are made up for the test.
+    pool = [*(f"{'la ' * n}end{n}. " for n in (0, 1, 2, 3, 8, 14)), *(f"{'山' * n}。" for n in (1, 2, 15, 30)), "Top\n"]
+    draw, seen, expected = Random(0), set(), []
+    texts = [draw.choices(pool, k=draw.randint(1, 9)) for _ in range(300)]
+    for doc_id, sentences in enumerate(texts := texts + texts[:30]):
+        gone = set()
+        for first, stop in combinations(range(len(sentences) + 1), 2):
+            words = " ".join(run := tuple(sentences[first:stop])).split()
+            is_long = len(words) >= 18 or len("".join(words).encode()) >= 100
+            if len(run) >= 3 or (len(run) == 2 and (is_long or len(sentences) == 2)):
+                gone.update(range(first, stop) if run in seen else ())
+                seen.add(run)
+        expected.append((doc_id, "".join(each for n, each in enumerate(sentences) if n not in gone)))
+    found = remove_repeated_sentences(documents(spark, enumerate(map("".join, texts))))
+    assert_same_rows(found.select("doc_id", "text"), expected)
+
+
 def test_later_copies_in_the_sample_are_emptied(spark):
     rest, seen = dict(rows_of(queries.repeated_sentences(spark, sample_folder()).select("doc_id", "text"))), set()
     copies = [n for n, text in sorted(sample_rows()) if (text in seen or seen.add(text)) and len(text.split()) > 20]
