@@ -37,7 +37,8 @@ _CAPITALIZED = regex.compile(rf"\b{_NAME}\b")
 _REST_OF_NAME = regex.compile(
     rf"(?:(?: (?:\p{{Lu}}\.)++)*+(?: (?:{'|'.join(PARTICLES)})){{0,2}} (?!(?:{'|'.join(TITLES)})\b)({_NAME})\b){{1,3}}"
 )
-_INTRODUCTION = regex.compile(rf"\b(?i:{'|'.join(INTRODUCTIONS)})")
+# Case is folded in full, since the capitals of "ß" are "SS".
+_INTRODUCTION = regex.compile(rf"\b(?fi:{'|'.join(INTRODUCTIONS)})")
 _LETTERS = regex.compile(r"\p{L}+")
 
 
@@ -61,9 +62,8 @@ def _names_after(text: str, place: int) -> list[str]:
 
 def _revealed_names(text: str, words: list["regex.Match"], addresses: list["regex.Match"]) -> Iterator[str]:
     """The words of each full name that a title, an introduction, a listed given name or an address gives away."""
-    if any(phrase[1:] in text for phrase in INTRODUCTIONS):
-        for phrase in _INTRODUCTION.finditer(text):
-            yield from _names_after(text, phrase.end())
+    for phrase in _INTRODUCTION.finditer(text):
+        yield from _names_after(text, phrase.end())
     mailboxes = (address[1].lower().partition("@")[0] for address in addresses)
     spelled = {pair for mailbox in mailboxes for pair in pairwise(_LETTERS.findall(mailbox))}
     openers = {first for first, _ in spelled}

@@ -7,7 +7,7 @@ import pytest
 
 from chattrail.llm import queries
 from chattrail.llm.pii.detect import mentions
-from chattrail.llm.pii.names import FORM_OF_GIVEN_NAME
+from chattrail.llm.pii.names import FORM_OF_GIVEN_NAME, INTRODUCTIONS
 from chattrail.llm.pii.replace import replace_personal_data
 from chattrail.llm.pii.surrogates import draw, iban_remainder, luhn_remainder
 from tests.compare import assert_same_rows, rows_of
@@ -76,6 +76,13 @@ def test_every_word_of_a_full_name_is_found(marked):
     assert [text[start:end] for start, end, _ in mentions(text)] == re.findall(r"\[(.*?)]", marked)
 
 
+@pytest.mark.parametrize("written", [str, str.title, str.upper])
+@pytest.mark.parametrize("phrase", INTRODUCTIONS)
+def test_an_introduction_reveals_a_name_in_any_case(phrase, written):
+    text = written(f"{phrase} Zebulon Quibble.")
+    assert [text[start:end] for start, end, _ in mentions(text)] == written("Zebulon Quibble").split()
+
+
 @pytest.mark.parametrize(
     "name, pattern",
     [
