@@ -3,20 +3,20 @@
 The answers solve a linear system with one equation per node. Stepping it forward with joins would
 take as many passes as the longest likely walk, and a probe can circle for millions of moves. So nodes
 are dealt into groups of bounded size, the busiest together, and each task solves its group exactly
-given the current values of the others (block Jacobi iteration). A graph of any size starts out in several
-groups, which grow only if a tight cycle turns out to straddle them.
+given the current values of the others (block Jacobi iteration). A graph of any size is dealt into several
+groups, and these never grow. If a tight cycle turns out to straddle them, a further grouping takes turns with
+the first ones, in which the nodes joined by the heaviest unsettled moves have a task of their own.
 """
 
-import math
-from collections.abc import Iterator, Sequence
-from itertools import cycle
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chattrail.operators.graphs import connected_components
+from chattrail.operators.groups import top_per_group
 from chattrail.workspace import Relay, stored, stored_and_counted
 
 # A task holds a square matrix with about this many rows: 128 MB.
@@ -24,8 +24,10 @@ NODES_PER_TASK = 4000
 MAX_PASSES = 500
 
 _CLUSTERS_PER_TASK = 10
-# Groups grow if so many passes in a row do not cut what is unfinished to a tenth.
-_PATIENCE = 2
+# Nodes are regrouped if a pass with each grouping leaves more than this share of what was unfinished.
+_STALLED = 0.5
+# A link is heavy if it carries at least this share of the load of the heaviest.
+_HEAVY = 0.1
 # The chance that a walk has not yet been followed to its end, below which the values are final.
 _TOLERANCE = 1e-12
 
@@ -77,9 +79,41 @@ def _improve(state: DataFrame, placed: DataFrame) -> DataFrame:
     return terms.groupBy("task").applyInPandas(lambda group: _solve_group(values, group), schema)
 
 
-def _groupings(nodes: DataFrame, moves: DataFrame, limit: int) -> Iterator[DataFrame]:
-    """A cycle that straddles two tasks settles slowly, so two different groupings take turns."""
-    return cycle(stored(_placed_moves(moves, _deal_to_tasks(nodes, moves, size))) for size in (limit, -(-limit // 3)))
+def _links_between(clusters: DataFrame, moves: DataFrame, state: DataFrame, nodes_per_task: int) -> DataFrame:
+    """The ``load`` of unfinished walks from cluster ``src`` to cluster ``dst``, where both fit into one task."""
+    loads = moves.join(state.selectExpr("node AS dst", "unfinished"), "dst")
+    for end in ("src", "dst"):
+        loads = loads.join(clusters.toDF(end, f"{end}_cluster", f"{end}_size"), end)
+    return (
+        loads.where(f"src_cluster != dst_cluster AND src_size + dst_size <= {nodes_per_task}")
+        .groupBy(F.col("src_cluster").alias("src"), F.col("dst_cluster").alias("dst"))
+        .agg(F.sum(F.col("weight") * F.col("unfinished")).alias("load"))
+    )
+
+
+def _merge_clusters(clusters: DataFrame, links: DataFrame, nodes_per_task: int) -> DataFrame:
+    """Each node's ``cluster``, named after a member, and its ``size``, once linked clusters are one.
+
+    Where more are connected than a task holds, those with the heaviest links merge and the others stay.
+    """
+    ends = links.select(F.explode(F.array("src", "dst")).alias("node"), F.struct("load", "src", "dst").alias("link"))
+    linked = stored(ends.groupBy("node").agg(F.max("link").alias("link")).join(clusters.drop("cluster"), "node"))
+    connected = connected_components(linked.select("node"), links).join(linked, "node")
+    ranked = top_per_group(connected, ["group_name"], [F.desc("link"), "node"], nodes_per_task)
+    so_far = Window.partitionBy("group_name").orderBy("place")
+    merges = ranked.select(
+        F.col("node").alias("cluster"),
+        F.first("node").over(so_far).alias("merged"),
+        F.sum("size").over(so_far).alias("filled"),
+    ).where(F.col("filled") <= nodes_per_task)
+    members = stored(clusters.join(merges, "cluster", "left").selectExpr("node", "nvl(merged, cluster) AS cluster"))
+    return members.join(members.groupBy("cluster").count(), "cluster").selectExpr("node", "cluster", "count AS size")
+
+
+def _with_clusters_apart(tasks: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Give each cluster of several nodes a task of its own. The other nodes keep theirs."""
+    own = F.when(F.col("size") > 1, F.concat(F.lit("cluster "), "cluster"))
+    return tasks.join(clusters, "node").withColumn("task", own.otherwise(F.col("task").cast("string")))
 
 
 def walk_endings(
@@ -94,14 +128,23 @@ def walk_endings(
     zeros = (F.lit(0.0).alias(name) for name in (*endings, "length"))
     state, passes = nodes.select("node", *zeros, F.lit(1.0).alias("unfinished")), Relay()
     limit = min(nodes_per_task, size // 2 + 1)
-    groupings, totals = _groupings(nodes, moves, limit), [size]
+    # A cycle that straddles two tasks settles slowly, so different groupings take turns.
+    deals = [stored(_deal_to_tasks(nodes, moves, each)) for each in (limit, -(-limit // 3))]
+    groupings = dealt = [stored(_placed_moves(moves, tasks)) for tasks in deals]
+    clusters = nodes.selectExpr("node", "node AS cluster", "1L AS size")
+    waiting, before = list(groupings), size
     for _ in range(max_passes):
-        state = passes.store(_improve(state, next(groupings)))
+        state = passes.store(_improve(state, waiting.pop(0)))
         worst, total = state.agg(F.max("unfinished"), F.sum("unfinished")).first()
         if not worst or worst <= _TOLERANCE:
             return nodes.join(state.drop("unfinished"), "node")
-        totals.append(total)
-        if len(totals) > _PATIENCE and 10 * total > totals[-1 - _PATIENCE] and limit < min(nodes_per_task, size):
-            limit = min(nodes_per_task, math.ceil(1.5 * limit))
-            groupings, totals = _groupings(nodes, moves, limit), [total]
+        if waiting:
+            continue
+        if total > _STALLED * before:
+            links = stored(_links_between(clusters, moves, state, nodes_per_task))
+            if heaviest := links.agg(F.max("load")).first()[0]:
+                heavy = links.where(F.col("load") >= _HEAVY * heaviest)
+                clusters = stored(_merge_clusters(clusters, heavy, nodes_per_task))
+                groupings = [stored(_placed_moves(moves, _with_clusters_apart(deals[0], clusters))), *dealt]
+        waiting, before = list(groupings), total
     raise RuntimeError(f"after {max_passes} passes, a share of {worst:.2g} of some node's walks has still not ended")

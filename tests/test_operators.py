@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from chattrail.operators import graphs
+from chattrail.operators import graphs, walks
 from chattrail.operators.expectations import DROP, WARN, Expectation, QualityLog
 from chattrail.operators.groups import with_percentiles, with_total
 from chattrail.operators.ordered import SLICE, Ordering, following, latest, previous, remaining_sum, running_sum
@@ -191,3 +191,29 @@ def test_a_tight_cycle_is_taken_into_one_task_or_else_reported(spark):
     assert [row.good for row in walk_endings(moves, ["good"]).collect()] == pytest.approx([1, 1, 1])
     with pytest.raises(RuntimeError, match="still not ended"):
         walk_endings(moves, ["good"], nodes_per_task=2, max_passes=3)
+
+
+@pytest.mark.parametrize("nodes_per_task", [4, walks.NODES_PER_TASK])
+def test_tight_cycles_settle_in_tasks_of_their_own(spark, monkeypatch, nodes_per_task):
+    # Three circles of four nodes. A walk seldom leaves one, and then it seldom goes on to the next.
+    weights = np.zeros((12, 14), int)
+    for first, laps in ((0, 10**9), (4, 5 * 10**8), (8, 3 * 10**8)):
+        weights[range(first, first + 4), [first + 1, first + 2, first + 3, first]] = laps
+        weights[first, [(first + 4) % 12, 12, 13]] = 1, 10**4 * (first + 1), 10**5
+    targets = [*((f"{node:02}", None) for node in range(12)), (None, "good"), (None, "bad")]
+    moves = [(f"{node:02}", *targets[to], int(weights[node, to])) for node, to in np.argwhere(weights)]
+    shares = weights / weights.sum(axis=1, keepdims=True)
+    expected = np.linalg.solve(np.eye(12) - shares[:, :12], np.c_[shares[:, 12:], np.ones(12)])
+    improve, task_sizes = walks._improve, []
+
+    def watched(state, placed):
+        # Whole queries run in the background meanwhile, in sessions of their own.
+        if placed.sparkSession is spark:
+            task_sizes.extend(Counter(task for task, _ in set(rows_of(placed.select("task", "src")))).values())
+        return improve(state, placed)
+
+    monkeypatch.setattr(walks, "_improve", watched)
+    table = frame(spark, moves, "src string, dst string, ending string, weight bigint")
+    found = walk_endings(table, ["good", "bad"], nodes_per_task, max_passes=20)
+    assert np.allclose([row[2:] for row in sorted(rows_of(found))], expected, rtol=1e-9)
+    assert max(task_sizes) <= 7
