@@ -1,5 +1,7 @@
 """A stream that applies every layer's quality rules and keeps a log of what they find."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,30 +11,46 @@ from chattrail.sinks.tables import Receipt
 from chattrail.sources.deliveries import delivery_day
 from chattrail.streaming.job import StreamJob, batchwise_stream, claim
 from chattrail.warehouse import Warehouse
+from chattrail.workspace import cached
 
 _RULE = ("layer", "rule_name", "action")
 _COUNTS = ("rows_checked", "rows_failed", "rows_kept")
 
 
+def _for_all_cores(batch: DataFrame) -> DataFrame:
+    """Deal out a batch of few splits. Most of them can be empty, since a Parquet row group is never divided."""
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    return batch.repartition(cores, *schemas.LINE_KEY) if batch.rdd.getNumPartitions() <= 2 * cores else batch
+
+
+def _judged(lines: DataFrame) -> DataFrame:
+    """The fields of each line. Of its message, the rules ask only whether there is one."""
+    stub = F.when(F.isnotnull("message"), "").alias("message")
+    return judged_lines(lines).select(*schemas.PARSED.names, "CaseId", stub, "delivery_day")
+
+
 def quality_counts(lines: DataFrame, warehouse: Warehouse, progress: str) -> StreamJob:
     """Pass the lines that no rule drops on to ``checked_events``, and append each batch's counts to ``quality_log``.
 
     The result, which can be read while the stream runs, has the counts of each rule per daily delivery, and
     its failures so far.
     """
-    judged = judged_lines(lines.withColumn("ingestion_timestamp", F.current_timestamp()))
-    rows = judged.select(*schemas.PARSED.names, "CaseId", "message", delivery_day())
+    lines = lines.select(*schemas.LINE_KEY, "message", delivery_day())
+    lines = lines.withColumn("ingestion_timestamp", F.current_timestamp())
+    rows = _judged(lines)
     passed = warehouse.table("checked_events", rows.drop("CaseId", "message").schema, "delivery_day")
+    passed = replace(passed, regroup=False)
     log = warehouse.table("quality_log", rule_counts(rows, "delivery_day").schema, "delivery_day")
     claim(log, progress)
 
     def check(batch: DataFrame, receipt: Receipt) -> None:
-        log.append_once(rule_counts(batch, "delivery_day"), receipt.part("counts"))
-        passed.append_once(batch.where(HAS_CASE.holds & HAS_EVENT_TYPE.holds), receipt.part("events"))
+        with cached(_judged(_for_all_cores(batch))) as judged:
+            log.append_once(rule_counts(judged, "delivery_day"), receipt.part("counts"))
+            passed.append_once(judged.where(HAS_CASE.holds & HAS_EVENT_TYPE.holds), receipt.part("events"))
 
     def per_delivery() -> DataFrame:
         totals = log.read().groupBy("delivery_day", *_RULE).agg(*(F.sum(name).alias(name) for name in _COUNTS))
         so_far = Window.partitionBy(*_RULE).orderBy("delivery_day")
         return totals.withColumn("failed_so_far", F.sum("rows_failed").over(so_far))
 
-    return batchwise_stream(rows, check, per_delivery, progress)
+    return batchwise_stream(lines, check, per_delivery, progress, cache=False)

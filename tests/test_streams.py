@@ -268,3 +268,10 @@ def test_the_one_step_stream_limits_its_batches_and_keeps_running(warehouse, pro
     finally:
         query.stop()
     assert rows_of(job.result().orderBy("ts_utc").select("active_block")) == [("Unknown",), ("A",), ("A",)]
+
+
+def test_all_cores_check_a_delivery_of_few_files(spark, feed, warehouse):
+    cores = spark.sparkContext.defaultParallelism
+    job = feed(quality.quality_counts, delivery("1", *[message(step("A"))] * 40 * cores))
+    assert_same_rows(job.result().select("rows_checked", "rows_failed"), [(40 * cores, 0)] * 5)
+    assert len(data_files(warehouse.table("checked_events", StructType()))) == cores
