@@ -66,8 +66,10 @@ class Table:
         return F.substring_index("_metadata.file_path", "/", -1 - len(self.partition_by)).alias(FILE)
 
     def read_files(self, names: Collection[str], *more: Column) -> DataFrame:
-        """The rows of just these files, with the column ``FILE``. No other file is opened."""
-        return self.read(self.file, *more).where(is_among(FILE, names))
+        """The rows of just these files, with the column ``FILE``. No other file is opened, nor day listed."""
+        folders = sorted({f"{self.path}/{name.partition('/')[0]}" for name in names})
+        rows = self.spark.read.schema(self._stored_schema).option("basePath", self.path).parquet(*folders)
+        return rows.select(*self.schema.names, self.file, *more).where(is_among(FILE, names))
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions in which ``rows`` would fall."""

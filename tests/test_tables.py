@@ -57,3 +57,10 @@ def test_reading_some_files_opens_no_other(spark, table):
     spoilt.write_text("unreadable on purpose")
     names = [name for name, *_ in table.files().collect() if not name.endswith(spoilt.name)]
     assert_same_rows(table.read_files(names).select(*table.schema.names), ROWS[2:3])
+
+
+def test_reading_some_files_lists_no_other_day(spark, table):
+    table.append(frame(spark, ROWS, LAYOUT))
+    rows = table.read_files([name for name, _, day in table.files().collect() if day is None])
+    assert len(rows.inputFiles()) == 1
+    assert_same_rows(rows.select(*table.schema.names), ROWS[3:])
