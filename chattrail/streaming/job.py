@@ -42,7 +42,7 @@ class StreamJob:
     """A stream that is ready to start, and the way to read what it has written so far.
 
     Only a stream whose state expires by event time should run ``empty_batches``. One that keeps wall-clock
-    timeouts would never end.
+    timeouts would never end. Name the ``source`` folder to have its files listed in the way that suits its storage.
     """
 
     spark: SparkSession
@@ -50,6 +50,7 @@ class StreamJob:
     result: Callable[[], DataFrame]
     quality: QualityLog = field(default_factory=QualityLog)
     empty_batches: bool = False
+    source: str | None = None
 
     def _options(self) -> dict[str, str]:
         cores = str(self.spark.sparkContext.defaultParallelism)
@@ -57,9 +58,14 @@ class StreamJob:
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+            # Each compaction copies the names of all files that the stream has ever read.
+            "spark.sql.streaming.fileSource.log.compactInterval": "100",
         }
         if is_local(self.spark):
             defaults["spark.sql.shuffle.partitions"] = cores
+        if self.source and Folder(self.spark, self.source).uri.startswith("file:"):
+            # On a mounted file system, listing in tasks costs many times as much for each file as looking it up.
+            defaults["spark.sql.sources.parallelPartitionDiscovery.threshold"] = str(2**31 - 1)
         empty_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(self.empty_batches).lower()}
         return unset_options(self.spark, defaults) | empty_batches
 

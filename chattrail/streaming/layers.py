@@ -117,12 +117,13 @@ def chain(
     """The four layers in order. Tables that another job has filled are refused before any is touched."""
     for name in ("facts", "enriched", "parsed", "bronze"):
         getattr(warehouse, name).refuse_other_filler(stream_name(warehouse.spark, f"{progress}/{name}"))
-    return [
-        ingest(landing, warehouse, progress, files_per_batch),
+    later = (
         parse(warehouse.bronze.read_stream(), warehouse, progress, by_day=True),
         enrich(warehouse, progress),
         publish(warehouse, progress),
-    ]
+    )
+    first = ingest(landing, warehouse, progress, files_per_batch)
+    return [first, *(replace(layer, source=warehouse.path) for layer in later)]
 
 
 def run_chain(

@@ -275,3 +275,10 @@ def test_all_cores_check_a_delivery_of_few_files(spark, feed, warehouse):
     job = feed(quality.quality_counts, delivery("1", *[message(step("A"))] * 40 * cores))
     assert_same_rows(job.result().select("rows_checked", "rows_failed"), [(40 * cores, 0)] * 5)
     assert len(data_files(warehouse.table("checked_events", StructType()))) == cores
+
+
+def test_a_backlog_does_not_keep_copying_the_list_of_files_read(warehouse, progress, land, tmp_path):
+    for number in range(10):
+        landing = land(f"bot-executor-{number}", message(step("A")))
+    assert layers.ingest(landing, warehouse, progress, files_per_batch=1).final_rows().count() == 10
+    assert {path.name for path in tmp_path.glob("progress/bronze/sources/0/[0-9]*")} == set("0123456789")
