@@ -10,10 +10,9 @@ Streams and batch jobs agree as long as a case's events arrive in order. A late
 it takes the block that is known when it arrives.
 """
 
-import json
 from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 from functools import partial
 
 import pandas as pd
@@ -21,17 +20,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from chattrail.folders import Folder
 from chattrail.functions.times import micros, period_number
 from chattrail.operators.ordered import SLICE, Ordering, previous
 from chattrail.plans.blocks import CASE_ORDER, block_set, carry_blocks
-from chattrail.streaming.notes import condensed, ordered_text, payload_of
+from chattrail.streaming.notes import condensed, ordered_text, payload_column, payload_of
 from chattrail.vocabulary import UNKNOWN_BLOCK
 
 IDLE_LIMIT = timedelta(hours=24)
 
 _IS_EVENT = "line_no IS NOT NULL"
-# Timeouts must be positive, and pandas cannot show times much later than this.
-_CLOCK_RANGE = datetime(1971, 1, 1, tzinfo=UTC), datetime(2200, 1, 1, tzinfo=UTC)
+# A watermark starts in 1970, so sessions run on a clock that puts every readable time after that.
+_CLOCK_SHIFT = micros(timedelta(days=2000 * 365))
 
 
 def _remember_block(
@@ -112,37 +112,15 @@ class BlockTracker:
         )
 
 
-def _remember_activity(
-    idle_micros: int, key: tuple, notes: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Hand back a case's block and last time, then advance both through the periods of this batch."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    block, last_seen = state.getOption or (None, None)
-    if last_seen is not None:
-        yield pd.DataFrame({"case_id": key, "nav_bloque": [block], "last_seen": [last_seen]})
-    periods: dict[int, tuple[int, int, str]] = {}
-    for note in (note for frame in notes for note in frame["note"]):
-        period, first, last, move = json.loads(note).values()
-        known = periods.get(period, (first, last, move))
-        periods[period] = (min(first, known[0]), max(last, known[1]), max(move, known[2]))
-    for first, last, move in sorted(periods.values()):
-        if move:
-            block = payload_of(move, len(CASE_ORDER.order))
-        elif last_seen is not None and first - last_seen > idle_micros:
-            block = None
-        last_seen = last if last_seen is None else max(last, last_seen)
-    state.update((block, last_seen))
-    state.setTimeoutTimestamp(max((last_seen + idle_micros) // 1000, state.getCurrentWatermarkMs(), 1))
-
-
 @dataclass(frozen=True)
 class EventTimeTracker:
     """Starts a case afresh after a pause of more than ``idle_limit`` between its own timed events.
 
     The wall clock plays no part, so a replay gives the same rows. Once the stream's event time is that far
     past a case's last event, nothing about the case is kept.
+
+    The memory is a session window, which costs no Python call per case. It gives out only closed sessions,
+    in append mode, so each micro-batch is ``opened`` from the state that the one before it saved.
     """
 
     idle_limit: timedelta = IDLE_LIMIT
@@ -150,6 +128,7 @@ class EventTimeTracker:
     added_columns = "fresh_start boolean, active_block string"
 
     def opening_rows(self, events: DataFrame) -> DataFrame:
+        """The sessions that have closed, which ``opened`` replaces by those that were still open."""
         # No pause within one period of the limit's length can exceed the limit, so its ends suffice.
         notes = events.select(
             "case_id",
@@ -158,22 +137,28 @@ class EventTimeTracker:
             F.unix_micros("ts_utc").alias("last"),
             F.coalesce(ordered_text(events, CASE_ORDER, block_set()), F.lit("")).alias("move"),
         )
-        # The watermark is just behind the newest event, and only a note that has expired itself is late.
-        idle, (earliest, latest) = micros(self.idle_limit), map(F.lit, _CLOCK_RANGE)
-        expiry = F.least(F.greatest(F.timestamp_micros(F.col("last") + idle), earliest), latest).alias("expiry")
+        ends = F.array(*(F.timestamp_micros(F.col(end) + _CLOCK_SHIFT) for end in ("first", "last")))
         return (
             condensed(notes, first="min", last="max", move="max")
-            .select("case_id", F.to_json(F.struct("period", "first", "last", "move")).alias("note"), expiry)
-            .withWatermark("expiry", f"{idle // 1000 + 1} milliseconds")
-            .groupBy("case_id")
-            .applyInPandasWithState(
-                partial(_remember_activity, idle),
-                "case_id string, nav_bloque string, last_seen bigint",
-                "block string, last_seen bigint",
-                "update",
-                GroupStateTimeout.EventTimeTimeout,
-            )
+            .select("case_id", "move", F.explode(ends).alias("clock"))
+            .withWatermark("clock", "1 millisecond")
+            .groupBy("case_id", F.session_window("clock", f"{micros(self.idle_limit)} microseconds"))
+            .agg(F.max("move").alias("_move"))
+            .select(F.struct("case_id", "_move").alias("_closed"))
+        )
+
+    def opened(self, progress: str, batch: DataFrame) -> DataFrame:
+        """The events of a micro-batch, and an opening row for each case that the stream remembers from before it."""
+        spark, events = batch.sparkSession, batch.where(_IS_EVENT).drop("_closed")
+        if not Folder(spark, f"{progress}/commits").names() or events.isEmpty():
+            return events.withColumn("last_seen", F.lit(None).cast("bigint"))
+        sessions = spark.read.format("statestore").load(progress)
+        end = F.unix_micros("value.session_window.end")
+        openings = sessions.groupBy(F.col("key.case_id").alias("case_id")).agg(
+            payload_column(F.max_by("value.max", end), len(CASE_ORDER.order)).alias("nav_bloque"),
+            (F.max(end) - _CLOCK_SHIFT - micros(self.idle_limit)).alias("last_seen"),
         )
+        return events.unionByName(openings, allowMissingColumns=True)
 
     def attach(self, batch: DataFrame) -> DataFrame:
         """The events of a micro-batch of events and opening rows, with ``fresh_start`` and ``active_block``."""

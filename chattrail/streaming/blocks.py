@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -125,4 +126,5 @@ def blocks_with_idle_expiry(
     events = parse_events(lines).where(is_timed()).select(*LINE_KEY, "case_id", "ts_utc", "dia_real", "nav_bloque")
     tracker = EventTimeTracker(idle_limit)
     table = warehouse.table("blocks_with_idle_expiry", _layout(events.drop("nav_bloque"), tracker), "dia_real")
-    return replace(track_blocks(events, tracker, table, progress), empty_batches=True)
+    job = track_blocks(events, tracker, table, progress, partial(tracker.opened, progress))
+    return replace(job, writer=job.writer.outputMode("append"), empty_batches=True)

@@ -25,6 +25,10 @@ def payload_of(text: str, order_length: int) -> str:
     return text.split(_GAP, order_length)[-1]
 
 
+def payload_column(text: Column, order_length: int) -> Column:
+    return F.element_at(F.split(text, _GAP, order_length + 1), -1)
+
+
 def _condense(extremes: Mapping[str, str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = [name for name in batch.schema.names if name not in extremes]

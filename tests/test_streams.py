@@ -282,3 +282,16 @@ def test_a_backlog_does_not_keep_copying_the_list_of_files_read(warehouse, progr
         landing = land(f"bot-executor-{number}", message(step("A")))
     assert layers.ingest(landing, warehouse, progress, files_per_batch=1).final_rows().count() == 10
     assert {path.name for path in tmp_path.glob("progress/bronze/sources/0/[0-9]*")} == set("0123456789")
+
+
+def test_event_time_expiry_keeps_its_state_outside_python_even_before_1970(spark, feed, progress):
+    start = -60 * 365 * DAY
+    kept = message(step("A"), start), message(call(), start + DAY)
+    lost = message(step("B"), start - 0.001, case="c2"), message(call(), start + DAY, case="c2")
+    feed(blocks.blocks_with_idle_expiry, delivery("1", *kept, *lost))
+    calls = (message(call(), start + 2 * DAY, case) for case in ("c1", "c2"))
+    later = feed(blocks.blocks_with_idle_expiry, delivery("2", *calls)).result().where("source_file = '2'")
+    assert_same_rows(
+        later.select("case_id", "fresh_start", "active_block"), [("c1", False, "A"), ("c2", False, "Desconocido")]
+    )
+    assert "Pandas" not in spark.read.format("state-metadata").load(progress).first().operatorName
