@@ -5,7 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql.types import StructType
 
-from chattrail.sinks.tables import Receipt
+from chattrail.session import session_options
+from chattrail.sinks.tables import FILE, ROW, Receipt
+from chattrail.workspace import stored
 from tests.compare import assert_same_rows, data_files
 from tests.made_up import frame
 
@@ -64,3 +66,13 @@ def test_reading_some_files_lists_no_other_day(spark, table):
     rows = table.read_files([name for name, _, day in table.files().collect() if day is None])
     assert len(rows.inputFiles()) == 1
     assert_same_rows(rows.select(*table.schema.names), ROWS[3:])
+
+
+def test_rows_are_removed_by_their_place_from_files_in_many_splits(spark, table):
+    rows = [(key, str(key), "2025-03-01" if key % 2 else None) for key in range(4000)]
+    with session_options(spark, {"parquet.block.size": "2000", "spark.sql.files.maxPartitionBytes": "5000"}):
+        frame(spark, rows, LAYOUT).coalesce(1).write.partitionBy("day").parquet(table.path)
+        before = data_files(table)
+        table.thin_out(stored(table.read(table.file, table.row).where("key % 7 = 0").select(FILE, ROW)))
+    assert data_files(table).keys() == before.keys()
+    assert_same_rows(table.read(), [row for row in rows if row[0] % 7])
