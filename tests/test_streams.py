@@ -41,6 +41,14 @@ def feed(spark, warehouse, progress):
     return deliver
 
 
+def _noting_columns(method, noted):
+    def note(rows, *args):
+        noted.append(set(rows.columns))
+        return method(rows, *args)
+
+    return note
+
+
 def thirds(rows):
     return [rows[index * len(rows) // 3 : (index + 1) * len(rows) // 3] for index in range(3)]
 
@@ -295,3 +303,12 @@ def test_event_time_expiry_keeps_its_state_outside_python_even_before_1970(spark
         later.select("case_id", "fresh_start", "active_block"), [("c1", False, "A"), ("c2", False, "Desconocido")]
     )
     assert "Pandas" not in spark.read.format("state-metadata").load(progress).first().operatorName
+
+
+def test_copies_are_dropped_without_caching_the_messages(spark, feed, monkeypatch):
+    cached = []
+    monkeypatch.setattr(type(spark.range(0)), "persist", _noting_columns(type(spark.range(0)).persist, cached))
+    feed(routing.drop_resent, delivery("1", message("a"), message("a"), None))
+    job = feed(routing.drop_resent, delivery("2", message("a"), message("b"), "no record"))
+    assert_same_rows(job.result().select("source_file", "line_no"), [("1", 1), ("2", 2)])
+    assert not any({"message", "digest"} <= columns for columns in cached)
