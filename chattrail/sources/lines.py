@@ -81,3 +81,9 @@ def with_true_numbers(lines: DataFrame, file: str, prepare: Callable[[DataFrame]
     shifts = placed.groupBy(*keys).agg((through_split - F.max("line_no")).alias("_shift"))
     shifted = placed.join(prepare(shifts), keys, "left").withColumn("line_no", F.col("line_no") + F.col("_shift"))
     return shifted.select(*lines.columns)
+
+
+def numbered_in_one_task(lines: DataFrame, file: str) -> DataFrame:
+    """The same rows as ``with_true_numbers`` without any shuffle, for lines that are known to be few."""
+    position = F.expr(f"bigint(row_number() OVER (PARTITION BY {file} ORDER BY line_no))")
+    return lines.coalesce(1).withColumn("line_no", position)

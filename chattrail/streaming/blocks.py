@@ -93,7 +93,7 @@ def one_step_stream(
 ) -> StreamJob:
     """``steps_and_calls`` straight from the landed files, of whose envelopes only the message is read."""
     lines = _read_steps_and_calls(counted_within_splits(landing.read_stream(files_per_batch, MESSAGE_ONLY)))
-    return _track_steps_and_calls(lines, numbered_batch, warehouse, progress, idle_limit)
+    return replace(_track_steps_and_calls(lines, numbered_batch, warehouse, progress, idle_limit), source=landing.path)
 
 
 def active_blocks(

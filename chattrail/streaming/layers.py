@@ -17,9 +17,10 @@ from chattrail.plans.events import tooltip_columns
 from chattrail.plans.facts import to_facts
 from chattrail.plans.quality import BRONZE_RULES, FACT_HAS_CASE, checked_events
 from chattrail.schemas import LINE_KEY
+from chattrail.session import session_options
 from chattrail.sinks.tables import FILE, Receipt, partition_value
 from chattrail.sources.envelopes import LandingFolder, numbered_batch
-from chattrail.sources.lines import counted_within_splits
+from chattrail.sources.lines import counted_within_splits, numbered_in_one_task
 from chattrail.streaming.block_tracker import IDLE_LIMIT, BlockTracker
 from chattrail.streaming.job import StreamJob, append_stream, batchwise_stream, claim, stream_name
 from chattrail.warehouse import Warehouse
@@ -28,6 +29,8 @@ FILES_PER_BATCH = 200
 BYTES_PER_STEP = 8 * 2**30
 
 _SAMPLE_ONE_IN = 1024
+# For a batch this small, starting the stages of a shuffle costs more than sharing the work saves.
+_LINES_FOR_ONE_TASK = 20_000
 
 
 def ingest(
@@ -37,11 +40,19 @@ def ingest(
     quality, table, progress, is_filled = QualityLog(), warehouse.bronze, f"{progress}/bronze", ~F.col("is_blank")
     claim(table, progress)
     rows = quality.expect(to_bronze(landing.read_stream(files_per_batch), "is_blank"), *BRONZE_RULES, among=is_filled)
+    as_it_comes = replace(table, regroup=False)
 
     def append(batch: DataFrame, receipt: Receipt) -> None:
-        table.append_once(numbered_batch(counted_within_splits(batch)).where(is_filled), receipt)
-
-    return batchwise_stream(rows, append, table.read, progress, quality)
+        lines = counted_within_splits(batch)
+        # Adaptive execution would take three jobs to fill the cache and count it.
+        with session_options(batch.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+            is_small = batch.count() <= _LINES_FOR_ONE_TASK
+        if is_small:
+            as_it_comes.append_once(numbered_in_one_task(lines, "source_file").where(is_filled), receipt)
+        else:
+            table.append_once(numbered_batch(lines).where(is_filled), receipt)
+
+    return replace(batchwise_stream(rows, append, table.read, progress, quality), source=landing.path)
 
 
 def parse(lines: DataFrame, warehouse: Warehouse, progress: str, by_day: bool = False) -> StreamJob:

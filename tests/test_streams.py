@@ -312,3 +312,16 @@ def test_copies_are_dropped_without_caching_the_messages(spark, feed, monkeypatc
     job = feed(routing.drop_resent, delivery("2", message("a"), message("b"), "no record"))
     assert_same_rows(job.result().select("source_file", "line_no"), [("1", 1), ("2", 2)])
     assert not any({"message", "digest"} <= columns for columns in cached)
+
+
+@pytest.mark.parametrize(("blanks", "is_small"), [(3, True), (30_000, False)])
+def test_a_small_batch_of_files_is_ingested_in_two_jobs(spark, warehouse, progress, land, tmp_path, blanks, is_small):
+    landing, line = land("bot-executor-1", message(step("A"))), made_up.envelope_text([message(step("B"))])
+    (tmp_path / "landing/bot-executor-2").write_text(line + "\n" * blanks + line)
+    for number in range(3, 43):
+        land(f"bot-executor-{number}", message(step("C")))
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
+        with layers.ingest(landing, warehouse, progress).running() as query:
+            query.awaitTermination()
+    assert_same_rows(warehouse.bronze.read().select("line_no"), [*[(1,)] * 42, (blanks + 2,)])
+    assert (len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) <= 2) == is_small
