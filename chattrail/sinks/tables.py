@@ -13,19 +13,23 @@ from functools import cached_property
 from itertools import zip_longest
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chattrail.folders import Folder, ScratchFolder
 from chattrail.functions.logic import is_among
-from chattrail.session import session_options
+from chattrail.session import session_options, unset_options
 
 BATCH_JOBS = "batch jobs"
 FILE, ROW = "_file", "_row"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FILLED_BY, _READ_BY_STREAM, _JOURNAL = "_filled_by", "_read_by_stream", "_changes"
+# With one open file, a task must first sort all its rows by partition, and they take ten times the room of
+# their Parquet form. With several, it holds just a row group of each.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+_ROW_GROUP_BYTES = 8 * 2**20
 # Lets a join on file and row use a shuffle by file alone.
 _JOIN_BY_FILE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
@@ -128,7 +132,7 @@ class Table:
             raise ValueError(f"{self.path} holds files that are not part of this table")
         self.refuse_if_streamed()
         self.refuse_other_filler(BATCH_JOBS)
-        self._writer(rows).parquet(self.path, mode="overwrite")
+        self._write(rows, self.path, "overwrite")
         self.claim(BATCH_JOBS)
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -143,7 +147,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         self._refuse_stream_sink()
-        self._writer(rows).parquet(self.path, mode="append")
+        self._write(rows, self.path, "append")
 
     def append_once(self, rows: DataFrame | Callable[[], DataFrame], receipt: Receipt) -> None:
         """Append, unless that was done under this receipt. Give a function if building the rows takes work."""
@@ -226,7 +230,7 @@ class Table:
         notes.write_note(f"{name}.done", "")
 
     def _stage(self, rows: DataFrame, staging: ScratchFolder) -> Renames:
-        self._writer(rows).parquet(staging.path, mode="append")
+        self._write(rows, staging.path, "append")
         return self.staged(staging)
 
     def _stage_no_rows(self, staging: ScratchFolder) -> str:
@@ -250,10 +254,12 @@ class Table:
         if self._folder.exists("_spark_metadata"):
             raise ValueError(f"{self.path} belongs to a streaming file sink, whose readers would not see this change")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, path: str, mode: str) -> None:
         rows = rows.select(*self.schema.names)
         arranged = rows.hint("rebalance", *self.partition_by) if self.regroup else rows
-        return arranged.write.partitionBy(*self.partition_by).option("partitionOverwriteMode", "static")
+        writer = arranged.write.partitionBy(*self.partition_by).option("partitionOverwriteMode", "static")
+        with session_options(rows.sparkSession, unset_options(rows.sparkSession, _UNSORTED_WRITES)):
+            writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, mode=mode)
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
         """Folder names of the partitions that occur; the calendar bounds their number."""

@@ -1,7 +1,9 @@
 """Changes to a table that are stopped halfway and then repeated."""
 
+from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
@@ -76,3 +78,11 @@ def test_rows_are_removed_by_their_place_from_files_in_many_splits(spark, table)
         table.thin_out(stored(table.read(table.file, table.row).where("key % 7 = 0").select(FILE, ROW)))
     assert data_files(table).keys() == before.keys()
     assert_same_rows(table.read(), [row for row in rows if row[0] % 7])
+
+
+def test_a_task_writes_a_large_file_in_small_row_groups(spark, table):
+    value = "concat(sha2(string(id), 512), sha2(string(-id), 512)) AS value"
+    rows = spark.range(60_000, numPartitions=1).selectExpr("int(id) AS key", value, "'2025-03-01' AS day")
+    replace(table, regroup=False).append(rows)
+    (stored_file,) = map(pq.read_metadata, data_files(table))
+    assert stored_file.num_rows == 60_000 and stored_file.num_row_groups > 1
