@@ -1,77 +1,70 @@
 """Scoring live conversations with a saved abandonment model, as soon as each user first writes."""
 
-from collections.abc import Iterator
-from functools import partial
-
-import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from chattrail.functions.times import local_day
 from chattrail.models import abandonment
+from chattrail.operators.groups import join_groups
 from chattrail.plans.blocks import CASE_ORDER
 from chattrail.plans.events import is_timed, is_user_message, parse_events
-from chattrail.schemas import LINE_KEY
 from chattrail.sinks.tables import Receipt
 from chattrail.streaming.job import StreamJob, batchwise_stream, claim
-from chattrail.streaming.notes import condensed, ordered_text, payload_of
 from chattrail.warehouse import Warehouse
 
-_SPEAKS = -1
-_POINT = "micros bigint, source_file string, line_no bigint"
+_SIGNALS = "case_id string, signal int, dia_real string"
 _SCORES = "case_id string, decided_at timestamp, source_file string, line_no bigint, risk double, dia_real string"
 
 
-def _gather(order_length: int, key: tuple, notes: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Collect a case's signals until its user speaks. Then hand them over, and remember only that it is decided."""
-    is_decided, signals = state.getOption or (False, [])
-    first_seen: dict[int, str] = {}
-    for frame in notes:
-        for signal, place in zip(frame["signal"].tolist(), frame["place"]):
-            first_seen[signal] = min(place, first_seen.get(signal, place))
-    if is_decided:
-        return
-    point = first_seen.pop(_SPEAKS, None)
-    signals = sorted({*signals, *(signal for signal, place in first_seen.items() if not point or place <= point)})
-    state.update((True, []) if point else (False, signals))
-    if point:
-        yield pd.DataFrame({"case_id": key, "point": [payload_of(point, order_length)], "signals": [signals]})
+def _decision_points(events: DataFrame, scored: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The first message of each case that is not ``scored`` yet, with the signals up to it, ``earlier`` ones too."""
+    firsts = events.where("speaks").groupBy("case_id").agg(F.min(CASE_ORDER.position).alias("point"))
+    points = firsts.join(scored, "case_id", "left_anti")
+    leading = join_groups(events, points, ["case_id"]).where(CASE_ORDER.position <= F.col("point"))
+    return (
+        leading.select("case_id", "point", F.explode("signals").alias("signal"))
+        .unionByName(points.join(earlier.select("case_id", "signal").hint("merge"), "case_id"))
+        .groupBy("case_id", "point")
+        .agg(F.sort_array(F.collect_set("signal")).alias("signals"))
+        .select("case_id", "signals", "point.*", local_day(F.col("point.ts_utc")).alias("dia_real"))
+        .withColumnRenamed("ts_utc", "decided_at")
+    )
+
+
+def _waiting_signals(events: DataFrame, scored: DataFrame) -> DataFrame:
+    """Each signal of the cases that are not ``scored`` yet, once a day."""
+    waiting = events.select("case_id", "ts_utc", "signals").join(scored, "case_id", "left_anti")
+    day = local_day(F.col("ts_utc")).alias("dia_real")
+    return waiting.select("case_id", F.explode("signals").alias("signal"), day).distinct()
 
 
 def abandonment_scores(lines: DataFrame, warehouse: Warehouse, progress: str, model_path: str) -> StreamJob:
     """Append each case's risk in the micro-batch that holds its user's first message. Nothing is trained.
 
-    Where batches follow case order, the risk is the one that scoring the whole history would give.
+    Where batches follow case order, the risk is the one that scoring the whole history would give. Tables
+    are the memory: the scores tell which cases are decided, and ``abandonment_signals`` what the others have shown.
     """
     model = PipelineModel.load(model_path)
     table = warehouse.table("abandonment_scores", StructType.fromDDL(_SCORES), "dia_real")
+    waiting = warehouse.table("abandonment_signals", StructType.fromDDL(_SIGNALS), "dia_real")
     claim(table, progress)
+    claim(waiting, progress)
     events = parse_events(lines).where(is_timed())
-    point = F.to_json(F.struct(F.unix_micros("ts_utc").alias("micros"), *LINE_KEY))
-    placed = events.select(
-        "case_id",
-        ordered_text(events, CASE_ORDER, F.when(is_user_message(), point).otherwise("")).alias("place"),
-        F.array_compact(F.array_append(abandonment.signals(), F.when(is_user_message(), _SPEAKS))).alias("signals"),
-    )
-    decided = (
-        condensed(placed.select("case_id", F.explode_outer("signals").alias("signal"), "place"), place="min")
-        .groupBy("case_id")
-        .applyInPandasWithState(
-            partial(_gather, len(CASE_ORDER.order)),
-            "case_id string, point string, signals array<int>",
-            "is_decided boolean, signals array<int>",
-            "update",
-            GroupStateTimeout.NoTimeout,
-        )
-        .select("case_id", "signals", F.from_json("point", _POINT).alias("point"))
-        .selectExpr("case_id", "signals", "timestamp_micros(point.micros) AS decided_at", "point.*")
-        .withColumn("dia_real", local_day(F.col("decided_at")))
-    )
+    rows = events.select(*CASE_ORDER.columns, is_user_message().alias("speaks"), abandonment.signals().alias("signals"))
+
+    def scored() -> DataFrame:
+        """Spark takes one column of a table for smaller than it is, and would broadcast every case ever scored."""
+        return table.read().select("case_id").hint("shuffle_hash")
+
+    def scores(batch: DataFrame) -> DataFrame:
+        # Fill the cache first, or both sides of the join would set out to parse the batch.
+        batch.count()
+        return abandonment.with_risk(model, _decision_points(batch, scored(), waiting.read()))
 
     def append(batch: DataFrame, receipt: Receipt) -> None:
-        table.append_once(abandonment.with_risk(model, batch), receipt)
+        table.append_once(lambda: scores(batch), receipt.part("scores"))
+        waiting.append_once(lambda: _waiting_signals(batch, scored()), receipt.part("signals"))
 
-    return batchwise_stream(decided, append, lambda: table.read().drop("dia_real"), progress, has_state=True)
+    return batchwise_stream(rows, append, lambda: table.read().drop("dia_real"), progress)

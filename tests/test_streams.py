@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from chattrail.models import abandonment
 from chattrail.plans.blocks import with_active_block
+from chattrail.plans.events import parse_events
 from chattrail.session import session_options
 from chattrail.sources.archive import LAYOUTS, Archive
 from chattrail.streaming import blocks, cases, layers, monitors, quality, routing, scoring
@@ -325,3 +326,14 @@ def test_a_small_batch_of_files_is_ingested_in_two_jobs(spark, warehouse, progre
             query.awaitTermination()
     assert_same_rows(warehouse.bronze.read().select("line_no"), [*[(1,)] * 42, (blanks + 2,)])
     assert (len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) <= 2) == is_small
+
+
+def test_a_case_is_scored_once_from_its_earlier_signals_without_state(spark, feed, tmp_path):
+    first = message(step("A"), 0), message(made_up.typed("hola"), 1, case="c2"), message(step("B"), 2, case="c2")
+    second = message(made_up.typed("pagar"), 3), message(made_up.CLOSING, 4), message(made_up.typed("no"), 5, case="c2")
+    points, path = abandonment.decision_points(parse_events(made_up.lines(spark, first + second))), f"{tmp_path}/model"
+    expected = abandonment.with_risk(abandonment.train(points, path), points).select("case_id", "decided_at", "risk")
+    feed(scoring.abandonment_scores, delivery("1", *first), model_path=path)
+    job = feed(scoring.abandonment_scores, delivery("2", *second), model_path=path)
+    assert_same_rows(job.result().select(*expected.columns), expected)
+    assert not (tmp_path / "progress/state").exists()
