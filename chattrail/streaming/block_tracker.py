@@ -6,6 +6,9 @@ short note per case; the operator updates its memory from the notes and hands ba
 before, as an *opening row* that sorts ahead of the case's events. Within the micro-batch, blocks are
 then carried forward by the same sliced window as in a batch job.
 
+A call of a stateful function costs far more than a note does, so cases share calls and state rows: each
+belongs to one of a fixed number of *shards*.
+
 Streams and batch jobs agree as long as a case's events arrive in order. A late event is never dropped;
 it takes the block that is known when it arrives.
 """
@@ -30,31 +33,39 @@ from chattrail.vocabulary import UNKNOWN_BLOCK
 IDLE_LIMIT = timedelta(hours=24)
 
 _IS_EVENT = "line_no IS NOT NULL"
+# Saved state is found by shard, so this number must stay the same for as long as a progress folder is used.
+_SHARDS = 1024
+_SHARD_STATE = "case_id array<string>, block array<string>, seen_ms array<bigint>, expires_ms array<bigint>"
 # A watermark starts in 1970, so sessions run on a clock that puts every readable time after that.
 _CLOCK_SHIFT = micros(timedelta(days=2000 * 365))
 
 
-def _remember_block(
-    order_length: int, idle_ms: int, key: tuple, notes: Iterator[pd.DataFrame], state: GroupState
+def _remember_blocks(
+    order_length: int, idle_ms: int, shard: tuple, notes: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Hand back the block with which a case enters each period, and remember its last. Activity renews the timeout."""
-    if state.hasTimedOut:
-        state.remove()
-        return
+    """Hand back the block with which each case enters each period, and remember its last.
+
+    Activity renews a case's own time limit. The shard is called again, notes or not, when the first of these passes.
+    """
     now = state.getCurrentProcessingTimeMs()
-    block, seen_ms = state.getOption or (None, now)
-    if now - seen_ms > idle_ms:
-        block = None
+    known = {case: entry for case, *entry in zip(*(state.getOption or ()))}
     last_moves, openings = {}, []
-    for frame in notes:
-        for period, move in zip(frame["period"], frame["move"]):
-            last_moves[period] = max(move, last_moves.get(period, ""))
-    for period, move in sorted(last_moves.items()):
+    for frame in () if state.hasTimedOut else notes:
+        for case, period, move in zip(*(frame[name].tolist() for name in ("case_id", "period", "move"))):
+            last_moves[case, period] = max(move, last_moves.get((case, period), ""))
+    for (case, period), move in sorted(last_moves.items()):
+        block, seen_ms, _ = known.get(case, (None, now, None))
+        if now - seen_ms > idle_ms:
+            block = None
         if block:
-            openings.append((*key, period or None, block))
-        block = payload_of(move, order_length) or block
-    state.update((block, now))
-    state.setTimeoutDuration(idle_ms)
+            openings.append((case, period or None, block))
+        known[case] = payload_of(move, order_length) or block, now, now + idle_ms
+    if active := [(case, *entry) for case, entry in known.items() if entry[-1] >= now]:
+        columns = tuple(map(list, zip(*active)))
+        state.update(columns)
+        state.setTimeoutDuration(max(min(columns[-1]) - now, 1))
+    else:
+        state.remove()
     if openings:
         yield pd.DataFrame(openings, columns=["case_id", "period", "nav_bloque"])
 
@@ -84,11 +95,12 @@ class BlockTracker:
         openings = (
             condensed(events.select("case_id", self._period.alias("period"), move.alias("move")), move="max")
             .where("case_id IS NOT NULL")
-            .groupBy("case_id")
+            .withColumn("shard", F.pmod(F.xxhash64("case_id"), F.lit(_SHARDS)))
+            .groupBy("shard")
             .applyInPandasWithState(
-                partial(_remember_block, len(self.order.order), micros(self.idle_limit) // 1000),
+                partial(_remember_blocks, len(self.order.order), micros(self.idle_limit) // 1000),
                 "case_id string, period string, nav_bloque string",
-                "block string, seen_ms bigint",
+                _SHARD_STATE,
                 "update",
                 GroupStateTimeout.ProcessingTimeTimeout,
             )
@@ -103,12 +115,12 @@ class BlockTracker:
 
     def memory(self, spark: SparkSession, progress: str) -> DataFrame:
         """The cases that the stream with this progress folder remembers, and until when."""
-        state = spark.read.format("statestore").load(progress)
-        return state.select(
-            "key.case_id",
-            F.coalesce("value.groupState.block", F.lit(self.unknown)).alias("active_block"),
-            F.timestamp_millis("value.groupState.seen_ms").alias("last_seen_at"),
-            F.timestamp_millis("value.timeoutTimestamp").alias("expires_at"),
+        shards = spark.read.format("statestore").load(progress).select("value.groupState.*")
+        return shards.select(F.inline(F.arrays_zip(*shards.columns))).select(
+            "case_id",
+            F.coalesce("block", F.lit(self.unknown)).alias("active_block"),
+            F.timestamp_millis("seen_ms").alias("last_seen_at"),
+            F.timestamp_millis("expires_ms").alias("expires_at"),
         )
 
 

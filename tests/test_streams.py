@@ -337,3 +337,13 @@ def test_a_case_is_scored_once_from_its_earlier_signals_without_state(spark, fee
     job = feed(scoring.abandonment_scores, delivery("2", *second), model_path=path)
     assert_same_rows(job.result().select(*expected.columns), expected)
     assert not (tmp_path / "progress/state").exists()
+
+
+def test_many_cases_share_state_rows_and_keep_their_own_blocks(spark, feed, progress):
+    names = [str(number) for number in range(3000)]
+    feed(blocks.active_blocks, delivery("1", *(message(step(name), case=name) for name in names)))
+    job = feed(blocks.active_blocks, delivery("2", *(message(call(), 1, case=name) for name in names[::2])))
+    assert_same_rows(job.result().select("case_id", "active_block"), [(name, name) for name in names + names[::2]])
+    memory = BlockTracker().memory(spark, progress)
+    assert_same_rows(memory.groupBy("expires_at").count().select("count"), [(1500,), (1500,)])
+    assert spark.read.format("statestore").load(progress).count() <= 1024
