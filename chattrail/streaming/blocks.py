@@ -29,6 +29,16 @@ ONE_STEP_FILES_PER_BATCH = 50
 Tracker = BlockTracker | EventTimeTracker
 
 _ONE_STEP_RULES = tuple(rule for rule in words.RULES if rule.number in (words.STEP, words.INVOCATION))
+_RUN_BITS = 10
+
+
+def dealt_in_runs(events: DataFrame) -> DataFrame:
+    """Shuffle events evenly, but in runs of neighbouring lines, in which a case's events boil down to one note.
+
+    The key mentions every column, so that readers of different columns can still share the shuffle.
+    """
+    run = F.xxhash64("source_file", F.shiftright("line_no", _RUN_BITS))
+    return events.repartition(F.when(F.col("line_no") >= 0, run).otherwise(F.xxhash64(*events.columns)))
 
 
 def track_blocks(
@@ -45,8 +55,9 @@ def track_blocks(
 
     claim(table, progress)
     # Both the events and their notes come from this one shuffle, so the source is read and parsed once.
-    shared = events.repartition(F.xxhash64(*events.columns))
-    rows = shared.unionByName(tracker.opening_rows(shared), allowMissingColumns=True)
+    shared = dealt_in_runs(events)
+    # Without fresh column names, the union leaves an extra projection below one side, and the two no longer match.
+    rows = shared.toDF(*shared.columns).unionByName(tracker.opening_rows(shared), allowMissingColumns=True)
     return batchwise_stream(rows, append, table.read, progress, has_state=True)
 
 

@@ -347,3 +347,20 @@ def test_many_cases_share_state_rows_and_keep_their_own_blocks(spark, feed, prog
     memory = BlockTracker().memory(spark, progress)
     assert_same_rows(memory.groupBy("expires_at").count().select("count"), [(1500,), (1500,)])
     assert spark.read.format("statestore").load(progress).count() <= 1024
+
+
+@pytest.mark.parametrize("build", [blocks.blocks_on_arrival, blocks.blocks_with_idle_expiry])
+def test_a_tracker_reads_each_line_of_a_table_once(spark, warehouse, progress, build):
+    inbox = warehouse.table("inbox", StructType.fromDDL(LAYOUTS["log_envelopes"]))
+    rows = delivery("1", message(step("A"), 0), message(call(), 1))
+    made_up.frame(spark, rows, LAYOUTS["log_envelopes"]).write.parquet(inbox.path)
+    with build(inbox.read_stream(), warehouse, progress).running() as query:
+        query.awaitTermination()
+    assert sum(batch.numInputRows for batch in query.recentProgress) == 2
+
+
+def test_neighbouring_lines_stay_together_but_a_long_file_is_shared_out(spark):
+    events = spark.range(51_200).selectExpr("'f' AS source_file", "id AS line_no", "id div 32 AS case_id")
+    with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        places = rows_of(blocks.dealt_in_runs(events).selectExpr("case_id", "spark_partition_id() AS task").distinct())
+    assert len(places) == 1600 and len({task for _, task in places}) > 4
